@@ -1,5 +1,7 @@
 """Reading the service's JSON bodies, which may be cut short, be no JSON at all, or vary in shape."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,11 +47,18 @@ def track_texts(body: Column) -> Column:
     )
 
 
+def track_count(body: Column) -> Column:
+    """The number of `track_texts`. A regular page is counted without writing out its tracks."""
+    regular = "document struct<recenttracks: struct<track: array<struct<>>>>, "
+    page = F.get(F.filter(F.array(_parse_wrapped(body, regular)), _fits), 0)["document"]
+    return F.coalesce(F.array_size(page["recenttracks"]["track"]), F.array_size(track_texts(body)))
+
+
 def total_pages(body: Column) -> Column:
     """How many pages a readable body says its day has, at least 1; null if the body is unreadable."""
     page = parse_document(body, "struct<recenttracks: struct<`@attr`: struct<totalPages: string>>>")
     declared = whole_number(page["recenttracks"]["@attr"]["totalPages"], "int")
-    return F.when(track_texts(body).isNotNull(), F.greatest(declared, F.lit(1)))
+    return F.when(track_count(body).isNotNull(), F.greatest(declared, F.lit(1)))
 
 
 def list_items(json_list: Column) -> Column:
@@ -58,15 +67,23 @@ def list_items(json_list: Column) -> Column:
     return F.coalesce(lone, F.from_json(json_list, "array<string>"), F.array())
 
 
-def _member(json_object: Column, key: str) -> Column:
+def member(json_object: Column, key: str) -> Column:
+    """The text of an object's member, which is JSON for a list or an object; null if there is none."""
     return F.from_json(json_object, f"`{key}` string")[key]
 
 
+def has_path(json_object: Column, path: str) -> Column:
+    """Whether an object has the keys of a dotted path. A key that holds JSON null is there."""
+    *parents, key = path.split(".")
+    keys = F.json_object_keys(reduce(member, parents, json_object))
+    return F.coalesce(F.array_contains(keys, key), F.lit(False))
+
+
 def item_names(json_list: Column) -> Column:
     """The ``name`` of each item of a list of tags or artists, in order, without the nameless ones."""
-    return F.array_compact(F.transform(list_items(json_list), lambda item: _member(item, "name")))
+    return F.array_compact(F.transform(list_items(json_list), lambda item: member(item, "name")))
 
 
 def first_image(json_list: Column) -> Column:
     """The URL of the first image of a list, or null."""
-    return _member(F.get(list_items(json_list), 0), "#text")
+    return member(F.get(list_items(json_list), 0), "#text")

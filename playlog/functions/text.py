@@ -18,7 +18,7 @@ def song_label(artist: Column, album: Column, song: Column) -> Column:
 
 def whole_number(text: Column, data_type: str) -> Column:
     """Digits with an optional sign and edge spaces as a number; null for other text or out of range."""
-    return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast(data_type))
+    return F.regexp_extract(text, r"\A *([+-]?[0-9]+) *\z", 1).try_cast(data_type)
 
 
 def normalized_tags(tags: Column) -> Column:

@@ -17,6 +17,8 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 TIME_TEXT = r"\A[0-9]{1,2} [A-Za-z]{3} (?!0000)[0-9]{4},? [0-9]{2}:[0-9]{2}\z"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_SECONDS_BEFORE_EPOCH = (date(1970, 1, 1) - date.min).days * 86_400
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,8 +53,8 @@ def utc_instant(wall_time: Column) -> Column:
 
 def epoch_seconds(wall_time: Column) -> Column:
     """A UTC wall time, or a date's midnight, in whole Unix seconds, rounded down."""
-    wall_time, day = wall_time.cast("timestamp_ntz"), day_of(wall_time)
-    return F.unix_date(day).cast("bigint") * 86_400 + (wall_time - day.cast("timestamp_ntz")).cast("bigint")
+    # The cast cuts towards zero, which is downwards as long as the count starts before every time.
+    return (wall_time.cast("timestamp_ntz") - F.expr(_YEAR_ONE)).cast("bigint") - _SECONDS_BEFORE_EPOCH
 
 
 def time_slot(wall_time: Column, minutes: int) -> Column:

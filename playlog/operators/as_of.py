@@ -1,42 +1,53 @@
-"""Joining each row to the version of its key that held at the row's time."""
+"""Joining each row to the version of its key that held at the row's time.
+
+Rows and versions are never paired. They are sorted into one timeline, along which the latest version is
+carried forward.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.times import day_of
-from playlog.operators.skew import lookup_join
+from playlog.operators.skew import lookup_join, split_hot
 from playlog.sources.scratch import materialize
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    """Add to each row the latest ``version`` of its key at or before its time, or null.
+def _carry_forward(timeline: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """The entries that are no versions, each with the last version at or before its time."""
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(time), F.col("version").isNull())
+    latest = F.last("version", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    resolved = timeline.withColumn("latest", latest).where(F.col("version").isNull())
+    return resolved.withColumn("version", F.col("latest")).drop("latest")
 
-    ``versions`` has the key, the wall time, and a struct ``version`` that sorts in order of time.
 
-    Rows and versions are never paired. The distinct moments are merged with the versions along time, one
-    key and day per window, each day starting from the last version of the days before. A hot key is so
-    spread over its days, however many rows and versions it has.
+def _carry_forward_by_day(timeline: DataFrame, key: str, time: str) -> DataFrame:
+    """The same for hot keys, in windows that hold only the distinct times of one day.
+
+    Each day starts from the last version of the days before, which is put in without a time to come first.
     """
     day = day_of(F.col(time)).alias("day")
-    versions = materialize(versions.groupBy(key, time, day).agg(F.max("version").alias("version")))
-    moments = rows.select(key, time, day).dropna()
+    rows = timeline.where(F.col("version").isNull()).drop("version")
+    versions = timeline.where(F.col("version").isNotNull()).select(key, day, time, "version")
+    moments = rows.select(key, day, time).dropna().distinct()
+    entries = materialize(versions.unionByName(moments, allowMissingColumns=True))
 
-    days = versions.drop(time).unionByName(moments.drop(time).distinct(), allowMissingColumns=True)
     earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        days.groupBy(key, "day")
+        entries.groupBy(key, "day")
         .agg(F.max("version").alias("version"))
         .withColumn("version", F.max("version").over(earlier_days))
+        .dropna(subset="version")
     )
+    resolved = _carry_forward(entries.unionByName(carried_in, allowMissingColumns=True), [key, "day"], time)
+    return lookup_join(rows, resolved.drop("day"), [key, time], "left")
 
-    # What is carried into a day has no time, and so comes first.
-    timeline = (
-        moments.distinct()
-        .withColumn("is_moment", F.lit(True))
-        .unionByName(versions, allowMissingColumns=True)
-        .unionByName(carried_in.where(F.col("version").isNotNull()), allowMissingColumns=True)
-    )
-    so_far = Window.partitionBy(key, "day").orderBy(F.asc_nulls_first(time))
-    resolved = timeline.withColumn("version", F.max("version").over(so_far))
-    resolved = resolved.where(F.col("is_moment") & F.col("version").isNotNull())
-    return lookup_join(rows, resolved.select(key, time, "version"), [key, time], "left")
+
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+    """Add to each row the latest ``version`` of its key at or before its time, or null.
+
+    ``versions`` has the key, the wall time, and a struct ``version`` that sorts in order of time.
+    """
+    versions = materialize(versions.dropna().groupBy(key, time).agg(F.max("version").alias("version")))
+    ordinary, hot = split_hot(rows.unionByName(versions, allowMissingColumns=True), [key])
+    joined = _carry_forward(ordinary, [key], time)
+    return joined if hot is None else joined.unionByName(_carry_forward_by_day(hot, key, time))

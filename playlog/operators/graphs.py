@@ -3,12 +3,14 @@
 Every iteration ends in a written table, so plans stay small and a lost executor costs one step at most.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.sizing import fits_broadcast
 from playlog.operators.skew import lookup_join
 from playlog.sources.scratch import materialize, materialize_with_total
 
@@ -20,6 +22,23 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select("src", "dst").union(links.select("dst", "src")).distinct()
 
 
+@contextmanager
+def _shuffled_once(links: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Links that are joined on one key again and again. Unless they are small, they stay sorted by it.
+
+    The cache rests on a written table, from which any lost part of it is rebuilt.
+    """
+    links = materialize(links)
+    if fits_broadcast(links):
+        yield links
+        return
+    cached = links.repartition(key).sortWithinPartitions(key).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` of each linked ``node``, named after its smallest node, which itself has no row.
 
@@ -54,45 +73,51 @@ def spread(seeds: DataFrame, links: DataFrame, settle: Callable[[DataFrame], Dat
     ``settle`` gets one offer per link from the last step's nodes to a new ``node``, with the giver in
     ``src`` and the giver's other columns. It returns one row per node, in the columns of ``seeds``.
     """
-    links = materialize(both_ways(links))
     wave, n_reached = materialize_with_total(seeds.withColumn("step", F.lit(0)))
     reached, previous, step = [wave], wave, 0
-    while n_reached:
-        step += 1
-        offers = links.join(wave.withColumnRenamed("node", "src"), "src").withColumnRenamed("dst", "node")
-        # Links go both ways, so a neighbour that was reached before is in one of the last two waves.
-        recent = wave.union(previous).select("node")
-        arrivals = settle(offers).join(recent, "node", "left_anti").select(*seeds.columns)
-        previous = wave
-        wave, n_reached = materialize_with_total(arrivals.withColumn("step", F.lit(step)))
-        reached.append(wave)
-        if len(reached) == MAX_UNION_INPUTS:
-            reached = [materialize(reduce(DataFrame.union, reached))]
+    with _shuffled_once(both_ways(links), "src") as links:
+        while n_reached:
+            step += 1
+            offers = links.join(wave.withColumnRenamed("node", "src"), "src").withColumnRenamed("dst", "node")
+            # Links go both ways, so a neighbour that was reached before is in one of the last two waves.
+            recent = wave.union(previous).select("node")
+            arrivals = settle(offers).join(recent, "node", "left_anti").select(*seeds.columns)
+            previous = wave
+            wave, n_reached = materialize_with_total(arrivals.withColumn("step", F.lit(step)))
+            reached.append(wave)
+            if len(reached) == MAX_UNION_INPUTS:
+                reached = [materialize(reduce(DataFrame.union, reached))]
     return reduce(DataFrame.union, reached)
 
 
+def _degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's number of links in and out."""
+    ends = nodes.select("node", F.lit("none").alias("end")).unionByName(
+        links.unpivot([], ["src", "dst"], "end", "node")
+    )
+    return ends.groupBy("node").agg(
+        F.count_if(F.col("end") == "dst").alias("n_in"), F.count_if(F.col("end") == "src").alias("n_out")
+    )
+
+
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each node's ``n_in``, ``n_out`` and PageRank ``score`` over distinct directed links.
 
     A node without links out shares its score among all nodes. Scores add up to 1, so that share and the
     random jump together are whatever did not flow along links, and one total per iteration gives both.
     """
-    ends = [(nodes, "node", 0, 0), (links, "dst", 1, 0), (links, "src", 0, 1)]
-    ends = [rows.select(end, F.lit(n_in), F.lit(n_out)) for rows, end, n_in, n_out in ends]
-    degrees = reduce(DataFrame.union, ends).toDF("node", "n_in", "n_out").groupBy("node")
-    degrees, n_nodes = materialize_with_total(degrees.agg(*(F.sum(n).alias(n) for n in ("n_in", "n_out"))))
-    weights = degrees.where(F.col("n_out") > 0).select("node", damping / F.col("n_out")).toDF("src", "weight")
-    weighted = materialize(links.join(weights, "src"))
-
-    inflow, total_inflow = degrees.select("node", F.lit(0.0).alias("inflow")).limit(0), 0.0
-
-    def scored(rows: DataFrame) -> DataFrame:
-        even_share = (1 - total_inflow) / max(n_nodes, 1)
-        score = F.coalesce("inflow", F.lit(0.0)) + even_share
-        return rows.join(inflow, "node", "left").withColumn("score", score)
-
-    for _ in range(iterations):
-        flows = scored(weighted.withColumnRenamed("src", "node")).groupBy("dst")
-        flows = flows.agg(F.sum(F.col("score") * F.col("weight"))).toDF("node", "inflow")
-        inflow, total_inflow = materialize_with_total(flows, F.col("inflow"))
-    return scored(degrees).drop("inflow")
+    degrees, n_nodes = materialize_with_total(_degrees(nodes, links))
+    weight = (damping / F.col("n_out")).alias("weight")
+    outgoing = links.withColumnRenamed("src", "node").join(degrees, "node").select("node", "dst", weight)
+
+    def scored(rows: DataFrame, inflows: DataFrame, total_inflow: float) -> DataFrame:
+        score = F.coalesce("inflow", F.lit(0.0)) + (1 - total_inflow) / max(n_nodes, 1)
+        return rows.join(inflows, "node", "left").withColumn("score", score).drop("inflow")
+
+    inflows, total_inflow = degrees.select("node", F.lit(0.0).alias("inflow")).limit(0), 0.0
+    with _shuffled_once(outgoing, "node") as outgoing:
+        for _ in range(iterations):
+            arrivals = scored(outgoing, inflows, total_inflow).groupBy(F.col("dst").alias("node"))
+            flows = arrivals.agg(F.sum(F.col("score") * F.col("weight")).alias("inflow"))
+            inflows, total_inflow = materialize_with_total(flows, F.col("inflow"))
+    return scored(degrees, inflows, total_inflow)

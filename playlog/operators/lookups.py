@@ -8,6 +8,7 @@ from playlog.functions.text import or_empty
 from playlog.functions.times import parse_time
 from playlog.operators.columns import compute_once
 from playlog.operators.responses import latest_per, succeeded
+from playlog.operators.sizing import on_all_cores
 from playlog.schemas import ARTIST_JSON
 
 
@@ -26,7 +27,7 @@ def parse_lookups(responses: DataFrame) -> DataFrame:
         .when(F.col("document").isNotNull(), "unknown")
         .otherwise("unreadable")
     )
-    return compute_once(responses, document=document).select(
+    return compute_once(on_all_cores(responses, "response_id"), document=document).select(
         *responses.columns,
         outcome.alias("outcome"),
         or_empty(artist["name"]).alias("artist_name"),
@@ -45,7 +46,7 @@ def found(responses: DataFrame) -> DataFrame:
 
 
 def latest_found(responses: DataFrame) -> DataFrame:
-    """The latest found response for each requested name. Bodies are parsed first, and never shuffled."""
+    """The latest found response for each requested name. Bodies are parsed and dropped first."""
     return latest_per(found(responses).drop("body"), ["requested_name"])
 
 

@@ -65,8 +65,11 @@ def on_load_day(plays: DataFrame, as_of: date, lag_days: int = LOAD_LAG_DAYS) ->
 
 def on_days(plays: DataFrame, days: Collection[date]) -> DataFrame:
     """The plays of the given days. A stored history reads only their partitions."""
+    if not days:
+        return plays.limit(0)
     day = F.col("listen_date") if "listen_date" in plays.columns else day_of(F.col("dt_listen"))
-    return plays.where(day.isin(list(days)))
+    # Unlike the list, the range also reaches the scan of files that are not stored by day.
+    return plays.where(day.between(min(days), max(days)) & day.isin(list(days)))
 
 
 def in_daytime(plays: DataFrame, offset_hours: int = DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:

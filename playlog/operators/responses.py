@@ -22,3 +22,8 @@ def latest_per(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
 def latest_pages(responses: DataFrame) -> DataFrame:
     """The latest successful response for each page of each listener's day."""
     return latest_per(responses.where(succeeded()), PAGE_KEY)
+
+
+def answered_days(responses: DataFrame) -> DataFrame:
+    """Each ``window_day`` with a successful response. A rerun of any other day replaces nothing."""
+    return responses.where(succeeded()).select("window_day").distinct()

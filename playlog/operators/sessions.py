@@ -1,19 +1,25 @@
-"""Sessions and neighbouring plays, found without sorting a listener's whole history in one task.
+"""Sessions and neighbouring plays, found without sorting a very busy listener's plays in one task.
 
-Time is cut into slots as long as the session gap. The plays of one slot always share a session, so they
-reduce to one span before any shuffle by listener, and the calendar bounds the spans of even the busiest.
+Ordinary listeners are taken one at a time, in a window. For the hot ones, time is cut into slots as long as
+the session gap. The plays of one slot always share a session, so they reduce to one span before any shuffle
+by listener, and the calendar bounds the spans of even the busiest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.times import day_of, time_slot
 from playlog.operators.plays import dated
+from playlog.operators.ranking import first_per_group
+from playlog.operators.skew import lookup_join, split_hot
+from playlog.sources.scratch import materialize
 
 GAP_MINUTES = 30
 
+_SLOT = ("user_name", "slot")
+
 
 def slot() -> Column:
     """The slot of a play. No slot crosses midnight."""
@@ -56,35 +62,56 @@ def slot_spans(plays: DataFrame) -> DataFrame:
     return dated(plays).groupBy("user_name", slot()).agg(*span_of_plays())
 
 
-def number_sessions(spans: DataFrame, keys: Sequence[str] = ("user_name",)) -> DataFrame:
-    """Add ``session_no``, which rises from 1 after every gap of over 30 minutes. Spans may overlap."""
-    in_order = Window.partitionBy(*keys).orderBy("first_play")
-    heard_until = F.max("last_play").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(_within_gap(heard_until, F.col("first_play")), 0).otherwise(1)
-    return spans.withColumn("session_no", starts).withColumn(
-        "session_no", F.sum("session_no").over(in_order).cast("int")
-    )
+def _number_sessions(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Add ``session_no``, which rises from 1 after every gap of over 30 minutes. Rows may overlap in time."""
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    heard_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = rows.withColumn("starts", F.when(_within_gap(heard_until, F.col(start)), 0).otherwise(1))
+    return starts.withColumn("session_no", F.sum("starts").over(in_order).cast("int")).drop("starts")
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str] = ("user_name",)) -> DataFrame:
     """One span per session."""
-    return number_sessions(spans, keys).groupBy(*keys, "session_no").agg(*span_of_spans()).drop("session_no")
+    numbered = _number_sessions(spans, keys, "first_play", "last_play")
+    return numbered.groupBy(*keys, "session_no").agg(*span_of_spans()).drop("session_no")
 
 
-def consecutive(plays: DataFrame, item: Column) -> DataFrame:
-    """Each change from one ``item`` to a ``next_item`` between neighbouring plays of a listener's session.
+def summarize_sessions(plays: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``summarize`` makes of the dated plays, each with the ``session_no`` within its listener.
 
-    Plays are ordered by time and then by item, one slot at a time. Each slot also gets the first play of
-    the following slot, which is the only one that its own last play can lead to.
+    It is applied to the ordinary and the hot listeners apart. The ordinary ones are shuffled by listener
+    already, so grouping them by session needs no further shuffle.
     """
-    rows = dated(plays).select("user_name", slot(), F.struct("dt_listen", item.alias("item")).alias("play"))
-    heads = rows.groupBy("user_name", (F.col("slot") - 1).alias("slot")).agg(F.min("play").alias("play"))
-    following = F.lead("play").over(Window.partitionBy("user_name", "slot").orderBy("play"))
+    ordinary, hot = split_hot(dated(plays), ["user_name"])
+    summaries = summarize(_number_sessions(ordinary, ["user_name"], "dt_listen", "dt_listen"))
+    if hot is None:
+        return summaries
+    slots = _number_sessions(slot_spans(hot), ["user_name"], "first_play", "last_play")
+    slots = materialize(slots.select(*_SLOT, "session_no"))
+    return summaries.unionByName(summarize(lookup_join(hot.select("*", slot()), slots, _SLOT)))
+
+
+def _changes(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("dt_listen", "item")
+    following = {"next_time": F.lead("dt_listen").over(in_order), "next_item": F.lead("item").over(in_order)}
     return (
-        rows.distinct()
-        .unionByName(heads)
-        .withColumn("following", following)
-        .where(_within_gap(F.col("play.dt_listen"), F.col("following.dt_listen")))
-        .select("user_name", "play.item", F.col("following.item").alias("next_item"))
-        .where(F.col("item") != F.col("next_item"))
+        plays.withColumns(following)
+        .where(_within_gap(F.col("dt_listen"), F.col("next_time")) & (F.col("item") != F.col("next_item")))
+        .select("user_name", "item", "next_item")
     )
+
+
+def consecutive(plays: DataFrame, item: Column) -> DataFrame:
+    """Each change from one ``item`` to a ``next_item`` between neighbouring plays of a listener's session.
+
+    Plays are ordered by time and then by item. Each slot of a hot listener also gets the first play of the
+    following slot, which is the only one that its own last play can lead to.
+    """
+    items = dated(plays).select("user_name", "dt_listen", item.alias("item"))
+    ordinary, hot = split_hot(items, ["user_name"])
+    changes = _changes(ordinary, ["user_name"])
+    if hot is None:
+        return changes
+    slotted = hot.select("*", slot())
+    lent = first_per_group(slotted, _SLOT, ["dt_listen", "item"]).withColumn("slot", F.col("slot") - 1)
+    return changes.unionByName(_changes(slotted.distinct().unionByName(lent), _SLOT))

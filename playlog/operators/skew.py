@@ -1,4 +1,4 @@
-"""Joining many rows to a lookup table when a few keys hold much of the data."""
+"""Finding the few keys that hold much of the data, and keeping them from ending up in one task."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.sizing import fits_broadcast
+
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 10_000
 SLICES_PER_PARTITION = 8
@@ -28,9 +30,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(slices * count / total) for key, count in counts.items() if count > least}
 
 
-def _will_be_broadcast(lookup: DataFrame) -> bool:
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, which a window may take a key at a time, and those of any hot keys."""
+    hashes = list(hot_keys(rows, keys))
+    if not hashes:
+        return rows, None
+    is_hot = F.xxhash64(*keys).isin(hashes)
+    return rows.where(~is_hot), rows.where(is_hot)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,7 +49,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    salts = {} if _will_be_broadcast(lookup) else hot_keys(rows, keys)
+    salts = {} if fits_broadcast(lookup) else hot_keys(rows, keys)
     if not salts:
         return rows.join(lookup, list(keys), how)
 

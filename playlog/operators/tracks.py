@@ -1,17 +1,17 @@
 """From pages of JSON to tracks, and from tracks to typed plays."""
 
 from functools import reduce
-from operator import and_
+from operator import and_, getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions.json_text import track_texts
+from playlog.functions.json_text import has_path, member, track_texts
 from playlog.functions.text import or_empty, whole_number
 from playlog.functions.times import day_of, parse_time
 from playlog.operators.columns import compute_once
 from playlog.operators.responses import latest_pages
-from playlog.schemas import PLAY_PATHS, TABLES, TRACK_JSON
+from playlog.schemas import PLAY_PATHS, TABLES, TRACK_JSON, TRACK_WITH_IMAGES_JSON
 
 
 def split_pages(pages: DataFrame) -> DataFrame:
@@ -29,18 +29,23 @@ def parse_track(raw: Column) -> Column:
     return F.from_json(raw, TRACK_JSON)
 
 
+def _play_fields() -> dict[str, Column]:
+    """The nine play columns of the parsed ``track``, null where it has no value."""
+    return {column: reduce(getitem, path.split("."), F.col("track")) for column, path in PLAY_PATHS.items()}
+
+
+def _with_fields(tracks: DataFrame, track: Column) -> DataFrame:
+    texts = {column: or_empty(field) for column, field in _play_fields().items()}
+    is_marker = F.col("track")["@attr"].isNotNull()
+    return compute_once(tracks, track=track).withColumns({**texts, "is_marker": is_marker})
+
+
 def read_fields(tracks: DataFrame) -> DataFrame:
     """Add the nine play columns as unparsed text, ``''`` where absent, and ``is_marker``.
 
     A marker is the track that was playing while the request was made. It is usually first and undated.
     """
-    track = F.col("track")
-    texts = {
-        column: or_empty(reduce(lambda node, key: node[key], path.split("."), track))
-        for column, path in PLAY_PATHS.items()
-    }
-    parsed = compute_once(tracks, track=parse_track(F.col("raw")))
-    return parsed.withColumns({**texts, "is_marker": track["@attr"].isNotNull()}).drop("track")
+    return _with_fields(tracks, parse_track(F.col("raw"))).drop("track")
 
 
 def drop_leading_marker(tracks: Column) -> Column:
@@ -111,37 +116,21 @@ def plays_in_responses(responses: DataFrame) -> DataFrame:
 
 
 def check_completeness(tracks: DataFrame) -> DataFrame:
-    """Add the play columns and ``image_url`` as text, ``is_marker``, and a ``reason`` if a key is missing.
+    """Add the columns of `read_fields`, ``image_url``, and a ``reason`` if a key or the image is missing.
 
-    A key that holds JSON null is present. A struct cannot tell that from an absent key, so the track and
-    the objects in it are read as maps.
+    A key that holds JSON null is present. The parsed track cannot tell that from an absent key, so the few
+    tracks with a null value are looked at again, key by key.
     """
-    members = "map<string, string>"
-    nested = sorted({path.partition(".")[0] for path in PLAY_PATHS.values() if "." in path})
-    parsed = compute_once(tracks, track=F.from_json("raw", members))
-    parsed = compute_once(
-        parsed,
-        images=F.from_json(F.col("track")["image"], "array<string>"),
-        **{name: F.from_json(F.col("track")[name], members) for name in nested},
-    )
-    parsed = compute_once(parsed, image=F.from_json(F.get("images", 0), members))
-
-    places = {}
-    for column, path in {**PLAY_PATHS, "image_url": "image.#text"}.items():
-        parent, _, key = path.rpartition(".")
-        places[column] = (F.col(parent or "track"), key)
-    present = {
-        column: F.coalesce(F.map_contains_key(parent, key), F.lit(False))
-        for column, (parent, key) in places.items()
-    }
+    raw = F.col("raw")
+    image_url = F.get(F.col("track")["image"], 0)["#text"]
+    is_filled = reduce(and_, (field.isNotNull() for field in (*_play_fields().values(), image_url)))
+    images = F.from_json(member(raw, "image"), "array<string>")
     reason = (
-        F.when(~reduce(and_, (present[column] for column in PLAY_PATHS)), "missing_field")
-        .when(F.array_size("images") == 0, "no_image")
-        .when(~present["image_url"], "missing_field")
-    )
-    return parsed.select(
-        *tracks.columns,
-        *(or_empty(parent[key]).alias(column) for column, (parent, key) in places.items()),
-        F.col("track")["@attr"].isNotNull().alias("is_marker"),
-        reason.alias("reason"),
+        F.when(is_filled, None)
+        .when(~reduce(and_, (has_path(raw, path) for path in PLAY_PATHS.values())), "missing_field")
+        .when(F.array_size(images) == 0, "no_image")
+        .when(~has_path(F.get(images, 0), "#text"), "missing_field")
     )
+    image_text = or_empty(F.coalesce(image_url, member(F.get(images, 0), "#text")))
+    parsed = _with_fields(tracks, F.from_json(raw, TRACK_WITH_IMAGES_JSON))
+    return compute_once(parsed, image_url=image_text, reason=reason).drop("track")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators.plays import distinct_days
-from playlog.operators.responses import latest_pages, succeeded
+from playlog.operators.responses import answered_days, latest_pages
 from playlog.plans import load_artists, load_plays
 from playlog.plans.batches import batch_label
 from playlog.sources import raw_archive
@@ -26,8 +26,10 @@ class DailyLoad:
         plays = self.appended_plays.groupBy(
             F.lit("plays").alias("target"), "user_name", "surrogate_key", F.lit("inserted").alias("action")
         ).agg(F.count("*").alias("n_rows"))
-        artists = self.upserted_artists.select(F.lit("artists"), F.lit(""), "surrogate_key", "action", F.lit(1))
-        return plays.union(artists)
+        artists = self.upserted_artists.select("surrogate_key", "action").withColumns(
+            {"target": F.lit("artists"), "user_name": F.lit(""), "n_rows": F.lit(1)}
+        )
+        return plays.unionByName(artists)
 
 
 def refresh_staged_days(
@@ -54,7 +56,7 @@ def run_daily_load(
     batch = batch_label(now)
     with warehouse.writing():
         raw_archive.land_days(latest_pages(responses), warehouse.history_archive)
-        days = distinct_days(responses.where(succeeded()), F.col("window_day"))
+        days = distinct_days(answered_days(responses), F.col("window_day"))
         landed = raw_archive.scan_days(warehouse.spark, warehouse.history_archive, days)
         load_plays.stage_pages(warehouse, landed, responses, batch, strict)
         appended = load_plays.append_staged(warehouse, now)

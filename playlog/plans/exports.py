@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from playlog.functions.times import day_stamp
 from playlog.operators import tracks
 from playlog.operators.ranking import first_per_group
-from playlog.operators.responses import latest_pages
+from playlog.operators.responses import answered_days, latest_pages
+from playlog.operators.sizing import on_all_cores
 from playlog.schemas import PAGE_KEY, PLAY_COLUMNS
 from playlog.sources.csv_files import read_csv, write_csv
 from playlog.sources.quarantine import Quarantine
@@ -26,8 +27,8 @@ def export_plays(responses: DataFrame, path: str, quarantine: Quarantine, batch:
     checked = materialize(checked.where(~F.col("is_marker")).withColumn("raw", raw_if_bad))
     rejects = tracks.rejected(checked).select("response_id", *PAGE_KEY, "track_index", "reason", "raw")
     quarantine.put("incomplete_tracks", batch, rejects)
-    complete = checked.where(F.col("reason").isNull())
-    write_csv(complete.select("window_day", "user_name", *FULL_COLUMNS), path, "window_day")
+    records = checked.where(F.col("reason").isNull()).select("window_day", "user_name", *FULL_COLUMNS)
+    write_csv(records, path, "window_day", covered=answered_days(responses))
 
 
 def read_plays_export(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +43,7 @@ def export_trailing_days(runs: DataFrame, path: str, quarantine: Quarantine, bat
     Of a listener's runs on one date, the last that has any track counts. Runs with an unreadable body go
     to the quarantine as ``export_runs``.
     """
-    split = tracks.split_pages(runs).withColumns(
+    split = tracks.split_pages(on_all_cores(runs, "run_id")).withColumns(
         {
             "file_stamp": day_stamp(F.col("logical_time"), century=True),
             "tracks": tracks.drop_leading_marker(F.col("tracks")),
@@ -54,7 +55,8 @@ def export_trailing_days(runs: DataFrame, path: str, quarantine: Quarantine, bat
         "run_id", "user_name", "status", F.lit("unreadable").alias("reason"), F.col("body").alias("raw")
     )
     quarantine.put("export_runs", batch, unreadable)
-    last_runs = first_per_group(split.where(F.size("tracks") > 0), ["user_name", "file_stamp"], [F.desc("run_id")])
+    with_tracks = split.where(F.size("tracks") > 0)
+    last_runs = first_per_group(with_tracks, ["user_name", "file_stamp"], [F.desc("run_id")])
     records = tracks.read_fields(tracks.explode_tracks(last_runs))
     write_csv(records.select("file_stamp", "user_name", *COMPACT_COLUMNS), path, "file_stamp")
 

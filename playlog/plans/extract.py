@@ -21,8 +21,9 @@ def fetch_days(service: Service, days: DataFrame) -> DataFrame:
     requests = days.select("user_name", "window_day", F.lit(1).alias("page")).withColumns(day_bounds())
     first = service.history_pages(requests)
     counted = compute_once(first.where(succeeded()), n_pages=total_pages(F.col("body")))
-    further = counted.where(F.col("n_pages") > 1).withColumn("page", F.explode(F.sequence(F.lit(2), "n_pages")))
-    return first.unionByName(service.history_pages(further.select(requests.columns)))
+    pages = counted.withColumn("page", F.explode(F.sequence(F.lit(1), "n_pages")))
+    further = pages.where(F.col("page") > 1).select(requests.columns)
+    return first.unionByName(service.history_pages(further))
 
 
 def extract_history(service: Service, days: DataFrame, archive: str) -> DataFrame:

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.functions.json_text import first_image, item_names, parse_document
+from playlog.functions.json_text import first_image, item_names, member, parse_document
 from playlog.functions.text import or_empty
 from playlog.functions.times import day_of, utc_wall_time
 from playlog.operators import tracks
 from playlog.operators.columns import compute_once
 from playlog.operators.flatten import Layout, discover_layout, flatten, split_fields
-from playlog.operators.responses import latest_pages, succeeded
+from playlog.operators.responses import answered_days, latest_pages, succeeded
+from playlog.operators.sizing import on_all_cores
 from playlog.schemas import PAGE_KEY
 from playlog.sources.csv_files import MAX_COLUMNS, read_csv, write_csv
 
@@ -23,6 +24,22 @@ ORIGIN_PREFIX = "origin__"
 # Where an artist has a list, for which the service may send its only item instead.
 ARTIST_LISTS = ("image", "similar.artist", "tags.tag")
 
+# The single-valued fields of an artist that are of general use.
+PROFILE_PATHS = (
+    "name",
+    "mbid",
+    "url",
+    "streamable",
+    "ontour",
+    "stats.listeners",
+    "stats.playcount",
+    "stats.userplaycount",
+    "bio.links.link.href",
+    "bio.published",
+    "bio.summary",
+    "bio.content",
+)
+
 
 @dataclass(frozen=True)
 class FlatExport:
@@ -60,9 +77,13 @@ def _case_sensitive(spark: SparkSession) -> Iterator[None]:
 
 
 def export_objects(
-    objects: DataFrame, path: str, filed_by: str, lists_of_one: tuple[str, ...] = ()
+    objects: DataFrame,
+    path: str,
+    filed_by: str,
+    lists_of_one: tuple[str, ...] = (),
+    covered: DataFrame | None = None,
 ) -> FlatExport:
-    """Write one record per JSON object in ``raw``, in place of the folders that ``filed_by`` names.
+    """Write one record per JSON object in ``raw``, filed by day as `write_csv` does it.
 
     An object at one of the paths ``lists_of_one`` is written as a list that holds it.
     """
@@ -71,22 +92,23 @@ def export_objects(
     split = split_fields(marked, lists_of_one)
     layout = discover_layout(split, MAX_COLUMNS - len(origin))
     with _case_sensitive(objects.sparkSession):
-        write_csv(flatten(split, layout), path, ORIGIN_PREFIX + filed_by)
+        write_csv(flatten(split, layout), path, ORIGIN_PREFIX + filed_by, covered)
     return FlatExport(path, filed_by, origin, layout)
 
 
 def export_tracks(responses: DataFrame, path: str) -> FlatExport:
     """Write every track of each page's latest response, markers and bad tracks included, filed by day."""
     every_track = tracks.explode_tracks(tracks.split_pages(latest_pages(responses)))
-    return export_objects(every_track.select(*PAGE_KEY, "track_index", "raw"), path, "window_day")
+    objects = every_track.select(*PAGE_KEY, "track_index", "raw")
+    return export_objects(objects, path, "window_day", covered=answered_days(responses))
 
 
 def export_artists(responses: DataFrame, path: str) -> FlatExport:
     """Write the artist of every found response, filed by the day on which it was fetched."""
     body = F.col("body")
     is_found = parse_document(body, "struct<artist: struct<name: string>>")["artist"].isNotNull()
-    artist = F.when(is_found, F.from_json(body, "artist string")["artist"])
-    found = compute_once(responses.where(succeeded()), raw=artist).dropna(subset="raw")
+    answers = on_all_cores(responses.where(succeeded()), "response_id")
+    found = compute_once(answers, raw=F.when(is_found, member(body, "artist"))).dropna(subset="raw")
     fetch_day = day_of(utc_wall_time(F.col("fetched_at"))).alias("fetch_day")
     return export_objects(found.select("response_id", fetch_day, "raw"), path, "fetch_day", ARTIST_LISTS)
 
@@ -110,23 +132,9 @@ def read_cells(spark: SparkSession, export: FlatExport) -> DataFrame:
 
 def read_artist_profiles(spark: SparkSession, export: FlatExport) -> DataFrame:
     """The fields of an artist export that are of general use, with the lists reduced to names."""
-    texts = (
-        "name",
-        "mbid",
-        "url",
-        "streamable",
-        "ontour",
-        "stats.listeners",
-        "stats.playcount",
-        "stats.userplaycount",
-        "bio.links.link.href",
-        "bio.published",
-        "bio.summary",
-        "bio.content",
-    )
     return export.read(spark).select(
         "response_id",
-        *(export.cell(path).alias(path.replace(".", "_")) for path in texts),
+        *(export.cell(path).alias(path.replace(".", "_")) for path in PROFILE_PATHS),
         item_names(export.cell("tags.tag")).alias("tags"),
         item_names(export.cell("similar.artist")).alias("similar_names"),
         or_empty(first_image(export.cell("image"))).alias("image_url"),

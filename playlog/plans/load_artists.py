@@ -1,5 +1,6 @@
 """Loading artists: looking up played names, staging the answers, and merging them into the artist table."""
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,12 @@ from playlog.operators.skew import lookup_join
 from playlog.plans.batches import batch_label, fail_on
 from playlog.plans.extract import extract_artists
 from playlog.schemas import TABLES
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import materialize, materialize_with_total
 from playlog.sources.service import Service
 from playlog.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Answers come from the service itself, or from a table of responses that were fetched earlier.
 ArtistSource = Service | DataFrame
 
@@ -70,9 +73,10 @@ def upsert(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Merge uniquely keyed artists into the table. Returns the rows written, each with its ``action``."""
     with warehouse.writing():
         saved = warehouse.read("artists")
-        changes = materialize(artists.upsert_changes(incoming, saved))
-        if not changes.isEmpty():
+        changes, n_changes = materialize_with_total(artists.upsert_changes(incoming, saved))
+        if n_changes:
             publish_artists(warehouse, artists.apply_changes(saved, changes))
+        log.info("upserted %d artists", n_changes)
         return changes
 
 
@@ -90,9 +94,11 @@ def insert_staged(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Append the staged artists whose key is new, and return them. Known artists stay as they are."""
     with warehouse.writing():
         new = artists.unsaved(_staged_winners(warehouse, now), warehouse.read("artists"))
-        inserted = materialize(new.select(*TABLES["artists"]))
-        require_unique_keys(inserted)
-        warehouse.append("artists", inserted)
+        inserted, n_inserted = materialize_with_total(new.select(*TABLES["artists"]))
+        if n_inserted:
+            require_unique_keys(inserted)
+            warehouse.append("artists", inserted)
+        log.info("inserted %d artists", n_inserted)
         return inserted
 
 

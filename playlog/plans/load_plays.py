@@ -1,18 +1,24 @@
 """Loading plays: staging a batch, and appending its unseen rows to the history."""
 
+import logging
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators import plays, tracks
 from playlog.operators.responses import latest_pages, succeeded
+from playlog.operators.sizing import on_all_cores
 from playlog.plans.batches import batch_label, fail_on
 from playlog.schemas import PAGE_KEY, PLAY_PATHS
 from playlog.sources.csv_files import records_by_header
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import materialize, materialize_with_total
 from playlog.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STRICT_REASONS = ("failed", "bad_time", "bad_streamable")
 
 
@@ -47,7 +53,8 @@ def stage_csv_files(warehouse: Warehouse, documents: DataFrame, batch: str, stri
 
     Undated records are markers and are skipped. Other bad ones go to the quarantine as ``csv_records``.
     """
-    records = records_by_header(documents, PLAY_PATHS).where(F.col("dt_listen") != "")
+    records = records_by_header(on_all_cores(documents, "file_id"), PLAY_PATHS)
+    records = records.where(F.col("dt_listen") != "")
     raw_if_bad = F.when(F.col("reason").isNotNull(), F.col("raw"))
     checked = materialize(tracks.type_plays(records).withColumn("raw", raw_if_bad))
     rejects = tracks.rejected(checked).select(
@@ -70,8 +77,10 @@ def history_of_staged_days(warehouse: Warehouse) -> DataFrame:
 
 
 def _append(warehouse: Warehouse, new_plays: DataFrame, now: datetime) -> DataFrame:
-    appended = materialize(plays.stamped(new_plays, now))
-    warehouse.append("plays", appended)
+    appended, n_appended = materialize_with_total(plays.stamped(new_plays, now))
+    if n_appended:
+        warehouse.append("plays", appended)
+    log.info("appended %d plays", n_appended)
     return appended
 
 
@@ -92,19 +101,25 @@ def append_staged_once(warehouse: Warehouse, now: datetime) -> DataFrame:
         return _append(warehouse, plays.unsaved(batch, history_of_staged_days(warehouse)), now)
 
 
+def quarantine_keyless(warehouse: Warehouse, batch: str) -> None:
+    """Set aside, as ``keyless_plays``, the staged rows that `append_staged_once` passes over."""
+    stage = warehouse.read("plays_stage")
+    has_null = reduce(or_, (F.col(column).isNull() for column in stage.columns))
+    rejects = stage.where(has_null).withColumn("reason", F.lit("no_key"))
+    warehouse.quarantine.put("keyless_plays", batch, rejects)
+
+
 def load_batch(warehouse: Warehouse, batch: DataFrame, now: datetime, distinct: bool = False) -> DataFrame:
     """Stage typed plays and append the unseen ones, which are returned.
 
-    With ``distinct`` a repeated play is appended once, and rows without a key go to the quarantine as
-    ``keyless_plays``, so that a second run appends nothing at all.
+    With ``distinct`` a repeated play is appended once and rows without a key are set aside, so that a
+    second run appends nothing at all.
     """
     with warehouse.writing():
         warehouse.stage("plays_stage", batch)
         if not distinct:
             return append_staged(warehouse, now)
-        keyless = plays.keyed(warehouse.read("plays_stage")).where(F.col("surrogate_key").isNull())
-        rejects = keyless.select(*batch.columns, F.lit("no_key").alias("reason"))
-        warehouse.quarantine.put("keyless_plays", batch_label(now), rejects)
+        quarantine_keyless(warehouse, batch_label(now))
         return append_staged_once(warehouse, now)
 
 

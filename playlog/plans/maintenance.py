@@ -1,5 +1,6 @@
 """Jobs that create or rewrite a whole table."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,21 +8,23 @@ from pyspark.sql import DataFrame
 from playlog.operators import artists, plays
 from playlog.plans.load_artists import publish_artists
 from playlog.reports.estimates import audience_summaries, merge_audience_summaries
+from playlog.sources.scratch import materialize_with_total
 from playlog.warehouse import Warehouse
+from playlog.warehouse.layout import stored_expressions
+
+log = logging.getLogger(__name__)
 
 
 def import_table(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    """Take over the rows of an existing history, artist or staging table, with their keys as stored."""
-    if table == "plays":
-        warehouse.publish(table, rows.withColumn("listen_date", plays.listen_date()))
-    elif table == "artists":
+    """Copy in the rows of an existing history, artist or staging table, with their keys as stored."""
+    if table == "artists":
         publish_artists(warehouse, rows)
     else:
-        warehouse.stage(table, rows)
+        warehouse.publish(table, rows.selectExpr(*stored_expressions(table)))
 
 
 def _require_empty(warehouse: Warehouse, table: str) -> None:
-    if not warehouse.snapshot(table).isEmpty():
+    if warehouse.versions(table).folders() and not warehouse.read(table).isEmpty():
         raise ValueError(f"the table {table} has rows already")
 
 
@@ -39,15 +42,29 @@ def bootstrap_artists(warehouse: Warehouse, stage: DataFrame) -> None:
         publish_artists(warehouse, artists.one_per_key(stage))
 
 
+def compact_history(warehouse: Warehouse) -> None:
+    """Rewrite the history into a few large files per day.
+
+    Every load adds small files to the days that it touches. Adopted files are not stored by day at all, so
+    until they are compacted each load has to scan their key columns.
+    """
+    with warehouse.writing():
+        warehouse.publish("plays", warehouse.read("plays"))
+
+
 def rekey_history(warehouse: Warehouse) -> DataFrame:
     """Recompute every key in the history, and return the old and new key of each row that changed.
 
     A play saved under an outdated key looks unseen to the loads, which would append it a second time.
+    If every key is right already, the history is not rewritten.
     """
     with warehouse.writing():
-        old_history = warehouse.snapshot("plays")
-        warehouse.publish("plays", plays.keyed(old_history))
-        return plays.changed_keys(old_history)
+        history = warehouse.read("plays")
+        changes, n_changed = materialize_with_total(plays.changed_keys(history))
+        log.info("%d plays have an outdated key", n_changed)
+        if n_changed:
+            warehouse.publish("plays", plays.keyed(history))
+        return changes
 
 
 def extend_audience_summaries(warehouse: Warehouse, new_plays: DataFrame) -> None:

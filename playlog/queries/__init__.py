@@ -5,3 +5,38 @@ The folder is only read. A job that writes does so in a new warehouse in the sha
 can be rehearsed on a snapshot of production. Where a module has a ``*_sql`` twin, that states the same
 results in DuckDB SQL, and the tests hold the two against each other.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "extraction",
+    "parsing",
+    "play_loads",
+    "artist_loads",
+    "exports",
+    "publishing",
+    "listening",
+    "audits",
+    "tastes",
+    "artist_graph",
+    "estimates",
+    "predictions",
+    "streams",
+)
+
+
+def by_name() -> dict[str, Query]:
+    """Every query: the public functions of the topic modules."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

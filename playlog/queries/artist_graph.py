@@ -22,7 +22,8 @@ def similar_artist_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_artist_hops(spark: SparkSession, folder: str) -> DataFrame:
     """How many similar-artist steps separate each artist from the most played one."""
-    return artist_graph.similar_artist_hops(_similarity_graph(spark, folder), read_table(spark, folder, "plays"))
+    plays = read_table(spark, folder, "plays")
+    return artist_graph.similar_artist_hops(_similarity_graph(spark, folder), plays)
 
 
 def spread_tags_to_untagged(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from playlog.operators import artists
 from playlog.operators.plays import artist_names, on_load_day
 from playlog.plans import load_artists, maintenance
 from playlog.queries.rehearsal import AS_OF, NOW, new_warehouse
-from playlog.sources.tables import read_table
+from playlog.sources.tables import read_table, read_tables
 from playlog.warehouse import Warehouse
 
 
@@ -17,52 +17,54 @@ def _table_with_actions(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     return warehouse.read("artists").join(actions, "surrogate_key", "left").fillna("kept", "action")
 
 
-def refresh_daily_artists(spark: SparkSession, folder: str, as_of: date = AS_OF, now: datetime = NOW) -> DataFrame:
+def refresh_daily_artists(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, now: datetime = NOW
+) -> DataFrame:
     """Upsert the artists played two days ago, and read the table back with what happened to each row."""
-    history, lookups = (read_table(spark, folder, name) for name in ("plays", "artist_responses"))
-    with new_warehouse(spark, folder, "artists") as warehouse:
-        return _table_with_actions(warehouse, load_artists.refresh_day(warehouse, history, lookups, as_of, now))
+    warehouse = new_warehouse(spark, folder, "artists")
+    history, lookups = read_tables(spark, folder, "plays", "artist_responses")
+    return _table_with_actions(warehouse, load_artists.refresh_day(warehouse, history, lookups, as_of, now))
 
 
 def backfill_all_artists(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Insert every played artist that the table lacks, and read the inserted rows back."""
-    history, lookups = (read_table(spark, folder, name) for name in ("plays", "artist_responses"))
-    with new_warehouse(spark, folder, "artists") as warehouse:
-        inserted = load_artists.backfill(warehouse, history, lookups, now)
-        return warehouse.read("artists").join(inserted, "surrogate_key", "left_semi")
+    warehouse = new_warehouse(spark, folder, "artists")
+    history, lookups = read_tables(spark, folder, "plays", "artist_responses")
+    load_artists.backfill(warehouse, history, lookups, now)
+    return warehouse.read_own("artists")
 
 
 def stage_artists(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Replace an earlier staged batch by the latest answer for every played name, and read the table back."""
-    history, lookups = (read_table(spark, folder, name) for name in ("plays", "artist_responses"))
-    with new_warehouse(spark, folder, "artists_stage") as warehouse:
-        load_artists.stage_lookups(warehouse, history, lookups, now)
-        return warehouse.read("artists_stage")
+    warehouse = new_warehouse(spark, folder, "artists_stage")
+    history, lookups = read_tables(spark, folder, "plays", "artist_responses")
+    load_artists.stage_lookups(warehouse, history, lookups, now)
+    return warehouse.read("artists_stage")
 
 
 def upsert_artists(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Merge the staged batch into the artist table, and read it back with what happened to each row."""
-    with new_warehouse(spark, folder, "artists", "artists_stage") as warehouse:
-        return _table_with_actions(warehouse, load_artists.upsert_staged(warehouse, now))
+    warehouse = new_warehouse(spark, folder, "artists", "artists_stage")
+    return _table_with_actions(warehouse, load_artists.upsert_staged(warehouse, now))
 
 
 def append_new_artists(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Insert the staged batch's new artists, leave the known ones alone, and read the table back."""
-    with new_warehouse(spark, folder, "artists", "artists_stage") as warehouse:
-        load_artists.insert_staged(warehouse, now)
-        return warehouse.read("artists")
+    warehouse = new_warehouse(spark, folder, "artists", "artists_stage")
+    load_artists.insert_staged(warehouse, now)
+    return warehouse.read("artists")
 
 
 def bootstrap_artists(spark: SparkSession, folder: str) -> DataFrame:
     """Create the artist table from the staged batch, one row per key, and read it back."""
-    with new_warehouse(spark, folder) as warehouse:
-        maintenance.bootstrap_artists(warehouse, read_table(spark, folder, "artists_stage"))
-        return warehouse.read("artists")
+    warehouse = new_warehouse(spark, folder)
+    maintenance.bootstrap_artists(warehouse, read_table(spark, folder, "artists_stage"))
+    return warehouse.read("artists")
 
 
 def artists_in_stage(spark: SparkSession, folder: str) -> DataFrame:
     """The saved artists whose URL occurs in the staged batch."""
-    return artists.with_staged_url(read_table(spark, folder, "artists"), read_table(spark, folder, "artists_stage"))
+    return artists.with_staged_url(*read_tables(spark, folder, "artists", "artists_stage"))
 
 
 def duplicate_artist_keys(spark: SparkSession, folder: str) -> DataFrame:

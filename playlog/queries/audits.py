@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlog.operators.windows import daily_windows
 from playlog.queries.rehearsal import FIRST_LANDED_DAY, LAST_LANDED_DAY
 from playlog.reports import history_audit, landing_audit
-from playlog.sources.tables import read_table
+from playlog.sources.tables import read_table, read_tables
 
 
 def response_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def days_to_refetch(
 
 def reconcile_history(spark: SparkSession, folder: str) -> DataFrame:
     """The plays on which the landed responses and the saved history disagree."""
-    responses, history = (read_table(spark, folder, name) for name in ("history_responses", "plays"))
+    responses, history = read_tables(spark, folder, "history_responses", "plays")
     return history_audit.reconcile_history(responses, history)
 
 
@@ -46,11 +46,11 @@ def repeated_play_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def artist_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The played artist names that the artist table lacks, and why."""
-    tables = (read_table(spark, folder, name) for name in ("plays", "artists", "artist_responses"))
+    tables = read_tables(spark, folder, "plays", "artists", "artist_responses")
     return history_audit.artist_coverage_gaps(*tables)
 
 
 def trailing_window_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Each export run's 24-hour window, and what the history holds inside it."""
-    runs, history = (read_table(spark, folder, name) for name in ("export_runs", "plays"))
+    runs, history = read_tables(spark, folder, "export_runs", "plays")
     return history_audit.trailing_window_plays(runs, history)

@@ -1,7 +1,17 @@
 """The results of the exports in DuckDB SQL."""
 
+from playlog.plans.flat_exports import PROFILE_PATHS
 from playlog.queries.parsing_sql import LANDED_TRACKS
-from playlog.queries.shared_sql import FOUND, LATEST_PAGES, NINE, fields_of, items_at, pages_of, text_at, tracks_of
+from playlog.queries.shared_sql import (
+    FOUND,
+    LATEST_PAGES,
+    NINE,
+    fields_of,
+    items_at,
+    pages_of,
+    text_at,
+    tracks_of,
+)
 
 EXPORT_PLAYS_CSV = f"""
     SELECT user_name, window_day, {NINE}, image_url
@@ -20,9 +30,14 @@ EXPORT_FLAT_CSV = f"""
     FROM {fields_of(LATEST_PAGES)} JOIN history_responses USING (response_id) WHERE text <> ''
 """
 
-_PROFILE_PATHS = """name mbid url streamable ontour stats.listeners stats.playcount stats.userplaycount
-    bio.links.link.href bio.published bio.summary bio.content""".split()
-_PROFILE = ", ".join(f"{text_at('doc', 'artist.' + path)} AS {path.replace('.', '_')}" for path in _PROFILE_PATHS)
+
+def _artist_cell(path: str) -> str:
+    """An object is flattened into its members, and has no cell of its own."""
+    is_object = f"json_type(doc, '$.artist.{path}') = 'OBJECT'"
+    return f"if({is_object}, '', {text_at('doc', 'artist.' + path)}) AS {path.replace('.', '_')}"
+
+
+_PROFILE = ", ".join(map(_artist_cell, PROFILE_PATHS))
 _FIRST_IMAGE = text_at(f"({items_at('doc', 'artist.image')})[1]", "#text")
 
 FLATTEN_ARTIST_RESPONSES = f"""

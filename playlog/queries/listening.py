@@ -8,7 +8,7 @@ from playlog.operators.plays import in_daytime, in_window
 from playlog.operators.tracks import plays_in_responses
 from playlog.queries.rehearsal import AS_OF, FIRST_LANDED_DAY, LAST_LANDED_DAY
 from playlog.reports import audience, charts, listeners, listening
-from playlog.sources.tables import read_table
+from playlog.sources.tables import read_table, read_tables
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def daytime_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_plays_per_listener(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's ten newest plays, in their own local time."""
-    plays, accounts = read_table(spark, folder, "plays"), read_table(spark, folder, "listeners")
+    plays, accounts = read_tables(spark, folder, "plays", "listeners")
     return listeners.latest_plays_per_listener(plays, accounts)
 
 
@@ -56,7 +56,7 @@ def top_artists_per_listener(spark: SparkSession, folder: str) -> DataFrame:
 
 def listening_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's plays by local weekday and hour."""
-    plays, accounts = read_table(spark, folder, "plays"), read_table(spark, folder, "listeners")
+    plays, accounts = read_tables(spark, folder, "plays", "listeners")
     return listeners.listening_clock(plays, accounts)
 
 
@@ -67,7 +67,7 @@ def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def listening_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's unbroken runs of days with music."""
-    plays, accounts = read_table(spark, folder, "plays"), read_table(spark, folder, "listeners")
+    plays, accounts = read_tables(spark, folder, "plays", "listeners")
     return listeners.listening_streaks(plays, accounts)
 
 

@@ -3,10 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playlog.functions.times import instant
-from playlog.operators.plays import PLAY_IDENTITY
 from playlog.operators.responses import latest_pages
 from playlog.plans import catch_up, load_plays, maintenance
 from playlog.plans.batches import batch_label
@@ -19,46 +16,47 @@ from playlog.warehouse import Warehouse
 
 def daily_listening_load(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Run the whole daily job on all landed responses, and list the keys it wrote to each table."""
-    responses, lookups = (read_table(spark, folder, name) for name in ("history_responses", "artist_responses"))
-    with new_warehouse(spark, folder, "plays", "artists") as warehouse:
-        return run_daily_load(warehouse, responses, lookups, now).changes()
+    warehouse = new_warehouse(spark, folder, "plays", "artists")
+    responses = read_table(spark, folder, "history_responses")
+    return run_daily_load(warehouse, responses, read_table(spark, folder, "artist_responses"), now).changes()
 
 
-def stage_plays(spark: SparkSession, folder: str) -> DataFrame:
+def stage_plays(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Replace an earlier staged batch by the plays in the landed responses, and read the table back."""
+    warehouse = new_warehouse(spark, folder, "plays_stage")
     responses = read_table(spark, folder, "history_responses")
-    with new_warehouse(spark, folder, "plays_stage") as warehouse:
-        load_plays.stage_pages(warehouse, latest_pages(responses), responses, batch_label(NOW))
-        return warehouse.read("plays_stage")
+    load_plays.stage_pages(warehouse, latest_pages(responses), responses, batch_label(now))
+    return warehouse.read("plays_stage")
 
 
-def load_play_history(spark: SparkSession, folder: str, now: datetime = NOW, strict: bool = False) -> DataFrame:
+def load_play_history(
+    spark: SparkSession, folder: str, now: datetime = NOW, strict: bool = False
+) -> DataFrame:
     """Append the unseen plays of the landed responses, and read them back from the history."""
-    with new_warehouse(spark, folder, "plays") as warehouse:
-        appended = load_plays.load_responses(warehouse, read_table(spark, folder, "history_responses"), now, strict)
-        saved_now = load_plays.history_of_staged_days(warehouse).where(F.col("dt_insert") == instant(now))
-        return saved_now.join(appended, list(PLAY_IDENTITY), "left_semi").select(*TABLES["plays"])
+    warehouse = new_warehouse(spark, folder, "plays")
+    load_plays.load_responses(warehouse, read_table(spark, folder, "history_responses"), now, strict)
+    return warehouse.read_own("plays").select(*TABLES["plays"])
 
 
 def load_flat_csv(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
-    """Append the unseen plays of the flattened CSV files, and list them."""
-    documents = read_table(spark, folder, "flat_files")
-    with new_warehouse(spark, folder, "plays") as warehouse:
-        return load_plays.load_csv_files(warehouse, documents, now).select(*TABLES["plays"])
+    """Append the unseen plays of the flattened CSV files, and read them back from the history."""
+    warehouse = new_warehouse(spark, folder, "plays")
+    load_plays.load_csv_files(warehouse, read_table(spark, folder, "flat_files"), now)
+    return warehouse.read_own("plays").select(*TABLES["plays"])
 
 
 def append_new_plays(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Append the staged batch's unseen plays, and read the whole history back."""
-    with new_warehouse(spark, folder, "plays") as warehouse:
-        load_plays.load_batch(warehouse, read_table(spark, folder, "plays_stage"), now)
-        return warehouse.read("plays").select(*TABLES["plays"])
+    warehouse = new_warehouse(spark, folder, "plays", "plays_stage")
+    load_plays.append_staged(warehouse, now)
+    return warehouse.read("plays").select(*TABLES["plays"])
 
 
 def append_distinct_plays(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Append each of the staged batch's unseen plays once, and list them with how often each was staged."""
-    with new_warehouse(spark, folder, "plays") as warehouse:
-        appended = load_plays.load_batch(warehouse, read_table(spark, folder, "plays_stage"), now, distinct=True)
-        return appended.select(*TABLES["plays"], "n_staged")
+    warehouse = new_warehouse(spark, folder, "plays", "plays_stage")
+    load_plays.quarantine_keyless(warehouse, batch_label(now))
+    return load_plays.append_staged_once(warehouse, now).select(*TABLES["plays"], "n_staged")
 
 
 def catch_up_after_stop(
@@ -66,21 +64,27 @@ def catch_up_after_stop(
 ) -> DataFrame:
     """Catch up on all landed days, stopping between the append and the record of one, then restarting."""
     responses = read_table(spark, folder, "history_responses")
-    with new_warehouse(spark, folder, "plays") as warehouse:
-        catch_up.catch_up(warehouse, responses, now, through=stop_at, keep_going=lambda day: day < stop_at)
-    restarted = Warehouse(spark, warehouse.root, warehouse.namespace)
+    stopped = new_warehouse(spark, folder, "plays")
+    catch_up.catch_up(stopped, responses, now, through=stop_at, keep_going=lambda day: day < stop_at)
+    restarted = Warehouse(spark, stopped.root, stopped.namespace)
     catch_up.catch_up(restarted, responses, now)
     return catch_up.progress_report(restarted, history_before=read_table(spark, folder, "plays"))
 
 
 def bootstrap_play_history(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Create the history from the staged batch, stored by day, and read it back."""
-    with new_warehouse(spark, folder) as warehouse:
-        maintenance.bootstrap_history(warehouse, read_table(spark, folder, "plays_stage"), now)
-        return warehouse.read("plays")
+    warehouse = new_warehouse(spark, folder)
+    maintenance.bootstrap_history(warehouse, read_table(spark, folder, "plays_stage"), now)
+    return warehouse.read("plays")
 
 
 def rekey_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute every key in the history, and list the rows whose key changed."""
-    with new_warehouse(spark, folder, "plays") as warehouse:
-        return maintenance.rekey_history(warehouse)
+    return maintenance.rekey_history(new_warehouse(spark, folder, "plays"))
+
+
+def partition_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the history into one partition per day of play, and read it back with that day."""
+    warehouse = new_warehouse(spark, folder, "plays")
+    maintenance.compact_history(warehouse)
+    return warehouse.read("plays")

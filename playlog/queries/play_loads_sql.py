@@ -48,3 +48,5 @@ REKEY_PLAYS = f"""
     SELECT user_name, dt_listen, surrogate_key AS old_key, {PLAY_KEY} AS new_key
     FROM plays WHERE old_key IS DISTINCT FROM new_key
 """
+
+PARTITION_BY_DAY = "SELECT *, CAST(dt_listen AS DATE) AS listen_date FROM plays"

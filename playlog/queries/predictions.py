@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.models import embeddings, forecast, lapse, recommendations, segments, tagger
-from playlog.sources.tables import read_table
+from playlog.sources.tables import read_table, read_tables
 
 # Models learn from the plays before this day, so that the weeks after it can tell how good they are.
 CUTOFF = date(2024, 3, 4)
@@ -18,7 +18,7 @@ def recommend_artists(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -
 
 def listener_taste_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Listeners in eight segments, by the tags of what they play."""
-    plays, artists = (read_table(spark, folder, name) for name in ("plays", "artists"))
+    plays, artists = read_tables(spark, folder, "plays", "artists")
     return segments.taste_segments(plays, artists)
 
 

@@ -1,13 +1,13 @@
 """Tables and views as others see them: in the catalog, and in a relational database."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from playlog.plans.maintenance import import_table
 from playlog.queries.rehearsal import new_namespace_over, new_warehouse
-from playlog.sources.jdbc import Database
+from playlog.sources.jdbc import Database, embedded_database
 from playlog.sources.tables import read_table
 from playlog.warehouse import catalog, migration, views
+from playlog.warehouse.layout import COLUMN_COMMENTS
 
 DATABASE_URL_SETTING = "spark.playlog.database.url"
 
@@ -31,35 +31,29 @@ def unsaved_artists(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Comment the columns of the history and the artist table, and read the dictionary from the catalog."""
-    namespace = new_namespace_over(spark, folder, *catalog.COLUMN_COMMENTS)
-    for table, comments in catalog.COLUMN_COMMENTS.items():
+    namespace = new_namespace_over(spark, folder, *COLUMN_COMMENTS)
+    for table, comments in COLUMN_COMMENTS.items():
         catalog.comment_columns(spark, catalog.full_name(namespace, table), comments)
-    return catalog.column_dictionary(spark, namespace, list(catalog.COLUMN_COMMENTS))
+    return catalog.column_dictionary(spark, namespace, list(COLUMN_COMMENTS))
 
 
 def migrate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Create the warehouse under its earlier names, migrate it, and count the rows behind each final name."""
-    tables = ("plays_stage", "plays", "artists_stage", "artists")
-    with new_warehouse(spark, folder, *tables, names=migration.EARLIER_NAMES) as warehouse:
+    warehouse = new_warehouse(spark, folder, names=migration.EARLIER_NAMES)
+    with warehouse.writing():
+        for table in migration.RENAMED_TABLES:
+            import_table(warehouse, table, read_table(spark, folder, table))
         warehouse.publish_views()
-        return catalog.inventory(spark, migration.migrate(warehouse).namespace)
-
-
-def _default_database(spark: SparkSession) -> Database:
-    """The database that the session names. A local session may go without, and gets an embedded one."""
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    if url:
-        return Database(url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"pass a database that every executor can reach, or set {DATABASE_URL_SETTING}")
-    # Derby would otherwise leave a log file in the working directory.
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(f"jdbc:derby:memory:playlog_{uuid.uuid4().hex};create=true")
+    return catalog.inventory(spark, migration.migrate(warehouse).namespace)
 
 
 def database_round_trip(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
-    """Publish the artist table to a relational database, and read it back."""
-    database = database or _default_database(spark)
+    """Publish the artist table to a relational database, and read it back.
+
+    Without a ``database`` it is the one that the session's settings name, or else an embedded one.
+    """
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    database = database or (Database(url) if url else embedded_database(spark))
     artists = read_table(spark, folder, "artists")
     database.replace("artists", artists)
     return database.read(spark, "artists", artists.schema)

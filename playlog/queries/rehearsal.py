@@ -1,13 +1,12 @@
 """The setting in which the ready-made queries run: their dates, their service and their warehouse."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from playlog.plans.maintenance import import_table
+from playlog.schemas import TABLES
 from playlog.sources.quarantine import Quarantine
 from playlog.sources.scratch import new_folder
 from playlog.sources.service import RecordedService
@@ -25,16 +24,15 @@ def _new_namespace() -> str:
     return f"playlog_{uuid.uuid4().hex}"
 
 
-@contextmanager
 def new_warehouse(
     spark: SparkSession, folder: str, *tables: str, names: Mapping[str, str] | None = None
-) -> Iterator[Warehouse]:
-    """A new warehouse that starts with copies of the folder's tables, held for writing during the block."""
+) -> Warehouse:
+    """A new warehouse that has adopted the folder's tables. Whatever it writes stays out of that folder."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"), _new_namespace(), names)
     with warehouse.writing():
         for table in tables:
-            import_table(warehouse, table, read_table(spark, folder, table))
-        yield warehouse
+            warehouse.adopt(table, table_path(folder, table))
+    return warehouse
 
 
 def new_namespace_over(spark: SparkSession, folder: str, *tables: str) -> str:
@@ -42,7 +40,8 @@ def new_namespace_over(spark: SparkSession, folder: str, *tables: str) -> str:
     namespace = _new_namespace()
     catalog.create_namespace(spark, namespace, new_folder(spark, "namespace"))
     for table in tables:
-        catalog.register_files(spark, catalog.full_name(namespace, table), table, table_path(folder, table))
+        identifier = catalog.full_name(namespace, table)
+        catalog.register_files(spark, identifier, TABLES[table], table_path(folder, table))
     return namespace
 
 
@@ -54,4 +53,4 @@ def new_quarantine(spark: SparkSession) -> Quarantine:
 def recorded_service(spark: SparkSession, folder: str, log: str) -> RecordedService:
     """A service that replays one of the folder's tables of responses. It has no rate limit or key."""
     concurrency = spark.sparkContext.defaultParallelism
-    return RecordedService(log=read_table(spark, folder, log), api_key="", max_concurrency=concurrency)
+    return RecordedService(log=read_table(spark, folder, log), max_concurrency=concurrency)

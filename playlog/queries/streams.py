@@ -3,9 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playlog.functions.times import instant
 from playlog.queries.rehearsal import NOW, new_warehouse
 from playlog.sources.tables import read_table, stream_table
 from playlog.streaming import ingest, play_reports
@@ -13,50 +11,46 @@ from playlog.streaming import ingest, play_reports
 
 def stream_history_ingest(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Ingest the history responses as they land, and read the added plays from the history."""
-
-    def saved_now(history: DataFrame) -> DataFrame:
-        return history.where(F.col("dt_insert") == instant(now)).select("user_name", "surrogate_key", "dt_listen")
-
+    warehouse = new_warehouse(spark, folder, "plays", "artists")
     responses = stream_table(spark, folder, "history_responses")
     lookups = read_table(spark, folder, "artist_responses")
-    with new_warehouse(spark, folder, "plays", "artists") as warehouse:
-        ingest.start_history_ingest(responses, warehouse, lookups, clock=lambda: now).awaitTermination()
-        return saved_now(warehouse.read("plays")).exceptAll(saved_now(read_table(spark, folder, "plays")))
+    ingest.start_history_ingest(responses, warehouse, lookups, clock=lambda: now).awaitTermination()
+    return warehouse.read_own("plays").select("user_name", "surrogate_key", "dt_listen")
 
 
 def stream_artist_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the artist table current from the lookup responses, and read it back."""
+    warehouse = new_warehouse(spark, folder, "artists")
     lookups = stream_table(spark, folder, "artist_responses")
-    with new_warehouse(spark, folder, "artists") as warehouse:
-        set_aside = ingest.start_lookup_quarantine(lookups, warehouse)
-        ingest.start_artist_upsert(lookups, warehouse).awaitTermination()
-        set_aside.awaitTermination()
-        return warehouse.read("artists")
+    set_aside = ingest.start_lookup_quarantine(lookups, warehouse)
+    ingest.start_artist_upsert(lookups, warehouse).awaitTermination()
+    set_aside.awaitTermination()
+    return warehouse.read("artists")
 
 
 def stream_now_playing(spark: SparkSession, folder: str) -> DataFrame:
     """Track what each listener was last seen playing."""
-    with new_warehouse(spark, folder) as warehouse:
-        ingest.start_now_playing(stream_table(spark, folder, "history_responses"), warehouse).awaitTermination()
-        return warehouse.read("now_playing")
+    warehouse = new_warehouse(spark, folder)
+    ingest.start_now_playing(stream_table(spark, folder, "history_responses"), warehouse).awaitTermination()
+    return warehouse.read("now_playing")
 
 
 def stream_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the weekday profile current as plays arrive."""
-    with new_warehouse(spark, folder) as warehouse:
-        play_reports.start_weekday_profile(stream_table(spark, folder, "plays"), warehouse).awaitTermination()
-        return warehouse.read("weekday_profile")
+    warehouse = new_warehouse(spark, folder)
+    play_reports.start_weekday_profile(stream_table(spark, folder, "plays"), warehouse).awaitTermination()
+    return warehouse.read("weekday_profile")
 
 
 def stream_daily_artist_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each artist's daily plays current as plays arrive."""
-    with new_warehouse(spark, folder) as warehouse:
-        play_reports.start_daily_artist_plays(stream_table(spark, folder, "plays"), warehouse).awaitTermination()
-        return play_reports.read_daily_artist_plays(warehouse)
+    warehouse = new_warehouse(spark, folder)
+    play_reports.start_daily_artist_plays(stream_table(spark, folder, "plays"), warehouse).awaitTermination()
+    return play_reports.read_daily_artist_plays(warehouse)
 
 
 def stream_listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Keep listening sessions current as plays arrive."""
-    with new_warehouse(spark, folder) as warehouse:
-        play_reports.start_sessions(stream_table(spark, folder, "plays"), warehouse).awaitTermination()
-        return play_reports.read_sessions(warehouse)
+    warehouse = new_warehouse(spark, folder)
+    play_reports.start_sessions(stream_table(spark, folder, "plays"), warehouse).awaitTermination()
+    return play_reports.read_sessions(warehouse)

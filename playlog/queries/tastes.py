@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.reports import affinity, tags
-from playlog.sources.tables import read_table
+from playlog.sources.tables import read_table, read_tables
 
 
 def plays_with_artist_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Every play with its saved artist and tags."""
-    plays, artists = (read_table(spark, folder, name) for name in ("plays", "artists"))
+    plays, artists = read_tables(spark, folder, "plays", "artists")
     return tags.plays_with_artist_tags(plays, artists)
 
 
 def plays_with_tags_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every play with the tags that were known for its artist when it was played."""
-    plays, lookups = (read_table(spark, folder, name) for name in ("plays", "artist_responses"))
+    plays, lookups = read_tables(spark, folder, "plays", "artist_responses")
     return tags.plays_with_tags_as_of(plays, lookups)
 
 
@@ -25,7 +25,7 @@ def artist_tag_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_tag_share(spark: SparkSession, folder: str) -> DataFrame:
     """Which tags are listened to, month by month."""
-    plays, artists = (read_table(spark, folder, name) for name in ("plays", "artists"))
+    plays, artists = read_tables(spark, folder, "plays", "artists")
     return tags.monthly_tag_share(plays, artists)
 
 

@@ -70,23 +70,24 @@ def late_play_report(history: DataFrame) -> DataFrame:
 
 
 def repeated_play_keys(history: DataFrame) -> DataFrame:
-    """The keys that a listener has more than once: a ``repeat`` of one play, or a ``collision`` of several."""
+    """The keys that a listener has more than once: a ``repeat`` of one play, or a ``collision`` of several.
+
+    The repeated keys are found from the key columns alone. Only their rows are then compared in full.
+    """
     key = ["user_name", "surrogate_key"]
-    variants = (
-        history.where(F.col("surrogate_key").isNotNull())
-        .groupBy(*key, *PLAY_COLUMNS)
-        .agg(F.count("*").alias("n"), F.min("dt_insert").alias("first"), F.max("dt_insert").alias("last"))
+    with_key = history.where(F.col("surrogate_key").isNotNull())
+    counts = with_key.groupBy(*key).agg(
+        F.count("*").alias("n_rows"),
+        F.min("dt_insert").alias("first_insert"),
+        F.max("dt_insert").alias("last_insert"),
     )
+    repeated = materialize(counts.where(F.col("n_rows") > 1))
+    variants = lookup_join(with_key.select(*key, *PLAY_COLUMNS), repeated, key).distinct()
+    finding = F.when(F.col("n_variants") > 1, "collision").otherwise("repeat").alias("finding")
     return (
-        variants.groupBy(*key)
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.count("*").alias("n_variants"),
-            F.when(F.count("*") > 1, "collision").otherwise("repeat").alias("finding"),
-            F.min("first").alias("first_insert"),
-            F.max("last").alias("last_insert"),
-        )
-        .where(F.col("n_rows") > 1)
+        variants.groupBy(*repeated.columns)
+        .agg(F.count("*").alias("n_variants"))
+        .select(*key, "n_rows", "n_variants", finding, "first_insert", "last_insert")
     )
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions.json_text import total_pages, track_texts
+from playlog.functions.json_text import total_pages, track_count
 from playlog.operators import tracks
 from playlog.operators.columns import compute_once
 from playlog.operators.flatten import explode_fields, split_fields
 from playlog.operators.responses import succeeded
+from playlog.operators.sizing import on_all_cores
 from playlog.schemas import PAGE_KEY
 
 
@@ -21,8 +22,9 @@ def response_health(responses: DataFrame) -> DataFrame:
         "n_empty": n_tracks == 0,
         "n_with_tracks": n_tracks > 0,
     }
+    counted = F.when(succeeded(), track_count(F.col("body")))
     return (
-        compute_once(responses, n_tracks=F.when(succeeded(), F.array_size(track_texts(F.col("body")))))
+        compute_once(on_all_cores(responses, "response_id"), n_tracks=counted)
         .groupBy(*PAGE_KEY)
         .agg(*(F.count_if(condition).alias(kind) for kind, condition in kinds.items()))
         .groupBy("window_day")
@@ -36,7 +38,8 @@ def response_health(responses: DataFrame) -> DataFrame:
 
 def track_field_census(responses: DataFrame) -> DataFrame:
     """For each day and JSON field, how many tracks have it, have it blank, and lack it."""
-    every_track = tracks.explode_tracks(tracks.split_pages(responses.where(succeeded())))
+    pages = on_all_cores(responses.where(succeeded()), "response_id")
+    every_track = tracks.explode_tracks(tracks.split_pages(pages))
     split = split_fields(every_track.select("window_day", "raw"))
     blank = F.col("field.text").isNull() | (F.col("field.text") == "") | (F.col("field.n_items") == 0)
     counts = (
@@ -53,10 +56,10 @@ def track_field_census(responses: DataFrame) -> DataFrame:
 def days_to_refetch(expected: DataFrame, responses: DataFrame) -> DataFrame:
     """The expected listener days whose landing is missing or incomplete, with the pages to fetch again."""
     day = ["user_name", "window_day"]
-    answer = F.struct("fetched_at", "response_id", total_pages(F.col("body")).alias("n_pages"))
-    pages = responses.groupBy(*PAGE_KEY).agg(
-        F.count("*").alias("n_attempts"), F.max(F.when(succeeded(), answer)).alias("latest")
-    )
+    n_pages = F.when(succeeded(), total_pages(F.col("body")))
+    counted = compute_once(on_all_cores(responses, "response_id"), n_pages=n_pages)
+    answer = F.when(succeeded(), F.struct("fetched_at", "response_id", "n_pages"))
+    pages = counted.groupBy(*PAGE_KEY).agg(F.count("*").alias("n_attempts"), F.max(answer).alias("latest"))
     days = pages.groupBy(*day).agg(
         F.sum("n_attempts").alias("n_attempts"),
         F.max(F.when(F.col("page") == 1, F.col("latest"))).alias("first_page"),

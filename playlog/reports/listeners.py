@@ -11,7 +11,6 @@ from playlog.functions.times import DEFAULT_UTC_OFFSET_HOURS, is_daytime, local_
 from playlog.operators import sessions
 from playlog.operators.plays import dated, listen_date, with_artist
 from playlog.operators.ranking import top_per_group
-from playlog.operators.skew import lookup_join
 from playlog.reports.listening import labelled, newest_first
 
 HOURS_PER_WEEK = 7 * 24
@@ -58,15 +57,10 @@ def listening_clock(plays: DataFrame, listeners: DataFrame) -> DataFrame:
     )
 
 
-def listening_sessions(plays: DataFrame) -> DataFrame:
-    """Each listener's sessions, which end after over 30 minutes of silence, with their main artist."""
-    slots = sessions.number_sessions(sessions.slot_spans(plays)).select("user_name", "slot", "session_no")
-    artist = F.nullif("artist_name", F.lit("")).alias("artist")
-    slotted = dated(plays).select("user_name", sessions.slot(), artist, "dt_listen")
+def _session_summaries(numbered: DataFrame) -> DataFrame:
     rank = F.when(F.col("artist").isNotNull(), F.struct(-F.col("n_plays"), "artist"))
     return (
-        lookup_join(slotted, slots, ["user_name", "slot"])
-        .groupBy("user_name", "session_no", "artist")
+        numbered.groupBy("user_name", "session_no", "artist")
         .agg(*sessions.span_of_plays())
         .groupBy("user_name", "session_no")
         .agg(
@@ -77,6 +71,12 @@ def listening_sessions(plays: DataFrame) -> DataFrame:
     )
 
 
+def listening_sessions(plays: DataFrame) -> DataFrame:
+    """Each listener's sessions, which end after over 30 minutes of silence, with their main artist."""
+    artist = F.nullif("artist_name", F.lit("")).alias("artist")
+    return sessions.summarize_sessions(plays.select("user_name", "dt_listen", artist), _session_summaries)
+
+
 def listening_streaks(plays: DataFrame, listeners: DataFrame) -> DataFrame:
     """Each listener's unbroken runs of local days with a play, and the silence before each."""
     hours = dated(plays).groupBy("user_name", time_slot(F.col("dt_listen"), 60).alias("utc_hour")).count()

@@ -18,3 +18,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session. The jobs run on any other session too, and never change its settings for good."""
     builder = SparkSession.builder.appName("playlog").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -9,6 +9,7 @@ from playlog.functions.csv_text import csv_fields, csv_records, unquote
 from playlog.functions.text import or_empty
 from playlog.operators.columns import compute_once
 from playlog.schemas import ddl
+from playlog.sources import files
 from playlog.sources.partitions import read_folder, replacing_partitions
 from playlog.sources.raw_archive import read_documents
 
@@ -27,10 +28,20 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, filed_by: str) -> None:
-    """Write one folder of files per value of a column, in place of what those folders held."""
+def write_csv(rows: DataFrame, path: str, filed_by: str, covered: DataFrame | None = None) -> None:
+    """Write one folder of files per day in the column ``filed_by``, in place of what those folders held.
+
+    ``covered`` has one column, the days that the rows are complete for. If such a day was written before
+    but has no rows now, it is left with a header alone.
+    """
+    spark = rows.sparkSession
+    earlier = files.children(spark, path)
     writer = replacing_partitions(rows, filed_by).options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.csv(path, emptyValue="")
+    if covered is not None and earlier:
+        empty = {f"{filed_by}={day}" for (day,) in covered.subtract(rows.select(filed_by)).collect()}
+        for name in empty.intersection(earlier):
+            rows.drop(filed_by).limit(0).write.options(**_DIALECT).csv(f"{path}/{name}", mode="overwrite")
 
 
 def read_csv(

@@ -1,12 +1,14 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+from contextlib import closing
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in its terms."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -38,3 +40,19 @@ def create_marker(spark: SparkSession, path: str) -> bool:
         if file_system.exists(target):
             return False
         raise
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a file that must not exist yet."""
+    file_system, target = locate(spark, path)
+    with closing(file_system.create(target, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that `write_note` wrote, or none if there is no such file."""
+    file_system, target = locate(spark, path)
+    if not file_system.exists(target):
+        return None
+    with closing(file_system.open(target)) as stream:
+        return stream.readAllBytes().decode()

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.session import is_local
 from playlog.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     local = tempfile.TemporaryDirectory(prefix="playlog-", ignore_cleanup_errors=True)
     atexit.register(local.cleanup)

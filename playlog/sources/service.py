@@ -9,8 +9,8 @@ import requests as http
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from playlog.operators.ranking import top_per_group
 from playlog.sources import transport
@@ -24,19 +24,15 @@ ARTIST_METHOD = "artist.getinfo"
 PAGE_SIZE = 200
 DEFAULT_LANGUAGE = "ru"
 
-_RESPONSE_COLUMNS = "attempts int, response_id bigint, fetched_at timestamp, status int, body string"
-
 
 @dataclass(frozen=True, kw_only=True)
 class Service(ABC):
     """A connection to the service.
 
-    Requests are spread over ``max_concurrency`` tasks that each send one at a time. The key is added
-    inside the task, so it is in no column, plan or file. Responses come back as a written table, and
-    reading them again never repeats a request.
+    Requests are spread over ``max_concurrency`` tasks that each send one at a time. Responses come back
+    as a written table, so reading them again never repeats a request.
     """
 
-    api_key: str = field(repr=False)
     max_concurrency: int = 8
     max_attempts: int = 4
     retry_delay: float = 10.0
@@ -60,24 +56,33 @@ class Service(ABC):
         return self._fetch(names, ARTIST_METHOD, {**params, "username": user_name} if user_name else params)
 
     def _fetch(self, requests: DataFrame, method: str, params: dict[str, Column | str | int]) -> DataFrame:
-        schema = StructType([*requests.schema, *StructType.fromDDL(_RESPONSE_COLUMNS)])
         params = {"method": method, "format": "json", **params}
+        request = F.struct(*(F.lit(value).alias(name) for name, value in params.items()))
         send_all = partial(
             transport.send_all,
             connect=self._connection(),
-            api_key=self.api_key,
             max_attempts=self.max_attempts,
             retry_delay=self.retry_delay,
-            schema=to_arrow_schema(schema),
         )
-        prepared = self._prepare(requests).withColumn(
-            "params", F.struct(*(F.lit(value).alias(name) for name, value in params.items()))
+        schema = StructType([*requests.schema, StructField("response", from_arrow_type(transport.RESPONSE))])
+        responses = (
+            self._prepare(requests.withColumn("request", request))
+            .repartition(self.max_concurrency, *requests.columns)
+            .select(*requests.columns, "request")
+            .mapInArrow(send_all, schema)
+            .select(
+                *requests.columns,
+                "response.attempts",
+                "response.response_id",
+                F.timestamp_micros("response.fetched_micros").alias("fetched_at"),
+                "response.status",
+                "response.body",
+            )
         )
-        spread = prepared.repartition(self.max_concurrency, *requests.columns)
-        return materialize(spread.mapInArrow(send_all, schema))
+        return materialize(responses)
 
     def _prepare(self, requests: DataFrame) -> DataFrame:
-        """Add to the request rows whatever the connection needs besides their parameters."""
+        """Add to each ``request`` whatever the connection needs besides its parameters."""
         return requests
 
     @abstractmethod
@@ -87,14 +92,18 @@ class Service(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class HttpService(Service):
-    """The live service. ``new_session`` can supply sessions with proxies, certificates or adapters."""
+    """The live service. ``new_session`` can supply sessions with proxies, certificates or adapters.
+
+    The key is added to each request inside the task, so it is in no column, plan or file.
+    """
 
     url: str
+    api_key: str = field(repr=False)
     timeout: float = 30.0
     new_session: Callable[[], http.Session] = http.Session
 
     def _connection(self) -> transport.Connect:
-        return partial(transport.http_connection, self.url, self.timeout, self.new_session)
+        return partial(transport.http_connection, self.url, self.api_key, self.timeout, self.new_session)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -110,9 +119,11 @@ class RecordedService(Service):
     def _prepare(self, requests: DataFrame) -> DataFrame:
         keys = [column for column in requests.columns if column in self.log.columns]
         attempts = top_per_group(self.log, keys, ["fetched_at", "response_id"], self.max_attempts)
-        response = F.struct("fetched_at", "response_id", "status", "body")
-        recorded = attempts.groupBy(*keys).agg(F.sort_array(F.collect_list(response)).alias("recorded"))
-        return requests.join(recorded, keys, "left")
+        fetched = F.unix_micros("fetched_at").alias("fetched_micros")
+        in_order = F.sort_array(F.collect_list(F.struct(fetched, "response_id", "status", "body")))
+        recorded = attempts.groupBy(*keys).agg(in_order.alias("recorded"))
+        request = F.col("request").withField("recorded", F.col("recorded"))
+        return requests.join(recorded, keys, "left").withColumn("request", request)
 
     def _connection(self) -> transport.Connect:
         return transport.replay_connection

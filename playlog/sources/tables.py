@@ -15,6 +15,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Read several tables of one folder."""
+    return [read_table(spark, folder, name) for name in names]
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -7,36 +7,46 @@ import secrets
 import time
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from datetime import UTC, datetime
 
 import pyarrow as pa
 
-# Takes a request row and the number of the attempt; gives response_id, fetched_at, status and body.
+# Takes a request and the number of the attempt. Gives the fields of RESPONSE that the attempt yielded.
 Send = Callable[[dict, int], dict]
 Connect = Callable[[], AbstractContextManager[Send]]
 
-RESPONSES_PER_BATCH = 128
+RESPONSE = pa.struct(
+    {
+        "attempts": pa.int32(),
+        "response_id": pa.int64(),
+        "fetched_micros": pa.int64(),
+        "status": pa.int32(),
+        "body": pa.string(),
+    }
+)
+
+# Bounds the bodies that a task holds in memory.
+REQUESTS_PER_BATCH = 128
 
 
 @contextmanager
-def http_connection(url: str, timeout: float, new_session: Callable) -> Iterator[Send]:
+def http_connection(url: str, api_key: str, timeout: float, new_session: Callable) -> Iterator[Send]:
     """Send GET requests over one HTTP session. A timeout or broken connection gives no status or body."""
     with new_session() as session:
 
         def send(request: dict, _attempt: int) -> dict:
             try:
-                reply = session.get(url, params=request["params"], timeout=timeout)
+                reply = session.get(url, params={**request, "api_key": api_key}, timeout=timeout)
                 answer = {"status": reply.status_code, "body": reply.content.decode("utf-8", "replace")}
             except OSError:
                 # The error is not kept, because its text holds the URL and so the key.
                 answer = {}
-            return {"response_id": secrets.randbits(63), "fetched_at": datetime.now(UTC), **answer}
+            return {"response_id": secrets.randbits(63), "fetched_micros": time.time_ns() // 1000, **answer}
 
         yield send
 
 
 def replay_connection() -> AbstractContextManager[Send]:
-    """Answer the nth attempt with the nth of the request row's ``recorded`` responses, if it has one."""
+    """Answer the nth attempt with the nth of the request's ``recorded`` responses, if it has one."""
 
     def send(request: dict, attempt: int) -> dict:
         recorded = request["recorded"] or []
@@ -45,29 +55,28 @@ def replay_connection() -> AbstractContextManager[Send]:
     return nullcontext(send)
 
 
+def send_with_retries(send: Send, requests: list[dict], max_attempts: int, retry_delay: float) -> list[dict]:
+    """Try each request until it gets status 200 or runs out of attempts, and return its last response.
+
+    The requests that failed wait out the delay together, so it is not paid once for each of them.
+    """
+    responses: list[dict] = [{} for _ in requests]
+    for attempt in range(1, max_attempts + 1):
+        pending = [index for index, response in enumerate(responses) if response.get("status") != 200]
+        if pending and attempt > 1:
+            time.sleep(retry_delay)
+        for index in pending:
+            responses[index] = {**send(requests[index], attempt), "attempts": attempt}
+    return responses
+
+
 def send_all(
-    batches: Iterator[pa.RecordBatch],
-    *,
-    connect: Connect,
-    api_key: str,
-    max_attempts: int,
-    retry_delay: float,
-    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch], *, connect: Connect, max_attempts: int, retry_delay: float
 ) -> Iterator[pa.RecordBatch]:
-    """Try each request until it gets status 200 or runs out of attempts, and emit its last response."""
-
-    def answered(send: Send, request: dict) -> dict:
-        request["params"]["api_key"] = api_key
-        for attempt in range(1, max_attempts + 1):
-            if attempt > 1 and retry_delay:
-                time.sleep(retry_delay)
-            response = send(request, attempt)
-            if response.get("status") == 200:
-                break
-        return {**request, **response, "attempts": attempt}
-
+    """Replace each row's ``request`` by its ``response``, over one connection."""
     with connect() as send:
         for batch in batches:
-            for start in range(0, batch.num_rows, RESPONSES_PER_BATCH):
-                requests = batch.slice(start, RESPONSES_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([answered(send, request) for request in requests], schema)
+            for start in range(0, batch.num_rows, REQUESTS_PER_BATCH):
+                rows = batch.slice(start, REQUESTS_PER_BATCH)
+                responses = send_with_retries(send, rows["request"].to_pylist(), max_attempts, retry_delay)
+                yield rows.drop_columns("request").append_column("response", pa.array(responses, RESPONSE))

@@ -6,57 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.schemas import TABLES, ddl, quoted
+from playlog.schemas import ddl, quoted
 from playlog.sources import files
 from playlog.sources.partitions import no_rows
-
-STORED_COLUMNS = {
-    "plays_stage": TABLES["plays_stage"],
-    "plays": {**TABLES["plays"], "listen_date": "date"},
-    "artists_stage": TABLES["artists_stage"],
-    "artists": TABLES["artists"],
-    "loaded_days": {"window_day": "date", "n_staged": "bigint", "dt_insert": "timestamp"},
-    "artist_audience": {
-        "artist_name": "string",
-        "month_start": "date",
-        "n_plays": "bigint",
-        "listeners": "binary",
-    },
-    "weekday_profile": {"year": "int", "day": "string", "cnt": "bigint"},
-    "now_playing": {
-        "user_name": "string",
-        "response_id": "bigint",
-        "seen_at": "timestamp",
-        "artist_name": "string",
-        "song_name": "string",
-        "still_playing": "boolean",
-    },
-}
-
-PARTITIONED_BY = {"plays": "listen_date"}
-
-COLUMN_COMMENTS = {
-    "plays": {
-        "artist_mbid": "Catalog id of the artist; empty if the service has none",
-        "artist_name": "Name of the artist, spelled as it was played",
-        "streamable": "1 if the song can be played on the service itself, else 0",
-        "mbid": "Catalog id of the song; empty if the service has none",
-        "album_mbid": "Catalog id of the album; empty if the service has none",
-        "album_name": "Title of the album",
-        "song_name": "Title of the song",
-        "song_url": "Address of the song's page",
-        "dt_listen": "When the song was played, in UTC, to the minute",
-        "dt_insert": "When the play was saved",
-    },
-    "artists": {
-        "artist_name": "Name of the artist, as the service spells it",
-        "artist_mbid": "Catalog id of the artist; empty if the service has none",
-        "artist_url": "Address of the artist's page",
-        "tags": "The artist's tags, in the service's order",
-        "dt_published": "When the artist's page was last edited, in UTC",
-        "dt_insert": "When the row was last written",
-    },
-}
+from playlog.warehouse.layout import COLUMN_COMMENTS, PARTITIONED_BY, STORED_COLUMNS
 
 
 def sql_text(text: str) -> str:
@@ -84,14 +37,34 @@ def create_table(spark: SparkSession, identifier: str, table: str, location: str
         return f"{column} {data_type}{default}" + (f" COMMENT {sql_text(comment)}" if comment else "")
 
     columns = ", ".join(declaration(*column) for column in STORED_COLUMNS[table].items())
-    partitions = f"PARTITIONED BY ({PARTITIONED_BY[table]}) " if table in PARTITIONED_BY else ""
-    spark.sql(f"CREATE TABLE {identifier} ({columns}) USING parquet {partitions}LOCATION {sql_text(location)}")
-
-
-def register_files(spark: SparkSession, identifier: str, table: str, location: str) -> None:
-    """Give existing, unpartitioned files of an input table a name in the catalog, without copying them."""
-    location = sql_text(files.qualified(spark, location))
-    spark.sql(f"CREATE TABLE {identifier} ({ddl(TABLES[table])}) USING parquet LOCATION {location}")
+    partitions = f"PARTITIONED BY ({PARTITIONED_BY[table]})" if table in PARTITIONED_BY else ""
+    storage = f"USING parquet {partitions} LOCATION {sql_text(location)}"
+    spark.sql(f"CREATE TABLE {identifier} ({columns}) {storage}")
+
+
+def point_table(spark: SparkSession, identifier: str, table: str, folder: str, inside: str) -> None:
+    """Make a name stand for a stored table in a folder. It must be free, or stand for a folder ``inside``."""
+    location = location_of(spark, identifier)
+    if location is None:
+        create_table(spark, identifier, table, folder)
+    elif not location.startswith(f"{inside}/"):
+        raise ValueError(f"{identifier} exists and is not stored in {inside}")
+    elif location == folder:
+        spark.catalog.refreshTable(identifier)
+    elif table in PARTITIONED_BY:
+        # Partitions have locations of their own. The table is external, so dropping it keeps its files.
+        spark.sql(f"DROP TABLE {identifier}")
+        create_table(spark, identifier, table, folder)
+    else:
+        spark.sql(f"ALTER TABLE {identifier} SET LOCATION {sql_text(folder)}")
+    if table in PARTITIONED_BY:
+        spark.sql(f"ALTER TABLE {identifier} RECOVER PARTITIONS")
+
+
+def register_files(spark: SparkSession, identifier: str, columns: Mapping[str, str], path: str) -> None:
+    """Give existing, unpartitioned Parquet files a name in the catalog, without copying them."""
+    location = sql_text(files.qualified(spark, path))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {identifier} ({ddl(columns)}) USING parquet LOCATION {location}")
 
 
 def location_of(spark: SparkSession, identifier: str) -> str | None:
@@ -102,6 +75,11 @@ def location_of(spark: SparkSession, identifier: str) -> str | None:
     return next((row.data_type for row in details if row.col_name == "Location"), "")
 
 
+def is_inside(spark: SparkSession, identifier: str, folder: str) -> bool:
+    """Whether the name is that of a table somewhere in the folder."""
+    return (location_of(spark, identifier) or "").startswith(f"{folder}/")
+
+
 def comment_columns(spark: SparkSession, identifier: str, comments: Mapping[str, str]) -> None:
     """Store comments with a table's columns. No row is touched."""
     for column, text in comments.items():

@@ -2,12 +2,14 @@
 
 import threading
 import time
+from typing import Self
 
 from pyspark.sql import SparkSession
 
 from playlog.sources import files
 
 LEASE_SECONDS = 600.0
+POLL_SECONDS = 1.0
 
 
 class WarehouseBusy(RuntimeError):
@@ -17,40 +19,54 @@ class WarehouseBusy(RuntimeError):
 class Lease:
     """A numbered file that its holder keeps fresh and removes when done.
 
-    A run that was killed leaves its file behind. Once that has gone stale the next run takes the next
+    A run that was killed leaves its file behind. Once that is ``seconds`` old the next run takes the next
     number, so nobody has to clear a lock by hand.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, seconds: float = LEASE_SECONDS):
-        self._spark, self._folder, self._seconds = spark, folder, seconds
+    def __init__(
+        self, spark: SparkSession, folder: str, seconds: float = LEASE_SECONDS, wait_seconds: float = 0.0
+    ):
+        self._spark = spark
+        self._folder = folder
+        self._seconds = seconds
+        self._wait_seconds = wait_seconds
+        self._renewed = 0.0
+        self._own_file = ""
         self._released = threading.Event()
         self._renewal = threading.Thread(target=self._keep_fresh, daemon=True)
 
-    def __enter__(self) -> "Lease":
-        self._renewed = time.time()
-        newest, changed = max(files.children(self._spark, self._folder).items(), default=("0", 0.0))
-        path = f"{self._folder}/{int(newest) + 1:012d}"
-        if time.time() - changed < self._seconds or not files.create_marker(self._spark, path):
-            raise WarehouseBusy(f"another run holds the lease in {self._folder}")
-        self._file_system, self._own_file = files.locate(self._spark, path)
+    def __enter__(self) -> Self:
+        deadline = time.monotonic() + self._wait_seconds
+        while not self._try_to_take():
+            if time.monotonic() >= deadline:
+                raise WarehouseBusy(f"another run holds the lease in {self._folder}")
+            time.sleep(POLL_SECONDS)
         self._renewal.start()
         return self
 
     def __exit__(self, *_error) -> None:
         self._released.set()
         self._renewal.join()
-        self._file_system.delete(self._own_file, False)
+        file_system, own_file = files.locate(self._spark, self._own_file)
+        file_system.delete(own_file, False)
 
     def check(self) -> None:
         """Fail if the lease went stale, since another run may have taken over."""
-        if self._is_stale():
+        if self._is_stale(self._renewed):
             raise WarehouseBusy(f"the lease in {self._folder} was not renewed in time")
 
-    def _is_stale(self) -> bool:
-        return time.time() - self._renewed >= self._seconds
+    def _try_to_take(self) -> bool:
+        self._renewed = time.time()
+        newest, changed = max(files.children(self._spark, self._folder).items(), default=("0", 0.0))
+        self._own_file = f"{self._folder}/{int(newest) + 1:012d}"
+        return self._is_stale(changed) and files.create_marker(self._spark, self._own_file)
+
+    def _is_stale(self, renewed: float) -> bool:
+        return time.time() - renewed >= self._seconds
 
     def _keep_fresh(self) -> None:
-        while not self._released.wait(self._seconds / 4) and not self._is_stale():
+        while not self._released.wait(self._seconds / 4) and not self._is_stale(self._renewed):
             started = time.time()
-            self._file_system.create(self._own_file, True).close()
+            file_system, own_file = files.locate(self._spark, self._own_file)
+            file_system.create(own_file, True).close()
             self._renewed = started

@@ -13,6 +13,7 @@ EARLIER_NAMES = {
     "unsaved_plays": "unsaved_rows",
     "unsaved_artists": "artist_unsaved_rows",
 }
+RENAMED_TABLES = ("plays_stage", "plays", "artists_stage", "artists")
 
 
 def migrate(warehouse: Warehouse) -> Warehouse:
@@ -31,7 +32,7 @@ def migrate(warehouse: Warehouse) -> Warehouse:
     with warehouse.writing():
         spark.sql(f"DROP VIEW IF EXISTS {earlier['unsaved_artists']}")
         rename("VIEW", "unsaved_plays")
-        for table in ("plays_stage", "plays", "artists_stage", "artists"):
+        for table in RENAMED_TABLES:
             rename("TABLE", table)
         # Spark stores a view as text, which still names the earlier tables.
         views.publish_unsaved_plays(spark, present["unsaved_plays"], present["plays_stage"], present["plays"])

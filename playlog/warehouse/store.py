@@ -1,31 +1,29 @@
 """The warehouse: Parquet tables under one root folder, named in one catalog namespace."""
 
-import re
+import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playlog.schemas import ddl
+from playlog.schemas import TABLES, ddl
 from playlog.sources import files
 from playlog.sources.partitions import by_partition, read_folder
 from playlog.sources.quarantine import Quarantine
 from playlog.warehouse import catalog, views
-from playlog.warehouse.catalog import PARTITIONED_BY, STORED_COLUMNS
+from playlog.warehouse.layout import PARTITIONED_BY, STORED_COLUMNS, stored_expressions
 from playlog.warehouse.lease import Lease
+from playlog.warehouse.versions import Version, Versions
 
-_PUBLISHED = "_PUBLISHED"
+log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """Reads and writes the stored tables, each of which is declared on first use.
+    """Reads and writes the stored tables, each of which is declared in the catalog on first use.
 
-    Parquet cannot be updated in place, so a rewritten table goes to a new numbered folder, which is marked
-    as published only when complete. A stop at any moment leaves either the old table or the new one. The
-    folders alone say which is current, so a session with an empty catalog finds everything again.
-
-    ``names`` gives tables and views other names in the catalog than their usual ones.
+    ``names`` gives tables and views other names in the catalog than their usual ones. A write waits up to
+    ``wait_seconds`` for another run to finish before it gives up.
     """
 
     def __init__(
@@ -34,6 +32,7 @@ class Warehouse:
         root: str,
         namespace: str = "playlog",
         names: Mapping[str, str] | None = None,
+        wait_seconds: float = 0.0,
     ):
         self.spark = spark
         self.root = files.qualified(spark, root)
@@ -42,62 +41,79 @@ class Warehouse:
         self.artist_archive = f"{self.root}/raw/artists"
         self.quarantine = Quarantine(spark, f"{self.root}/quarantine")
         self._names = dict(names or {})
-        self._registered: set[str] = set()
+        self._wait_seconds = wait_seconds
+        self._declared: dict[str, Version] = {}
+        self._turn = threading.RLock()
         self._lease: Lease | None = None
         catalog.create_namespace(spark, namespace, self.root)
 
     @contextmanager
     def writing(self) -> Iterator[None]:
-        """Be the only run that writes, for the length of the block. Blocks may be nested."""
-        if self._lease:
-            self._lease.check()
-            yield
-            return
-        with Lease(self.spark, f"{self.root}/_leases") as self._lease:
-            # Another run may have written since this one last looked.
-            self._registered.clear()
-            try:
+        """Be the only run, and the only thread, that writes for the length of the block. Blocks may nest."""
+        with self._turn:
+            if self._lease:
+                self._lease.check()
                 yield
-            finally:
-                self._lease = None
+                return
+            with Lease(self.spark, f"{self.root}/_leases", wait_seconds=self._wait_seconds) as self._lease:
+                # Another run may have written since this one last looked.
+                self._declared.clear()
+                try:
+                    yield
+                finally:
+                    self._lease = None
 
     def identifier(self, table: str) -> str:
         """The name by which SQL finds a table."""
-        if table not in self._registered:
-            self._register(table)
+        self._declare(table)
         return self._name(table)
 
     def read(self, table: str) -> DataFrame:
         """A table's rows, through the catalog."""
         return self.spark.table(self.identifier(table))
 
-    def snapshot(self, table: str) -> DataFrame:
-        """A table's present rows, unaffected by a later `append` or `publish`."""
-        return self._read_version(table, self._current_folder(table))
+    def read_own(self, table: str) -> DataFrame:
+        """The rows that the warehouse itself stores of a table: all but the adopted ones."""
+        return self.spark.table(self._insert_target(table))
+
+    def adopt(self, table: str, path: str) -> None:
+        """Start a table from Parquet files that exist elsewhere, without copying them.
+
+        Those files are only ever read. Appended rows are stored in the warehouse, and the table is the two
+        together until its next `publish`.
+        """
+        with self.writing():
+            versions = self.versions(table)
+            if versions.folders():
+                raise ValueError(f"the table {table} is in use already")
+            if not files.exists(self.spark, path):
+                raise FileNotFoundError(path)
+            versions.publish(Version(versions.next_folder(), adopted=files.qualified(self.spark, path)))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        with self.writing():
-            self._stored_form(table, rows).write.insertInto(self.identifier(table))
-            self.spark.catalog.refreshTable(self._name(table))
+        self._insert(table, rows, overwrite=False)
 
     def stage(self, table: str, rows: DataFrame) -> None:
-        """Replace the content of a staging table. No rows leave it empty."""
+        """Replace the content of a staging table, in place. No rows leave it empty."""
         with self.writing():
-            self._stored_form(table, rows).write.insertInto(self.identifier(table), overwrite=True)
-            self.spark.catalog.refreshTable(self._name(table))
+            if self.versions(table).current().adopted:
+                self.publish(table, rows)
+            else:
+                self._insert(table, rows, overwrite=True)
 
     def publish(self, table: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace a table by rows that may derive from it, unless ``check`` raises on what was written."""
         with self.writing():
-            folder = self._folder(table, max(self._versions(table), default=0) + 1)
-            partitions = [PARTITIONED_BY[table]] if table in PARTITIONED_BY else []
-            self._stored_form(table, rows).write.parquet(folder, partitionBy=partitions)
+            folder = self.versions(table).next_folder()
+            self._stored_form(table, rows).write.parquet(folder, partitionBy=PARTITIONED_BY.get(table))
             if check:
-                check(self._read_version(table, folder))
+                check(read_folder(self.spark, folder, ddl(STORED_COLUMNS[table])))
             self._lease.check()
-            files.create_marker(self.spark, f"{folder}/{_PUBLISHED}")
-            self._register(table)
+            self.versions(table).publish(Version(folder))
+            log.info("published %s at %s", table, folder)
+            self._declared.pop(table, None)
+            self._declare(table)
 
     def publish_views(self) -> None:
         """Define the views ``unsaved_plays`` and ``unsaved_artists``."""
@@ -107,55 +123,51 @@ class Warehouse:
         ):
             publish(self.spark, self._name(view), *map(self.identifier, tables))
 
+    def versions(self, table: str) -> Versions:
+        """The folders that hold, or once held, a table."""
+        return Versions(self.spark, f"{self.root}/{table}")
+
     def stream_folder(self, job: str) -> str:
         """Where a streaming job keeps its progress, next to the tables that it writes."""
         return f"{self.root}/streams/{job}"
 
-    def superseded_folders(self, table: str) -> list[str]:
-        """The folders of a table's earlier versions. They are left for a retention policy to remove."""
-        current = self._current_folder(table)
-        folders = (self._folder(table, version) for version in self._versions(table))
-        return [folder for folder in folders if folder < current]
-
     def _name(self, table: str) -> str:
         return catalog.full_name(self.namespace, self._names.get(table, table))
 
-    def _folder(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:09d}"
-
-    def _versions(self, table: str) -> list[int]:
-        names = files.children(self.spark, f"{self.root}/{table}")
-        return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
+    def _insert_target(self, table: str) -> str:
+        return self._name(f"{table}_appended" if self._declare(table).adopted else table)
 
-    def _current_folder(self, table: str) -> str:
-        newest_first = (self._folder(table, version) for version in reversed(self._versions(table)))
-        published = (folder for folder in newest_first if files.exists(self.spark, f"{folder}/{_PUBLISHED}"))
-        return next(published, self._folder(table, 0))
-
-    def _read_version(self, table: str, folder: str) -> DataFrame:
-        return read_folder(self.spark, folder, ddl(STORED_COLUMNS[table]))
+    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
+        with self.writing():
+            target = self._insert_target(table)
+            self._stored_form(table, rows).write.insertInto(target, overwrite)
+            # The rows may belong to a stream's own session, whose refresh this one does not see.
+            self.spark.catalog.refreshTable(target)
 
     def _stored_form(self, table: str, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in STORED_COLUMNS[table].items()))
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in STORED_COLUMNS[table].items()))
         return by_partition(rows, PARTITIONED_BY[table]) if table in PARTITIONED_BY else rows
 
-    def _register(self, table: str) -> None:
-        """Point the catalog at the table's current folder and partitions."""
-        name, folder = self._name(table), self._current_folder(table)
-        location = catalog.location_of(self.spark, name)
-        if location is None:
-            catalog.create_table(self.spark, name, table, folder)
-        elif not location.startswith(f"{self.root}/{table}/"):
-            raise ValueError(f"{name} exists and does not belong to the warehouse at {self.root}")
-        elif location != folder and table in PARTITIONED_BY:
-            # Partitions have locations of their own. The table is external, so dropping it keeps its files.
-            self.spark.sql(f"DROP TABLE {name}")
-            catalog.create_table(self.spark, name, table, folder)
-        elif location != folder:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {catalog.sql_text(folder)}")
-
-        files.create_marker(self.spark, f"{folder}/{_PUBLISHED}")
-        if table in PARTITIONED_BY:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(name)
-        self._registered.add(table)
+    def _declare(self, table: str) -> Version:
+        """Point the catalog at the table's current version, unless that was done since the last write."""
+        if table in self._declared:
+            return self._declared[table]
+        versions = self.versions(table)
+        version = versions.current()
+        if not files.exists(self.spark, version.folder):
+            versions.publish(version)
+
+        name, adopted, appended = (self._name(table + part) for part in ("", "_adopted", "_appended"))
+        if version.adopted:
+            catalog.point_table(self.spark, appended, table, version.folder, inside=versions.path)
+            catalog.register_files(self.spark, adopted, TABLES[table], version.adopted)
+            views.publish_union(self.spark, name, stored_expressions(table), adopted, appended)
+        else:
+            if catalog.is_inside(self.spark, appended, versions.path):
+                # Both tables are external, so dropping their names keeps their files.
+                self.spark.sql(f"DROP VIEW IF EXISTS {name}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {adopted}")
+                self.spark.sql(f"DROP TABLE {appended}")
+            catalog.point_table(self.spark, name, table, version.folder, inside=versions.path)
+        self._declared[table] = version
+        return version

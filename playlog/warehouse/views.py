@@ -1,4 +1,4 @@
-"""Named views of the staged rows that are not saved yet. They follow every change in both tables."""
+"""Named views, chiefly of the staged rows that are not saved yet. They follow changes in their tables."""
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +36,9 @@ def publish_unsaved_plays(spark: SparkSession, view: str, stage: str, history: s
 def publish_unsaved_artists(spark: SparkSession, view: str, stage: str, artists: str) -> None:
     """Define the view of unsaved artists."""
     spark.sql(UNSAVED_ARTISTS_VIEW.format(view=view, stage=stage, artists=artists))
+
+
+def publish_union(spark: SparkSession, view: str, columns: list[str], adopted: str, appended: str) -> None:
+    """Define a table's name as its adopted rows, in the stored ``columns``, plus those appended since."""
+    rows = f"SELECT {', '.join(columns)} FROM {adopted} UNION ALL SELECT * FROM {appended}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
