@@ -10,9 +10,10 @@ from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlog import queries
-from playlog.functions.times import LOAD_LAG_DAYS
+from playlog.functions.times import LOAD_LAG_DAYS, wall_time_literal
 from playlog.operators.windows import daily_windows
 from playlog.plans import catch_up, exports, extract, flat_exports, load_artists, load_plays, maintenance
 from playlog.plans.batches import batch_label
@@ -22,16 +23,27 @@ from playlog.schemas import TABLES, ddl
 from playlog.session import build_session
 from playlog.sources import raw_archive
 from playlog.sources.csv_files import scan_csv_files
+from playlog.sources.jdbc import Database
 from playlog.sources.scratch import temporary_results
 from playlog.sources.service import HttpService, Service
+from playlog.sources.tables import stream_files
+from playlog.streaming.ingest import start_history_ingest
 from playlog.warehouse import Warehouse, migration
 
 API_KEY_VARIABLE = "PLAYLOG_API_KEY"
+DATABASE_URL_VARIABLE = "PLAYLOG_DATABASE_URL"
 ROWS_SHOWN = 50
 
 REPORTS = {"weekday-profile": listening.weekday_profile, "latest-plays": listening.latest_plays}
 
 
+def _secret(variable: str) -> str:
+    """Secrets come from the environment, which keeps them out of process listings."""
+    if not os.environ.get(variable):
+        raise SystemExit(f"this command needs the environment variable {variable}")
+    return os.environ[variable]
+
+
 @dataclass
 class Run:
     """One call of a command: its options and clock, and what they stand for."""
@@ -48,16 +60,17 @@ class Run:
 
     @cached_property
     def service(self) -> Service:
-        """The live service. Its key comes from the environment, to keep it out of process listings."""
-        if not os.environ.get(API_KEY_VARIABLE):
-            raise SystemExit(f"set {API_KEY_VARIABLE} to the key for the service")
-        key, options = os.environ[API_KEY_VARIABLE], self.options
-        return HttpService(url=options.url, api_key=key, max_concurrency=options.concurrency)
+        """The live service."""
+        key = _secret(API_KEY_VARIABLE)
+        return HttpService(url=self.options.url, api_key=key, max_concurrency=self.options.concurrency)
+
+    def listeners(self) -> DataFrame:
+        """The accounts to fetch."""
+        return self.spark.read.schema(ddl(TABLES["listeners"])).parquet(self.options.listeners)
 
     def windows(self, first_day: date | None, last_day: date) -> DataFrame:
         """Every listener's request windows in a range of days."""
-        listeners = self.spark.read.schema(ddl(TABLES["listeners"])).parquet(self.options.listeners)
-        return daily_windows(listeners, last_day, not_before=first_day)
+        return daily_windows(self.listeners(), last_day, not_before=first_day)
 
     def landed(self, days: Sequence[date] | None = None) -> DataFrame:
         """The pages in the warehouse's raw archive."""
@@ -86,15 +99,25 @@ def _fetch(run: Run) -> None:
 
 def _refetch(run: Run) -> None:
     """Fetch and load only the listener days that the raw archive lacks or holds in part."""
-    gaps = landing_audit.days_to_refetch(run.windows(run.options.first_day, run.options.last_day), run.landed())
+    expected = run.windows(run.options.first_day, run.options.last_day)
     with run.warehouse.writing():
+        gaps = landing_audit.days_to_refetch(expected, run.landed())
         responses = extract.refetch_days(run.service, gaps, run.warehouse.history_archive)
         load_plays.load_responses(run.warehouse, responses, run.now)
 
 
 def _catch_up(run: Run) -> None:
     """Load the days in the raw archive that are not recorded as done, oldest first."""
-    catch_up.catch_up(run.warehouse, run.landed(), run.now)
+    landed = run.landed()
+    if run.options.first_day:
+        landed = landed.where(F.col("window_day") >= run.options.first_day)
+    catch_up.catch_up(run.warehouse, landed, run.now)
+
+
+def _ingest(run: Run) -> None:
+    """Take in history responses as their Parquet files land in a folder, and refresh their artists."""
+    responses = stream_files(run.spark, run.options.folder, "history_responses")
+    start_history_ingest(responses, run.warehouse, run.service, every=run.options.every).awaitTermination()
 
 
 def _load_json(run: Run) -> None:
@@ -127,6 +150,19 @@ def _export_flat(run: Run) -> None:
     flat_exports.export_tracks(run.landed(run.options.days), run.options.folder)
 
 
+def _export_trailing_day(run: Run) -> None:
+    """Fetch every listener's last 24 hours and export them straight to CSV files."""
+    end = wall_time_literal(run.options.until or run.now.replace(tzinfo=None))
+    runs = run.listeners().withColumns({"run_id": F.xxhash64("user_name"), "logical_time": end})
+    fetched = extract.fetch_trailing_days(run.service, runs)
+    exports.export_trailing_days(fetched, run.options.folder, run.warehouse.quarantine, batch_label(run.now))
+
+
+def _publish_artists(run: Run) -> None:
+    """Replace the table "artists" in a relational database by the artist table."""
+    Database(_secret(DATABASE_URL_VARIABLE)).replace("artists", run.warehouse.read("artists"))
+
+
 def _adopt(run: Run) -> None:
     """Start a table from existing Parquet files, without copying them."""
     run.warehouse.adopt(run.options.table, run.options.folder)
@@ -172,8 +208,10 @@ _ARGUMENTS = {
     "--listeners": {"required": True, "help": "Parquet table of the accounts to fetch"},
     "--day": {"type": date.fromisoformat, "help": "the day to load; by default two days ago"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "help": "the days to export; by default all"},
-    "--first-day": {"type": date.fromisoformat, "help": "by default each listener's own first day"},
+    "--first-day": {"type": date.fromisoformat, "help": "leave out the days before this one"},
     "--last-day": {"type": date.fromisoformat, "required": True, "help": "the last day, included"},
+    "--until": {"type": datetime.fromisoformat, "help": "end of the 24 hours in UTC; by default now"},
+    "--every": {"help": 'keep running at this interval, such as "5 minutes"; by default stop when done'},
     "--strict": {"action": "store_true", "help": "fail on a bad status, time or streamable"},
     "--user": {"help": "whose files they are; by default the name of each file's folder"},
     "--output": {"help": "new folder for the result, as Parquet"},
@@ -190,12 +228,15 @@ COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
     "daily": (_daily, (*_SERVICE, "--listeners", "--day", "--strict")),
     "fetch": (_fetch, (*_SERVICE, "--listeners", "--first-day", "--last-day")),
     "refetch": (_refetch, (*_SERVICE, "--listeners", "--first-day", "--last-day")),
-    "catch-up": (_catch_up, _WAREHOUSE),
+    "catch-up": (_catch_up, (*_WAREHOUSE, "--first-day")),
+    "ingest": (_ingest, (*_SERVICE, "folder", "--every")),
     "load-json": (_load_json, (*_WAREHOUSE, "folder", "--user", "--strict")),
     "load-csv": (_load_csv, (*_WAREHOUSE, "folder", "--user", "--strict")),
     "backfill-artists": (_backfill_artists, (*_SERVICE, "--strict")),
     "export-plays": (_export_plays, (*_WAREHOUSE, "folder", "--days")),
     "export-flat": (_export_flat, (*_WAREHOUSE, "folder", "--days")),
+    "export-trailing-day": (_export_trailing_day, (*_SERVICE, "--listeners", "folder", "--until")),
+    "publish-artists": (_publish_artists, _WAREHOUSE),
     "adopt": (_adopt, (*_WAREHOUSE, "table", "folder")),
     "compact": (_compact, _WAREHOUSE),
     "rekey": (_rekey, (*_WAREHOUSE, "--output")),

@@ -29,3 +29,8 @@ def unquote(field: Column) -> Column:
     """The text that a field stands for."""
     inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def csv_header(records: Column) -> Column:
+    """The column names in the first of a document's records; null if it has none."""
+    return F.transform(csv_fields(F.get(records, 0)), unquote)

@@ -12,6 +12,10 @@ from playlog.sources.scratch import materialize, materialize_with_total
 # Features are hashed, with signs, into this many dimensions, which bounds every vector and centre.
 DIMENSIONS = 2**14
 MAX_ITERATIONS = 30
+POINTS_PER_TASK = 5_000
+
+# With fewer points per cluster, the usual seeding may come up with too few centres, on which Spark fails.
+MIN_POINTS_FOR_SPREAD_SEEDS = 4
 
 
 def unit_length(weights: DataFrame) -> DataFrame:
@@ -22,22 +26,48 @@ def unit_length(weights: DataFrame) -> DataFrame:
     return materialize(lookup_join(weights, lengths, ["user_name"]).select("user_name", "feature", scaled))
 
 
+def _hashed_points(vectors: DataFrame) -> DataFrame:
+    """Each listener's vector as ``entries`` of index and value, sorted by index."""
+    index = F.pmod(F.xxhash64("feature"), F.lit(DIMENSIONS)).alias("index")
+    sign = F.when(F.hash("feature") < 0, -1).otherwise(1)
+    # Single precision hides the order in which the sums were taken, so equal tastes give equal points.
+    value = F.sum(sign * F.col("weight")).cast("float").alias("value")
+    entries = F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries")
+    return vectors.groupBy("user_name", index).agg(value).groupBy("user_name").agg(entries)
+
+
 def _sparse_vector(entries: Column) -> Column:
-    """Entries sorted by index as an ML vector. Its JSON form is the one way to build it without a UDF."""
-    parts = {"type": F.lit(0), "size": F.lit(DIMENSIONS), "indices": entries["index"], "values": entries["value"]}
-    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+    """Sorted entries as an ML vector. Its JSON form is the one way to build it without a UDF."""
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(DIMENSIONS).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    as_json = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def cluster_listeners(vectors: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Each ``user_name``'s ``segment``, from 0 to at most ``k - 1``, by k-means."""
-    index = F.pmod(F.xxhash64("feature"), F.lit(DIMENSIONS)).alias("index")
-    sign = F.when(F.hash("feature") < 0, -1).otherwise(1)
-    hashed = vectors.groupBy("user_name", index).agg(F.sum(sign * F.col("weight")).alias("value"))
-    entries = F.sort_array(F.collect_list(F.struct("index", "value")))
-    points = hashed.groupBy("user_name").agg(_sparse_vector(entries).alias("features"))
-    points, n_listeners = materialize_with_total(points)
-    if not n_listeners:
+    """Each ``user_name``'s ``segment``, from 0 to at most ``k - 1``, by k-means.
+
+    Equal points are trained on once, with a weight. They are put in a fixed order, so that the segments
+    depend on the vectors alone and not on how those were stored.
+    """
+    points = materialize(_hashed_points(vectors))
+    copies, point_id = F.count("*").alias("copies"), F.min(F.xxhash64("user_name")).alias("id")
+    distinct, n_distinct = materialize_with_total(points.groupBy("entries").agg(copies, point_id))
+    if min(k, n_distinct) < 2:
         return points.select("user_name", F.lit(0).alias("segment"))
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="segment").fit(points)
-    return materialize(model.transform(points).select("user_name", "segment"))
+
+    features = _sparse_vector(F.col("entries")).alias("features")
+    training = distinct.repartition(n_distinct // POINTS_PER_TASK + 1, "id").sortWithinPartitions("id")
+    model = KMeans(
+        k=min(k, n_distinct),
+        initMode="k-means||" if n_distinct >= k * MIN_POINTS_FOR_SPREAD_SEEDS else "random",
+        maxIter=MAX_ITERATIONS,
+        weightCol="copies",
+        predictionCol="segment",
+        seed=seed,
+    ).fit(training.select("copies", features))
+    return materialize(model.transform(points.select("user_name", features)).drop("features"))

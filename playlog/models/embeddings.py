@@ -19,7 +19,7 @@ _TRACK = ["artist_name", "song_name"]
 
 
 def _numbered_tracks(plays: DataFrame) -> DataFrame:
-    """Each track with its plays, its ``id``, and for its artist the negated id of that artist's first track."""
+    """Each track with its plays, its ``id``, and as ``artist_id`` the negated id of its artist's first."""
     tracks = rank_all(plays.groupBy(*_TRACK).agg(F.count("*").alias("n_plays")), [], _TRACK)
     tracks = tracks.withColumn("id", F.col("place").cast("int")).drop("place")
     artists = tracks.groupBy("artist_name").agg((-F.min("id")).alias("artist_id"))
@@ -32,8 +32,8 @@ def _contexts(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     The artists give rarely played tracks something in common with others.
     """
     moves = consecutive(plays, F.struct(*_TRACK))
-    ties = moves.select(F.explode(F.create_map("item", "next_item", "next_item", "item")).alias("track", "other"))
-    ties = materialize(ties.groupBy("track", "other").count())
+    both_ways = F.explode(F.create_map("item", "next_item", "next_item", "item")).alias("track", "other")
+    ties = materialize(moves.select(both_ways).groupBy("track", "other").count())
     ids = tracks.select(F.struct(*_TRACK).alias("track"), "id")
     contexts = tracks.select(F.struct(*_TRACK).alias("other"), F.array("id", "artist_id").alias("contexts"))
     neighbours = lookup_join(lookup_join(ties, ids, ["track"]), contexts, ["other"])

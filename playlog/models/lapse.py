@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators.plays import before, listen_date
@@ -13,6 +13,9 @@ from playlog.sources.scratch import materialize
 RECENT_DAYS = (7, 14, 28, 56)
 TRAINING_PERIODS = 2
 REGULARIZATION = 0.01
+TOLERANCE = 1e-4
+# Later digits of the weights depend on the order in which the examples were added up.
+DIGITS = 6
 
 
 def _snapshots(plays: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -39,20 +42,23 @@ def _snapshots(plays: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     return snapshots.where(F.col("days_silent").isNotNull())
 
 
+def _learn_chance(training: DataFrame) -> Column:
+    """The chance of a lapse given ``figures``; the smoothed rate if there is at most one outcome."""
+    n_examples, n_lapsed = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if n_lapsed in (0, n_examples):
+        return F.lit((n_lapsed + 1) / (n_examples + 2))
+    examples = training.select("label", array_to_vector("figures").alias("features"))
+    model = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE).fit(examples)
+    intercept, *weights = (round(float(weight), DIGITS) for weight in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(F.col("figures")[index] * weight for index, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def lapse_probabilities(plays: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
     """The chance that each listener plays nothing in the days from ``cutoff``, judged by earlier plays only.
 
     A logistic regression learns from recency and frequency how listeners lapsed in the periods before.
-    If those show only one outcome, or none, everyone gets its smoothed rate.
     """
     snapshots = materialize(_snapshots(plays, cutoff, horizon_days))
-    training, present = snapshots.where(F.col("period") > 0), snapshots.where(F.col("period") == 0)
-    n_examples, n_lapsed = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < n_lapsed < n_examples:
-        examples = training.select("label", array_to_vector("figures").alias("features"))
-        model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(examples)
-        terms = (F.col("figures")[index] * float(weight) for index, weight in enumerate(model.coefficients))
-        chance = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    else:
-        chance = F.lit((n_lapsed + 1) / (n_examples + 2))
-    return present.select("user_name", "days_silent", chance.alias("lapse_probability"))
+    chance = _learn_chance(snapshots.where(F.col("period") > 0)).alias("lapse_probability")
+    return snapshots.where(F.col("period") == 0).select("user_name", "days_silent", chance)

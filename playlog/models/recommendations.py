@@ -9,7 +9,6 @@ from playlog.models.clustering import cluster_listeners, unit_length
 from playlog.operators.plays import before, with_artist
 from playlog.operators.ranking import rank_all, top_per_group
 from playlog.operators.skew import lookup_join
-from playlog.sources.scratch import materialize
 
 TASTE_GROUPS = 16
 # A group's own listeners are mixed with this many average ones, which steadies the scores of small groups.
@@ -39,7 +38,8 @@ def _places_to_try(heard: DataFrame, groups: DataFrame, n: int) -> DataFrame:
     depths = heard.groupBy("user_name").agg((F.count("*") + n).alias("depth")).join(groups, "user_name")
     strides = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_STRIDE))))
     places = F.sequence("start", F.least(F.col("start") + PLACES_PER_STRIDE - 1, "depth"))
-    return strides.repartition("user_name", "start").select("user_name", "segment", F.explode(places).alias("place"))
+    dealt = strides.repartition("user_name", "start")
+    return dealt.select("user_name", "segment", F.explode(places).alias("place"))
 
 
 def recommend_artists(plays: DataFrame, cutoff: date, n: int = 10, n_groups: int = TASTE_GROUPS) -> DataFrame:

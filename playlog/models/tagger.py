@@ -29,9 +29,13 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(prose, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
+def _one_row_per_word(artists: DataFrame, column: str) -> DataFrame:
+    return artists.select(column, F.explode("words").alias("word"))
+
+
 def learn_word_weights(examples: DataFrame, priors: DataFrame) -> DataFrame:
     """How strongly each ``word`` speaks for a ``tag``: its precision times the log of its lift."""
-    counts = materialize(examples.select("tag", F.explode("words").alias("word")).groupBy("word", "tag").count())
+    counts = materialize(_one_row_per_word(examples, "tag").groupBy("word", "tag").count())
     seen = counts.groupBy("word").agg(F.sum("count").alias("seen"))
     precision = F.col("count") / (F.col("seen") + SMOOTHING)
     return (
@@ -44,9 +48,9 @@ def learn_word_weights(examples: DataFrame, priors: DataFrame) -> DataFrame:
 
 
 def predict_main_tags(responses: DataFrame) -> DataFrame:
-    """A ``predicted_tag`` for each untagged or held-out name. With no telling word it is the commonest tag."""
-    latest = latest_found(responses).select("requested_name", main_tag(F.col("tags")), _words(F.col("biography")))
-    artists = materialize(latest.toDF("requested_name", "tag", "words"))
+    """A ``predicted_tag`` for each untagged or held-out name; with no telling word, the commonest tag."""
+    tag, words = main_tag(F.col("tags")).alias("tag"), _words(F.col("biography")).alias("words")
+    artists = materialize(latest_found(responses).select("requested_name", tag, words))
     is_example = F.col("tag").isNotNull() & ~is_held_out(F.col("requested_name"))
     examples, targets = artists.where(is_example), artists.where(~is_example)
 
@@ -55,7 +59,7 @@ def predict_main_tags(responses: DataFrame) -> DataFrame:
     weights = materialize(learn_word_weights(examples, priors))
     commonest = tags.agg(F.min(F.struct(-F.col("count"), "tag"))["tag"]).scalar()
 
-    evidence = lookup_join(targets.select("requested_name", F.explode("words").alias("word")), weights, ["word"])
+    evidence = lookup_join(_one_row_per_word(targets, "requested_name"), weights, ["word"])
     # Decimals add up to the same total in any order, so ties fall the same way on every run.
     score = F.sum(F.col("weight").cast("decimal(18, 9)")).alias("score")
     scores = evidence.groupBy("requested_name", "tag").agg(score)

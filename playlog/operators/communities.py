@@ -68,8 +68,8 @@ def find_communities(links: DataFrame) -> DataFrame:
     Links count once per pair. Each community is connected, and the result depends on the links alone.
     After each level of sweeps, communities become the nodes of a smaller graph, while modularity rises.
     """
-    graph, total_weight = materialize_with_total(both_ways(links).withColumn("weight", F.lit(1).cast("bigint")))
-    edges, sweeps = graph, count()
+    graph, total_weight = materialize_with_total(both_ways(links))
+    edges, sweeps = graph.withColumn("weight", F.lit(1).cast("bigint")), count()
     nodes, modularity = _singletons(edges, total_weight)
     members, gain = nodes.select("node", "community"), 1.0
     while total_weight and gain >= MIN_GAIN_PER_LEVEL:

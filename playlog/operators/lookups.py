@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.json_text import item_names, parse_document
-from playlog.functions.text import or_empty
+from playlog.functions.text import or_empty, whole_number
 from playlog.functions.times import parse_time
 from playlog.operators.columns import compute_once
 from playlog.operators.responses import latest_per, succeeded
@@ -13,7 +13,7 @@ from playlog.schemas import ARTIST_JSON
 
 
 def parse_lookups(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome``, and the artist columns, ``similar_names`` and ``biography``.
+    """Add the ``outcome``, the artist columns, ``similar_names``, ``biography`` and ``audience``.
 
     The outcome is ``failed`` without status 200, ``found`` with an artist object, ``unknown`` with any
     other JSON object, and else ``unreadable``. The name is the service's, which may not be the one asked
@@ -37,6 +37,7 @@ def parse_lookups(responses: DataFrame) -> DataFrame:
         parse_time(artist["bio"]["published"]).alias("dt_published"),
         item_names(artist["similar"]["artist"]).alias("similar_names"),
         or_empty(artist["bio"]["content"]).alias("biography"),
+        whole_number(artist["stats"]["listeners"], "bigint").alias("audience"),
     )
 
 

@@ -110,6 +110,7 @@ def overlaps(
     )
     if keep_best:
         # Partners that tie on both figures are of one size, so their codes are in order of name.
-        pairs = top_per_group(pairs, ["code"], [F.desc("jaccard"), F.desc("n_shared"), "other_code"], keep_best)
+        best_first = [F.desc("jaccard"), F.desc("n_shared"), "other_code"]
+        pairs = top_per_group(pairs, ["code"], best_first, keep_best)
     named = pairs.join(codes, "code").join(codes.toDF("other_name", "other_code"), "other_code")
     return named.drop("code", "other_code")

@@ -16,6 +16,7 @@ from playlog.functions.times import (
     local_time,
     wall_time_literal,
 )
+from playlog.operators.sizing import fits_broadcast
 from playlog.operators.skew import lookup_join
 from playlog.schemas import PLAY_COLUMNS
 
@@ -103,8 +104,12 @@ def unsaved(stage: DataFrame, history: DataFrame) -> DataFrame:
 
     Staged rows are not compared with each other, so repeats stay. A null key matches nothing.
     """
-    saved = history.select("user_name", listen_date(), "surrogate_key").dropna().distinct()
-    return lookup_join(keyed(stage), saved, PLAY_IDENTITY, "left_anti")
+    saved = history.select("user_name", listen_date(), "surrogate_key").dropna()
+    listener_days = stage.select("user_name", listen_date()).distinct()
+    if fits_broadcast(listener_days) and not fits_broadcast(saved):
+        # A rerun for a few listeners need not shuffle everyone else's plays of those days.
+        saved = saved.join(F.broadcast(listener_days), listener_days.columns, "left_semi")
+    return lookup_join(keyed(stage), saved.distinct(), PLAY_IDENTITY, "left_anti")
 
 
 def once_each(plays: DataFrame) -> DataFrame:

@@ -114,9 +114,9 @@ def export_artists(responses: DataFrame, path: str) -> FlatExport:
 
 
 def read_cells(spark: SparkSession, export: FlatExport) -> DataFrame:
-    """One row per non-empty cell of an export: a scalar's text in ``cell``, a list's length in ``n_items``."""
-    paths = export.layout.paths
-    cells = F.map_from_arrays(F.lit(list(paths)), F.array(*map(export.cell, paths))).cast("map<string, string>")
+    """One row per non-empty cell: a scalar's text in ``cell``, or a list's length in ``n_items``."""
+    paths = list(export.layout.paths)
+    cells = F.map_from_arrays(F.lit(paths), F.array(*map(export.cell, paths))).cast("map<string, string>")
     filled = (
         export.read(spark)
         .select(*export.origin, F.explode(cells).alias("column_name", "text"))

@@ -51,6 +51,7 @@ BOOTSTRAP_ARTISTS = f"SELECT * FROM {_winners('artists_stage')}"
 ARTISTS_IN_STAGE = "SELECT * FROM artists SEMI JOIN artists_stage USING (artist_url)"
 
 DUPLICATE_ARTIST_KEYS = f"""
-    SELECT {ARTIST_KEY} AS surrogate_key, count(*) AS n_rows, count(DISTINCT (tags, dt_published)) AS n_versions
+    SELECT {ARTIST_KEY} AS surrogate_key, count(*) AS n_rows,
+           count(DISTINCT (tags, dt_published)) AS n_versions
     FROM artists_stage GROUP BY ALL HAVING n_rows > 1
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators.windows import daily_windows
 from playlog.queries.rehearsal import FIRST_LANDED_DAY, LAST_LANDED_DAY
-from playlog.reports import history_audit, landing_audit
+from playlog.reports import history_audit, landing_audit, lookups
 from playlog.sources.tables import read_table, read_tables
 
 
@@ -54,3 +54,13 @@ def trailing_window_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Each export run's 24-hour window, and what the history holds inside it."""
     runs, history = read_tables(spark, folder, "export_runs", "plays")
     return history_audit.trailing_window_plays(runs, history)
+
+
+def flat_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each waiting CSV file holds and lacks, and whether it was delivered before."""
+    return landing_audit.flat_file_audit(read_table(spark, folder, "flat_files"))
+
+
+def artists_to_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The artist names that were played since they were last found."""
+    return lookups.artists_to_refresh(*read_tables(spark, folder, "plays", "artist_responses"))

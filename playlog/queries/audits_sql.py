@@ -23,7 +23,8 @@ RESPONSE_HEALTH = f"""
 
 TRACK_FIELD_CENSUS = f"""
     WITH answered AS (
-        SELECT *, sum(len(tracks)) OVER (PARTITION BY window_day) AS n_tracks FROM {ALL_PAGES} WHERE status = 200)
+        SELECT *, sum(len(tracks)) OVER (PARTITION BY window_day) AS n_tracks
+        FROM {ALL_PAGES} WHERE status = 200)
     SELECT window_day, path AS field_path, count(*) AS n_present,
            count(*) FILTER (coalesce(text, '') = '' OR n_items = 0) AS n_blank,
            CAST(max(n_tracks) - count(*) AS BIGINT) AS n_absent
@@ -32,8 +33,8 @@ TRACK_FIELD_CENSUS = f"""
 
 DAYS_TO_REFETCH = f"""
     WITH landed AS (
-        SELECT user_name, window_day, bool_or(page = 1) AS answered, max(n_pages) FILTER (page = 1) AS expected,
-               list(page) FILTER (tracks IS NOT NULL) AS good
+        SELECT user_name, window_day, bool_or(page = 1) AS answered,
+               max(n_pages) FILTER (page = 1) AS expected, list(page) FILTER (tracks IS NOT NULL) AS good
         FROM {LATEST_PAGES} GROUP BY ALL),
     tried AS (SELECT user_name, window_day, count(*) AS n FROM history_responses GROUP BY ALL)
     SELECT user_name, window_day,
@@ -68,7 +69,8 @@ LATE_PLAY_REPORT = """
            count(DISTINCT user_name) FILTER (lag > 2) AS n_late_listeners,
            list(lag ORDER BY lag)[(count(*) * 99 + 99) // 100] AS p99_lag_days, max(lag) AS max_lag_days
     FROM (SELECT user_name, CAST(dt_listen AS DATE) AS listen_date,
-                 CAST(CAST(make_timestamp(epoch_us(dt_insert)) AS DATE) - listen_date AS INT) AS lag FROM plays)
+                 CAST(CAST(make_timestamp(epoch_us(dt_insert)) AS DATE) - listen_date AS INT) AS lag
+          FROM plays)
     WHERE lag IS NOT NULL GROUP BY listen_date
 """
 
@@ -99,3 +101,14 @@ TRAILING_WINDOW_PLAYS = """
         AND dt_listen >= logical_time - INTERVAL 24 HOUR AND dt_listen < logical_time
     GROUP BY run_id, runs.user_name, logical_time
 """
+
+ARTISTS_TO_REFRESH = f"""
+    SELECT requested_name, last_found, min(dt_listen) AS first_play, max(dt_listen) AS last_play,
+           count(*) AS n_plays
+    FROM (SELECT artist_name AS requested_name, dt_listen FROM plays)
+    LEFT JOIN (SELECT requested_name, max(fetched_at) AS last_found FROM {FOUND} GROUP BY ALL)
+        USING (requested_name)
+    WHERE requested_name IS NOT NULL AND dt_listen IS NOT NULL
+      AND (last_found IS NULL OR epoch_us(dt_listen) > epoch_us(last_found))
+    GROUP BY ALL
+"""

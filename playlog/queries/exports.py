@@ -31,5 +31,6 @@ def export_flat_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_artist_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Export every found artist with a dotted column for each field, and list the main fields."""
-    export = flat_exports.export_artists(read_table(spark, folder, "artist_responses"), new_folder(spark, "export"))
+    responses = read_table(spark, folder, "artist_responses")
+    export = flat_exports.export_artists(responses, new_folder(spark, "export"))
     return flat_exports.read_artist_profiles(spark, export)

@@ -3,7 +3,8 @@
 from playlog.queries.shared_sql import ALL_PAGES, EXPECTED_DAYS, LOAD_DAY, LOOKUPS
 
 DAILY_REQUEST_WINDOWS = f"""
-    SELECT user_name, window_day, CAST(epoch(window_day) AS BIGINT) AS from_epoch, from_epoch + 86400 AS to_epoch,
+    SELECT user_name, window_day, CAST(epoch(window_day) AS BIGINT) AS from_epoch,
+           from_epoch + 86400 AS to_epoch,
            strftime(window_day, '%y%m%d') AS file_stamp, window_day + 2 AS run_day
     FROM (SELECT user_name, CAST(unnest(generate_series(coalesce(first_day, DATE '2018-01-01'), {LOAD_DAY},
                                                         INTERVAL 1 DAY)) AS DATE) AS window_day
@@ -29,8 +30,9 @@ EXTRACT_HISTORY = f"""
 """
 
 FETCH_ARTIST_INFO = f"""
-    SELECT requested_name, CAST(coalesce(attempt, 4) AS INT) AS attempts, coalesce(outcome, 'failed') AS outcome,
-           response_id, CASE WHEN outcome = 'found' THEN artist_name END AS returned_name
+    SELECT requested_name, CAST(coalesce(attempt, 4) AS INT) AS attempts,
+           coalesce(outcome, 'failed') AS outcome, response_id,
+           CASE WHEN outcome = 'found' THEN artist_name END AS returned_name
     FROM (SELECT DISTINCT artist_name AS requested_name FROM plays WHERE artist_name IS NOT NULL)
     LEFT JOIN {_first_successes(LOOKUPS, "requested_name")} USING (requested_name)
 """

@@ -96,7 +96,8 @@ LISTENER_RETENTION = """
 ROLLING_ACTIVE_LISTENERS = """
     WITH days AS (SELECT user_name, CAST(dt_listen AS DATE) AS day FROM plays),
     calendar AS (
-        SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS listen_date FROM days)
+        SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS listen_date
+        FROM days)
     SELECT listen_date, count(*) FILTER (day = listen_date) AS n_plays,
            count(DISTINCT user_name) FILTER (day = listen_date) AS active_1d,
            count(DISTINCT user_name) FILTER (day > listen_date - 7) AS active_7d,
@@ -113,8 +114,8 @@ WEEKLY_TRACK_CHART = f"""
                      count(DISTINCT user_name) AS n_listeners, count(*) AS n_plays
               FROM {_NAMED} WHERE song_name <> '' GROUP BY ALL))
     SELECT chart.*, earlier.place AS previous_place,
-           CAST(count(*) OVER (PARTITION BY chart.artist_name, chart.song_name ORDER BY chart.week_start) AS INT)
-               AS weeks_on_chart
+           CAST(count(*) OVER (PARTITION BY chart.artist_name, chart.song_name
+               ORDER BY chart.week_start) AS INT) AS weeks_on_chart
     FROM ranked chart LEFT JOIN ranked earlier ON earlier.week_start = chart.week_start - 7
         AND earlier.artist_name = chart.artist_name AND earlier.song_name = chart.song_name
     WHERE chart.place <= 100

@@ -24,8 +24,9 @@ def rejected_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the landed tracks that cannot be staged, and list them with the reason."""
     columns = ("response_id", "track_index", "user_name", "window_day", "reason", "song_name", "time_text")
     pages = tracks.split_pages(latest_pages(read_table(spark, folder, "history_responses")))
+    rejects = tracks.rejected(tracks.check_tracks(pages))
     quarantine = new_quarantine(spark)
-    quarantine.put("tracks", batch_label(NOW), tracks.rejected(tracks.check_tracks(pages)).select(*columns, "raw"))
+    quarantine.put("tracks", batch_label(NOW), rejects.select(*columns, "raw"))
     return quarantine.read("tracks").select(*columns)
 
 

@@ -66,7 +66,8 @@ def fields_of(pages: str) -> str:
     """One row per field of each track of some pages, at any depth."""
     return f"""(
         WITH RECURSIVE nodes AS (
-            SELECT response_id, track_index, CAST(NULL AS VARCHAR) AS path, track AS node FROM {tracks_of(pages)}
+            SELECT response_id, track_index, CAST(NULL AS VARCHAR) AS path, track AS node
+            FROM {tracks_of(pages)}
             UNION ALL
             SELECT response_id, track_index, concat_ws('.', path, entry.key), entry.value
             FROM (SELECT *, unnest(map_entries(CAST(node AS MAP(VARCHAR, JSON)))) AS entry
@@ -82,7 +83,8 @@ LATEST_PAGES = f"""(SELECT * FROM {ALL_PAGES} WHERE status = 200 QUALIFY row_num
     OVER (PARTITION BY user_name, window_day, page ORDER BY fetched_at DESC, response_id DESC) = 1)"""
 
 EXPECTED_DAYS = f"""(SELECT user_name, CAST(unnest(generate_series(
-    greatest(first_day, DATE '2024-03-18'), {LOAD_DAY}, INTERVAL 1 DAY)) AS DATE) AS window_day FROM listeners)"""
+    greatest(first_day, DATE '2024-03-18'), {LOAD_DAY}, INTERVAL 1 DAY)) AS DATE) AS window_day
+    FROM listeners)"""
 
 
 def checked_tracks(pages: str) -> str:
@@ -112,7 +114,8 @@ def unsaved(stage: str) -> str:
 
 
 LOOKUPS = f"""(SELECT *,
-        CASE WHEN status IS DISTINCT FROM 200 THEN 'failed' WHEN json_type(doc, '$.artist') = 'OBJECT' THEN 'found'
+        CASE WHEN status IS DISTINCT FROM 200 THEN 'failed'
+             WHEN json_type(doc, '$.artist') = 'OBJECT' THEN 'found'
              WHEN json_type(doc) = 'OBJECT' THEN 'unknown' ELSE 'unreadable' END AS outcome,
         {text_at("doc", "artist.name")} AS artist_name,
         {text_at("doc", "artist.mbid")} AS artist_mbid,
@@ -136,7 +139,8 @@ def weekday_counts(plays: str) -> str:
         GROUP BY ALL ORDER BY cnt, year, day"""
 
 
-SESSION_PLAYS = """(SELECT *, CAST(sum(starts) OVER (PARTITION BY user_name ORDER BY dt_listen) AS INT) AS session_no
-    FROM (SELECT *, CASE WHEN dt_listen <= INTERVAL 30 MINUTE
-                  + lag(dt_listen) OVER (PARTITION BY user_name ORDER BY dt_listen) THEN 0 ELSE 1 END AS starts
+SESSION_PLAYS = """(
+    SELECT *, CAST(count(*) FILTER (previous IS NULL OR dt_listen > previous + INTERVAL 30 MINUTE)
+        OVER (PARTITION BY user_name ORDER BY dt_listen) AS INT) AS session_no
+    FROM (SELECT *, lag(dt_listen) OVER (PARTITION BY user_name ORDER BY dt_listen) AS previous
           FROM plays WHERE dt_listen IS NOT NULL))"""

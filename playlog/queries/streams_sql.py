@@ -13,7 +13,9 @@ from playlog.queries.shared_sql import (
 
 _READABLE = f"(SELECT * FROM {ALL_PAGES} WHERE status = 200 AND tracks IS NOT NULL)"
 
-STREAM_HISTORY_INGEST = f"SELECT DISTINCT user_name, surrogate_key, dt_listen FROM {unsaved(plays_of(_READABLE))}"
+STREAM_HISTORY_INGEST = f"""
+    SELECT DISTINCT user_name, surrogate_key, dt_listen FROM {unsaved(plays_of(_READABLE))}
+"""
 
 STREAM_ARTIST_UPSERT = f"""
     SELECT surrogate_key, coalesce(old.artist_name, new.artist_name) AS artist_name,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.reports import affinity, tags
+from playlog.reports import affinity, lookups, tags
 from playlog.sources.tables import read_table, read_tables
 
 
@@ -47,3 +47,18 @@ def co_listened_artists(spark: SparkSession, folder: str) -> DataFrame:
 def approx_similar_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of listeners who play much the same artists."""
     return affinity.similar_listeners(read_table(spark, folder, "plays"))
+
+
+def next_track_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every track, the ten that the most listeners played right after it."""
+    return affinity.next_track_suggestions(read_table(spark, folder, "plays"))
+
+
+def resolved_artist_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each artist's plays and listeners, with all spellings of its name taken together."""
+    return lookups.resolved_artist_totals(*read_tables(spark, folder, "plays", "artist_responses"))
+
+
+def artist_popularity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How each artist's audience on the whole service grows from month to month."""
+    return lookups.artist_popularity_trend(read_table(spark, folder, "artist_responses"))

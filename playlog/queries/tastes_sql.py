@@ -1,6 +1,6 @@
 """The results of the tag and affinity reports in DuckDB SQL."""
 
-from playlog.queries.shared_sql import FOUND
+from playlog.queries.shared_sql import ARTIST_KEY, FOUND, LATEST_FOUND, number_of, text_at
 
 _ROW_TAGS = """(SELECT DISTINCT surrogate_key, artist_name, lower(trim(raw_tag, ' ')) AS tag
     FROM (SELECT *, unnest(tags) AS raw_tag FROM artists) WHERE tag <> '')"""
@@ -18,7 +18,8 @@ PLAYS_WITH_ARTIST_TAGS = """
 PLAYS_WITH_TAGS_AS_OF = f"""
     SELECT user_name, surrogate_key, play.artist_name, dt_listen, response_id, tags
     FROM (SELECT *, row_number() OVER () AS play_no FROM plays) play
-    LEFT JOIN {FOUND} lookup ON requested_name = play.artist_name AND epoch_us(fetched_at) <= epoch_us(dt_listen)
+    LEFT JOIN {FOUND} lookup
+        ON requested_name = play.artist_name AND epoch_us(fetched_at) <= epoch_us(dt_listen)
     QUALIFY row_number() OVER (PARTITION BY play_no ORDER BY fetched_at DESC, response_id DESC) = 1
 """
 
@@ -70,10 +71,43 @@ CO_LISTENED_ARTISTS = """
         SELECT *, count(*) OVER (PARTITION BY artist_name) AS n
         FROM (SELECT DISTINCT user_name, artist_name FROM plays WHERE artist_name <> ''))
     SELECT artist_name, CAST(row_number() OVER (PARTITION BY artist_name
-               ORDER BY jaccard DESC, n_shared DESC, other_name) AS INT) AS place, other_name, n_shared, jaccard
+               ORDER BY jaccard DESC, n_shared DESC, other_name) AS INT) AS place,
+           other_name, n_shared, jaccard
     FROM (SELECT a.artist_name, b.artist_name AS other_name, count(*) AS n_shared,
                  count(*) / (max(a.n + b.n) - count(*)) AS jaccard
           FROM heard a JOIN heard b ON a.user_name = b.user_name AND a.artist_name <> b.artist_name
           GROUP BY 1, 2 HAVING n_shared >= 2)
     QUALIFY place <= 10
 """
+
+NEXT_TRACK_SUGGESTIONS = """
+    SELECT artist_name, song_name, CAST(row_number() OVER (PARTITION BY artist_name, song_name
+               ORDER BY count(DISTINCT user_name) DESC, count(*) DESC, next_artist_name, next_song_name)
+               AS INT) AS place,
+           next_artist_name, next_song_name, count(DISTINCT user_name) AS n_listeners, count(*) AS n_moves
+    FROM (SELECT *, lead(artist_name) OVER in_order AS next_artist_name,
+                 lead(song_name) OVER in_order AS next_song_name,
+                 lead(dt_listen) OVER in_order <= dt_listen + INTERVAL 30 MINUTE AS close
+          FROM plays WHERE dt_listen IS NOT NULL AND artist_name <> '' AND song_name <> ''
+          WINDOW in_order AS (PARTITION BY user_name ORDER BY dt_listen, artist_name, song_name))
+    WHERE close AND (artist_name, song_name) <> (next_artist_name, next_song_name)
+    GROUP BY artist_name, song_name, next_artist_name, next_song_name QUALIFY place <= 10
+"""
+
+RESOLVED_ARTIST_TOTALS = f"""
+    SELECT artist_key, resolved.artist_name, count(DISTINCT requested_name) AS n_spellings,
+           count(*) AS n_plays, count(DISTINCT user_name) AS n_listeners
+    FROM plays JOIN (SELECT *, {ARTIST_KEY} AS artist_key FROM {LATEST_FOUND}) resolved
+        ON requested_name = plays.artist_name
+    GROUP BY ALL
+"""
+
+ARTIST_POPULARITY_TREND = f"""
+    SELECT *, audience - lag(audience) OVER (PARTITION BY requested_name ORDER BY month_start) AS growth
+    FROM (SELECT requested_name,
+                 CAST(date_trunc('month', make_timestamp(epoch_us(fetched_at))) AS DATE) AS month_start,
+                 {number_of(text_at("doc", "artist.stats.listeners"), "BIGINT")} AS audience
+          FROM {FOUND} WHERE audience IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY requested_name, month_start
+                                     ORDER BY fetched_at DESC, response_id DESC) = 1)
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playlog.operators.minhash import Banding, band_buckets
 from playlog.operators.overlaps import overlaps
-from playlog.operators.plays import with_artist
+from playlog.operators.plays import with_artist, with_track
+from playlog.operators.ranking import top_per_group
 from playlog.operators.sessions import consecutive
 from playlog.operators.skew import lookup_join
 from playlog.sources.scratch import materialize, materialize_with_total
@@ -26,6 +27,21 @@ def artist_transitions(plays: DataFrame) -> DataFrame:
     return lookup_join(counts, leaving, ["from_artist"]).select(*counts.columns, probability)
 
 
+def next_track_suggestions(plays: DataFrame, n: int = 10) -> DataFrame:
+    """For each track, the ``n`` other tracks that the most listeners went on to within a session."""
+    track = ["artist_name", "song_name"]
+    following = {f"next_{name}": F.col("next_item")[name] for name in track}
+    counts = (
+        consecutive(with_track(plays), F.struct(*track))
+        .select("*", "item.*")
+        .withColumns(following)
+        .groupBy(*track, *following)
+        .agg(F.count_distinct("user_name").alias("n_listeners"), F.count("*").alias("n_moves"))
+    )
+    best = top_per_group(counts, track, [F.desc("n_listeners"), F.desc("n_moves"), *following], n)
+    return best.select(*track, "place", *following, "n_listeners", "n_moves")
+
+
 def co_listened_artists(plays: DataFrame, n: int = 10, min_shared: int = 2) -> DataFrame:
     """For each artist, the ``n`` artists whose audience overlaps theirs most. Exact, over all listeners."""
     audiences = with_artist(plays).select("artist_name", "user_name").distinct().toDF("name", "member")

@@ -9,6 +9,7 @@ from playlog.functions.text import main_tag
 from playlog.operators import graphs
 from playlog.operators.communities import find_communities
 from playlog.operators.lookups import latest_found
+from playlog.operators.ranking import first_per_group
 from playlog.operators.skew import lookup_join
 from playlog.sources.scratch import materialize
 
@@ -22,14 +23,14 @@ def artist_identity_groups(artists: DataFrame) -> DataFrame:
     shared = shared.where(F.col("value") != "")
     anchors = shared.groupBy("kind", "value").agg(F.min("surrogate_key").alias("dst"))
     links = lookup_join(shared, anchors, ["kind", "value"]).withColumnRenamed("surrogate_key", "src")
-    components = graphs.connected_components(links).toDF("surrogate_key", "group_key")
-
-    members = artists.select("surrogate_key", "artist_name", "dt_insert").join(components, "surrogate_key", "left")
-    members = materialize(members.withColumn("group_key", F.coalesce("group_key", "surrogate_key")))
-    newest = F.struct(F.col("dt_insert").isNull(), -F.unix_micros("dt_insert"), "surrogate_key", "artist_name")
-    groups = members.groupBy("group_key").agg(
-        F.count("*").alias("group_size"), F.min(newest)["artist_name"].alias("current_name")
-    )
+    components = graphs.connected_components(links).withColumnRenamed("node", "surrogate_key")
+
+    group_key = F.coalesce("component", "surrogate_key").alias("group_key")
+    members = artists.join(components, "surrogate_key", "left")
+    members = materialize(members.select("surrogate_key", "artist_name", "dt_insert", group_key))
+    newest = first_per_group(members, ["group_key"], [F.desc_nulls_last("dt_insert"), "surrogate_key"])
+    sizes = members.groupBy("group_key").agg(F.count("*").alias("group_size"))
+    groups = sizes.join(newest.select("group_key", F.col("artist_name").alias("current_name")), "group_key")
     grouped = lookup_join(members, groups, ["group_key"])
     return grouped.select("surrogate_key", "group_key", "group_size", "current_name")
 
@@ -50,8 +51,13 @@ class SimilarityGraph:
 def similarity_graph(responses: DataFrame) -> SimilarityGraph:
     """The graph given by the latest found response for each requested name."""
     others = F.array_except("similar_names", F.array("requested_name", F.lit("")))
-    latest = latest_found(responses).select("requested_name", others, main_tag(F.col("tags")))
-    latest = materialize(latest.toDF("node", "others", "tag"))
+    latest = materialize(
+        latest_found(responses).select(
+            F.col("requested_name").alias("node"),
+            others.alias("others"),
+            main_tag(F.col("tags")).alias("tag"),
+        )
+    )
     links = latest.select(F.col("node").alias("src"), F.explode("others").alias("dst"))
     nodes = latest.select("node").union(links.select("dst")).distinct()
     return SimilarityGraph(nodes, links, latest.select("node", "tag").dropna())
@@ -88,7 +94,8 @@ def spread_tags(graph: SimilarityGraph) -> DataFrame:
 
 def artist_scenes(graph: SimilarityGraph) -> DataFrame:
     """Scenes: connected communities of artists that mostly name one another as similar."""
+    scene_name = F.coalesce("community", "artist_name").alias("scene_name")
     members = graph.for_every_node(find_communities(graph.links))
-    members = materialize(members.select("artist_name", F.coalesce("community", "artist_name").alias("scene_name")))
+    members = materialize(members.select("artist_name", scene_name))
     sizes = members.groupBy("scene_name").agg(F.count("*").alias("scene_size"))
     return lookup_join(members, sizes, ["scene_name"]).select("artist_name", "scene_name", "scene_size")

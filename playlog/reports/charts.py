@@ -47,4 +47,5 @@ def catalog_play_totals(plays: DataFrame) -> DataFrame:
         F.count_distinct("user_name").alias("n_listeners"),
         *span_of_spans(),
     )
-    return totals.fillna("", names).select("grain", *names, "n_plays", "n_listeners", "first_play", "last_play")
+    figures = ("n_plays", "n_listeners", "first_play", "last_play")
+    return totals.fillna("", names).select("grain", *names, *figures)

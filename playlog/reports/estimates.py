@@ -65,26 +65,29 @@ def daily_play_quantiles(plays: DataFrame) -> DataFrame:
 
 
 def heavy_tracks(plays: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The tracks that hold at least one in ``one_in`` of all plays, in one pass and without grouping by track.
+    """The tracks that hold at least one in ``one_in`` of all plays, found without grouping by track.
 
     Estimates never fall short, so no such track is missed, and are over by less than a fifth of the
     threshold. The summaries of the input partitions are merged in two levels.
     """
     tracked = one_in * TRACKED_PER_REPORTED
-    most = math.ceil(one_in / 0.8)
     merge_group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group")
+    accumulate = F.expr(f"approx_top_k_accumulate(track, {tracked})").alias("tracks")
+    combine = F.expr(f"approx_top_k_combine(tracks, {tracked})").alias("tracks")
     summary = (
         with_track(plays)
         .select(merge_group, F.to_json(F.array("artist_name", "song_name")).alias("track"))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(track, {tracked})").alias("tracks"), F.count("*").alias("n"))
-        .agg(F.expr(f"approx_top_k_combine(tracks, {tracked})").alias("tracks"), F.sum("n").alias("total_plays"))
+        .agg(accumulate, F.count("*").alias("n_plays"))
+        # Without a group, a task with no rows would emit an empty summary, which Spark cannot serialize.
+        .groupBy(F.lit("all"))
+        .agg(combine, F.sum("n_plays").alias("total_plays"))
     )
+    # Every reported track has over four fifths of the threshold, which bounds how many there can be.
+    most = math.ceil(one_in * 5 / 4)
     names = F.from_json("item", "array<string>")
     return (
-        summary.where(F.col("total_plays") > 0)
-        .selectExpr("total_plays", f"inline(approx_top_k_estimate(tracks, {most}))")
-        .where(F.col("count") * one_in >= F.col("total_plays"))
-        .select(names[0], names[1], "count", "total_plays")
-        .toDF("artist_name", "song_name", "est_plays", "total_plays")
+        summary.selectExpr("*", f"inline(approx_top_k_estimate(tracks, {most})) AS (item, est_plays)")
+        .where(F.col("est_plays") * one_in >= F.col("total_plays"))
+        .select(names[0].alias("artist_name"), names[1].alias("song_name"), "est_plays", "total_plays")
     )

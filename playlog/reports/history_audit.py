@@ -123,7 +123,8 @@ def trailing_window_plays(runs: DataFrame, history: DataFrame) -> DataFrame:
     """
     run = ["user_name", "logical_time"]
     end = F.col("logical_time")
-    bounds = runs.select(*run).distinct().withColumn("dt_listen", F.explode(F.array(trailing_start(end), end)))
+    both_bounds = F.explode(F.array(trailing_start(end), end))
+    bounds = runs.select(*run).distinct().withColumn("dt_listen", both_bounds)
     moments = on_days(history, distinct_days(bounds, listen_date())).groupBy("user_name", "dt_listen")
     timeline = bounds.unionByName(moments.agg(*span_of_plays()), allowMissingColumns=True)
 
@@ -131,8 +132,9 @@ def trailing_window_plays(runs: DataFrame, history: DataFrame) -> DataFrame:
     same_day = Window.partitionBy("user_name", listen_date()).rowsBetween(Window.unboundedPreceding, 0)
     up_to = same_day.orderBy("dt_listen", end.isNull())
     onward = same_day.orderBy(F.desc("dt_listen"), end.isNotNull())
+    is_end = F.col("dt_listen") == end
     inside = {
-        column: F.when(F.col("dt_listen") == end, total(column).over(up_to)).otherwise(total(column).over(onward))
+        column: F.when(is_end, total(column).over(up_to)).otherwise(total(column).over(onward))
         for column, total in (("first_play", F.min), ("last_play", F.max), ("n_plays", F.sum))
     }
     spans = timeline.withColumns(inside).where(end.isNotNull()).groupBy(*run).agg(*span_of_spans())

@@ -1,15 +1,18 @@
-"""Audits of what the service delivered: failures, gaps, changing fields and bad tracks."""
+"""Audits of what was delivered: failed requests, gaps, changing fields and repeated files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.functions.csv_text import csv_header, csv_records
 from playlog.functions.json_text import total_pages, track_count
 from playlog.operators import tracks
 from playlog.operators.columns import compute_once
 from playlog.operators.flatten import explode_fields, split_fields
 from playlog.operators.responses import succeeded
 from playlog.operators.sizing import on_all_cores
-from playlog.schemas import PAGE_KEY
+from playlog.operators.skew import lookup_join
+from playlog.schemas import PAGE_KEY, PLAY_PATHS
+from playlog.sources.scratch import materialize
 
 
 def response_health(responses: DataFrame) -> DataFrame:
@@ -82,3 +85,27 @@ def days_to_refetch(expected: DataFrame, responses: DataFrame) -> DataFrame:
         )
         .where(F.size("pages_to_fetch") > 0)
     )
+
+
+def flat_file_audit(documents: DataFrame) -> DataFrame:
+    """Each waiting CSV file's records, the play columns that its header lacks, and the file it repeats.
+
+    The load appends every record of a batch, so a file that was delivered twice doubles its plays.
+    ``repeats_file_id`` is the listener's first file with the same name and text, and null for that file.
+    """
+    split = compute_once(on_all_cores(documents, "file_id"), records=csv_records(F.col("csv_text")))
+    header = F.coalesce(csv_header(F.col("records")), F.array())
+    described = materialize(
+        split.select(
+            "file_id",
+            "user_name",
+            "file_name",
+            F.greatest(F.size("records") - 1, F.lit(0)).alias("n_records"),
+            F.array_except(F.lit(list(PLAY_PATHS.values())), header).alias("missing_columns"),
+            F.sha2("csv_text", 256).alias("digest"),
+        )
+    )
+    delivery = ["user_name", "file_name", "digest"]
+    firsts = described.groupBy(*delivery).agg(F.min("file_id").alias("first_id"))
+    repeats = F.nullif("first_id", "file_id").alias("repeats_file_id")
+    return lookup_join(described, firsts, delivery).select(*described.drop("digest").columns, repeats)

@@ -81,7 +81,8 @@ def listening_streaks(plays: DataFrame, listeners: DataFrame) -> DataFrame:
     """Each listener's unbroken runs of local days with a play, and the silence before each."""
     hours = dated(plays).groupBy("user_name", time_slot(F.col("dt_listen"), 60).alias("utc_hour")).count()
     day_number = F.floor((F.col("utc_hour") + F.col("utc_offset_hours")) / 24).cast("int").alias("day")
-    days = _with_offset(hours, listeners).groupBy("user_name", day_number).agg(F.sum("count").alias("n_plays"))
+    local_days = _with_offset(hours, listeners).groupBy("user_name", day_number)
+    days = local_days.agg(F.sum("count").alias("n_plays"))
     # Within a streak the day and its row number rise together, so their difference names the streak.
     streak = F.col("day") - F.row_number().over(Window.partitionBy("user_name").orderBy("day"))
     streaks = (

@@ -38,7 +38,8 @@ def newest_first() -> list[Column]:
 def latest_plays(plays: DataFrame, n: int = 10, offset_hours: int = DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
     """The ``n`` newest plays of all listeners, labelled and with their local time."""
     dt_local = local_time(F.col("dt_listen"), offset_hours).alias("dt_local")
-    return labelled(plays).orderBy(*newest_first()).limit(n).select("dt_listen", "song", dt_local, "dt_insert")
+    newest = labelled(plays).orderBy(*newest_first()).limit(n)
+    return newest.select("dt_listen", "song", dt_local, "dt_insert")
 
 
 def artists_on_load_day(plays: DataFrame, as_of: date) -> DataFrame:

@@ -89,6 +89,7 @@ ARTIST_JSON = """struct<
     name: string,
     mbid: string,
     url: string,
+    stats: struct<listeners: string>,
     tags: struct<tag: string>,
     similar: struct<artist: string>,
     bio: struct<published: string, content: string>>"""

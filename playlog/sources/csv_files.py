@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.functions.csv_text import csv_fields, csv_records, unquote
+from playlog.functions.csv_text import csv_fields, csv_header, csv_records, unquote
 from playlog.functions.text import or_empty
 from playlog.operators.columns import compute_once
 from playlog.schemas import ddl
@@ -70,7 +70,7 @@ def records_by_header(documents: DataFrame, headers: Mapping[str, str]) -> DataF
     Rows keep the document's other columns, and get their ``record_index`` and ``raw`` text.
     """
     split = compute_once(documents, records=csv_records(F.col("csv_text"))).drop("csv_text")
-    split = compute_once(split, header=F.transform(csv_fields(F.get("records", 0)), unquote))
+    split = compute_once(split, header=csv_header(F.col("records")))
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in headers.values()))
     body = F.slice("records", 2, F.size("records"))
     records = compute_once(split, positions=positions).select(

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlog.schemas import TABLES, ddl
 
+FILES_PER_BATCH = 10_000
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies."""
@@ -20,10 +22,13 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_batch: int = 10_000
-) -> DataFrame:
-    """Read a table as a stream of the files that it has now and that arrive later."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", max_files_per_batch)
+def stream_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the files that are at a path now, and those that arrive later, as a stream of a table's rows."""
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table as a stream."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(table_path(folder, "{" + name + "}"))
+    return stream_files(spark, table_path(folder, "{" + name + "}"), name)

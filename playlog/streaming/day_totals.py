@@ -33,7 +33,9 @@ class DayTotals:
     path: str
     columns: str
 
-    def start(self, stream: DataFrame, summarize: Transform, combine: Transform, every: str | None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, summarize: Transform, combine: Transform, every: str | None
+    ) -> StreamingQuery:
         """Keep the totals current: ``summarize`` a batch, then ``combine`` that with the stored rows."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -39,14 +39,17 @@ def start_history_ingest(
     return start_batches(responses, write_batch, warehouse.stream_folder("history_ingest"), every)
 
 
-def start_artist_upsert(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_artist_upsert(
+    responses: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Upsert each artist key's latest found response, in whatever order responses arrive.
 
     The state holds the winning response of each key, so an older one that comes late changes nothing.
     A row's ``dt_insert`` is the time at which its response was fetched.
     """
     version = F.struct(F.col("fetched_at").alias("dt_insert"), "response_id", *ARTIST_COLUMNS)
-    latest = artists.keyed(lookups.found(responses)).groupBy("surrogate_key").agg(F.max(version).alias("latest"))
+    found = artists.keyed(lookups.found(responses))
+    latest = found.groupBy("surrogate_key").agg(F.max(version).alias("latest"))
 
     def write_batch(changed: DataFrame, _batch_id: int) -> None:
         load_artists.upsert(warehouse, materialize(changed.select("surrogate_key", "latest.*")))
@@ -54,7 +57,9 @@ def start_artist_upsert(responses: DataFrame, warehouse: Warehouse, every: str |
     return start_batches(latest, write_batch, warehouse.stream_folder("artist_upsert"), every, "update")
 
 
-def start_lookup_quarantine(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_lookup_quarantine(
+    responses: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Set aside the failed and unknown lookups that `start_artist_upsert` passes over."""
 
     def write_batch(rejects: DataFrame, batch_id: int) -> None:

@@ -26,10 +26,13 @@ def start_weekday_profile(plays: DataFrame, warehouse: Warehouse, every: str | N
 
 
 def _artist_days(warehouse: Warehouse) -> DayTotals:
-    return DayTotals(warehouse.spark, warehouse.stream_folder("daily_artist_plays"), f"artist_name string, {_SPAN}")
+    folder = warehouse.stream_folder("daily_artist_plays")
+    return DayTotals(warehouse.spark, folder, f"artist_name string, {_SPAN}")
 
 
-def start_daily_artist_plays(plays: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_daily_artist_plays(
+    plays: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep each artist's plays per day current. A late play corrects its own day."""
 
     def summarize(batch: DataFrame) -> DataFrame:
@@ -44,7 +47,8 @@ def start_daily_artist_plays(plays: DataFrame, warehouse: Warehouse, every: str
 
 def read_daily_artist_plays(warehouse: Warehouse) -> DataFrame:
     """The counts that `start_daily_artist_plays` has stored."""
-    return _artist_days(warehouse).read().select("listen_date", "artist_name", "n_plays", "first_play", "last_play")
+    totals = _artist_days(warehouse).read()
+    return totals.select("listen_date", "artist_name", "n_plays", "first_play", "last_play")
 
 
 def _session_days(warehouse: Warehouse) -> DayTotals:
@@ -60,7 +64,8 @@ def start_sessions(plays: DataFrame, warehouse: Warehouse, every: str | None = N
     def combine(spans: DataFrame) -> DataFrame:
         return sessions.merge_spans(spans, ["user_name", "listen_date"])
 
-    return _session_days(warehouse).start(dated(plays).select("user_name", "dt_listen"), summarize, combine, every)
+    used = dated(plays).select("user_name", "dt_listen")
+    return _session_days(warehouse).start(used, summarize, combine, every)
 
 
 def read_sessions(warehouse: Warehouse) -> DataFrame:

@@ -17,7 +17,7 @@ from tests.support.frames import add_file
 
 USERS = ("ann", "Ann", "bob", "", "ゆき", "gone")
 NAMES = ("Alpha", "Alpha", "alpha", " Alpha", "Бета, \"B\"", "é", "é", "ab", "a", "🎸", "Ａ", "")
-TITLES = ("One", "One", "null", " padded ", "a,b", 'say "hi"', "two\nlines", "c\r\nd\r", "back\\", "[]", "{}", "")
+TITLES = ("One", "One", "null", " padded ", "a,b", 'a "b"', "a\nb", "c\r\nd\r", "back\\", "[]", "{}", "")
 TAGS = ("rock", "Rock", " rock ", "джаз", "lo-fi", "pop", "")
 DAYS = (date(2024, 3, 18), date(2024, 3, 24), date(2024, 3, 25), date(2024, 3, 30), date(2024, 3, 31))
 # The turn of a year, a leap day, and the day on which the tests' session zone skips from 02:00 to 03:00.
@@ -64,7 +64,8 @@ class OddTables:
         return self._random.choices(options, k=self._random.randint(0, most))
 
     def _wall_time(self, day: date | None = None) -> datetime:
-        return datetime.combine(day or self._one_of(*DAYS, *OLD_DAYS), time.fromisoformat(self._one_of(*CLOCK)))
+        day = day or self._one_of(*DAYS, *OLD_DAYS)
+        return datetime.combine(day, time.fromisoformat(self._one_of(*CLOCK)))
 
     def _instant(self) -> datetime:
         return self._wall_time().replace(tzinfo=UTC)
@@ -88,15 +89,17 @@ class OddTables:
 
     def _play(self) -> dict:
         nulls = self._rarely({}, *({column: None} for column in PLAY_PATHS))
+        columns = {"artist_mbid": self._rarely("", "a", "id-1"), "album_name": self._rarely("First", "")}
         row = builders.play(
             self._one_of("One", self._one_of(*TITLES)),
             self._wall_time(),
             self._one_of(*NAMES),
             self._one_of(*USERS),
-            **{"artist_mbid": self._rarely("", "a", "id-1"), "album_name": self._rarely("First", ""), **nulls},
+            **(columns | nulls),
         )
         stored_key = self._rarely(row["surrogate_key"], "outdated", None)
-        return {**row, "surrogate_key": stored_key, "dt_insert": self._rarely(self._instant(), None, builders.NOW)}
+        inserted = self._rarely(self._instant(), None, builders.NOW)
+        return {**row, "surrogate_key": stored_key, "dt_insert": inserted}
 
     def _artist(self) -> dict:
         name = self._one_of(*NAMES[2:])
@@ -153,7 +156,8 @@ class OddTables:
         return {**file, "csv_text": self._rarely(text.getvalue(), "", '""\n')}
 
     def _named_items(self, names) -> list | dict:
-        items = [self._rarely({"name": name}, {"name": None}, {"name": 80}, {}) for name in self._some_of(names, 3)]
+        odd_items = ({"name": None}, {"name": 80}, {})
+        items = [self._rarely({"name": name}, *odd_items) for name in self._some_of(names, 3)]
         return self._rarely(items, {"name": self._one_of(*names)})
 
     def _artist_response(self) -> dict:

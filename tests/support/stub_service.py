@@ -57,11 +57,15 @@ class StubService:
     def __init__(self, folder: Path, script: dict, **options):
         self._log_folder = folder / "requests"
         self._log_folder.mkdir(exist_ok=True)
-        new_session = partial(_new_session, script, self._log_folder)
         self.service = HttpService(
-            url="https://music.example/api", api_key=API_KEY, retry_delay=0, new_session=new_session, **options
+            url="https://music.example/api",
+            api_key=API_KEY,
+            retry_delay=0,
+            new_session=partial(_new_session, script, self._log_folder),
+            **options,
         )
 
     def requests(self) -> list[dict]:
         """The parameters of every request so far, with the number of the ``task`` that sent it."""
-        return [json.loads(line) for log in self._log_folder.iterdir() for line in log.read_text().splitlines()]
+        lines = "".join(log.read_text() for log in self._log_folder.iterdir()).splitlines()
+        return [json.loads(line) for line in lines]

@@ -80,7 +80,8 @@ def test_a_listeners_last_run_with_tracks_is_exported_without_its_leading_marker
 def test_a_flat_export_has_a_dotted_column_for_every_field_of_any_track(spark, folder):
     tracks = [{"name": "[]", "Name": "upper", "loved": {"by": "me"}}, {"name": " b ", "image": [{"a": 1}]}]
     export = flat_exports.export_tracks(table(spark, "history_responses", [page(tracks)]), str(folder))
-    assert values(flat_exports.read_cells(spark, export), "track_index", "column_name", "cell", "n_items") == [
+    cells = flat_exports.read_cells(spark, export)
+    assert values(cells, "track_index", "column_name", "cell", "n_items") == [
         (0, "Name", "upper", None),
         (0, "loved.by", "me", None),
         (0, "name", "[]", None),

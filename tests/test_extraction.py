@@ -87,7 +87,8 @@ def test_failed_requests_wait_out_the_delay_together(monkeypatch):
 
 def test_an_export_run_asks_for_the_24_hours_before_it(spark, tmp_path):
     stub = StubService(tmp_path, {("ann", 1): [(200, "body")]})
-    runs = table(spark, "export_runs", [{"run_id": 1, "user_name": "ann", "logical_time": at("1970-01-02 00:10")}])
+    run = {"run_id": 1, "user_name": "ann", "logical_time": at("1970-01-02 00:10")}
+    runs = table(spark, "export_runs", [run])
     assert values(extract.fetch_trailing_days(stub.service, runs), "run_id", "body") == [(1, "body")]
     assert [(request["from"], request["to"]) for request in stub.requests()] == [("600", "87000")]
 

@@ -173,8 +173,8 @@ def test_a_history_is_bootstrapped_only_once(spark, warehouse):
 
 def test_rekeying_changes_only_keys_and_only_once(spark, warehouse):
     right = [play("Right"), play("Outdated"), play("Lost"), play("Keyless", None), play("Void", None)]
-    wrong_keys = {"Outdated": "old", "Lost": None, "Void": "old"}
-    stored = [{**row, "surrogate_key": wrong_keys.get(row["song_name"], row["surrogate_key"])} for row in right]
+    stored_keys = [right[0]["surrogate_key"], "old", None, None, "old"]
+    stored = [{**row, "surrogate_key": key} for row, key in zip(right, stored_keys)]
     maintenance.import_table(warehouse, "plays", table(spark, "plays", stored))
 
     assert values(maintenance.rekey_history(warehouse), "old_key", "new_key") == [

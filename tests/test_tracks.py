@@ -103,7 +103,8 @@ def test_lookups_are_sorted_into_four_outcomes(spark):
         answer("timeout", None, status=None),
     ]
     parsed = lookups.parse_lookups(table(spark, "artist_responses", responses)).orderBy("response_id")
-    assert in_order(parsed, "outcome") == ["found"] * 2 + ["unknown"] * 2 + ["unreadable"] * 2 + ["failed"] * 2
+    outcomes = in_order(parsed, "outcome")
+    assert outcomes[::2] == outcomes[1::2] == ["found", "unknown", "unreadable", "failed"]
 
 
 def test_an_artist_is_read_from_the_latest_answer_that_found_it(spark):

@@ -184,7 +184,7 @@ def test_columns_carry_comments_that_can_be_changed(spark, warehouse):
     catalog.comment_columns(spark, warehouse.identifier("artists"), {"tags": comment})
     dictionary = catalog.column_dictionary(spark, warehouse.namespace, ["artists"])
     assert values(dictionary.where("NOT has_comment"), "column_name") == ["surrogate_key"]
-    assert ("tags", "array<string>", comment) in values(dictionary, "column_name", "data_type", "column_comment")
+    assert ("artists", "tags", "array<string>", True, comment) in values(dictionary)
 
 
 def test_a_migration_keeps_rows_and_view_and_can_be_repeated(spark, warehouse):
