@@ -71,7 +71,9 @@ def _tiles(edges: DataFrame, blocks: int, shards: int, size: TileSize) -> DataFr
         .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     )
     joined = probes.join(baskets.hint("merge"), ["member", "copy"])
-    return joined.select("block", "shard", "whole", "sliced", "basket")
+    tile = (F.col("block") * shards + F.col("shard")).cast("int").alias("tile")
+    # Tiles are small to send and slow to count, so each gets a task of its own.
+    return joined.select(tile, "whole", "sliced", "basket").repartitionById(blocks * shards, "tile")
 
 
 def overlaps(
@@ -99,7 +101,7 @@ def overlaps(
     either = F.col("size") + F.col("other_size") - F.col("n_shared")
     pairs = (
         _tiles(edges, *_grid(degrees, size), size)
-        .groupBy("block", "shard")
+        .groupBy("tile")
         .applyInArrow(count, "code bigint, other_code bigint, n_shared bigint")
         .groupBy("code", "other_code")
         .agg(F.sum("n_shared").alias("n_shared"))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-# Spark gives a task at least 4 MB of files, so a scan of less than this per core leaves half of them idle.
-BUSY_BYTES_PER_CORE = 2 * 2**20
+# Spark gives a task at least this much of the files, so a scan of less per core leaves some cores idle.
+BUSY_BYTES_PER_CORE = 4 * 2**20
 TRIVIAL_BYTES = 256 * 2**10
 
 

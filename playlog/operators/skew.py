@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators.sizing import fits_broadcast
@@ -43,9 +43,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """An inner, left, semi or anti join in which one key may hold any share of ``rows``.
 
     A lookup within the session's broadcast limit needs no shuffle and so has no skew. Otherwise the rows
-    of each hot key are salted over many tasks, and only that key's lookup rows are copied to them. The
-    salt is a hash of the row, so a retried task sends every row where its first attempt did. Rows that
-    are equal in every column share a salt; adaptive execution splits their partition.
+    of each hot key are salted over many tasks, and only that key's lookup rows are copied to them.
+
+    The salt comes from the row and the number of its input partition, so even exact copies are spread. It
+    owes nothing to chance or row order, so a retried task sends every row where its first attempt did.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -53,15 +54,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if not salts:
         return rows.join(lookup, list(keys), how)
 
+    # A few rows per shuffle partition at most, so it is always small enough to broadcast.
     hot = rows.sparkSession.createDataFrame(pa.table({"_hash": list(salts), "_salts": list(salts.values())}))
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
+    def with_salts(side: DataFrame, salt: Column) -> DataFrame:
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        counted = side.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left")
+        return counted.withColumn("_salt", salt).drop("_hash", "_salts")
 
     n_salts = F.coalesce("_salts", F.lit(1))
-    same_key_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
-    copied = with_salts(lookup.withColumns(same_key_types)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
-    )
-    return salted.join(copied, [*keys, "_salt"], how).drop("_hash", "_salts", "_salt")
+    one_salt = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    joined = with_salts(rows, one_salt).join(with_salts(lookup, every_salt), [*keys, "_salt"], how)
+    return joined.drop("_salt")

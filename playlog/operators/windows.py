@@ -24,9 +24,11 @@ def daily_windows(listeners: DataFrame, last_day: date, not_before: date | None
     first = F.coalesce("first_day", F.lit(DEFAULT_FIRST_DAY))
     if not_before:
         first = F.greatest(first, F.lit(not_before))
-    days = listeners.where(first <= F.lit(last_day)).select(
-        "user_name", F.explode(F.sequence(F.unix_date(first), F.unix_date(F.lit(last_day)))).alias("day")
-    )
+    # A listener becomes up to thousands of rows, so even a table that is one small file is dealt out first.
+    cores = listeners.sparkSession.sparkContext.defaultParallelism
+    started = listeners.where(first <= F.lit(last_day)).repartition(cores, "user_name")
+    day_numbers = F.sequence(F.unix_date(first), F.unix_date(F.lit(last_day)))
+    days = started.select("user_name", F.explode(day_numbers).alias("day"))
     return days.select("user_name", F.date_from_unix_date("day").alias("window_day")).withColumns(
         {
             **day_bounds(),

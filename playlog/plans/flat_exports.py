@@ -1,7 +1,6 @@
 """Exporting JSON as CSV files with one dotted column for every field that the data holds."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,7 @@ from playlog.operators.flatten import Layout, discover_layout, flatten, split_fi
 from playlog.operators.responses import answered_days, latest_pages, succeeded
 from playlog.operators.sizing import on_all_cores
 from playlog.schemas import PAGE_KEY
+from playlog.session import overridden
 from playlog.sources.csv_files import MAX_COLUMNS, read_csv, write_csv
 
 # Columns that say where a record came from start with this, to keep them apart from the data's own keys.
@@ -64,18 +64,6 @@ class FlatExport:
         return F.col(f"cell_{self.layout.paths.index(path)}") if path in self.layout.paths else F.lit("")
 
 
-@contextmanager
-def _case_sensitive(spark: SparkSession) -> Iterator[None]:
-    """JSON keys may differ in case alone, which Spark otherwise takes for a repeated column."""
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def export_objects(
     objects: DataFrame,
     path: str,
@@ -91,7 +79,8 @@ def export_objects(
     marked = objects.withColumnsRenamed({name: ORIGIN_PREFIX + name for name in origin})
     split = split_fields(marked, lists_of_one)
     layout = discover_layout(split, MAX_COLUMNS - len(origin))
-    with _case_sensitive(objects.sparkSession):
+    # JSON keys may differ in case alone, which Spark otherwise takes for a repeated column.
+    with overridden(objects.sparkSession, "spark.sql.caseSensitive", "true"):
         write_csv(flatten(split, layout), path, ORIGIN_PREFIX + filed_by, covered)
     return FlatExport(path, filed_by, origin, layout)
 

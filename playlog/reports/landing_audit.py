@@ -43,8 +43,8 @@ def track_field_census(responses: DataFrame) -> DataFrame:
     """For each day and JSON field, how many tracks have it, have it blank, and lack it."""
     pages = on_all_cores(responses.where(succeeded()), "response_id")
     every_track = tracks.explode_tracks(tracks.split_pages(pages))
-    split = split_fields(every_track.select("window_day", "raw"))
-    blank = F.col("field.text").isNull() | (F.col("field.text") == "") | (F.col("field.n_items") == 0)
+    split = split_fields(every_track.select("window_day", "raw"), list_texts=False)
+    blank = F.coalesce("field.n_items", F.octet_length("field.text"), F.lit(0)) == 0
     counts = (
         explode_fields(split)
         .groupBy("window_day", F.col("field.path").alias("field_path"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlog.functions.times import day_of
+from playlog.functions.times import WEEKDAYS, day_of
 from playlog.operators import sessions
 from playlog.operators.plays import dated, listen_date, with_artist
 from playlog.reports.listening import weekday_counts
+from playlog.session import overridden
 from playlog.streaming.day_totals import DayTotals
 from playlog.streaming.runner import start_batches
 from playlog.warehouse import Warehouse
@@ -22,7 +23,9 @@ def start_weekday_profile(plays: DataFrame, warehouse: Warehouse, every: str | N
         warehouse.publish("weekday_profile", counts)
 
     checkpoint = warehouse.stream_folder("weekday_profile")
-    return start_batches(weekday_counts(plays), write_batch, checkpoint, every, "complete")
+    # Every shuffle partition gets a state store, which is checkpointed in every batch even if it is empty.
+    with overridden(plays.sparkSession, "spark.sql.shuffle.partitions", str(len(WEEKDAYS))):
+        return start_batches(weekday_counts(plays), write_batch, checkpoint, every, "complete")
 
 
 def _artist_days(warehouse: Warehouse) -> DayTotals:

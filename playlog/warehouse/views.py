@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 from playlog.functions.keys import ARTIST_KEY_SQL, PLAY_KEY_SQL
 from playlog.schemas import ARTIST_COLUMNS, TABLES
 
+# Copies of one play may fill a large part of either table. DISTINCT merges those in the history. Those in
+# staging are split by adaptive execution, which needs the join to have a shuffle of its own on both sides:
+# comparing day numbers, and not the grouped dates, gives it one.
 UNSAVED_PLAYS_VIEW = f"""
     CREATE OR REPLACE VIEW {{view}} AS
     WITH staged AS (
@@ -16,7 +19,7 @@ UNSAVED_PLAYS_VIEW = f"""
     )
     SELECT staged.* FROM staged LEFT ANTI JOIN saved
         ON saved.user_name = staged.user_name
-        AND saved.saved_day = CAST(staged.dt_listen AS date)
+        AND unix_date(saved.saved_day) = unix_date(CAST(staged.dt_listen AS date))
         AND saved.surrogate_key = staged.surrogate_key
 """
 

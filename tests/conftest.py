@@ -6,6 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import SparkSession
 
+from playlog.session import overridden
 from playlog.warehouse import Warehouse
 
 
@@ -43,6 +44,12 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def without_broadcasts(spark):
     """Makes every join shuffle, as it does when both of its sides are large."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+@pytest.fixture
+def without_coalescing(spark):
+    """Keeps small shuffles in several partitions, as large ones are."""
+    with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

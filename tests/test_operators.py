@@ -42,6 +42,15 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert values(salted) == values(rows.join(lookup, "key", how))
 
 
+@pytest.mark.usefixtures("without_broadcasts", "without_coalescing")
+def test_exact_copies_of_one_row_are_spread_over_tasks(spark):
+    copies = spark.range(80_000, numPartitions=16).select((F.col("id") * 0).alias("key"))
+    joined = skew.lookup_join(copies, spark.range(10).toDF("key"), ["key"])
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 80_000
+    assert max(sizes) <= 30_000
+
+
 def test_a_small_lookup_is_broadcast_without_salt(spark):
     lookup = frame(spark, "key bigint", [(0,)])
     assert fits_broadcast(lookup)
@@ -60,6 +69,7 @@ def test_only_small_scans_are_dealt_out(spark, sample_tables):
     assert on_all_cores(large, "id") is large
 
 
+@pytest.mark.usefixtures("without_coalescing")
 def test_ranks_run_on_across_partitions(spark):
     draw = random.Random(0)
     rows = [(draw.choice("aaaab"), draw.randrange(20), number) for number in range(500)] + [("c", 0, 0)]
@@ -68,11 +78,7 @@ def test_ranks_run_on_across_partitions(spark):
     expected = ordered((*row, place) for _, team in teams for place, row in enumerate(team, start=1))
 
     scores, order = frame(spark, "team string, score int, id int", rows), [F.desc("score"), "id"]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        assert values(rank_all(scores, ["team"], order)) == expected
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert values(rank_all(scores, ["team"], order)) == expected
     assert values(top_per_group(scores, ["team"], order, 3)) == [row for row in expected if row[3] <= 3]
 
 
