@@ -72,6 +72,23 @@ def member(json_object: Column, key: str) -> Column:
     return F.from_json(json_object, f"`{key}` string")[key]
 
 
+def entries(json_object: Column) -> Column:
+    """The ``key`` of each member of an object, and as ``value`` the text that `member` gives for it."""
+    return F.map_entries(F.from_json(json_object, "map<string, string>"))
+
+
+def is_nested(json_object: Column, entry: Column) -> Column:
+    """Whether one of an object's `entries` is a list or an object, and not a string that looks like one.
+
+    The slower parse that keeps types is needed only if some string in the object starts with that bracket.
+    """
+    opening = F.substring(entry["value"], 1, 1)
+    typed = F.try_variant_get(F.try_parse_json(json_object), "$", "map<string, variant>")
+    is_string = F.schema_of_variant(F.element_at(typed, entry["key"])).eqNullSafe("STRING")
+    may_be_string = json_object.contains(F.concat(F.lit('"'), opening))
+    return F.when(opening.isin("[", "{"), ~(may_be_string & is_string)).otherwise(False)
+
+
 def has_path(json_object: Column, path: str) -> Column:
     """Whether an object has the keys of a dotted path. A key that holds JSON null is there."""
     *parents, key = path.split(".")

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlog.functions.json_text import entries, is_nested
 from playlog.operators.columns import compute_once
 from playlog.sources.scratch import materialize_with_total
 
-USUAL_DEPTH = 6
+USUAL_DEPTH = 5
 
 
 @dataclass(frozen=True)
@@ -23,59 +24,40 @@ class Layout:
     lists: frozenset[str]
 
 
-def _members(value: Column) -> Column:
-    return F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
-
-
-def _text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
-
-
-def _field(path: Column, text: Column, n_items: Column, too_deep: Column) -> Column:
-    parts = {"path": path, "text": text, "n_items": n_items, "too_deep": too_deep}
+def _field(path: Column, text: Column, n_items: Column | None = None, too_deep: bool = False) -> Column:
+    parts = {"path": path, "text": text, "n_items": F.lit(n_items).cast("int"), "too_deep": F.lit(too_deep)}
     return F.array(F.struct(*(column.alias(name) for name, column in parts.items())))
 
 
-def _fields_of(json_object: Column, depth: int, lists_of_one: Sequence[str], list_texts: bool) -> Column:
+def _fields_in(json_object: Column, prefix: Column, depth: int, lists_of_one: Sequence[str]) -> Column:
     """The fields of an object. Objects nested beyond ``depth`` stay closed, and are marked ``too_deep``."""
 
-    def leaf(path: Column, value: Column, too_deep: Column) -> Column:
-        # The items are only counted, and a flag is the cheapest thing to turn them into.
-        n_items = F.array_size(F.try_variant_get(value, "$", "array<boolean>"))
-        text = F.when(F.lit(list_texts) | n_items.isNull(), _text(value))
-        return _field(path, text, n_items, too_deep)
-
-    def list_of_one(path: Column, value: Column) -> Column:
-        listed = _field(path, F.concat(F.lit("["), _text(value), F.lit("]")), F.lit(1), F.lit(False))
-        return F.when(path.isin(*lists_of_one) & _members(value).isNotNull(), listed)
-
-    def opened(value: Column, prefix: Column, level: int) -> Column:
-        """The fields under an object, or null for any other value."""
-
-        def fields_at(member: Column) -> Column:
-            path, inner = F.concat(prefix, member["key"]), member["value"]
-            if level == depth:
-                return leaf(path, inner, too_deep=_members(inner).isNotNull())
-            nested = opened(inner, F.concat(path, F.lit(".")), level + 1)
-            return F.coalesce(list_of_one(path, inner), nested, leaf(path, inner, too_deep=F.lit(False)))
-
-        return F.flatten(F.transform(_members(value), fields_at))
+    def fields_at(entry: Column) -> Column:
+        path, text = F.concat(prefix, entry["key"]), entry["value"]
+        if depth > 1:
+            inner = _fields_in(text, F.concat(path, F.lit(".")), depth - 1, lists_of_one)
+        else:
+            inner = _field(path, text, too_deep=True)
+        return (
+            F.when(~is_nested(json_object, entry), _field(path, text))
+            .when(text.startswith("["), _field(path, text, F.json_array_length(text)))
+            .when(path.isin(*lists_of_one), _field(path, F.format_string("[%s]", text), F.lit(1)))
+            .otherwise(inner)
+        )
 
-    return F.coalesce(opened(F.try_parse_json(json_object), F.lit(""), 1), F.array())
+    return F.flatten(F.transform(entries(json_object), fields_at))
 
 
-def split_fields(objects: DataFrame, lists_of_one: Sequence[str] = (), list_texts: bool = True) -> DataFrame:
+def split_fields(objects: DataFrame, lists_of_one: Sequence[str] = ()) -> DataFrame:
     """Replace the JSON text in ``raw`` by ``fields``: each field's ``path``, ``text`` and ``n_items``.
 
-    An object at one of the paths ``lists_of_one`` becomes a list that holds it. Without ``list_texts`` a
-    list has only its length, which is much faster.
-
-    The result is a written table. An expression has a fixed depth, so the pass is repeated at twice the
-    depth in the rare case that some object stayed closed.
+    An object at one of the paths ``lists_of_one`` becomes a list that holds it. The result is a written
+    table. An expression has a fixed depth, so the pass is repeated at twice the depth in the rare case
+    that some object stayed closed.
     """
     depth = USUAL_DEPTH
     while True:
-        fields = _fields_of(F.col("raw"), depth, lists_of_one, list_texts)
+        fields = F.coalesce(_fields_in(F.col("raw"), F.lit(""), depth, lists_of_one), F.array())
         split, n_closed = materialize_with_total(
             objects.withColumn("fields", fields).drop("raw"),
             F.array_contains("fields.too_deep", True).cast("int"),

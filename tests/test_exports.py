@@ -13,7 +13,8 @@ from playlog.sources.quarantine import Quarantine
 from tests.support.builders import artist, at, found, marker, page, page_body, track, unknown, without
 from tests.support.frames import table, values
 
-AWKWARD_TITLES = ("", " ", " edge ", "\\", '\\"', '"', "a,b", "a\nb", "a\r\nb", "\r", "null", "#", "\t", "Я🎸")
+SPACING = ("", " ", " edge ", "\t", "a\nb", "a\r\nb", "\r")
+AWKWARD_TITLES = (*SPACING, "\\", '\\"', '"', '""', '"\0"', '",', "a,b", "null", "#", "Я🎸")
 
 
 @pytest.fixture

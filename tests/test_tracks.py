@@ -132,6 +132,10 @@ def test_objects_flatten_into_the_columns_of_all_of_them(spark):
     ]
 
 
+def test_numbers_and_the_order_of_keys_in_lists_are_kept(spark):
+    assert flattened(spark, {"n": 7.0, "l": [{"b": 1, "a": 2}]}) == [{"n": "7.0", "l": '[{"b":1,"a":2}]'}]
+
+
 def test_objects_flatten_at_any_depth(spark):
     nested = "leaf"
     for _ in range(15):
