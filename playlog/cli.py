@@ -61,8 +61,12 @@ class Run:
     @cached_property
     def service(self) -> Service:
         """The live service."""
-        key = _secret(API_KEY_VARIABLE)
-        return HttpService(url=self.options.url, api_key=key, max_concurrency=self.options.concurrency)
+        return HttpService(
+            url=self.options.url,
+            api_key=_secret(API_KEY_VARIABLE),
+            max_concurrency=self.options.concurrency,
+            language=self.options.language,
+        )
 
     def listeners(self) -> DataFrame:
         """The accounts to fetch."""
@@ -168,6 +172,13 @@ def _adopt(run: Run) -> None:
     run.warehouse.adopt(run.options.table, run.options.folder)
 
 
+def _import_database(run: Run) -> None:
+    """Take over one listener's history and artists from a relational database."""
+    database, options = Database(_secret(DATABASE_URL_VARIABLE)), run.options
+    tables = options.plays_table, options.artists_table
+    maintenance.import_from_database(run.warehouse, database, options.listener, *tables)
+
+
 def _compact(run: Run) -> None:
     """Rewrite the history into a few large files per day."""
     maintenance.compact_history(run.warehouse)
@@ -205,6 +216,7 @@ _ARGUMENTS = {
     "--wait": {"type": float, "default": 0.0, "help": "seconds to wait for another run that is writing"},
     "--url": {"required": True, "help": f"address of the service; the key is read from {API_KEY_VARIABLE}"},
     "--concurrency": {"type": int, "default": Service.max_concurrency, "help": "most requests at a time"},
+    "--language": {"default": Service.language, "help": "in which artists are described"},
     "--listeners": {"required": True, "help": "Parquet table of the accounts to fetch"},
     "--day": {"type": date.fromisoformat, "help": "the day to load; by default two days ago"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "help": "the days to export; by default all"},
@@ -216,13 +228,16 @@ _ARGUMENTS = {
     "--user": {"help": "whose files they are; by default the name of each file's folder"},
     "--output": {"help": "new folder for the result, as Parquet"},
     "folder": {"help": "where the files are, or go"},
+    "listener": {"help": "whose history it is"},
+    "plays_table": {"help": f"name of the history in the database at {DATABASE_URL_VARIABLE}"},
+    "artists_table": {"help": "name of the artist table there"},
     "table": {"choices": ("plays", "artists")},
     "report": {"choices": REPORTS},
     "query": {"choices": queries.by_name(), "metavar": "query", "help": "one of: %(choices)s"},
 }
 
 _WAREHOUSE = ("--warehouse", "--namespace", "--wait")
-_SERVICE = (*_WAREHOUSE, "--url", "--concurrency")
+_SERVICE = (*_WAREHOUSE, "--url", "--concurrency", "--language")
 
 COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
     "daily": (_daily, (*_SERVICE, "--listeners", "--day", "--strict")),
@@ -238,6 +253,7 @@ COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
     "export-trailing-day": (_export_trailing_day, (*_SERVICE, "--listeners", "folder", "--until")),
     "publish-artists": (_publish_artists, _WAREHOUSE),
     "adopt": (_adopt, (*_WAREHOUSE, "table", "folder")),
+    "import-database": (_import_database, (*_WAREHOUSE, "listener", "plays_table", "artists_table")),
     "compact": (_compact, _WAREHOUSE),
     "rekey": (_rekey, (*_WAREHOUSE, "--output")),
     "superseded": (_superseded, (*_WAREHOUSE, "table")),

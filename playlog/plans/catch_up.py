@@ -1,5 +1,6 @@
 """Catching up on landed days, oldest first, with a lasting record of the days that are done."""
 
+import logging
 from collections.abc import Callable
 from datetime import date, datetime
 from itertools import takewhile
@@ -13,6 +14,8 @@ from playlog.plans import load_plays
 from playlog.sources.scratch import temporary_results
 from playlog.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 DAYS_PER_STEP = 31
 
 
@@ -34,6 +37,7 @@ def _record_days(warehouse: Warehouse, days: list[date], now: datetime) -> None:
     done = warehouse.spark.range(1).select(F.explode(F.lit(days)).alias("window_day"))
     record = done.join(staged, "window_day", "left").withColumn("n_staged", F.coalesce("count", F.lit(0)))
     warehouse.append("loaded_days", stamped(record, now))
+    log.info("recorded the days from %s through %s as done", days[0], days[-1])
 
 
 def catch_up(

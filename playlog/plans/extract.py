@@ -9,7 +9,7 @@ from playlog.operators.responses import succeeded
 from playlog.operators.windows import day_bounds, trailing_windows
 from playlog.schemas import TABLES
 from playlog.sources import raw_archive
-from playlog.sources.service import DEFAULT_LANGUAGE, Service
+from playlog.sources.service import Service
 
 
 def fetch_days(service: Service, days: DataFrame) -> DataFrame:
@@ -40,15 +40,9 @@ def refetch_days(service: Service, days: DataFrame, archive: str) -> DataFrame:
     return responses
 
 
-def extract_artists(
-    service: Service,
-    names: DataFrame,
-    archive: str,
-    language: str = DEFAULT_LANGUAGE,
-    user_name: str | None = None,
-) -> DataFrame:
+def extract_artists(service: Service, names: DataFrame, archive: str) -> DataFrame:
     """Look up each ``requested_name`` and land the accepted bodies. Returns each name's last response."""
-    responses = service.artist_info(names, language, user_name)
+    responses = service.artist_info(names)
     raw_archive.land_lookups(responses.where(succeeded()), archive)
     return responses
 

@@ -80,6 +80,18 @@ def upsert(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
         return changes
 
 
+def insert(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """Append the uniquely keyed artists whose key is new, and return them."""
+    with warehouse.writing():
+        new = artists.unsaved(incoming, warehouse.read("artists"))
+        inserted, n_inserted = materialize_with_total(new.select(*TABLES["artists"]))
+        if n_inserted:
+            require_unique_keys(inserted)
+            warehouse.append("artists", inserted)
+        log.info("inserted %d artists", n_inserted)
+        return inserted
+
+
 def _staged_winners(warehouse: Warehouse, now: datetime) -> DataFrame:
     return plays.stamped(artists.one_per_key(warehouse.read("artists_stage").drop("dt_insert")), now)
 
@@ -93,13 +105,7 @@ def upsert_staged(warehouse: Warehouse, now: datetime) -> DataFrame:
 def insert_staged(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Append the staged artists whose key is new, and return them. Known artists stay as they are."""
     with warehouse.writing():
-        new = artists.unsaved(_staged_winners(warehouse, now), warehouse.read("artists"))
-        inserted, n_inserted = materialize_with_total(new.select(*TABLES["artists"]))
-        if n_inserted:
-            require_unique_keys(inserted)
-            warehouse.append("artists", inserted)
-        log.info("inserted %d artists", n_inserted)
-        return inserted
+        return insert(warehouse, _staged_winners(warehouse, now))
 
 
 def refresh_day(

@@ -1,14 +1,18 @@
-"""Jobs that create or rewrite a whole table."""
+"""Jobs that create, take over or rewrite a whole table."""
 
 import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playlog.operators import artists, plays
-from playlog.plans.load_artists import publish_artists
+from playlog.plans.load_artists import insert, publish_artists
 from playlog.reports.estimates import audience_summaries, merge_audience_summaries
-from playlog.sources.scratch import materialize_with_total
+from playlog.schemas import TABLES, ddl
+from playlog.sources.jdbc import Database
+from playlog.sources.scratch import materialize, materialize_with_total
 from playlog.warehouse import Warehouse
 from playlog.warehouse.layout import stored_expressions
 
@@ -42,6 +46,28 @@ def bootstrap_artists(warehouse: Warehouse, stage: DataFrame) -> None:
         publish_artists(warehouse, artists.one_per_key(stage))
 
 
+def import_from_database(
+    warehouse: Warehouse, database: Database, user_name: str, plays_table: str, artists_table: str
+) -> None:
+    """Take over one listener's history and artists from a database, with their keys and times as stored.
+
+    It adds only what the warehouse lacks, so it can be repeated, and run for one listener after another.
+    """
+
+    def fetched(table: str, source: str, time_column: str) -> DataFrame:
+        columns = {name: kind for name, kind in TABLES[table].items() if name != "user_name"}
+        schema = StructType.fromDDL(ddl(columns))
+        return materialize(database.read_by_time(warehouse.spark, source, schema, time_column))
+
+    theirs = fetched("plays", plays_table, "dt_listen")
+    theirs = theirs.withColumns({"user_name": F.lit(user_name), "listen_date": plays.listen_date()})
+    their_artists = fetched("artists", artists_table, "dt_insert")
+    with warehouse.writing():
+        ours = warehouse.read("plays").where(F.col("user_name") == user_name)
+        warehouse.append("plays", materialize(theirs.exceptAll(ours.select(theirs.columns))))
+        insert(warehouse, their_artists)
+
+
 def compact_history(warehouse: Warehouse) -> None:
     """Rewrite the history into a few large files per day.
 

@@ -1,5 +1,8 @@
 """Writing and reading folders that are partitioned by a column."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,3 +34,15 @@ def read_folder(
     if not files.exists(spark, path):
         return no_rows(spark, schema)
     return (reader or spark.read.format("parquet")).schema(schema).load(path)
+
+
+def read_days(
+    spark: SparkSession, path: str, schema: str, column: str, days: Collection[date] | None = None
+) -> DataFrame:
+    """Read Parquet files partitioned by day: all, or the chosen days without listing any other's files."""
+    if days is None:
+        return read_folder(spark, path, schema)
+    chosen = sorted({f"{column}={day}" for day in days}.intersection(files.children(spark, path)))
+    if not chosen:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{name}" for name in chosen))

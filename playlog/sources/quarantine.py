@@ -1,8 +1,12 @@
 """Where rows that cannot be loaded are set aside, with the reason and their raw content."""
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -14,7 +18,9 @@ class Quarantine:
 
     def put(self, kind: str, batch: str, rows: DataFrame) -> None:
         """Store a batch's rejects. Running the batch again replaces them instead of doubling them."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/{kind}/batch={batch}")
+        folder, counter = f"{self.path}/{kind}/batch={batch}", Observation()
+        rows.observe(counter, F.count("*").alias("rows")).write.mode("overwrite").parquet(folder)
+        log.info("set aside %d rows in %s", counter.get["rows"], folder)
 
     def read(self, kind: str) -> DataFrame:
         """All rejects of a kind, with their ``batch``."""

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from playlog.functions.times import day_of, utc_wall_time
 from playlog.operators.plays import distinct_days
 from playlog.schemas import PAGE_KEY, TABLES, ddl
-from playlog.sources import files
-from playlog.sources.partitions import by_partition, no_rows, read_folder, replacing_partitions
+from playlog.sources.partitions import by_partition, read_days, read_folder, replacing_partitions
 from playlog.sources.scratch import materialize
 
 _PAGE_COLUMNS = TABLES["history_responses"]
@@ -31,13 +30,7 @@ def land_pages(pages: DataFrame, path: str) -> None:
 
 def scan_days(spark: SparkSession, path: str, days: Collection[date] | None = None) -> DataFrame:
     """The landed pages of all days, or of the chosen days without listing the files of any other."""
-    if days is None:
-        return read_folder(spark, path, ddl(_PAGE_COLUMNS))
-    chosen = sorted({f"window_day={day}" for day in days}.intersection(files.children(spark, path)))
-    if not chosen:
-        return no_rows(spark, ddl(_PAGE_COLUMNS))
-    reader = spark.read.schema(ddl(_PAGE_COLUMNS)).option("basePath", path)
-    return reader.parquet(*(f"{path}/{name}" for name in chosen))
+    return read_days(spark, path, ddl(_PAGE_COLUMNS), "window_day", days)
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str, user_name: str | None) -> DataFrame:

@@ -31,8 +31,12 @@ class Service(ABC):
 
     Requests are spread over ``max_concurrency`` tasks that each send one at a time. Responses come back
     as a written table, so reading them again never repeats a request.
+
+    Artists are described in ``language``. With a ``lookup_user``, the answers count that listener's plays.
     """
 
+    language: str = DEFAULT_LANGUAGE
+    lookup_user: str | None = None
     max_concurrency: int = 8
     max_attempts: int = 4
     retry_delay: float = 10.0
@@ -48,12 +52,12 @@ class Service(ABC):
         }
         return self._fetch(requests, HISTORY_METHOD, params)
 
-    def artist_info(
-        self, names: DataFrame, language: str = DEFAULT_LANGUAGE, user_name: str | None = None
-    ) -> DataFrame:
-        """Look up each ``requested_name``. With a ``user_name`` the answers count that listener's plays."""
-        params = {"artist": F.col("requested_name"), "lang": language}
-        return self._fetch(names, ARTIST_METHOD, {**params, "username": user_name} if user_name else params)
+    def artist_info(self, names: DataFrame) -> DataFrame:
+        """Look up each ``requested_name``."""
+        params = {"artist": F.col("requested_name"), "lang": self.language}
+        if self.lookup_user:
+            params["username"] = self.lookup_user
+        return self._fetch(names, ARTIST_METHOD, params)
 
     def _fetch(self, requests: DataFrame, method: str, params: dict[str, Column | str | int]) -> DataFrame:
         params = {"method": method, "format": "json", **params}

@@ -8,25 +8,36 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog.operators.plays import distinct_days
-from playlog.sources import files
-from playlog.sources.partitions import no_rows, replacing_partitions
+from playlog.sources.partitions import read_days, replacing_partitions
 from playlog.sources.scratch import materialize
 from playlog.streaming.runner import start_batches
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def _newer_copy(stored: DataFrame) -> Column:
+    """For a row's day, which of the two copies a later batch wrote; 0 for a day that has neither."""
+    newest = stored.groupBy("listen_date").agg(F.max_by("copy", "batch").alias("copy"))
+    days_in_copy_1 = distinct_days(newest.where(F.col("copy") == 1), F.col("listen_date"))
+    return F.col("listen_date").isin(days_in_copy_1).cast("int")
+
+
+def _totals_in(stored: DataFrame, copy: Column) -> DataFrame:
+    return stored.where(F.col("copy") == copy).drop("copy", "batch")
+
+
 @dataclass(frozen=True)
 class DayTotals:
     """A folder with a stream's totals and its progress. ``columns`` includes ``listen_date``.
 
-    A batch writes each of its days anew under its own number, starting from the highest number below its
-    own, and readers take the highest. A replayed batch so starts from the same totals and adds nothing.
+    Each day is kept in two copies, stamped with the batch that wrote them. A batch starts from the newer of
+    those written before it, and overwrites the other. If it is replayed, it so starts from the same totals
+    again and counts nothing twice.
     """
 
     spark: SparkSession
@@ -40,29 +51,20 @@ class DayTotals:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             arrived = materialize(summarize(batch))
-            stored = self.read(distinct_days(arrived, F.col("listen_date")), before_batch=batch_id)
-            totals = combine(stored.unionByName(arrived)).withColumn("batch", F.lit(batch_id))
-            replacing_partitions(totals, "listen_date", "batch").parquet(self._days_folder)
+            days = distinct_days(arrived, F.col("listen_date"))
+            earlier = self._stored(days).where(F.col("batch") < batch_id)
+            base = _newer_copy(earlier)
+            totals = combine(_totals_in(earlier, base).unionByName(arrived))
+            stamped = totals.withColumns({"batch": F.lit(batch_id).cast("bigint"), "copy": 1 - base})
+            replacing_partitions(stamped, "listen_date", "copy").parquet(f"{self.path}/days")
 
         return start_batches(stream, write_batch, f"{self.path}/progress", every)
 
-    def read(self, days: Collection[date] | None = None, before_batch: float = float("inf")) -> DataFrame:
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The totals of all days, or of the chosen ones."""
-        names = set(files.children(self.spark, self._days_folder))
-        if days is not None:
-            names &= {f"listen_date={day}" for day in days}
-        folders = []
-        for name in sorted(name for name in names if name.startswith("listen_date=")):
-            versions = files.children(self.spark, f"{self._days_folder}/{name}")
-            batches = (int(version.removeprefix("batch=")) for version in versions)
-            newest = max((batch for batch in batches if batch < before_batch), default=None)
-            if newest is not None:
-                folders.append(f"{self._days_folder}/{name}/batch={newest}")
-        if not folders:
-            return no_rows(self.spark, self.columns)
-        reader = self.spark.read.schema(self.columns).option("basePath", self._days_folder)
-        return reader.parquet(*folders).drop("batch")
-
-    @property
-    def _days_folder(self) -> str:
-        return f"{self.path}/days"
+        stored = self._stored(days)
+        return _totals_in(stored, _newer_copy(stored))
+
+    def _stored(self, days: Collection[date] | None) -> DataFrame:
+        schema = f"{self.columns}, batch bigint, copy int"
+        return read_days(self.spark, f"{self.path}/days", schema, "listen_date", days)

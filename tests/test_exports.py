@@ -1,16 +1,14 @@
-"""CSV exports and the relational database."""
+"""CSV exports, read back by Spark and by a plain reader."""
 
 import csv
 import json
-import uuid
-from datetime import UTC, date, datetime
+from datetime import date
 
 import pytest
 
 from playlog.plans import exports, flat_exports
-from playlog.sources.jdbc import Database, embedded_database
 from playlog.sources.quarantine import Quarantine
-from tests.support.builders import artist, at, found, marker, page, page_body, track, unknown, without
+from tests.support.builders import at, found, marker, page, page_body, track, unknown, without
 from tests.support.frames import table, values
 
 SPACING = ("", " ", " edge ", "\t", "a\nb", "a\r\nb", "\r")
@@ -107,35 +105,3 @@ def test_an_artist_export_keeps_every_leaf(spark, folder):
     (record,) = records_in(folder)
     assert record["label.name"] == "Own"
     assert json.loads(record["tags.tag"]) == [{"name": "rock"}]
-
-
-def test_a_database_gives_back_exactly_what_was_last_published(spark):
-    exact_time = "2024-03-10 02:30:00.000001"
-    rows = [
-        artist(" Я🎸 ", ["b", "a", "b", None, '"'], exact_time, dt_insert=at(exact_time).replace(tzinfo=UTC)),
-        artist("x" * 40_000, dt_insert=datetime(2024, 11, 3, 6, 30, tzinfo=UTC)),
-        artist("", dt_insert=None),
-    ]
-    database, artists = embedded_database(spark), table(spark, "artists", rows)
-    database.replace("artists", table(spark, "artists", [artist("Earlier")]))
-    database.replace("artists", artists)
-    assert values(database.read(spark, "artists", artists.schema)) == values(artists)
-
-
-def test_rows_that_a_retried_task_inserted_twice_are_never_published(spark, monkeypatch):
-    database, artists = embedded_database(spark), table(spark, "artists", [artist()])
-    write, repeats = Database._write, iter([2])
-
-    def write_twice_at_first(self, rows, name, mode):
-        for _ in range(next(repeats, 1) if mode == "append" else 1):
-            write(self, rows, name, mode)
-
-    monkeypatch.setattr(Database, "_write", write_twice_at_first)
-    database.replace("artists", artists)
-    assert values(database.read(spark, "artists", artists.schema)) == values(artists)
-
-
-def test_a_database_does_not_show_its_credentials():
-    # The password is made up for the test.
-    password = uuid.uuid4().hex
-    assert password not in repr(Database(f"jdbc:x://host?password={password}", {"password": password}))

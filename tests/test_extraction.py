@@ -63,9 +63,9 @@ def test_requests_carry_the_window_and_the_key_but_nothing_stores_the_key(spark,
 
 def test_lookups_run_in_a_bounded_number_of_tasks(spark, tmp_path):
     script = {f"Artist {number}": [(200, artist_body())] for number in range(30)}
-    stub, archive = StubService(tmp_path, script, max_concurrency=2), str(tmp_path / "raw")
+    stub, archive = StubService(tmp_path, script, max_concurrency=2, lookup_user="ann"), str(tmp_path / "raw")
     names = frame(spark, "requested_name string", zip(script))
-    extract.extract_artists(stub.service, names, archive, user_name="ann")
+    extract.extract_artists(stub.service, names, archive)
     sent = stub.requests()
     assert sorted(request["artist"] for request in sent) == sorted(script)
     assert {request["task"] for request in sent} == {0, 1}

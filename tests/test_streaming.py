@@ -115,15 +115,18 @@ def test_the_weekday_profile_counts_every_batch_once(warehouse, feed):
 
 
 def test_a_late_play_corrects_its_own_day(warehouse, feed):
-    old = at("2020-01-01 12:00")
+    old, new = at("2020-01-01 12:00"), at("2021-01-01 12:00")
     plays = feed("plays", play_reports.start_daily_artist_plays)
     plays.deliver(play(time="2024-03-31 10:00"), play(time=old), play(artist=""))
     plays.deliver(play(time=None))
     plays.deliver(play(time="2024-03-31 00:00"), play(time="2024-03-31 00:00"))
     plays.replay_last_batch()
+    plays.deliver(play(time="2024-03-31 05:00"), play(time=new))
+    plays.replay_last_batch()
     assert values(play_reports.read_daily_artist_plays(warehouse)) == [
         (old.date(), "Alpha", 1, old, old),
-        (DAY, "Alpha", 3, at("2024-03-31 00:00"), at("2024-03-31 10:00")),
+        (new.date(), "Alpha", 1, new, new),
+        (DAY, "Alpha", 4, at("2024-03-31 00:00"), at("2024-03-31 10:00")),
     ]
 
 
