@@ -4,7 +4,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.columns import compute_once
+from playlog.operators.columns import compute_once, pick
 from playlog.operators.plays import with_track
 from playlog.operators.ranking import rank_all
 from playlog.operators.sessions import consecutive
@@ -31,18 +31,17 @@ def _contexts(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 
     The artists give rarely played tracks something in common with others.
     """
-    moves = consecutive(plays, F.struct(*_TRACK))
+    numbered = lookup_join(plays.select("user_name", "dt_listen", *_TRACK), tracks, _TRACK)
+    numbered = materialize(numbered.select("user_name", "dt_listen", "id", "artist_id"))
+    moves = consecutive(numbered, F.struct("id", "artist_id"))
     both_ways = F.explode(F.create_map("item", "next_item", "next_item", "item")).alias("track", "other")
-    ties = materialize(moves.select(both_ways).groupBy("track", "other").count())
-    ids = tracks.select(F.struct(*_TRACK).alias("track"), "id")
-    contexts = tracks.select(F.struct(*_TRACK).alias("other"), F.array("id", "artist_id").alias("contexts"))
-    neighbours = lookup_join(lookup_join(ties, ids, ["track"]), contexts, ["other"])
+    neighbours = moves.select(both_ways, F.lit(1).alias("times"))
+    itself = F.struct("id", "artist_id")
     return (
-        neighbours.select("id", "contexts", "count")
-        .union(tracks.select("id", F.array("id", "artist_id"), "n_plays"))
-        .select("id", "count", F.explode("contexts").alias("context"))
+        neighbours.unionByName(pick(tracks, track=itself, other=itself, times="n_plays"))
+        .select("track.id", "times", F.explode(F.array("other.id", "other.artist_id")).alias("context"))
         .groupBy("id", "context")
-        .agg(F.log1p(F.sum("count")).alias("strength"))
+        .agg(F.log1p(F.sum("times")).alias("strength"))
     )
 
 

@@ -1,9 +1,15 @@
-"""Adding columns that are expensive to compute."""
+"""Choosing columns, and adding those that are expensive to compute."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def pick(rows: DataFrame, *kept: str, **named: Column | str) -> DataFrame:
+    """Select the ``kept`` columns as they are, and other columns or expressions under new names."""
+    columns = {name: F.col(column) if isinstance(column, str) else column for name, column in named.items()}
+    return rows.select(*kept, *(column.alias(name) for name, column in columns.items()))
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns so that each is computed once per row.
 

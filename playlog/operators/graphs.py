@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.columns import pick
 from playlog.operators.sizing import fits_broadcast
 from playlog.operators.skew import lookup_join
 from playlog.sources.scratch import materialize, materialize_with_total
@@ -39,32 +40,39 @@ def _shuffled_once(links: DataFrame, key: str) -> Iterator[DataFrame]:
         cached.unpersist()
 
 
+def _with_parent_of(end: str, edges: DataFrame) -> DataFrame:
+    """The edges with the ``parent`` of one of their ends: its smallest neighbour, if any is smaller."""
+    parents = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("parent"))
+    return lookup_join(edges.select("high", "low"), parents, [end], "left")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move the lower end of each edge down to its parent."""
+    moved = F.col("parent").isNotNull()
+    return pick(_with_parent_of("low", edges), "high", low=F.coalesce("parent", "low"), moved=moved)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link the smaller neighbours of each node to its parent instead."""
+    moved = F.col("low") != F.col("parent")
+    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
+    relinked = pick(_with_parent_of("high", edges), high=high, low="parent", moved=moved)
+    return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` of each linked ``node``, named after its smallest node, which itself has no row.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), which halve a chain instead of walking along it and never add links.
     """
-    edges = links.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    edges = pick(links, high=F.greatest("src", "dst"), low=F.least("src", "dst"))
     edges, n_moved = materialize_with_total(edges.where(F.col("high") != F.col("low")).distinct())
-
-    def with_parent_of(end: str, edges: DataFrame) -> DataFrame:
-        parents = edges.groupBy("high").agg(F.min("low")).toDF(end, "parent")
-        return lookup_join(edges.select("high", "low"), parents, [end], "left")
-
     while n_moved:
-        # Large star: an edge's lower end moves down to that end's smallest neighbour.
-        large = with_parent_of("low", edges).select(
-            "high", F.coalesce("parent", "low").alias("low"), F.col("parent").isNotNull().alias("moved")
-        )
-        large, n_large = materialize_with_total(large, F.col("moved").cast("int"))
-        # Small star: a node's smaller neighbours are linked to the smallest of them instead.
-        moved = F.col("low") != F.col("parent")
-        high = F.when(moved, F.col("low")).otherwise(F.col("high"))
-        small = with_parent_of("high", large).groupBy(high, "parent").agg(F.count_if(moved))
-        edges, n_small = materialize_with_total(small.toDF("high", "low", "n_moved"), F.col("n_moved"))
+        edges, n_large = materialize_with_total(_large_star(edges), F.col("moved").cast("int"))
+        edges, n_small = materialize_with_total(_small_star(edges), F.col("moved").cast("int"))
         n_moved = n_large + n_small
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return pick(edges, node="high", component="low")
 
 
 def spread(seeds: DataFrame, links: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import random
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 SIGNATURE_LENGTH = 96
 COLLISIONS_AT_THRESHOLD = 16
 MAX_MISS_RATE = 0.005
+MIN_WIDTH = 3
 
 
 def _binomial(successes: int, trials: int, chance: float) -> float:
@@ -23,6 +25,11 @@ class Banding:
     threshold: float
     width: int
 
+    @classmethod
+    def for_sets(cls, n_sets: int, threshold: float) -> Self:
+        """Wider bands for more sets: each further position cuts chance collisions about tenfold."""
+        return cls(threshold, width=max(MIN_WIDTH, math.ceil(math.log10(n_sets + 1)) - MIN_WIDTH))
+
     def bands(self) -> list[list[int]]:
         """The positions of each band, drawn at random but always the same."""
         draw = random.Random(0)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators import overlap_tile
+from playlog.operators.columns import pick
 from playlog.operators.overlap_tile import RANK_BITS, count_tile
 from playlog.operators.ranking import rank_all, top_per_group
 from playlog.operators.skew import lookup_join
@@ -114,5 +115,5 @@ def overlaps(
         # Partners that tie on both figures are of one size, so their codes are in order of name.
         best_first = [F.desc("jaccard"), F.desc("n_shared"), "other_code"]
         pairs = top_per_group(pairs, ["code"], best_first, keep_best)
-    named = pairs.join(codes, "code").join(codes.toDF("other_name", "other_code"), "other_code")
-    return named.drop("code", "other_code")
+    others = pick(codes, other_name="name", other_code="code")
+    return pairs.join(codes, "code").join(others, "other_code").drop("code", "other_code")

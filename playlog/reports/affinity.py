@@ -1,10 +1,9 @@
 """Which artists go together, and which listeners are alike, judged by what is played."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.columns import pick
 from playlog.operators.minhash import Banding, band_buckets
 from playlog.operators.overlaps import overlaps
 from playlog.operators.plays import with_artist, with_track
@@ -44,9 +43,23 @@ def next_track_suggestions(plays: DataFrame, n: int = 10) -> DataFrame:
 
 def co_listened_artists(plays: DataFrame, n: int = 10, min_shared: int = 2) -> DataFrame:
     """For each artist, the ``n`` artists whose audience overlaps theirs most. Exact, over all listeners."""
-    audiences = with_artist(plays).select("artist_name", "user_name").distinct().toDF("name", "member")
-    return overlaps(audiences, min_shared, keep_best=n).select(
-        F.col("name").alias("artist_name"), "place", "other_name", "n_shared", "jaccard"
+    audiences = pick(with_artist(plays), name="artist_name", member="user_name").distinct()
+    best = overlaps(audiences, min_shared, keep_best=n).withColumnRenamed("name", "artist_name")
+    return best.select("artist_name", "place", "other_name", "n_shared", "jaccard")
+
+
+def _likely_pairs(heard: DataFrame, min_jaccard: float, min_artists: int) -> DataFrame:
+    """The pairs of listeners who share enough MinHash buckets, and whose sets are close enough in size."""
+    sizes = heard.groupBy("user_name").count().where(F.col("count") >= min_artists)
+    sizes, n_listeners = materialize_with_total(sizes)
+    banding = Banding.for_sets(n_listeners, min_jaccard)
+    buckets = band_buckets(pick(heard, name="user_name", member="artist_name"), banding, min_artists)
+    return (
+        pick(overlaps(buckets, banding.min_collisions()), user_a="name", user_b="other_name")
+        .where(F.col("user_a") < F.col("user_b"))
+        .join(pick(sizes, user_a="user_name", size_a="count"), "user_a")
+        .join(pick(sizes, user_b="user_name", size_b="count"), "user_b")
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
     )
 
 
@@ -57,26 +70,12 @@ def similar_listeners(plays: DataFrame, min_jaccard: float = 0.4, min_artists: i
     right at the threshold is missed less than once in 200 times, closer pairs far less, equal sets never.
     """
     heard = materialize(with_artist(plays).select("user_name", "artist_name").distinct())
-    sizes = heard.groupBy("user_name").count().where(F.col("count") >= min_artists)
-    sizes, n_listeners = materialize_with_total(sizes)
-    # Chance collisions grow with the number of listeners; a wider band cuts them about tenfold.
-    banding = Banding(min_jaccard, width=max(3, math.ceil(math.log10(n_listeners + 1)) - 3))
-    buckets = band_buckets(heard.toDF("name", "member"), banding, min_artists)
-
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    candidates = materialize(
-        overlaps(buckets, banding.min_collisions())
-        .select(F.col("name").alias("user_a"), F.col("other_name").alias("user_b"))
-        .where(F.col("user_a") < F.col("user_b"))
-        .join(sizes.toDF("user_a", "size_a"), "user_a")
-        .join(sizes.toDF("user_b", "size_b"), "user_b")
-        .where(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= min_jaccard)
-    )
-    jaccard = F.col("n_shared") / (size_a + size_b - F.col("n_shared"))
+    pairs = materialize(_likely_pairs(heard, min_jaccard, min_artists))
+    jaccard = F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
     return (
-        lookup_join(heard.toDF("user_a", "artist_name"), candidates, ["user_a"])
-        .join(heard.toDF("user_b", "artist_name"), ["user_b", "artist_name"], "left_semi")
-        .groupBy(*candidates.columns)
+        lookup_join(pick(heard, "artist_name", user_a="user_name"), pairs, ["user_a"])
+        .join(pick(heard, "artist_name", user_b="user_name"), ["user_b", "artist_name"], "left_semi")
+        .groupBy(*pairs.columns)
         .agg(F.count("*").alias("n_shared"))
         .select("user_a", "user_b", "n_shared", jaccard.alias("jaccard"))
         .where(F.col("jaccard") >= min_jaccard)

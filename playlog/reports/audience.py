@@ -1,6 +1,6 @@
 """Exact counts of how many listeners are active, and of how many stay."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.times import week_start
@@ -45,13 +45,13 @@ def rolling_active_listeners(plays: DataFrame, windows: tuple[int, ...] = ACTIVI
         .agg(F.count("*").alias("n_listeners"), F.sum("count").alias("n_plays"))
     )
     spread = covers.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1)))
-    calendar = covers.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days"))
+    calendar = covers.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
 
-    def total(column: str, days: int):
+    def total(column: str, days: int) -> Column:
         return F.coalesce(F.sum(F.when(F.col("age") < days, F.col(column))), F.lit(0))
 
     return (
-        calendar.toDF("day")
+        calendar.select(F.explode("days").alias("day"))
         .join(spread.withColumn("day", F.col("day") + F.col("age")), "day", "left")
         .groupBy(F.date_from_unix_date("day").alias("listen_date"))
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.times import week_start
+from playlog.operators.columns import pick
 from playlog.operators.plays import dated, with_track
 from playlog.operators.ranking import rank_all
 from playlog.operators.sessions import span_of_plays, span_of_spans
@@ -23,9 +24,9 @@ def weekly_track_chart(plays: DataFrame, length: int = 100) -> DataFrame:
     ranked = rank_all(weekly, ["week_start"], [F.desc("n_listeners"), F.desc("n_plays"), *track])
     ranked = ranked.withColumn("place", F.col("place").cast("int"))
     chart = ranked.where(F.col("place") <= length)
-    week_before = ranked.select(
-        F.date_add("week_start", 7).alias("week_start"), *track, F.col("place").alias("previous_place")
-    )
+    week_before = pick(ranked, *track, week_start=F.date_add("week_start", 7), previous_place="place")
+    # The chart has a fixed number of rows per calendar week.
+    week_before = week_before.join(F.broadcast(chart), ["week_start", *track], "left_semi")
     weeks_on_chart = F.row_number().over(Window.partitionBy(*track).orderBy("week_start"))
     return chart.join(week_before, ["week_start", *track], "left").select(
         "week_start",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions.times import LOAD_LAG_DAYS, day_of, utc_wall_time
 from playlog.operators import tracks
+from playlog.operators.columns import pick
 from playlog.operators.lookups import parse_lookups
 from playlog.operators.plays import PLAY_IDENTITY, distinct_days, keyed, listen_date, on_days, with_artist
 from playlog.operators.responses import latest_pages, succeeded
@@ -108,11 +109,15 @@ def artist_coverage_gaps(history: DataFrame, artists: DataFrame, responses: Data
         .otherwise("failed")
     )
     # Most lookups are of saved artists, and are dropped before their bodies are parsed.
-    saved_names = artists.select(F.col("artist_name").alias("requested_name")).distinct()
-    of_gaps = lookup_join(responses, saved_names, ["requested_name"], "left_anti")
-    reasons = parse_lookups(of_gaps).groupBy("requested_name").agg(reason).toDF("artist_name", "reason")
-    gaps = played.join(saved_names.toDF("artist_name"), "artist_name", "left_anti")
-    return gaps.join(reasons, "artist_name", "left").fillna("never_requested", "reason")
+    saved = artists.select("artist_name").distinct()
+    as_requested = pick(saved, requested_name="artist_name")
+    of_gaps = lookup_join(responses, as_requested, ["requested_name"], "left_anti")
+    by_name = parse_lookups(of_gaps).groupBy(F.col("requested_name").alias("artist_name"))
+    return (
+        played.join(saved, "artist_name", "left_anti")
+        .join(by_name.agg(reason.alias("reason")), "artist_name", "left")
+        .fillna("never_requested", "reason")
+    )
 
 
 def trailing_window_plays(runs: DataFrame, history: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Plays are aggregated before anything is grouped by listener alone, so a window o
 hours, days or months, and never their plays.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.times import DEFAULT_UTC_OFFSET_HOURS, is_daytime, local_time, month_start, time_slot
@@ -29,12 +29,22 @@ def latest_plays_per_listener(plays: DataFrame, listeners: DataFrame, n: int = 1
     return latest.select("user_name", "place", "dt_listen", "song", dt_local, "dt_insert")
 
 
+def _count_days(day_of_year: str) -> Column:
+    """A group's distinct days of one year. A set of bits, unlike DISTINCT, needs no extra shuffle."""
+    bit = F.expr(f"shiftleft(1L, {day_of_year} % 64)")
+    word = F.floor(F.col(day_of_year) / 64)
+    words = (F.bit_or(F.when(word == index, bit).otherwise(0)) for index in range(366 // 64 + 1))
+    return sum(map(F.bit_count, words)).cast("bigint")
+
+
 def top_artists_per_listener(plays: DataFrame, n: int = 10) -> DataFrame:
     """Each listener's ``n`` most played artists of each year, with their share of that year's plays."""
-    used = with_artist(dated(plays)).withColumn("year", F.year(listen_date()))
     keys = ["user_name", "year"]
+    used = with_artist(dated(plays)).withColumns(
+        {"year": F.year(listen_date()), "day_of_year": F.dayofyear(listen_date())}
+    )
     per_artist = used.groupBy(*keys, "artist_name").agg(
-        F.count("*").alias("n_plays"), F.count_distinct(listen_date()).alias("n_days")
+        F.count("*").alias("n_plays"), _count_days("day_of_year").alias("n_days")
     )
     top = top_per_group(per_artist, keys, [F.desc("n_plays"), "artist_name"], n)
     share = (F.col("n_plays") / F.col("count")).alias("play_share")

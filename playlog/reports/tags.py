@@ -8,6 +8,7 @@ from playlog.functions.times import month_start, utc_wall_time
 from playlog.operators import lookups
 from playlog.operators.artists import tags_by_name
 from playlog.operators.as_of import as_of_join
+from playlog.operators.columns import pick
 from playlog.operators.overlaps import overlaps
 from playlog.operators.plays import dated, with_artist
 from playlog.operators.ranking import first_per_group, rank_all
@@ -61,27 +62,21 @@ def artist_tag_history(responses: DataFrame) -> DataFrame:
     A popular name is looked up again and again, so its responses are numbered across the cluster and
     neighbours are matched by number, not in a window over the name.
     """
-    name, at_place = ["requested_name"], ["requested_name", "place"]
-    found = materialize(lookups.found(responses).select(*name, "fetched_at", "response_id", "tags"))
-    numbered = rank_all(found, name, ["fetched_at", "response_id"])
-    previous = numbered.select(*name, F.col("place") + 1, "tags").toDF(*at_place, "tags")
-    changes = numbered.join(previous, [*at_place, "tags"], "left_anti").select(
-        *name, "tags", F.col("fetched_at").alias("valid_from"), F.col("place").alias("start")
-    )
-    versions = rank_all(changes, name, ["start"])
-    following = versions.select(*name, F.col("place") - 1, "valid_from", "start")
-    end = F.coalesce("end", F.col("count") + 1)
+    name, place = "requested_name", F.col("place")
+    found = materialize(lookups.found(responses).select(name, "fetched_at", "response_id", "tags"))
+    numbered = rank_all(found, [name], ["fetched_at", "response_id"])
+    previous = pick(numbered, name, "tags", place=place + 1)
+    changes = numbered.join(previous, [name, "place", "tags"], "left_anti")
+
+    # A version covers the responses from its own start up to the start of the next.
+    versions = rank_all(pick(changes, name, "tags", valid_from="fetched_at", start=place), [name], ["start"])
+    following = pick(versions, name, place=place - 1, valid_to="valid_from", next_start="start")
+    n_responses = F.coalesce("next_start", F.col("count") + 1) - F.col("start")
     return (
-        lookup_join(versions, found.groupBy(*name).count(), name)
-        .join(following.toDF(*at_place, "valid_to", "end"), at_place, "left")
-        .select(
-            *name,
-            F.col("place").cast("int").alias("version_no"),
-            "tags",
-            "valid_from",
-            "valid_to",
-            (end - F.col("start")).alias("n_responses"),
-        )
+        lookup_join(versions, found.groupBy(name).count(), [name])
+        .join(following, [name, "place"], "left")
+        .withColumns({"version_no": place.cast("int"), "n_responses": n_responses})
+        .select(name, "version_no", "tags", "valid_from", "valid_to", "n_responses")
     )
 
 
@@ -104,12 +99,8 @@ def tag_cooccurrence(artists: DataFrame, min_shared: int = 2) -> DataFrame:
     """Pairs of tags that share artists, with their lift: how much more often they meet than by chance."""
     tags = normalized_tags(F.col("tags"))
     n_tagged = artists.agg(F.count_if(F.size(tags) > 0)).scalar()
-    memberships = artists.select(F.explode(tags).alias("name"), F.col("surrogate_key").alias("member"))
-    pairs = (
-        overlaps(memberships, min_shared)
-        .where(F.col("name") < F.col("other_name"))
-        .select("name", "other_name", "n_shared", "size", "other_size")
-        .toDF("tag_a", "tag_b", "n_both", "n_a", "n_b")
-    )
+    memberships = pick(artists, name=F.explode(tags), member="surrogate_key")
+    pairs = overlaps(memberships, min_shared).where(F.col("name") < F.col("other_name"))
+    pairs = pick(pairs, tag_a="name", tag_b="other_name", n_both="n_shared", n_a="size", n_b="other_size")
     both, a, b = (F.col(column).cast("double") for column in ("n_both", "n_a", "n_b"))
     return pairs.withColumn("lift", both * n_tagged / (a * b))
