@@ -55,7 +55,7 @@ def _learn_chance(training: DataFrame) -> Column:
 
 
 def lapse_probabilities(plays: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
-    """The chance that each listener plays nothing in the days from ``cutoff``, judged by earlier plays only.
+    """The chance that each listener plays nothing in the days from ``cutoff``, going by earlier plays only.
 
     A logistic regression learns from recency and frequency how listeners lapsed in the periods before.
     """

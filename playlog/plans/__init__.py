@@ -1 +1 @@
-"""Batch jobs: each one reads its inputs, writes its targets and is safe to run again."""
+"""Batch jobs: each one reads its inputs and writes its targets."""

@@ -97,8 +97,8 @@ def append_staged(warehouse: Warehouse, now: datetime) -> DataFrame:
 def append_staged_once(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Append each staged play that has a key and that the history lacks exactly once, and return them."""
     with warehouse.writing():
-        batch = plays.once_each(plays.keyed(warehouse.read("plays_stage").dropna()))
-        return _append(warehouse, plays.unsaved(batch, history_of_staged_days(warehouse)), now)
+        unsaved = plays.unsaved(warehouse.read("plays_stage").dropna(), history_of_staged_days(warehouse))
+        return _append(warehouse, plays.once_each(unsaved), now)
 
 
 def quarantine_keyless(warehouse: Warehouse, batch: str) -> None:

@@ -27,22 +27,17 @@ def import_table(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
         warehouse.publish(table, rows.selectExpr(*stored_expressions(table)))
 
 
-def _require_empty(warehouse: Warehouse, table: str) -> None:
-    if warehouse.versions(table).folders() and not warehouse.read(table).isEmpty():
-        raise ValueError(f"the table {table} has rows already")
-
-
 def bootstrap_history(warehouse: Warehouse, stage: DataFrame, now: datetime) -> None:
     """Create the history from a first batch: every row, keyed and stored by its day of play."""
     with warehouse.writing():
-        _require_empty(warehouse, "plays")
+        warehouse.require_empty("plays")
         warehouse.publish("plays", plays.stamped(plays.keyed(stage), now))
 
 
 def bootstrap_artists(warehouse: Warehouse, stage: DataFrame) -> None:
     """Create the artist table from a first batch: one row per key, with the time at which it was staged."""
     with warehouse.writing():
-        _require_empty(warehouse, "artists")
+        warehouse.require_empty("artists")
         publish_artists(warehouse, artists.one_per_key(stage))
 
 
@@ -94,7 +89,10 @@ def rekey_history(warehouse: Warehouse) -> DataFrame:
 
 
 def extend_audience_summaries(warehouse: Warehouse, new_plays: DataFrame) -> None:
-    """Fold newly appended plays into the stored audience summaries, without reading the history again."""
+    """Fold newly appended plays into the stored audience summaries, without reading the history again.
+
+    Pass what a load returned, and pass it once: listeners are never counted twice, but plays would be.
+    """
     with warehouse.writing():
         merged = merge_audience_summaries(warehouse.read("artist_audience"), audience_summaries(new_plays))
         warehouse.publish("artist_audience", merged)

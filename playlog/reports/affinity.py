@@ -1,4 +1,4 @@
-"""Which artists go together, and which listeners are alike, judged by what is played."""
+"""Which artists go together, and which listeners are alike, going by what is played."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -11,7 +11,7 @@ from playlog.operators.plays import in_daytime, on_load_day
 
 
 def weekday_counts(plays: DataFrame, offset_hours: int = DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
-    """Daytime plays by year and weekday. Daytime is judged in local time; year and weekday are in UTC."""
+    """Daytime plays by year and weekday. Daytime is in local time; year and weekday are in UTC."""
     time = F.col("dt_listen")
     by_day = in_daytime(plays, offset_hours).groupBy(
         F.year(day_of(time)).alias("year"), weekday_name(time).alias("day")

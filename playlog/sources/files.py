@@ -31,6 +31,13 @@ def children(spark: SparkSession, folder: str) -> dict[str, float]:
     return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, target = locate(spark, path)
+    if not file_system.exists(target):
+        file_system.mkdirs(target)
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file. Returns false if it is there already."""
     file_system, target = locate(spark, path)

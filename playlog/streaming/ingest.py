@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlog.operators import artists, lookups, tracks
 from playlog.operators.responses import succeeded
+from playlog.operators.sizing import on_all_cores
 from playlog.plans import load_artists, load_plays
 from playlog.plans.daily import refresh_staged_days
 from playlog.schemas import ARTIST_COLUMNS
@@ -31,8 +32,9 @@ def start_history_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         now, label = clock(), f"history_ingest-{batch_id}"
+        pages = on_all_cores(batch.where(succeeded()), "response_id")
         with warehouse.writing():
-            load_plays.stage_pages(warehouse, batch.where(succeeded()), batch, label)
+            load_plays.stage_pages(warehouse, pages, batch, label)
             load_plays.append_staged_once(warehouse, now)
             refresh_staged_days(warehouse, artist_source, now, label)
 

@@ -63,8 +63,11 @@ def point_table(spark: SparkSession, identifier: str, table: str, folder: str, i
 
 def register_files(spark: SparkSession, identifier: str, columns: Mapping[str, str], path: str) -> None:
     """Give existing, unpartitioned Parquet files a name in the catalog, without copying them."""
-    location = sql_text(files.qualified(spark, path))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {identifier} ({ddl(columns)}) USING parquet LOCATION {location}")
+    path, known = files.qualified(spark, path), location_of(spark, identifier)
+    if known is None:
+        spark.sql(f"CREATE TABLE {identifier} ({ddl(columns)}) USING parquet LOCATION {sql_text(path)}")
+    elif known != path:
+        spark.sql(f"ALTER TABLE {identifier} SET LOCATION {sql_text(path)}")
 
 
 def location_of(spark: SparkSession, identifier: str) -> str | None:

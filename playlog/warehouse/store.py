@@ -76,6 +76,11 @@ class Warehouse:
         """The rows that the warehouse itself stores of a table: all but the adopted ones."""
         return self.spark.table(self._insert_target(table))
 
+    def require_empty(self, table: str) -> None:
+        """Raise if a table has any row."""
+        if self.versions(table).folders() and not self.read(table).isEmpty():
+            raise ValueError(f"the table {table} has rows already")
+
     def adopt(self, table: str, path: str) -> None:
         """Start a table from Parquet files that exist elsewhere, without copying them.
 
@@ -83,11 +88,10 @@ class Warehouse:
         together until its next `publish`.
         """
         with self.writing():
-            versions = self.versions(table)
-            if versions.folders():
-                raise ValueError(f"the table {table} is in use already")
             if not files.exists(self.spark, path):
                 raise FileNotFoundError(path)
+            self.require_empty(table)
+            versions = self.versions(table)
             versions.publish(Version(versions.next_folder(), adopted=files.qualified(self.spark, path)))
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -154,17 +158,18 @@ class Warehouse:
             return self._declared[table]
         versions = self.versions(table)
         version = versions.current()
-        if not files.exists(self.spark, version.folder):
-            versions.publish(version)
+        files.create_folder(self.spark, version.folder)
 
         name, adopted, appended = (self._name(table + part) for part in ("", "_adopted", "_appended"))
+        # All these tables are external, so dropping one of their names keeps its files.
         if version.adopted:
+            if catalog.is_inside(self.spark, name, versions.path):
+                self.spark.sql(f"DROP TABLE {name}")
             catalog.point_table(self.spark, appended, table, version.folder, inside=versions.path)
             catalog.register_files(self.spark, adopted, TABLES[table], version.adopted)
             views.publish_union(self.spark, name, stored_expressions(table), adopted, appended)
         else:
             if catalog.is_inside(self.spark, appended, versions.path):
-                # Both tables are external, so dropping their names keeps their files.
                 self.spark.sql(f"DROP VIEW IF EXISTS {name}")
                 self.spark.sql(f"DROP TABLE IF EXISTS {adopted}")
                 self.spark.sql(f"DROP TABLE {appended}")

@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 
 from playlog.sources import files
 
-_PUBLISHED = "_PUBLISHED"
-_ADOPTED = "_ADOPTED"
+# The markers lie beside a version's folder, where overwriting its content leaves them alone.
+_PUBLISHED = ".published"
+_ADOPTED = ".adopted"
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,8 @@ class Versions:
 
     def current(self) -> Version:
         """The newest published version. Every table starts as version 0, which is empty."""
-        for folder in reversed(self.folders()):
-            if files.exists(self.spark, f"{folder}/{_PUBLISHED}"):
-                return Version(folder, files.read_note(self.spark, f"{folder}/{_ADOPTED}"))
-        return Version(self._folder(0))
+        folder = self._folder(max(self._numbers(_PUBLISHED), default=0))
+        return Version(folder, files.read_note(self.spark, folder + _ADOPTED))
 
     def folders(self) -> list[str]:
         """The folders of all versions, oldest first, including those that were never completed."""
@@ -48,9 +47,10 @@ class Versions:
 
     def publish(self, version: Version) -> None:
         """Mark a version as complete."""
+        files.create_folder(self.spark, version.folder)
         if version.adopted:
-            files.write_note(self.spark, f"{version.folder}/{_ADOPTED}", version.adopted)
-        files.create_marker(self.spark, f"{version.folder}/{_PUBLISHED}")
+            files.write_note(self.spark, version.folder + _ADOPTED, version.adopted)
+        files.create_marker(self.spark, version.folder + _PUBLISHED)
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions. They are left for a retention policy to remove."""
@@ -60,6 +60,7 @@ class Versions:
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:09d}"
 
-    def _numbers(self) -> list[int]:
-        names = files.children(self.spark, self.path)
-        return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
+    def _numbers(self, marker: str = "") -> list[int]:
+        pattern = re.compile(r"v(\d+)" + re.escape(marker))
+        matches = map(pattern.fullmatch, files.children(self.spark, self.path))
+        return sorted(int(match[1]) for match in matches if match)

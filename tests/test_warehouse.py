@@ -60,10 +60,15 @@ def test_reading_one_day_opens_no_file_of_another(spark, warehouse, tmp_path):
     assert values(on_days(warehouse.read("plays"), [DAY]), "song_name") == ["One"]
 
 
-def test_staging_replaces_the_batch_and_no_rows_empty_it(spark, warehouse):
+@pytest.mark.parametrize("adopted", [False, True])
+def test_staging_replaces_the_batch_and_no_rows_empty_it(spark, warehouse, tmp_path, adopted):
+    if adopted:
+        add_file(tmp_path, "plays_stage", [play("Adopted")])
+        warehouse.adopt("plays_stage", str(tmp_path / "plays_stage.parquet"))
     for songs in (["One", "Two"], ["Three"], []):
         warehouse.stage("plays_stage", table(spark, "plays_stage", map(play, songs)))
         assert values(warehouse.read("plays_stage"), "song_name") == songs
+        assert values(reopened(warehouse).read("plays_stage"), "song_name") == songs
 
 
 def test_a_version_that_fails_its_check_is_never_seen(spark, warehouse):
@@ -106,12 +111,15 @@ def test_adopted_files_are_part_of_the_table_and_never_change(spark, warehouse,
     assert contents(tmp_path / "elsewhere") == before
 
 
-def test_only_an_unused_table_adopts_and_only_what_exists(spark, warehouse, tmp_path):
+def test_only_an_empty_table_adopts_and_only_what_exists(warehouse, tmp_path):
+    path = str(tmp_path / "plays.parquet")
     with pytest.raises(FileNotFoundError):
-        warehouse.adopt("plays", str(tmp_path / "absent"))
-    warehouse.append("plays", plays(spark, play()))
-    with pytest.raises(ValueError, match="in use already"):
-        warehouse.adopt("plays", str(tmp_path))
+        warehouse.adopt("plays", path)
+    assert warehouse.read("plays").isEmpty()
+    add_file(tmp_path, "plays", [play()])
+    warehouse.adopt("plays", path)
+    with pytest.raises(ValueError, match="has rows already"):
+        warehouse.adopt("plays", path)
 
 
 def test_a_table_of_another_warehouse_is_not_taken_over(spark, warehouse, tmp_path):
