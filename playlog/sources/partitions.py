@@ -1,5 +1,6 @@
 """Writing and reading folders that are partitioned by a column."""
 
+import secrets
 from collections.abc import Collection
 from datetime import date
 
@@ -21,6 +22,15 @@ def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds the rows to a folder, and nothing else.
+
+    A job commits every finished task file under its attempt number, which is 0 for all jobs unless it is
+    set. Without a number of its own, an append would also publish what a killed one left behind.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playlog.functions.times import day_of, utc_wall_time
 from playlog.operators.plays import distinct_days
 from playlog.schemas import PAGE_KEY, TABLES, ddl
-from playlog.sources.partitions import by_partition, read_days, read_folder, replacing_partitions
+from playlog.sources.partitions import appending, by_partition, read_days, read_folder, replacing_partitions
 from playlog.sources.scratch import materialize
 
 _PAGE_COLUMNS = TABLES["history_responses"]
@@ -74,7 +74,7 @@ def land_lookups(responses: DataFrame, path: str) -> None:
     """Add artist responses to an archive, by day of fetching. Earlier lookups of a name are its history."""
     fetch_day = day_of(utc_wall_time(F.col("fetched_at"))).alias("fetch_day")
     rows = by_partition(responses.select(*_LOOKUP_COLUMNS, fetch_day), "fetch_day")
-    rows.write.partitionBy("fetch_day").mode("append").parquet(path)
+    appending(rows).parquet(path, partitionBy="fetch_day")
 
 
 def scan_lookups(spark: SparkSession, path: str) -> DataFrame:

@@ -49,16 +49,20 @@ def point_table(spark: SparkSession, identifier: str, table: str, folder: str, i
         create_table(spark, identifier, table, folder)
     elif not location.startswith(f"{inside}/"):
         raise ValueError(f"{identifier} exists and is not stored in {inside}")
-    elif location == folder:
-        spark.catalog.refreshTable(identifier)
-    elif table in PARTITIONED_BY:
+    elif location != folder and table in PARTITIONED_BY:
         # Partitions have locations of their own. The table is external, so dropping it keeps its files.
         spark.sql(f"DROP TABLE {identifier}")
         create_table(spark, identifier, table, folder)
-    else:
+    elif location != folder:
         spark.sql(f"ALTER TABLE {identifier} SET LOCATION {sql_text(folder)}")
+    refresh(spark, identifier, table)
+
+
+def refresh(spark: SparkSession, identifier: str, table: str) -> None:
+    """Let the catalog see the partitions and files that are in a stored table's folder now."""
     if table in PARTITIONED_BY:
         spark.sql(f"ALTER TABLE {identifier} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(identifier)
 
 
 def register_files(spark: SparkSession, identifier: str, columns: Mapping[str, str], path: str) -> None:

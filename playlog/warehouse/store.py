@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlog.schemas import TABLES, ddl
 from playlog.sources import files
-from playlog.sources.partitions import by_partition, read_folder
+from playlog.sources.partitions import appending, by_partition, read_folder
 from playlog.sources.quarantine import Quarantine
 from playlog.warehouse import catalog, views
 from playlog.warehouse.layout import PARTITIONED_BY, STORED_COLUMNS, stored_expressions
@@ -56,12 +56,11 @@ class Warehouse:
                 yield
                 return
             with Lease(self.spark, f"{self.root}/_leases", wait_seconds=self._wait_seconds) as self._lease:
-                # Another run may have written since this one last looked.
-                self._declared.clear()
                 try:
                     yield
                 finally:
                     self._lease = None
+                    self._declared.clear()
 
     def identifier(self, table: str) -> str:
         """The name by which SQL finds a table."""
@@ -74,7 +73,7 @@ class Warehouse:
 
     def read_own(self, table: str) -> DataFrame:
         """The rows that the warehouse itself stores of a table: all but the adopted ones."""
-        return self.spark.table(self._insert_target(table))
+        return self.spark.table(self._own_name(table))
 
     def require_empty(self, table: str) -> None:
         """Raise if a table has any row."""
@@ -93,10 +92,14 @@ class Warehouse:
             self.require_empty(table)
             versions = self.versions(table)
             versions.publish(Version(versions.next_folder(), adopted=files.qualified(self.spark, path)))
+            self._declared.pop(table, None)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._insert(table, rows, overwrite=False)
+        with self.writing():
+            folder = self._declare(table).folder
+            appending(self._stored_form(table, rows)).parquet(folder, partitionBy=PARTITIONED_BY.get(table))
+            catalog.refresh(self.spark, self._own_name(table), table)
 
     def stage(self, table: str, rows: DataFrame) -> None:
         """Replace the content of a staging table, in place. No rows leave it empty."""
@@ -104,7 +107,9 @@ class Warehouse:
             if self.versions(table).current().adopted:
                 self.publish(table, rows)
             else:
-                self._insert(table, rows, overwrite=True)
+                self._stored_form(table, rows).write.insertInto(self.identifier(table), overwrite=True)
+                # The rows may belong to a stream's own session, whose refresh this one does not see.
+                catalog.refresh(self.spark, self._name(table), table)
 
     def publish(self, table: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace a table by rows that may derive from it, unless ``check`` raises on what was written."""
@@ -138,41 +143,41 @@ class Warehouse:
     def _name(self, table: str) -> str:
         return catalog.full_name(self.namespace, self._names.get(table, table))
 
-    def _insert_target(self, table: str) -> str:
+    def _own_name(self, table: str) -> str:
         return self._name(f"{table}_appended" if self._declare(table).adopted else table)
 
-    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
-        with self.writing():
-            target = self._insert_target(table)
-            self._stored_form(table, rows).write.insertInto(target, overwrite)
-            # The rows may belong to a stream's own session, whose refresh this one does not see.
-            self.spark.catalog.refreshTable(target)
-
     def _stored_form(self, table: str, rows: DataFrame) -> DataFrame:
         rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in STORED_COLUMNS[table].items()))
         return by_partition(rows, PARTITIONED_BY[table]) if table in PARTITIONED_BY else rows
 
     def _declare(self, table: str) -> Version:
-        """Point the catalog at the table's current version, unless that was done since the last write."""
-        if table in self._declared:
-            return self._declared[table]
-        versions = self.versions(table)
-        version = versions.current()
-        files.create_folder(self.spark, version.folder)
+        """Point the catalog at the table's current version.
+
+        Another run may change that at any time, so the answer is remembered only while the lease is held.
+        """
+        with self._turn:
+            if table in self._declared:
+                return self._declared[table]
+            version = self.versions(table).current()
+            files.create_folder(self.spark, version.folder)
+            self._point_catalog(table, version)
+            if self._lease:
+                self._declared[table] = version
+            return version
 
+    def _point_catalog(self, table: str, version: Version) -> None:
+        """All tables are external, so dropping one of their names keeps its files."""
+        spark, path = self.spark, self.versions(table).path
         name, adopted, appended = (self._name(table + part) for part in ("", "_adopted", "_appended"))
-        # All these tables are external, so dropping one of their names keeps its files.
         if version.adopted:
-            if catalog.is_inside(self.spark, name, versions.path):
-                self.spark.sql(f"DROP TABLE {name}")
-            catalog.point_table(self.spark, appended, table, version.folder, inside=versions.path)
-            catalog.register_files(self.spark, adopted, TABLES[table], version.adopted)
-            views.publish_union(self.spark, name, stored_expressions(table), adopted, appended)
+            if catalog.is_inside(spark, name, path):
+                spark.sql(f"DROP TABLE {name}")
+            catalog.point_table(spark, appended, table, version.folder, inside=path)
+            catalog.register_files(spark, adopted, TABLES[table], version.adopted)
+            views.publish_union(spark, name, stored_expressions(table), adopted, appended)
         else:
-            if catalog.is_inside(self.spark, appended, versions.path):
-                self.spark.sql(f"DROP VIEW IF EXISTS {name}")
-                self.spark.sql(f"DROP TABLE IF EXISTS {adopted}")
-                self.spark.sql(f"DROP TABLE {appended}")
-            catalog.point_table(self.spark, name, table, version.folder, inside=versions.path)
-        self._declared[table] = version
-        return version
+            if catalog.is_inside(spark, appended, path):
+                spark.sql(f"DROP VIEW IF EXISTS {name}")
+                spark.sql(f"DROP TABLE IF EXISTS {adopted}")
+                spark.sql(f"DROP TABLE {appended}")
+            catalog.point_table(spark, name, table, version.folder, inside=path)

@@ -71,6 +71,14 @@ def test_staging_replaces_the_batch_and_no_rows_empty_it(spark, warehouse, tmp_p
         assert values(reopened(warehouse).read("plays_stage"), "song_name") == songs
 
 
+def test_what_a_killed_append_left_behind_never_enters_the_table(spark, warehouse):
+    # This is where a task's finished files wait for their job to commit.
+    uncommitted = f"{warehouse.versions('plays').current().folder}/_temporary/0/task_0001_m_000000"
+    plays(spark, play()).write.parquet(uncommitted, partitionBy="listen_date")
+    warehouse.append("plays", plays(spark, play()))
+    assert values(warehouse.read("plays"), "song_name") == ["One"]
+
+
 def test_a_version_that_fails_its_check_is_never_seen(spark, warehouse):
     def refuse(_rows):
         raise RuntimeError("stopped")
@@ -87,11 +95,12 @@ def test_a_version_that_fails_its_check_is_never_seen(spark, warehouse):
     assert len(warehouse.versions("artists").superseded()) == 2
 
 
-def test_a_write_goes_to_the_version_that_another_run_published(spark, warehouse):
+def test_two_runs_see_each_others_writes(spark, warehouse):
+    other = reopened(warehouse)
     warehouse.append("plays", plays(spark, play("One")))
-    compact_history(reopened(warehouse))
-    warehouse.append("plays", plays(spark, play("Two")))
-    assert values(reopened(warehouse).read("plays"), "song_name") == ["One", "Two"]
+    compact_history(other)
+    warehouse.append("plays", plays(spark, play("Two", "2024-03-30")))
+    assert values(other.read("plays"), "song_name") == ["One", "Two"]
 
 
 def test_adopted_files_are_part_of_the_table_and_never_change(spark, warehouse, tmp_path):
@@ -118,6 +127,7 @@ def test_only_an_empty_table_adopts_and_only_what_exists(warehouse, tmp_path):
     assert warehouse.read("plays").isEmpty()
     add_file(tmp_path, "plays", [play()])
     warehouse.adopt("plays", path)
+    assert values(warehouse.read("plays"), "song_name") == ["One"]
     with pytest.raises(ValueError, match="has rows already"):
         warehouse.adopt("plays", path)
 
