@@ -1,7 +1,8 @@
 """Exporting JSON as CSV files with one dotted column for every field that the data holds."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from playlog.functions.times import day_of, utc_wall_time
 from playlog.operators import tracks
 from playlog.operators.columns import compute_once
 from playlog.operators.flatten import Layout, discover_layout, flatten, split_fields
+from playlog.operators.plays import distinct_days
 from playlog.operators.responses import answered_days, latest_pages, succeeded
 from playlog.operators.sizing import on_all_cores
 from playlog.schemas import PAGE_KEY
@@ -43,10 +45,14 @@ PROFILE_PATHS = (
 
 @dataclass(frozen=True)
 class FlatExport:
-    """Files that were written together: their place, their origin columns with types, and their fields."""
+    """Files that were written together: their place and days, their origin columns, and their fields.
+
+    Other days in the same place may have been written with other fields, and are not part of it.
+    """
 
     path: str
     filed_by: str
+    days: Sequence[date]
     origin: Mapping[str, str]
     layout: Layout
 
@@ -57,7 +63,8 @@ class FlatExport:
         folder = ORIGIN_PREFIX + self.filed_by
         records = read_csv(spark, self.path, [*in_files, *cells], {folder: self.origin[self.filed_by]})
         typed = {name: F.col(name).cast(self.origin[name]) for name in in_files}
-        return records.withColumnRenamed(folder, self.filed_by).withColumns(typed)
+        own = records.where(F.col(folder).isin(*self.days))
+        return own.withColumnRenamed(folder, self.filed_by).withColumns(typed)
 
     def cell(self, path: str) -> Column:
         """The text of a field in the records of `read`; ``''`` if no record has it."""
@@ -82,7 +89,8 @@ def export_objects(
     # JSON keys may differ in case alone, which Spark otherwise takes for a repeated column.
     with overridden(objects.sparkSession, "spark.sql.caseSensitive", "true"):
         write_csv(flatten(split, layout), path, ORIGIN_PREFIX + filed_by, covered)
-    return FlatExport(path, filed_by, origin, layout)
+    days = distinct_days(split, F.col(ORIGIN_PREFIX + filed_by))
+    return FlatExport(path, filed_by, days, origin, layout)
 
 
 def export_tracks(responses: DataFrame, path: str) -> FlatExport:

@@ -32,8 +32,8 @@ def listener_retention(plays: DataFrame) -> DataFrame:
 def rolling_active_listeners(plays: DataFrame, windows: tuple[int, ...] = ACTIVITY_WINDOWS) -> DataFrame:
     """For every date of the history, its plays and the distinct listeners of the days ending on it.
 
-    On any date a listener is counted through their most recent active day alone. Each active day so covers
-    the dates up to their next one, and days with equal cover are added up before they are spread out.
+    On any date a listener is counted through their most recent active day alone, so each active day covers
+    the dates up to their next one. Days with equal cover are added up before they are spread out.
     """
     next_day = F.lead("listen_date").over(Window.partitionBy("user_name").orderBy("listen_date"))
     covers = materialize(

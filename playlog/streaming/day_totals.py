@@ -36,8 +36,8 @@ class DayTotals:
     """A folder with a stream's totals and its progress. ``columns`` includes ``listen_date``.
 
     Each day is kept in two copies, stamped with the batch that wrote them. A batch starts from the newer of
-    those written before it, and overwrites the other. If it is replayed, it so starts from the same totals
-    again and counts nothing twice.
+    those written before it, and overwrites the other. A replayed batch therefore starts from the same
+    totals again, and counts nothing twice.
     """
 
     spark: SparkSession

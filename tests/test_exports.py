@@ -91,6 +91,16 @@ def test_a_flat_export_has_a_dotted_column_for_every_field_of_any_track(spark, f
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_days_that_were_exported_with_other_fields_are_not_mixed_in(spark, folder):
+    def export(members, day):
+        responses = table(spark, "history_responses", [page([members], day=day)])
+        return flat_exports.export_tracks(responses, str(folder))
+
+    first, second = export({"name": "One"}, date(2024, 3, 30)), export({"mbid": "m1"}, date(2024, 3, 31))
+    assert values(flat_exports.read_cells(spark, first), "column_name", "cell") == [("name", "One")]
+    assert values(flat_exports.read_cells(spark, second), "column_name", "cell") == [("mbid", "m1")]
+
+
 def test_a_flat_export_of_nothing_is_empty(spark, folder):
     export = flat_exports.export_tracks(table(spark, "history_responses", [page([])]), str(folder))
     assert flat_exports.read_cells(spark, export).isEmpty()
