@@ -206,6 +206,17 @@ def _report(run: Run) -> None:
     run.emit(REPORTS[run.options.report](run.warehouse.read("plays")))
 
 
+def _sql(run: Run) -> None:
+    """Run a SQL query on the warehouse's tables and on its views of unsaved rows."""
+    run.warehouse.publish_views()
+    catalog, outer = run.spark.catalog, run.spark.catalog.currentDatabase()
+    catalog.setCurrentDatabase(run.warehouse.namespace)
+    try:
+        run.emit(run.spark.sql(run.options.statement))
+    finally:
+        catalog.setCurrentDatabase(outer)
+
+
 def _query(run: Run) -> None:
     """Run a ready-made query on a folder of tables."""
     run.emit(queries.by_name()[run.options.query](run.spark, run.options.folder))
@@ -234,6 +245,7 @@ _ARGUMENTS = {
     "artists_table": {"help": "name of the artist table there"},
     "table": {"choices": ("plays", "artists")},
     "report": {"choices": REPORTS},
+    "statement": {"help": 'such as "SELECT * FROM unsaved_plays"'},
     "query": {"choices": queries.by_name(), "metavar": "query", "help": "one of: %(choices)s"},
 }
 
@@ -260,6 +272,7 @@ COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
     "superseded": (_superseded, (*_WAREHOUSE, "table")),
     "migrate": (_migrate, _WAREHOUSE),
     "report": (_report, (*_WAREHOUSE, "report", "--output")),
+    "sql": (_sql, (*_WAREHOUSE, "statement", "--output")),
     "query": (_query, ("query", "folder", "--output")),
 }
 

@@ -1,10 +1,15 @@
-"""Communities of a graph by the Louvain method (Blondel et al., 2008), with all nodes moving at once."""
+"""Communities of a graph by the Louvain method (Blondel et al., 2008), with all nodes moving at once.
+
+Edges have ``src``, ``dst`` and ``weight``, and are listed in both directions. Nodes have their ``degree``
+and their present ``community``.
+"""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.columns import pick
 from playlog.operators.graphs import both_ways, connected_components
 from playlog.operators.skew import lookup_join
 from playlog.sources.scratch import materialize, materialize_with_total
@@ -13,10 +18,29 @@ SWEEPS_PER_LEVEL = 3
 MIN_GAIN_PER_LEVEL = 0.02
 
 
-def _relabel(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
-    """Replace the node in a column by its community."""
-    labels = nodes.select(F.col("node").alias(column), F.col("community").alias("label"))
-    return rows.join(labels, column).withColumn(column, F.col("label")).drop("label")
+def _with_communities(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges with ``src_community`` and ``dst_community``."""
+    sources = pick(nodes, src="node", src_community="community")
+    targets = pick(nodes, dst="node", dst_community="community")
+    return lookup_join(lookup_join(edges, sources, ["src"]), targets, ["dst"], keys_from=edges)
+
+
+def _options(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's own and neighbouring communities as ``option``, with its ``weight`` of edges to them.
+
+    An option's ``volume`` is the sum of the degrees in it.
+    """
+    homes = pick(nodes, dst="node", option="community")
+    offers = lookup_join(edges.where(F.col("src") != F.col("dst")), homes, ["dst"])
+    options = pick(offers, "option", "weight", node="src").unionByName(
+        pick(homes, "option", weight=F.lit(0), node="dst")
+    )
+    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+    return (
+        lookup_join(options, volumes, ["option"], keys_from=homes)
+        .groupBy("node", "option", "volume")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: int, sweep: int) -> DataFrame:
@@ -25,19 +49,13 @@ def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: int, sweep: int) ->
     Two nodes that chose each other's community would only swap. So communities are put in a hashed order,
     and moves go down that order in one sweep and up in the next.
     """
-    to_neighbours = _relabel(edges.where(F.col("src") != F.col("dst")), "dst", nodes)
-    staying = nodes.select("node", F.col("community").alias("option"), F.lit(0).alias("weight"))
-    options = staying.union(to_neighbours.select("src", "dst", "weight"))
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    options = lookup_join(options, volumes, ["option"]).groupBy("node", "option", "volume")
-    options = options.agg(F.sum("weight").alias("weight")).join(nodes, "node")
-
     stays = F.col("option") == F.col("community")
     goes_down = F.xxhash64(F.lit(sweep // 2), "option") < F.xxhash64(F.lit(sweep // 2), "community")
     others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others_volume / total_weight)
     return (
-        options.where(stays | (goes_down == (sweep % 2 == 0)))
+        lookup_join(_options(edges, nodes), nodes, ["node"], keys_from=pick(edges, node="src"))
+        .where(stays | (goes_down == (sweep % 2 == 0)))
         .groupBy("node", "degree")
         .agg(F.max(F.struct(gain, stays, "option"))["option"].alias("community"))
     )
@@ -55,11 +73,22 @@ def _singletons(edges: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
     return nodes, float(modularity)
 
 
-def _split_disconnected(edges: DataFrame, members: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The graph in which each community is one node."""
+    between = pick(_with_communities(edges, nodes), "weight", src="src_community", dst="dst_community")
+    return between.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def _follow(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move the original nodes along with the contracted ones that stand for them."""
+    moves = pick(nodes, community="node", moved_to="community")
+    return pick(lookup_join(members, moves, ["community"]), "node", community="moved_to")
+
+
+def _split_disconnected(links: DataFrame, members: DataFrame) -> DataFrame:
     """Nodes that move at once can leave a community in pieces; each piece becomes its own."""
-    ends = edges.select("src", "dst", F.col("src").alias("left"), F.col("dst").alias("right"))
-    ends = _relabel(_relabel(ends.where(F.col("src") < F.col("dst")), "left", members), "right", members)
-    return connected_components(ends.where(F.col("left") == F.col("right")))
+    ends = _with_communities(links.where(F.col("src") < F.col("dst")), members)
+    return connected_components(ends.where(F.col("src_community") == F.col("dst_community")))
 
 
 def find_communities(links: DataFrame) -> DataFrame:
@@ -75,9 +104,7 @@ def find_communities(links: DataFrame) -> DataFrame:
     while total_weight and gain >= MIN_GAIN_PER_LEVEL:
         for _ in range(SWEEPS_PER_LEVEL):
             nodes = materialize(_sweep(edges, nodes, total_weight, next(sweeps)))
-        members = materialize(_relabel(members, "community", nodes))
-        merged = _relabel(_relabel(edges, "src", nodes), "dst", nodes).groupBy("src", "dst")
-        edges = materialize(merged.agg(F.sum("weight").alias("weight")))
+        members, edges = materialize(_follow(members, nodes)), materialize(_contract(edges, nodes))
         nodes, reached = _singletons(edges, total_weight)
         modularity, gain = reached, reached - modularity
     return _split_disconnected(graph, members).withColumnRenamed("component", "community")

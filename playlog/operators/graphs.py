@@ -81,20 +81,20 @@ def spread(seeds: DataFrame, links: DataFrame, settle: Callable[[DataFrame], Dat
     ``settle`` gets one offer per link from the last step's nodes to a new ``node``, with the giver in
     ``src`` and the giver's other columns. It returns one row per node, in the columns of ``seeds``.
     """
+    links = materialize(both_ways(links).withColumnRenamed("dst", "node"))
     wave, n_reached = materialize_with_total(seeds.withColumn("step", F.lit(0)))
     reached, previous, step = [wave], wave, 0
-    with _shuffled_once(both_ways(links), "src") as links:
-        while n_reached:
-            step += 1
-            offers = links.join(wave.withColumnRenamed("node", "src"), "src").withColumnRenamed("dst", "node")
-            # Links go both ways, so a neighbour that was reached before is in one of the last two waves.
-            recent = wave.union(previous).select("node")
-            arrivals = settle(offers).join(recent, "node", "left_anti").select(*seeds.columns)
-            previous = wave
-            wave, n_reached = materialize_with_total(arrivals.withColumn("step", F.lit(step)))
-            reached.append(wave)
-            if len(reached) == MAX_UNION_INPUTS:
-                reached = [materialize(reduce(DataFrame.union, reached))]
+    while n_reached:
+        step += 1
+        offers = lookup_join(links, wave.withColumnRenamed("node", "src"), ["src"])
+        # Links go both ways, so a neighbour that was reached before is in one of the last two waves.
+        recent = wave.union(previous).select("node")
+        arrivals = settle(offers).join(recent, "node", "left_anti").select(*seeds.columns)
+        previous = wave
+        wave, n_reached = materialize_with_total(arrivals.withColumn("step", F.lit(step)))
+        reached.append(wave)
+        if len(reached) == MAX_UNION_INPUTS:
+            reached = [materialize(reduce(DataFrame.union, reached))]
     return reduce(DataFrame.union, reached)
 
 

@@ -93,8 +93,8 @@ def overlaps(
     codes = rank_all(sizes, [], ["name"]).select("name", code.alias("code"))
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     degrees = materialize(degrees.where(F.col("degree") > 1))
-    edges = lookup_join(lookup_join(memberships, degrees, ["member"]), codes, ["name"])
-    edges = materialize(edges.drop("name"))
+    edges = lookup_join(memberships, degrees, ["member"])
+    edges = materialize(lookup_join(edges, codes, ["name"], keys_from=memberships).drop("name"))
 
     def count(tile):
         return count_tile(tile, min_shared, keep_best)

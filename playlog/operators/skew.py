@@ -39,7 +39,13 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold any share of ``rows``.
 
     A lookup within the session's broadcast limit needs no shuffle and so has no skew. Otherwise the rows
@@ -47,10 +53,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     The salt comes from the row and the number of its input partition, so even exact copies are spread. It
     owes nothing to chance or row order, so a retried task sends every row where its first attempt did.
+
+    Finding the hot keys takes a pass over ``rows``, or over ``keys_from`` if that has the same keys for less.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    salts = {} if fits_broadcast(lookup) else hot_keys(rows, keys)
+    salts = {} if fits_broadcast(lookup) else hot_keys(keys_from or rows, keys)
     if not salts:
         return rows.join(lookup, list(keys), how)
 

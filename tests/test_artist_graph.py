@@ -6,7 +6,9 @@ from datetime import timedelta
 
 import pytest
 
+from playlog.operators.communities import find_communities
 from playlog.operators.graphs import connected_components
+from playlog.operators.skew import hot_keys
 from playlog.queries import artist_graph as queries
 from playlog.queries.shared_sql import LATEST_FOUND
 from playlog.reports import artist_graph
@@ -133,6 +135,14 @@ def test_scenes_of_the_sample_tables_are_connected_and_modular(spark, sample_tab
     assert modularity >= 0.6
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_two_hubs_with_all_the_links_keep_their_own_communities(spark):
+    links = spark.range(2, 50_000).selectExpr("id AS src", "id % 2 AS dst")
+    assert hot_keys(links, ["dst"])
+    communities = find_communities(links)
+    assert values(communities.groupBy("community").count()) == [(0, 24_999), (1, 24_999)]
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(0).sample(range(300), 300)
     links = frame(spark, "src int, dst int", [*zip(nodes, nodes[1:]), (1000, 1001), (2000, 2000)])

@@ -45,13 +45,14 @@ def listeners(tmp_path):
     return "--listeners", tmp_path / "listeners.parquet"
 
 
-def test_a_daily_run_feeds_the_reports_and_leaves_no_scratch(spark, warehouse, run, serve, listeners, capsys):
+def test_a_daily_run_feeds_the_reports_and_leaves_no_scratch(spark, run, serve, listeners, capsys):
     scratch = set(Path(shared_folder(spark)).iterdir())
     service = serve({("ann", 1): [(200, page_body([track()]))], "Alpha": [(200, artist_body(tags=["rock"]))]})
     run("daily", *service, *listeners, "--day", "2024-03-31")
     run("report", "latest-plays")
     assert "Alpha :: First :: One" in capsys.readouterr().out
-    assert values(warehouse.read("artists"), "artist_name", "tags") == [("Alpha", ["rock"])]
+    run("sql", "SELECT artist_name, tags, (SELECT count(*) FROM unsaved_plays) AS n FROM artists")
+    assert "|Alpha      |[rock]|0  |" in capsys.readouterr().out
     assert set(Path(shared_folder(spark)).iterdir()) == scratch
 
 
