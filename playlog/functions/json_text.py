@@ -1,5 +1,6 @@
 """Reading the service's JSON bodies, which may be cut short, be no JSON at all, or vary in shape."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -14,14 +15,23 @@ _STANDARD_JSON = {
 }
 
 
-def _parse_wrapped(body: Column, fields: str) -> Column:
-    """Parse the body inside an envelope, whose last field is reached only if nothing trails the body."""
+def _parse_wrapped(body: Column, data_type: str | None) -> Column:
+    """Parse the body as the ``document`` in an envelope, or without a type only pass over it.
+
+    The envelope's last field, ``whole``, is reached only if the body is complete and nothing trails it.
+    """
     wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"whole":true}'))
-    return F.from_json(wrapped, f"{fields}whole boolean, misfit string", _STANDARD_JSON)
+    document = f"document {data_type}, " if data_type else ""
+    return F.from_json(wrapped, f"{document}whole boolean, misfit string", _STANDARD_JSON)
+
+
+def _fits(envelope: Column) -> Column:
+    return envelope["whole"] & envelope["misfit"].isNull()
 
 
-def _fits(parsed: Column) -> Column:
-    return parsed["whole"] & parsed["misfit"].isNull()
+def _value_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """The value if it meets the condition, else null. Unlike in a CASE, the value is computed only once."""
+    return F.get(F.filter(F.array(value), condition), 0)
 
 
 def parse_document(body: Column, data_type: str) -> Column:
@@ -30,9 +40,8 @@ def parse_document(body: Column, data_type: str) -> Column:
     A field of another shape than declared is null and leaves the other fields alone. Spark flags that
     and broken syntax alike, so a flagged body is read once more, with no fields, to tell the two apart.
     """
-    valid = F.exists(F.array(_parse_wrapped(body, "")), _fits)
-    parsed = F.array(_parse_wrapped(body, f"document {data_type}, "))
-    return F.get(F.filter(parsed, lambda value: _fits(value) | valid), 0)["document"]
+    is_valid = _value_if(_parse_wrapped(body, None), _fits).isNotNull()
+    return _value_if(_parse_wrapped(body, data_type), lambda parsed: _fits(parsed) | is_valid)["document"]
 
 
 def _tracks_field(body: Column, data_type: str) -> Column:
@@ -47,11 +56,21 @@ def track_texts(body: Column) -> Column:
     )
 
 
+def parsed_tracks(body: Column, fields: str) -> Column:
+    """The declared fields of each of the `track_texts`.
+
+    A page on which everything fits is read in one pass. Any other is read track by track, so that one odd
+    track does not cost its neighbours.
+    """
+    in_one_pass = _parse_wrapped(body, f"struct<recenttracks: struct<track: array<struct<{fields}>>>>")
+    regular = _value_if(in_one_pass, _fits)["document"]["recenttracks"]["track"]
+    one_by_one = F.transform(track_texts(body), lambda text: F.from_json(text, f"struct<{fields}>"))
+    return F.coalesce(regular, one_by_one)
+
+
 def track_count(body: Column) -> Column:
-    """The number of `track_texts`. A regular page is counted without writing out its tracks."""
-    regular = "document struct<recenttracks: struct<track: array<struct<>>>>, "
-    page = F.get(F.filter(F.array(_parse_wrapped(body, regular)), _fits), 0)["document"]
-    return F.coalesce(F.array_size(page["recenttracks"]["track"]), F.array_size(track_texts(body)))
+    """The number of tracks on a page; null if the body is unreadable."""
+    return F.array_size(parsed_tracks(body, fields=""))
 
 
 def total_pages(body: Column) -> Column:

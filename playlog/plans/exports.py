@@ -43,21 +43,21 @@ def export_trailing_days(runs: DataFrame, path: str, quarantine: Quarantine, bat
     Of a listener's runs on one date, the last that has any track counts. Runs with an unreadable body go
     to the quarantine as ``export_runs``.
     """
-    split = tracks.split_pages(on_all_cores(runs, "run_id")).withColumns(
+    parsed = tracks.parse_pages(on_all_cores(runs, "run_id")).withColumns(
         {
             "file_stamp": day_stamp(F.col("logical_time"), century=True),
             "tracks": tracks.drop_leading_marker(F.col("tracks")),
             "body": F.when(F.col("tracks").isNull(), F.col("body")),
         }
     )
-    split = materialize(split)
-    unreadable = split.where(F.col("tracks").isNull()).select(
+    parsed = materialize(parsed)
+    unreadable = parsed.where(F.col("tracks").isNull()).select(
         "run_id", "user_name", "status", F.lit("unreadable").alias("reason"), F.col("body").alias("raw")
     )
     quarantine.put("export_runs", batch, unreadable)
-    with_tracks = split.where(F.size("tracks") > 0)
+    with_tracks = parsed.where(F.size("tracks") > 0)
     last_runs = first_per_group(with_tracks, ["user_name", "file_stamp"], [F.desc("run_id")])
-    records = tracks.read_fields(tracks.explode_tracks(last_runs))
+    records = tracks.explode_parsed(last_runs)
     write_csv(records.select("file_stamp", "user_name", *COMPACT_COLUMNS), path, "file_stamp")
 
 

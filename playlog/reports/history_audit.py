@@ -18,11 +18,11 @@ from playlog.sources.scratch import materialize
 
 def reconcile_history(responses: DataFrame, history: DataFrame) -> DataFrame:
     """The keys whose counts differ between the landed pages and the history, on the days that landed."""
-    pages = tracks.split_pages(latest_pages(responses)).where(F.col("tracks").isNotNull())
+    pages = tracks.parse_pages(latest_pages(responses)).where(F.col("tracks").isNotNull())
     pages = materialize(pages.select("user_name", "window_day", "tracks"))
     covered = pages.select("user_name", F.col("window_day").alias("listen_date")).distinct()
 
-    source = keyed(tracks.accepted(tracks.check_tracks(pages)))
+    source = keyed(tracks.plays_on_pages(pages))
     saved = on_days(history, distinct_days(pages, F.col("window_day")))
     saved = saved.select("user_name", listen_date(), "surrogate_key").dropna()
     saved = lookup_join(saved, covered, ["user_name", "listen_date"], "left_semi")

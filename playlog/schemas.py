@@ -71,17 +71,17 @@ TABLES = {
     "artists": {"surrogate_key": "string", **ARTIST_COLUMNS, "dt_insert": "timestamp"},
 }
 
-TRACK_JSON = """
-    artist struct<mbid: string, `#text`: string>,
-    streamable string,
-    mbid string,
-    album struct<mbid: string, `#text`: string>,
-    name string,
-    url string,
-    date struct<`#text`: string>,
-    `@attr` string"""
+TRACK_FIELDS = """
+    artist: struct<mbid: string, `#text`: string>,
+    streamable: string,
+    mbid: string,
+    album: struct<mbid: string, `#text`: string>,
+    name: string,
+    url: string,
+    date: struct<`#text`: string>,
+    `@attr`: string"""
 
-TRACK_WITH_IMAGES_JSON = f"{TRACK_JSON}, image array<struct<`#text`: string>>"
+TRACK_FIELDS_WITH_IMAGES = f"{TRACK_FIELDS}, image: array<struct<`#text`: string>>"
 
 # An artist's lists are declared as text and parsed item by item. The service may send one object in place
 # of a list, and one odd item must not cost its neighbours.

@@ -76,11 +76,12 @@ def start_now_playing(responses: DataFrame, warehouse: Warehouse, every: str | N
 
     The state is one row per listener.
     """
-    pages = tracks.split_pages(responses.where(succeeded())).where(F.col("tracks").isNotNull())
-    first_tracks = tracks.read_fields(pages.withColumn("raw", F.get("tracks", 0)))
+    pages = tracks.parse_pages(responses.where(succeeded())).where(F.col("tracks").isNotNull())
+    first_track = F.get("tracks", 0)
     marker = F.struct(F.col("fetched_at").alias("seen_at"), "response_id", "artist_name", "song_name")
-    latest = first_tracks.groupBy("user_name").agg(
-        F.max(F.when(F.col("is_marker"), marker)).alias("marker"),
+    by_listener = pages.withColumns(tracks.play_texts(first_track)).groupBy("user_name")
+    latest = by_listener.agg(
+        F.max(F.when(tracks.is_marker(first_track), marker)).alias("marker"),
         F.max(F.struct("fetched_at", "response_id")).alias("page"),
     )
 

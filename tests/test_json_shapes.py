@@ -78,14 +78,22 @@ def spark_tracks(spark, pages):
     return tracks.explode_tracks(tracks.split_pages(table(spark, "history_responses", pages)))
 
 
+def play_texts(value) -> list[str]:
+    return [text_of(value_at(value, path)) or "" for path in PLAY_PATHS.values()]
+
+
 @pytest.mark.parametrize("read", [tracks.read_fields, tracks.check_completeness])
 def test_the_fields_of_tracks(spark_tracks, plain_tracks, read):
-    def fields(value):
-        texts = (text_of(value_at(value, path)) or "" for path in PLAY_PATHS.values())
-        return *texts, text_of(value_at(value, "@attr")) is not None
+    assert values(read(spark_tracks), "response_id", "track_index", *PLAY_PATHS, "is_marker") == [
+        (*place, *play_texts(value), text_of(value_at(value, "@attr")) is not None)
+        for *place, value in plain_tracks
+    ]
+
 
-    actual = values(read(spark_tracks), "response_id", "track_index", *PLAY_PATHS, "is_marker")
-    assert actual == [(*place, *fields(value)) for *place, value in plain_tracks]
+def test_the_fields_of_pages_that_are_parsed_whole(spark, pages, plain_tracks):
+    parsed_whole = tracks.explode_parsed(tracks.parse_pages(table(spark, "history_responses", pages)))
+    expected = ordered((response_id, *play_texts(value)) for response_id, _, value in plain_tracks)
+    assert values(parsed_whole, "response_id", *PLAY_PATHS) == expected
 
 
 def test_the_completeness_of_tracks(spark_tracks, plain_tracks):
