@@ -12,7 +12,10 @@ from playlog.sources.scratch import materialize, materialize_with_total
 # Features are hashed, with signs, into this many dimensions, which bounds every vector and centre.
 DIMENSIONS = 2**14
 MAX_ITERATIONS = 30
-POINTS_PER_TASK = 5_000
+
+# Training is split by the number of points and not of cores, so the hardware changes no segment.
+POINTS_PER_TASK = 20_000
+MIN_TASKS = 8
 
 # With fewer points per cluster, the usual seeding may come up with too few centres, on which Spark fails.
 MIN_POINTS_FOR_SPREAD_SEEDS = 4
@@ -61,7 +64,8 @@ def cluster_listeners(vectors: DataFrame, k: int, seed: int = 0) -> DataFrame:
         return points.select("user_name", F.lit(0).alias("segment"))
 
     features = _sparse_vector(F.col("entries")).alias("features")
-    training = distinct.repartition(n_distinct // POINTS_PER_TASK + 1, "id").sortWithinPartitions("id")
+    n_tasks = max(MIN_TASKS, n_distinct // POINTS_PER_TASK)
+    training = distinct.repartition(n_tasks, "id").sortWithinPartitions("id")
     model = KMeans(
         k=min(k, n_distinct),
         initMode="k-means||" if n_distinct >= k * MIN_POINTS_FOR_SPREAD_SEEDS else "random",

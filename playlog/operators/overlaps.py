@@ -9,7 +9,9 @@ into slices whose counts Spark adds up, and baskets that are too long are cut in
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,49 +34,72 @@ class TileSize:
     basket: int = 250_000
 
 
-def _grid(degrees: DataFrame, size: TileSize) -> tuple[int, int]:
-    """The numbers of blocks and of shards at which the average tile fits its size.
+def _bucket(count: Column | int, *columns: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(count))
 
-    With ``n`` blocks, a basket of ``d`` sets goes to at most ``min(d, n)`` of them.
-    """
-    choices = [degrees.sparkSession.sparkContext.defaultParallelism << step for step in range(24)]
-    loads = (f"sum(double(degree) * least(degree, {blocks}L) / {blocks}L)" for blocks in choices)
-    longest, *loads = degrees.selectExpr("max(degree)", *loads).first()
-    shards = math.ceil((longest or 1) / size.basket)
-    fitting = (blocks for blocks, load in zip(choices, loads) if (load or 0) <= size.entries * shards)
-    return next(fitting, choices[-1]), shards
 
+@dataclass(frozen=True)
+class _Grid:
+    """How the product is cut into tiles: into ``blocks`` of probes times ``shards`` of baskets.
 
-def _bucket(count: Column | int, *columns: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(count))
+    It works on edges: a set's ``code``, a ``member``, and as ``degree`` the number of that member's sets.
+    """
 
+    blocks: int
+    shards: int
+    size: TileSize
+
+    @classmethod
+    def fitting(cls, degrees: DataFrame, size: TileSize) -> Self:
+        """The coarsest grid that keeps every core busy and whose average tile is within the size.
+
+        With ``n`` blocks, a basket of ``d`` sets goes to at most ``min(d, n)`` of them.
+        """
+        choices = [degrees.sparkSession.sparkContext.defaultParallelism * 2**step for step in range(24)]
+        loads = (f"sum(double(degree) * least(degree, {blocks}L) / {blocks}L)" for blocks in choices)
+        longest, *loads = degrees.selectExpr("max(degree)", *loads).first()
+        shards = math.ceil((longest or 1) / size.basket)
+        enough = (blocks for blocks, load in zip(choices, loads) if (load or 0) <= size.entries * shards)
+        return cls(next(enough, choices[-1]), shards, size)
+
+    def tiles(self, edges: DataFrame) -> DataFrame:
+        """One row per ``tile`` and member, with its probes in that block and its basket in that shard."""
+        # Packed baskets are larger than Spark takes them to be, so they must never be broadcast.
+        joined = self._probes(edges).join(self._baskets(edges).hint("merge"), ["member", "copy"])
+        tile = (F.col("block") * self.shards + F.col("shard")).cast("int")
+        # Tiles are small to send and slow to count, so each gets a task of its own.
+        rows = pick(joined, "whole", "sliced", "basket", tile=tile)
+        return rows.repartitionById(self.blocks * self.shards, "tile")
+
+    def _probes(self, edges: DataFrame) -> DataFrame:
+        """Each member's sets in each block. A set that would fill over half a tile is sliced over several."""
+        n_slices = F.ceil(F.sum(self._blocks_reached()) * 2 / self.size.entries).alias("n_slices")
+        slices = edges.groupBy("code").agg(n_slices).where(F.col("n_slices") > 1)
+        is_sliced = F.col("n_slices").isNotNull()
+        block = _bucket(self.blocks, "code", _bucket(F.col("n_slices"), "member"))
+        return (
+            lookup_join(edges, slices, ["code"], "left")
+            .groupBy("member", block.alias("block"), F.pmod(block, self._copies()).alias("copy"))
+            .agg(
+                F.collect_list(F.when(~is_sliced, F.col("code"))).alias("whole"),
+                F.collect_list(F.when(is_sliced, F.col("code"))).alias("sliced"),
+            )
+        )
 
-def _tiles(edges: DataFrame, blocks: int, shards: int, size: TileSize) -> DataFrame:
-    """One row per member and tile, with the member's probes in that block and its basket in that shard."""
-    reach = F.least("degree", F.lit(blocks))
-    slices = edges.groupBy("code").agg(F.ceil(F.sum(reach) * 2 / size.entries).alias("n_slices"))
-    # A long basket is copied to many blocks, so its side of the join is salted to share that work.
-    copies = F.ceil(F.least("degree", F.lit(size.basket)) * reach / size.entries)
-
-    sliced = F.col("n_slices").isNotNull()
-    block = _bucket(blocks, "code", _bucket(F.col("n_slices"), "member"))
-    probes = (
-        lookup_join(edges, slices.where(F.col("n_slices") > 1), ["code"], "left")
-        .groupBy("member", block.alias("block"), F.pmod(block, copies).alias("copy"))
-        .agg(
-            F.collect_list(F.when(~sliced, F.col("code"))).alias("whole"),
-            F.collect_list(F.when(sliced, F.col("code"))).alias("sliced"),
+    def _baskets(self, edges: DataFrame) -> DataFrame:
+        """Each member's sets in each shard."""
+        return (
+            edges.groupBy("member", "degree", _bucket(self.shards, F.lit("shard"), "code").alias("shard"))
+            .agg(F.collect_list("code").alias("basket"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), self._copies() - 1)))
         )
-    )
-    baskets = (
-        edges.groupBy("member", "degree", _bucket(shards, F.lit("shard"), "code").alias("shard"))
-        .agg(F.collect_list("code").alias("basket"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    )
-    joined = probes.join(baskets.hint("merge"), ["member", "copy"])
-    tile = (F.col("block") * shards + F.col("shard")).cast("int").alias("tile")
-    # Tiles are small to send and slow to count, so each gets a task of its own.
-    return joined.select(tile, "whole", "sliced", "basket").repartitionById(blocks * shards, "tile")
+
+    def _blocks_reached(self) -> Column:
+        return F.least("degree", F.lit(self.blocks))
+
+    def _copies(self) -> Column:
+        """A long basket goes to many blocks, so it is salted over this many tasks to share that work."""
+        return F.ceil(F.least("degree", F.lit(self.size.basket)) * self._blocks_reached() / self.size.entries)
 
 
 def overlaps(
@@ -96,12 +121,13 @@ def overlaps(
     edges = lookup_join(memberships, degrees, ["member"])
     edges = materialize(lookup_join(edges, codes, ["name"], keys_from=memberships).drop("name"))
 
-    def count(tile):
+    def count(tile: pa.Table) -> pa.Table:
         return count_tile(tile, min_shared, keep_best)
 
     either = F.col("size") + F.col("other_size") - F.col("n_shared")
     pairs = (
-        _tiles(edges, *_grid(degrees, size), size)
+        _Grid.fitting(degrees, size)
+        .tiles(edges)
         .groupBy("tile")
         .applyInArrow(count, "code bigint, other_code bigint, n_shared bigint")
         .groupBy("code", "other_code")

@@ -112,19 +112,21 @@ def export_artists(responses: DataFrame, path: str) -> FlatExport:
 
 def read_cells(spark: SparkSession, export: FlatExport) -> DataFrame:
     """One row per non-empty cell: a scalar's text in ``cell``, or a list's length in ``n_items``."""
-    paths = list(export.layout.paths)
-    cells = F.map_from_arrays(F.lit(paths), F.array(*map(export.cell, paths))).cast("map<string, string>")
-    filled = (
+    named = (
+        F.struct(F.lit(path).alias("column_name"), export.cell(path).alias("text"))
+        for path in export.layout.paths
+    )
+    # The cast gives the array its type even if the export has no fields.
+    cells = F.array(*named).cast("array<struct<column_name: string, text: string>>")
+    n_items = F.when(F.col("column_name").isin(*export.layout.lists), F.json_array_length("text"))
+    cell = F.when(F.col("n_items").isNull(), F.col("text")).alias("cell")
+    return (
         export.read(spark)
-        .select(*export.origin, F.explode(cells).alias("column_name", "text"))
+        .select(*export.origin, F.inline(cells))
         .where(F.col("text") != "")
+        .withColumn("n_items", n_items)
+        .select(*export.origin, "column_name", cell, "n_items")
     )
-    may_be_list = F.col("column_name").isin(*export.layout.lists) & F.col("text").startswith("[")
-    counted = filled.withColumn(
-        "n_items", F.when(may_be_list, F.array_size(parse_document(F.col("text"), "array<string>")))
-    )
-    cell = F.when(F.col("n_items").isNull(), F.col("text")).alias("cell")
-    return counted.select(*export.origin, "column_name", cell, "n_items")
 
 
 def read_artist_profiles(spark: SparkSession, export: FlatExport) -> DataFrame:
