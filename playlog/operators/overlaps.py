@@ -25,6 +25,9 @@ from playlog.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(overlap_tile)
 
+# A row of a tile takes about as much memory as this many basket entries, on top of its own.
+ENTRIES_PER_ROW = 16
+
 
 @dataclass(frozen=True)
 class TileSize:
@@ -53,12 +56,13 @@ class _Grid:
     def fitting(cls, degrees: DataFrame, size: TileSize) -> Self:
         """The coarsest grid that keeps every core busy and whose average tile is within the size.
 
-        With ``n`` blocks, a basket of ``d`` sets goes to at most ``min(d, n)`` of them.
+        A basket of ``d`` sets is cut into at most ``d`` rows, and goes to at most ``d`` blocks.
         """
-        choices = [degrees.sparkSession.sparkContext.defaultParallelism * 2**step for step in range(24)]
-        loads = (f"sum(double(degree) * least(degree, {blocks}L) / {blocks}L)" for blocks in choices)
-        longest, *loads = degrees.selectExpr("max(degree)", *loads).first()
+        (longest,) = degrees.agg(F.max("degree")).first()
         shards = math.ceil((longest or 1) / size.basket)
+        weight = f"double(degree + {ENTRIES_PER_ROW} * least(degree, {shards}))"
+        choices = [degrees.sparkSession.sparkContext.defaultParallelism * 2**step for step in range(24)]
+        loads = degrees.selectExpr(*(f"sum({weight} * least(degree, {n}L) / {n}L)" for n in choices)).first()
         enough = (blocks for blocks, load in zip(choices, loads) if (load or 0) <= size.entries * shards)
         return cls(next(enough, choices[-1]), shards, size)
 
