@@ -1,5 +1,7 @@
 """Every query that has a SQL twin must return just what DuckDB does, on ordinary, odd and skewed tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -16,11 +18,14 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_twin(query)]
 
 # The queries that treat hot keys in a way of their own.
 SKEW_AWARE = (
+    "append_distinct_plays",
     "append_new_plays",
     "artist_transitions",
+    "artists_to_refresh",
     "co_listened_artists",
     "listening_sessions",
     "monthly_tag_share",
+    "next_track_suggestions",
     "plays_with_artist_tags",
     "plays_with_tags_as_of",
     "reconcile_history",
@@ -41,42 +46,48 @@ SKEWED_PLAYS = """
 SKEWED_STAGE = f"FROM ({SKEWED_PLAYS}) UNION ALL BY NAME FROM plays_stage"
 
 
-@pytest.fixture(scope="module")
-def odd_tables(spark, tmp_path_factory):
-    return OddTables(seed=1).write(tmp_path_factory.mktemp("odd"))
-
-
-@pytest.fixture(scope="module")
-def skewed_tables(sample_tables, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("skewed")
+def write_skewed_tables(source: str, folder: Path) -> str:
     replaced = {"plays": SKEWED_PLAYS, "plays_stage": SKEWED_STAGE}
-    with connect(sample_tables("sf0.01")) as database:
+    with connect(source) as database:
         for name, columns in TABLES.items():
             rows = database.sql(replaced.get(name, f"FROM {name}")).select(*columns)
-            rows.write_parquet(str(Path(folder, f"{name}.parquet")))
+            rows.write_parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
 
-def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folder), sql_twin(QUERIES[name]), folder)
+@pytest.fixture(scope="module")
+def folders(spark, sample_tables, tmp_path_factory):
+    return {
+        "sample": sample_tables("sf0.01"),
+        "odd": OddTables(seed=1).write(tmp_path_factory.mktemp("odd")),
+        "skewed": write_skewed_tables(sample_tables("sf0.01"), tmp_path_factory.mktemp("skewed")),
+    }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, sample_tables, name):
-    check(spark, name, sample_tables("sf0.01"))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """Runs the selected comparisons several at a time, since one alone leaves most cores idle."""
 
+    def compare(tables, name):
+        session, query, folder = spark.newSession(), QUERIES[name], folders[tables]
+        assert session.conf.get("spark.sql.session.timeZone") != "UTC"
+        if tables == "skewed":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert_matches_sql(query(session, folder), sql_twin(query), folder)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_tables(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("key", ["user_name", "artist_name", "surrogate_key"])
-def test_the_skewed_tables_have_hot_keys(spark, skewed_tables, key):
-    assert hot_keys(read_table(spark, skewed_tables, "plays"), [key])
+@pytest.mark.parametrize(
+    ("tables", "name"), [*product(["sample", "odd"], WITH_SQL), *product(["skewed"], SKEW_AWARE)]
+)
+def test_a_query_returns_what_its_sql_does(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("name", SKEW_AWARE)
-def test_on_skewed_tables(spark, skewed_tables, name):
-    check(spark, name, skewed_tables)
+@pytest.mark.parametrize("key", ["user_name", "artist_name", "surrogate_key"])
+def test_the_skewed_tables_have_hot_keys(spark, folders, key):
+    assert hot_keys(read_table(spark, folders["skewed"], "plays"), [key])
