@@ -11,26 +11,42 @@ def _similarity_graph(spark: SparkSession, folder: str) -> artist_graph.Similari
 
 
 def artist_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The artist rows that renames and changed ids left behind, grouped into identities."""
+    """The artist rows that renames and changed ids left behind, grouped into identities.
+
+    Rows are linked by a shared id or URL, and never by name, because namesakes exist.
+    """
     return artist_graph.artist_identity_groups(read_table(spark, folder, "artists"))
 
 
 def similar_artist_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """How central each artist is in the service's similar lists."""
+    """How central each artist is in the service's similar lists.
+
+    The score is PageRank after 20 iterations, and the scores add up to 1.
+    """
     return artist_graph.similar_artist_rank(_similarity_graph(spark, folder))
 
 
 def similar_artist_hops(spark: SparkSession, folder: str) -> DataFrame:
-    """How many similar-artist steps separate each artist from the most played one."""
+    """How many similar-artist steps separate each artist from the most played one.
+
+    Links are followed both ways. An artist that cannot be reached has nulls.
+    """
     plays = read_table(spark, folder, "plays")
     return artist_graph.similar_artist_hops(_similarity_graph(spark, folder), plays)
 
 
 def spread_tags_to_untagged(spark: SparkSession, folder: str) -> DataFrame:
-    """A main tag for untagged artists, taken from the artists similar to them."""
+    """A main tag for untagged artists, taken from the artists similar to them.
+
+    Tags move one link per step, and ``round_no`` says how far a tag has come. The further, the less sure
+    it is.
+    """
     return artist_graph.spread_tags(_similarity_graph(spark, folder))
 
 
 def artist_scenes(spark: SparkSession, folder: str) -> DataFrame:
-    """Communities of artists that mostly name one another as similar."""
+    """Communities of artists that mostly name one another as similar.
+
+    Every scene is connected and is named after its first artist in code point order.
+    """
     return artist_graph.artist_scenes(_similarity_graph(spark, folder))

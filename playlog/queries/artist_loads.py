@@ -20,14 +20,20 @@ def _table_with_actions(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 def refresh_daily_artists(
     spark: SparkSession, folder: str, as_of: date = AS_OF, now: datetime = NOW
 ) -> DataFrame:
-    """Upsert the artists played two days ago, and read the table back with what happened to each row."""
+    """Upsert the artists played two days ago, and read the table back with what happened to each row.
+
+    That is the day which the daily job has just loaded. A row is inserted, updated or kept.
+    """
     warehouse = new_warehouse(spark, folder, "artists")
     history, lookups = read_tables(spark, folder, "plays", "artist_responses")
     return _table_with_actions(warehouse, load_artists.refresh_day(warehouse, history, lookups, as_of, now))
 
 
 def backfill_all_artists(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
-    """Insert every played artist that the table lacks, and read the inserted rows back."""
+    """Insert every played artist that the table lacks, and read the inserted rows back.
+
+    It fills the gaps that the one-day refresh leaves, and changes no known artist.
+    """
     warehouse = new_warehouse(spark, folder, "artists")
     history, lookups = read_tables(spark, folder, "plays", "artist_responses")
     load_artists.backfill(warehouse, history, lookups, now)
@@ -43,7 +49,11 @@ def stage_artists(spark: SparkSession, folder: str, now: datetime = NOW) -> Data
 
 
 def upsert_artists(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
-    """Merge the staged batch into the artist table, and read it back with what happened to each row."""
+    """Merge the staged batch into the artist table, and read it back with what happened to each row.
+
+    Of several staged versions of one artist the most recently published wins, and it replaces the saved one
+    even if that is newer.
+    """
     warehouse = new_warehouse(spark, folder, "artists", "artists_stage")
     return _table_with_actions(warehouse, load_artists.upsert_staged(warehouse, now))
 
@@ -63,12 +73,18 @@ def bootstrap_artists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def artists_in_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved artists whose URL occurs in the staged batch."""
+    """The saved artists whose URL occurs in the staged batch.
+
+    Matching by URL and not by key also finds the rows that a renamed artist has left behind.
+    """
     return artists.with_staged_url(*read_tables(spark, folder, "artists", "artists_stage"))
 
 
 def duplicate_artist_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys that the staged batch holds more than once."""
+    """The keys that the staged batch holds more than once.
+
+    A key with more than one version is a conflict that the upsert has to settle.
+    """
     return artists.duplicate_keys(artists.keyed(read_table(spark, folder, "artists_stage")))
 
 

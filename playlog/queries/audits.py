@@ -11,56 +11,87 @@ from playlog.sources.tables import read_table, read_tables
 
 
 def response_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's history responses as failed, unreadable, empty or with tracks."""
+    """Each day's history responses as failed, unreadable, empty or with tracks.
+
+    Retries count as responses. A request is unanswered if none of its attempts had status 200.
+    """
     return landing_audit.response_health(read_table(spark, folder, "history_responses"))
 
 
 def track_field_census(spark: SparkSession, folder: str) -> DataFrame:
-    """Which JSON fields the landed tracks carry on each day, and how often."""
+    """Which JSON fields the landed tracks carry on each day, and how often.
+
+    A field that appears, vanishes or goes blank shows that the service has changed its format.
+    """
     return landing_audit.track_field_census(read_table(spark, folder, "history_responses"))
 
 
 def days_to_refetch(
     spark: SparkSession, folder: str, first_day: date = FIRST_LANDED_DAY, last_day: date = LAST_LANDED_DAY
 ) -> DataFrame:
-    """The listener days whose landing is missing or incomplete."""
+    """The listener days whose landing is missing or incomplete.
+
+    Each comes with the reason and the pages at fault, so that nothing else has to be fetched again.
+    """
     expected = daily_windows(read_table(spark, folder, "listeners"), last_day, not_before=first_day)
     return landing_audit.days_to_refetch(expected, read_table(spark, folder, "history_responses"))
 
 
 def reconcile_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The plays on which the landed responses and the saved history disagree."""
+    """The plays on which the landed responses and the saved history disagree.
+
+    Only listener days with a readable page are compared. A play under an outdated key shows up on both
+    sides.
+    """
     responses, history = read_tables(spark, folder, "history_responses", "plays")
     return history_audit.reconcile_history(responses, history)
 
 
 def late_play_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How late each day's plays reached the history."""
+    """How late each day's plays reached the history.
+
+    Two days are normal. The tail says how far back reruns have to go.
+    """
     return history_audit.late_play_report(read_table(spark, folder, "plays"))
 
 
 def repeated_play_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Plays that were saved twice, and different plays that collide on one key."""
+    """Plays that were saved twice, and different plays that collide on one key.
+
+    Keys join their columns without a separator, so different plays can share one.
+    """
     return history_audit.repeated_play_keys(read_table(spark, folder, "plays"))
 
 
 def artist_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The played artist names that the artist table lacks, and why."""
+    """The played artist names that the artist table lacks, and why.
+
+    A name was never requested, failed, was not found, or was found but not saved under that spelling.
+    """
     tables = read_tables(spark, folder, "plays", "artists", "artist_responses")
     return history_audit.artist_coverage_gaps(*tables)
 
 
 def trailing_window_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """Each export run's 24-hour window, and what the history holds inside it."""
+    """Each export run's 24-hour window, and what the history holds inside it.
+
+    The count is what the run's export should have held.
+    """
     runs, history = read_tables(spark, folder, "export_runs", "plays")
     return history_audit.trailing_window_plays(runs, history)
 
 
 def flat_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """What each waiting CSV file holds and lacks, and whether it was delivered before."""
+    """What each waiting CSV file holds and lacks, and whether it was delivered before.
+
+    Run it before a load, which would append the plays of a repeated file twice.
+    """
     return landing_audit.flat_file_audit(read_table(spark, folder, "flat_files"))
 
 
 def artists_to_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The artist names that were played since they were last found."""
+    """The artist names that were played since they were last found.
+
+    The daily refresh covers one day, so it misses the artists of plays that arrive late.
+    """
     return lookups.artists_to_refresh(*read_tables(spark, folder, "plays", "artist_responses"))

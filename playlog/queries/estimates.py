@@ -9,17 +9,26 @@ from playlog.sources.tables import read_table
 
 
 def approx_artist_audience(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a summary of each artist's listeners by month, and estimate their audiences from it."""
+    """Store a summary of each artist's listeners by month, and estimate their audiences from it.
+
+    The summaries can be merged, so a later load extends them without reading the history again.
+    """
     warehouse = new_warehouse(spark, folder)
     extend_audience_summaries(warehouse, read_table(spark, folder, "plays"))
     return estimates.artist_audience(warehouse.read("artist_audience"))
 
 
 def approx_daily_play_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """How many plays a listener's day holds, to size pages and request budgets."""
+    """How many plays a listener's day holds, to size pages and request budgets.
+
+    The quantiles are estimates. The counts of days, and of days with over one page, are exact.
+    """
     return estimates.daily_play_quantiles(read_table(spark, folder, "plays"))
 
 
 def approx_heavy_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """The tracks that hold at least a thousandth of all plays."""
+    """The tracks that hold at least a thousandth of all plays.
+
+    The counts are estimates from one pass over the plays.
+    """
     return estimates.heavy_tracks(read_table(spark, folder, "plays"))

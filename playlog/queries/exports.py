@@ -10,27 +10,40 @@ from playlog.sources.tables import read_table
 
 
 def export_plays_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the landed plays with their first image, leaving out markers and incomplete tracks."""
+    """Export the landed plays with their first image, leaving out markers and incomplete tracks.
+
+    Values are the service's own text, and the result is what the files give back.
+    """
     path, responses = new_folder(spark, "export"), read_table(spark, folder, "history_responses")
     exports.export_plays(responses, path, new_quarantine(spark), batch_label(NOW))
     return exports.read_plays_export(spark, path)
 
 
 def export_trailing_day_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export what each export run received for its last 24 hours."""
+    """Export what each export run received for its last 24 hours.
+
+    This is the direct way from the service to CSV, with no warehouse. The result is what the files give
+    back.
+    """
     path, runs = new_folder(spark, "export"), read_table(spark, folder, "export_runs")
     exports.export_trailing_days(runs, path, new_quarantine(spark), batch_label(NOW))
     return exports.read_trailing_export(spark, path)
 
 
 def export_flat_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every landed track with a dotted column for each field, and list the non-empty cells."""
+    """Export every landed track with a dotted column for each field, and list the non-empty cells.
+
+    The columns are found in the data, so a field that the service adds is never lost.
+    """
     responses = read_table(spark, folder, "history_responses")
     return flat_exports.read_cells(spark, flat_exports.export_tracks(responses, new_folder(spark, "export")))
 
 
 def flatten_artist_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every found artist with a dotted column for each field, and list the main fields."""
+    """Export every found artist with a dotted column for each field, and list the main fields.
+
+    The files keep what the artist table drops, such as biographies, statistics and similar artists.
+    """
     responses = read_table(spark, folder, "artist_responses")
     export = flat_exports.export_artists(responses, new_folder(spark, "export"))
     return flat_exports.read_artist_profiles(spark, export)

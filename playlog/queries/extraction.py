@@ -21,7 +21,10 @@ from playlog.sources.tables import read_table
 
 
 def daily_request_windows(spark: SparkSession, folder: str, last_day: date = LAST_LANDED_DAY) -> DataFrame:
-    """Plan a backfill: one request window per listener and day since their first."""
+    """Plan a backfill: one request window per listener and day since their first.
+
+    A backfill is then one job over a table of requests, and not one run for each missed day.
+    """
     return daily_windows(read_table(spark, folder, "listeners"), last_day)
 
 
@@ -32,7 +35,10 @@ def extract_history(
     first_day: date = FIRST_LANDED_DAY,
     last_day: date = LAST_LANDED_DAY,
 ) -> DataFrame:
-    """Fetch and land every listener's days page by page, and account for each requested page."""
+    """Fetch and land every listener's days page by page, and account for each requested page.
+
+    A page is tried up to four times. Without a ``service``, the folder's logged responses are replayed.
+    """
     archive = new_folder(spark, "raw")
     days = daily_windows(read_table(spark, folder, "listeners"), last_day, not_before=first_day)
     service = service or recorded_service(spark, folder, "history_responses")
@@ -47,7 +53,11 @@ def extract_history(
 
 
 def fetch_artist_info(spark: SparkSession, folder: str, service: Service | None = None) -> DataFrame:
-    """Look up every played artist name once, land the answers, and say how each lookup ended."""
+    """Look up every played artist name once, land the answers, and say how each lookup ended.
+
+    The service may answer under another name than was asked for. Without a ``service``, the folder's logged
+    responses are replayed.
+    """
     names = artist_names(read_table(spark, folder, "plays"))
     service = service or recorded_service(spark, folder, "artist_responses")
     return parse_lookups(extract.extract_artists(service, names, new_folder(spark, "raw"))).select(
@@ -60,7 +70,11 @@ def fetch_artist_info(spark: SparkSession, folder: str, service: Service | None
 
 
 def reland_and_scan_raw(spark: SparkSession, folder: str, rerun_from: date = date(2024, 3, 25)) -> DataFrame:
-    """Land each page's first answer, rerun the later days with their last, and fingerprint the archive."""
+    """Land each page's first answer, rerun the later days with their last, and fingerprint the archive.
+
+    Each body's length and digest show that the archive keeps it byte for byte, and that a rerun touches
+    only its own days.
+    """
     archive = new_folder(spark, "raw")
     answers = read_table(spark, folder, "history_responses").where(succeeded() & F.col("body").isNotNull())
     raw_archive.land_days(first_per_group(answers, PAGE_KEY, ["fetched_at", "response_id"]), archive)

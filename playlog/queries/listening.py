@@ -12,22 +12,34 @@ from playlog.sources.tables import read_table, read_tables
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Daytime plays by year and weekday."""
+    """Daytime plays by year and weekday.
+
+    Daytime is 08:00 to 21:59 at five hours ahead of UTC. The quietest weekday comes first.
+    """
     return listening.weekday_profile(read_table(spark, folder, "plays"))
 
 
 def weekday_profile_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The weekday profile straight from the raw responses, with no saved history."""
+    """The weekday profile straight from the raw responses, with no saved history.
+
+    It counts the plays that a load would stage, so a batch can be looked at before it is loaded.
+    """
     return listening.weekday_profile(plays_in_responses(read_table(spark, folder, "history_responses")))
 
 
 def latest_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten newest plays, with a song label and local time."""
+    """The ten newest plays, with a song label and local time.
+
+    A quick check that loads are arriving. Undated plays come first, where they will be noticed.
+    """
     return listening.latest_plays(read_table(spark, folder, "plays"))
 
 
 def plays_on_day(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The artist of every play made two days ago."""
+    """The artist of every play made two days ago.
+
+    That is the day which the daily job loads on ``as_of``. Repeats are kept.
+    """
     return listening.artists_on_load_day(read_table(spark, folder, "plays"), as_of)
 
 
@@ -44,53 +56,84 @@ def daytime_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_plays_per_listener(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listener's ten newest plays, in their own local time."""
+    """Each listener's ten newest plays, in their own local time.
+
+    A listener without a known offset is taken to be five hours ahead of UTC.
+    """
     plays, accounts = read_tables(spark, folder, "plays", "listeners")
     return listeners.latest_plays_per_listener(plays, accounts)
 
 
 def top_artists_per_listener(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listener's ten most played artists of each year."""
+    """Each listener's ten most played artists of each year.
+
+    The number of days tells a habit from a binge. Shares are of all the listener's plays of named artists
+    that year.
+    """
     return listeners.top_artists_per_listener(read_table(spark, folder, "plays"))
 
 
 def listening_clock(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listener's plays by local weekday and hour."""
+    """Each listener's plays by local weekday and hour.
+
+    Only hours with a play have a row, and a listener's shares add up to 1.
+    """
     plays, accounts = read_tables(spark, folder, "plays", "listeners")
     return listeners.listening_clock(plays, accounts)
 
 
 def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listener's sessions of continuous listening."""
+    """Each listener's sessions of continuous listening.
+
+    A session ends after more than 30 minutes without a play, and may cross midnight.
+    """
     return listeners.listening_sessions(read_table(spark, folder, "plays"))
 
 
 def listening_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listener's unbroken runs of days with music."""
+    """Each listener's unbroken runs of days with music.
+
+    Days are the listener's local ones. Each streak comes with the length of the silence before it.
+    """
     plays, accounts = read_tables(spark, folder, "plays", "listeners")
     return listeners.listening_streaks(plays, accounts)
 
 
 def monthly_artist_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each listener's month goes to artists new to them."""
+    """How much of each listener's month goes to artists new to them.
+
+    An artist is new for the whole month in which the listener first played them.
+    """
     return listeners.monthly_artist_discovery(read_table(spark, folder, "plays"))
 
 
 def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """How many listeners of each weekly cohort keep playing."""
+    """How many listeners of each weekly cohort keep playing.
+
+    A cohort is the week of a listener's first play. Weeks in which none of it played have a row too.
+    """
     return audience.listener_retention(read_table(spark, folder, "plays"))
 
 
 def rolling_active_listeners(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily, 7-day and 28-day counts of active listeners."""
+    """Daily, 7-day and 28-day counts of active listeners.
+
+    The counts are exact, and every date of the history has a row.
+    """
     return audience.rolling_active_listeners(read_table(spark, folder, "plays"))
 
 
 def weekly_track_chart(spark: SparkSession, folder: str) -> DataFrame:
-    """The weekly top 100 tracks, with each one's place in the week before."""
+    """The weekly top 100 tracks, with each one's place in the week before.
+
+    Tracks rank by listeners before plays, so that one fan cannot carry a track into the chart.
+    """
     return charts.weekly_track_chart(read_table(spark, folder, "plays"))
 
 
 def catalog_play_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Plays and audiences of every song, album and artist, and overall."""
+    """Plays and audiences of every song, album and artist, and overall.
+
+    Audiences cannot be added up from a finer grain, so each grain is counted on its own.
+    """
     return charts.catalog_play_totals(read_table(spark, folder, "plays"))

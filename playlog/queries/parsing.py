@@ -13,7 +13,10 @@ from playlog.sources.tables import read_table
 
 
 def landed_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every track of each page's latest response as text, flagged if it is a marker or is incomplete."""
+    """Every track of each page's latest response as text, flagged if it is a marker or is incomplete.
+
+    Nothing is parsed or dropped, so this is the place to look when a play is missing from an export.
+    """
     pages = tracks.split_pages(latest_pages(read_table(spark, folder, "history_responses")))
     return tracks.check_completeness(tracks.explode_tracks(pages)).select(
         "response_id", "track_index", *PLAY_COLUMNS, "image_url", "is_marker", "reason"
@@ -21,7 +24,10 @@ def landed_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the landed tracks that cannot be staged, and list them with the reason."""
+    """Quarantine the landed tracks that cannot be staged, and list them with the reason.
+
+    A track is undated, has a bad time or streamable flag, or lies outside its page's day.
+    """
     columns = ("response_id", "track_index", "user_name", "window_day", "reason", "song_name", "time_text")
     pages = tracks.split_pages(latest_pages(read_table(spark, folder, "history_responses")))
     rejects = tracks.rejected(tracks.check_tracks(pages))
@@ -31,7 +37,10 @@ def rejected_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every artist response as found, unknown, unreadable or failed, with the artist if it was found."""
+    """Every artist response as found, unknown, unreadable or failed, with the artist if it was found.
+
+    Absent text is empty, an absent tag list has no items, and an absent or bad time is null.
+    """
     found = F.col("outcome") == "found"
     return parse_lookups(read_table(spark, folder, "artist_responses")).select(
         "response_id",

@@ -15,7 +15,11 @@ from playlog.warehouse import Warehouse
 
 
 def daily_listening_load(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
-    """Run the whole daily job on all landed responses, and list the keys it wrote to each table."""
+    """Run the whole daily job on all landed responses, and list the keys it wrote to each table.
+
+    Bodies are landed, their unseen plays appended, and the artists of those days upserted. Bad responses,
+    tracks and lookups are quarantined and stop nothing.
+    """
     warehouse = new_warehouse(spark, folder, "plays", "artists")
     responses = read_table(spark, folder, "history_responses")
     return run_daily_load(warehouse, responses, read_table(spark, folder, "artist_responses"), now).changes()
@@ -32,28 +36,41 @@ def stage_plays(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFr
 def load_play_history(
     spark: SparkSession, folder: str, now: datetime = NOW, strict: bool = False
 ) -> DataFrame:
-    """Append the unseen plays of the landed responses, and read them back from the history."""
+    """Append the unseen plays of the landed responses, and read them back from the history.
+
+    With ``strict``, a failed response or a bad time or streamable flag stops the load before any table
+    changes.
+    """
     warehouse = new_warehouse(spark, folder, "plays")
     load_plays.load_responses(warehouse, read_table(spark, folder, "history_responses"), now, strict)
     return warehouse.read_own("plays").select(*TABLES["plays"])
 
 
 def load_flat_csv(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
-    """Append the unseen plays of the flattened CSV files, and read them back from the history."""
+    """Append the unseen plays of the flattened CSV files, and read them back from the history.
+
+    Each file is read by its own header, because the columns are whatever that day's JSON held.
+    """
     warehouse = new_warehouse(spark, folder, "plays")
     load_plays.load_csv_files(warehouse, read_table(spark, folder, "flat_files"), now)
     return warehouse.read_own("plays").select(*TABLES["plays"])
 
 
 def append_new_plays(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
-    """Append the staged batch's unseen plays, and read the whole history back."""
+    """Append the staged batch's unseen plays, and read the whole history back.
+
+    The batch is compared only with the history, so its repeats all load, as do rows without a key.
+    """
     warehouse = new_warehouse(spark, folder, "plays", "plays_stage")
     load_plays.append_staged(warehouse, now)
     return warehouse.read("plays").select(*TABLES["plays"])
 
 
 def append_distinct_plays(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
-    """Append each of the staged batch's unseen plays once, and list them with how often each was staged."""
+    """Append each of the staged batch's unseen plays once, and list them with how often each was staged.
+
+    This is the load for sources that deliver twice. Rows without a key go to the quarantine.
+    """
     warehouse = new_warehouse(spark, folder, "plays", "plays_stage")
     load_plays.quarantine_keyless(warehouse, batch_label(now))
     return load_plays.append_staged_once(warehouse, now).select(*TABLES["plays"], "n_staged")
@@ -62,7 +79,11 @@ def append_distinct_plays(spark: SparkSession, folder: str, now: datetime = NOW)
 def catch_up_after_stop(
     spark: SparkSession, folder: str, stop_at: date = date(2024, 3, 24), now: datetime = NOW
 ) -> DataFrame:
-    """Catch up on all landed days, stopping between the append and the record of one, then restarting."""
+    """Catch up on all landed days, stopping between the append and the record of one, then restarting.
+
+    The result has each day's staged plays and its history rows before and after. They are those of an
+    uninterrupted load.
+    """
     responses = read_table(spark, folder, "history_responses")
     stopped = new_warehouse(spark, folder, "plays")
     catch_up.catch_up(stopped, responses, now, through=stop_at, keep_going=lambda day: day < stop_at)
@@ -72,19 +93,28 @@ def catch_up_after_stop(
 
 
 def bootstrap_play_history(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
-    """Create the history from the staged batch, stored by day, and read it back."""
+    """Create the history from the staged batch, stored by day, and read it back.
+
+    Every staged row is kept. Undated ones get a partition of their own.
+    """
     warehouse = new_warehouse(spark, folder)
     maintenance.bootstrap_history(warehouse, read_table(spark, folder, "plays_stage"), now)
     return warehouse.read("plays")
 
 
 def rekey_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """Recompute every key in the history, and list the rows whose key changed."""
+    """Recompute every key in the history, and list the rows whose key changed.
+
+    Loads compare stored keys, so a play under an outdated key would be appended a second time.
+    """
     return maintenance.rekey_history(new_warehouse(spark, folder, "plays"))
 
 
 def partition_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the history into one partition per day of play, and read it back with that day."""
+    """Rewrite the history into one partition per day of play, and read it back with that day.
+
+    Afterwards a load or report of some days opens no file of any other.
+    """
     warehouse = new_warehouse(spark, folder, "plays")
     maintenance.compact_history(warehouse)
     return warehouse.read("plays")

@@ -12,31 +12,50 @@ CUTOFF = date(2024, 3, 4)
 
 
 def recommend_artists(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Ten unheard artists for every listener."""
+    """Ten unheard artists for every listener.
+
+    They are what listeners of like taste play most widely, going by the plays before ``cutoff``.
+    """
     return recommendations.recommend_artists(read_table(spark, folder, "plays"), cutoff)
 
 
 def listener_taste_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Listeners in eight segments, by the tags of what they play."""
+    """Listeners in eight segments, by the tags of what they play.
+
+    A large distance marks a listener whom their segment describes poorly.
+    """
     plays, artists = read_tables(spark, folder, "plays", "artists")
     return segments.taste_segments(plays, artists)
 
 
 def predict_listener_lapse(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Each listener's chance of playing nothing in the next two weeks."""
+    """Each listener's chance of playing nothing in the next two weeks.
+
+    The two weeks start on ``cutoff``, and only earlier plays are used.
+    """
     return lapse.lapse_probabilities(read_table(spark, folder, "plays"), cutoff)
 
 
 def predict_artist_tag(spark: SparkSession, folder: str) -> DataFrame:
-    """A main tag for untagged artists, learned from biographies."""
+    """A main tag for untagged artists, learned from biographies.
+
+    A quarter of the tagged artists is held out and predicted too, so that the result shows its own
+    accuracy.
+    """
     return tagger.predict_main_tags(read_table(spark, folder, "artist_responses"))
 
 
 def forecast_artist_plays(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Next week's plays of every artist."""
+    """Next week's plays of every artist.
+
+    The week starts on ``cutoff``, and only earlier plays are used.
+    """
     return forecast.forecast_artist_plays(read_table(spark, folder, "plays"), cutoff)
 
 
 def track_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """A vector for every track, for radio and next-track suggestions."""
+    """A vector for every track, for radio and next-track suggestions.
+
+    Tracks that are played among the same neighbours get a high dot product. Every vector has length 1.
+    """
     return embeddings.track_embeddings(read_table(spark, folder, "plays"))

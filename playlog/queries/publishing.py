@@ -13,7 +13,10 @@ DATABASE_URL_SETTING = "spark.playlog.database.url"
 
 
 def unsaved_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish and read the view of the staged plays that the history does not hold yet."""
+    """Publish and read the view of the staged plays that the history does not hold yet.
+
+    These are the rows that the next append would add.
+    """
     namespace = new_namespace_over(spark, folder, "plays_stage", "plays")
     view, *tables = (catalog.full_name(namespace, name) for name in ("unsaved_plays", "plays_stage", "plays"))
     views.publish_unsaved_plays(spark, view, *tables)
@@ -21,7 +24,10 @@ def unsaved_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unsaved_artists(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish and read the view of the staged artists that the artist table does not hold yet."""
+    """Publish and read the view of the staged artists that the artist table does not hold yet.
+
+    These are the rows whose key the next upsert would insert.
+    """
     namespace = new_namespace_over(spark, folder, "artists_stage", "artists")
     names = ("unsaved_artists", "artists_stage", "artists")
     view, *tables = (catalog.full_name(namespace, name) for name in names)
@@ -30,7 +36,10 @@ def unsaved_artists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """Comment the columns of the history and the artist table, and read the dictionary from the catalog."""
+    """Comment the columns of the history and the artist table, and read the dictionary from the catalog.
+
+    The comments are stored with the tables, where any SQL client finds them.
+    """
     namespace = new_namespace_over(spark, folder, *COLUMN_COMMENTS)
     for table, comments in COLUMN_COMMENTS.items():
         catalog.comment_columns(spark, catalog.full_name(namespace, table), comments)
@@ -38,7 +47,10 @@ def column_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migrate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the warehouse under its earlier names, migrate it, and count the rows behind each final name."""
+    """Create the warehouse under its earlier names, migrate it, and count the rows behind each final name.
+
+    The counts show that the renames lose no rows and leave the view of unsaved plays working.
+    """
     warehouse = new_warehouse(spark, folder, names=migration.EARLIER_NAMES)
     with warehouse.writing():
         for table in migration.RENAMED_TABLES:

@@ -10,7 +10,10 @@ from playlog.streaming import ingest, play_reports
 
 
 def stream_history_ingest(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
-    """Ingest the history responses as they land, and read the added plays from the history."""
+    """Ingest the history responses as they land, and read the added plays from the history.
+
+    Each play is added once, however many responses hold it, and the artists of its day are refreshed.
+    """
     warehouse = new_warehouse(spark, folder, "plays", "artists")
     responses = stream_table(spark, folder, "history_responses")
     lookups = read_table(spark, folder, "artist_responses")
@@ -19,7 +22,10 @@ def stream_history_ingest(spark: SparkSession, folder: str, now: datetime = NOW)
 
 
 def stream_artist_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the artist table current from the lookup responses, and read it back."""
+    """Keep the artist table current from the lookup responses, and read it back.
+
+    The response that was fetched last wins, in whatever order responses arrive.
+    """
     warehouse = new_warehouse(spark, folder, "artists")
     lookups = stream_table(spark, folder, "artist_responses")
     set_aside = ingest.start_lookup_quarantine(lookups, warehouse)
@@ -29,7 +35,10 @@ def stream_artist_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_now_playing(spark: SparkSession, folder: str) -> DataFrame:
-    """Track what each listener was last seen playing."""
+    """Track what each listener was last seen playing.
+
+    It uses the markers that the loads drop. A listener is still playing if no later page came without one.
+    """
     warehouse = new_warehouse(spark, folder)
     ingest.start_now_playing(stream_table(spark, folder, "history_responses"), warehouse).awaitTermination()
     return warehouse.read("now_playing")
@@ -43,14 +52,20 @@ def stream_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_artist_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each artist's daily plays current as plays arrive."""
+    """Keep each artist's daily plays current as plays arrive.
+
+    A late play corrects its own day, however old that is.
+    """
     warehouse = new_warehouse(spark, folder)
     play_reports.start_daily_artist_plays(stream_table(spark, folder, "plays"), warehouse).awaitTermination()
     return play_reports.read_daily_artist_plays(warehouse)
 
 
 def stream_listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep listening sessions current as plays arrive."""
+    """Keep listening sessions current as plays arrive.
+
+    A late play may lengthen a session or join two.
+    """
     warehouse = new_warehouse(spark, folder)
     play_reports.start_sessions(stream_table(spark, folder, "plays"), warehouse).awaitTermination()
     return play_reports.read_sessions(warehouse)

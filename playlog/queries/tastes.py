@@ -7,45 +7,70 @@ from playlog.sources.tables import read_table, read_tables
 
 
 def plays_with_artist_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """Every play with its saved artist and tags."""
+    """Every play with its saved artist and tags.
+
+    Several saved artists may share a name. One is chosen, so the result has exactly one row per play.
+    """
     plays, artists = read_tables(spark, folder, "plays", "artists")
     return tags.plays_with_artist_tags(plays, artists)
 
 
 def plays_with_tags_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Every play with the tags that were known for its artist when it was played."""
+    """Every play with the tags that were known for its artist when it was played.
+
+    Later lookups never change a row, so the result is safe to learn from.
+    """
     plays, lookups = read_tables(spark, folder, "plays", "artist_responses")
     return tags.plays_with_tags_as_of(plays, lookups)
 
 
 def artist_tag_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The history of each artist's tags, which the upsert overwrites."""
+    """The history of each artist's tags, which the upsert overwrites.
+
+    One row per run of lookups with the same tag list, with the time span in which it held.
+    """
     return tags.artist_tag_history(read_table(spark, folder, "artist_responses"))
 
 
 def monthly_tag_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Which tags are listened to, month by month."""
+    """Which tags are listened to, month by month.
+
+    A play counts for every tag of its artist, so a month's shares may add up to more than 1.
+    """
     plays, artists = read_tables(spark, folder, "plays", "artists")
     return tags.monthly_tag_share(plays, artists)
 
 
 def tag_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
-    """The tags that go together on artists."""
+    """The tags that go together on artists.
+
+    A pair needs two artists in common. A lift above 1 means that the tags meet more often than by chance.
+    """
     return tags.tag_cooccurrence(read_table(spark, folder, "artists"))
 
 
 def artist_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Which artist listeners move to next."""
+    """Which artist listeners move to next.
+
+    A move is two neighbouring plays of different artists at most 30 minutes apart.
+    """
     return affinity.artist_transitions(read_table(spark, folder, "plays"))
 
 
 def co_listened_artists(spark: SparkSession, folder: str) -> DataFrame:
-    """For every artist, the ten whose audience overlaps theirs most."""
+    """For every artist, the ten whose audience overlaps theirs most.
+
+    Overlap is the exact Jaccard index of two audiences that share at least two listeners.
+    """
     return affinity.co_listened_artists(read_table(spark, folder, "plays"))
 
 
 def approx_similar_listeners(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of listeners who play much the same artists."""
+    """Pairs of listeners who play much the same artists.
+
+    Both have five artists or more and a Jaccard index of at least 0.4. A pair may rarely be missed, but
+    every figure is exact.
+    """
     return affinity.similar_listeners(read_table(spark, folder, "plays"))
 
 
