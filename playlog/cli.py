@@ -96,10 +96,10 @@ def _daily(run: Run) -> None:
 
 
 def _fetch(run: Run) -> None:
-    """Fetch a range of days for all listeners into the raw archive."""
+    """Fetch, for all listeners, the days of a range that the raw archive does not have yet."""
     windows = run.windows(run.options.first_day, run.options.last_day)
     with run.warehouse.writing():
-        extract.extract_history(run.service, windows, run.warehouse.history_archive)
+        extract.extract_missing_days(run.service, windows, run.warehouse.history_archive)
 
 
 def _refetch(run: Run) -> None:

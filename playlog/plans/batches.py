@@ -1,7 +1,7 @@
-"""What the loads have in common: a label for each batch, and strict mode."""
+"""What the loads have in common: a label for each batch, steps of days, and strict mode."""
 
 from collections.abc import Collection
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def batch_label(now: datetime) -> str:
     return f"{now.astimezone(UTC):%Y%m%dT%H%M%S}"
 
 
+def in_steps(days: list[date], days_per_step: int) -> list[list[date]]:
+    """The days cut into steps, each of which is finished before the next begins."""
+    return [days[start : start + days_per_step] for start in range(0, len(days), days_per_step)]
+
+
 def fail_on(rejects: DataFrame, reasons: Collection[str]) -> None:
     """Raise if any row was rejected for one of the reasons."""
     example = rejects.where(F.col("reason").isin(*reasons)).drop("raw").first()

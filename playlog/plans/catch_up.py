@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playlog.operators.plays import distinct_days, listen_date, on_days, stamped
 from playlog.operators.responses import latest_pages
 from playlog.plans import load_plays
+from playlog.plans.batches import in_steps
 from playlog.sources.scratch import temporary_results
 from playlog.warehouse import Warehouse
 
@@ -57,8 +58,7 @@ def catch_up(
     recorded: list[date] = []
     with warehouse.writing():
         pending = [day for day in pending_days(warehouse, responses) if day <= through]
-        for start in range(0, len(pending), days_per_step):
-            step = pending[start : start + days_per_step]
+        for step in in_steps(pending, days_per_step):
             _load_days(warehouse, responses, step, now)
             done = list(takewhile(keep_going, step))
             if done:

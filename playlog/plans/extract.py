@@ -1,16 +1,26 @@
 """Fetching from the service and landing what it answers."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.json_text import total_pages
 from playlog.operators.columns import compute_once
+from playlog.operators.plays import distinct_days
 from playlog.operators.responses import succeeded
 from playlog.operators.windows import day_bounds, trailing_windows
+from playlog.plans.batches import in_steps
 from playlog.schemas import TABLES
 from playlog.sources import raw_archive
+from playlog.sources.scratch import temporary_results
 from playlog.sources.service import Service
 
+log = logging.getLogger(__name__)
+
+DAYS_PER_STEP = 7
+
 
 def fetch_days(service: Service, days: DataFrame) -> DataFrame:
     """Fetch every page of each ``user_name`` and ``window_day``: one row per page, with its last response.
@@ -33,6 +43,22 @@ def extract_history(service: Service, days: DataFrame, archive: str) -> DataFram
     return responses
 
 
+def extract_missing_days(
+    service: Service, days: DataFrame, archive: str, days_per_step: int = DAYS_PER_STEP
+) -> list[date]:
+    """Extract the days that the archive lacks altogether, oldest first, and return them.
+
+    Each step is landed before the next begins, so a backfill that was stopped goes on where it left off.
+    """
+    landed = raw_archive.landed_days(days.sparkSession, archive)
+    missing = [day for day in distinct_days(days, F.col("window_day")) if day not in landed]
+    for step in in_steps(missing, days_per_step):
+        with temporary_results(days.sparkSession):
+            extract_history(service, days.where(F.col("window_day").isin(step)), archive)
+        log.info("fetched the days from %s through %s", step[0], step[-1])
+    return missing
+
+
 def refetch_days(service: Service, days: DataFrame, archive: str) -> DataFrame:
     """Fetch some listeners' days again. Pages of other listeners, and pages that fail, stay as landed."""
     responses = fetch_days(service, days)

@@ -1,5 +1,6 @@
 """Writing and reading folders that are partitioned by a column."""
 
+import re
 import secrets
 from collections.abc import Collection
 from datetime import date
@@ -46,13 +47,19 @@ def read_folder(
     return (reader or spark.read.format("parquet")).schema(schema).load(path)
 
 
+def stored_days(spark: SparkSession, path: str, column: str) -> set[date]:
+    """The days that have a partition in a folder."""
+    matches = (re.fullmatch(rf"{column}=([\d-]+)", name) for name in files.children(spark, path))
+    return {date.fromisoformat(match[1]) for match in matches if match}
+
+
 def read_days(
     spark: SparkSession, path: str, schema: str, column: str, days: Collection[date] | None = None
 ) -> DataFrame:
     """Read Parquet files partitioned by day: all, or the chosen days without listing any other's files."""
     if days is None:
         return read_folder(spark, path, schema)
-    chosen = sorted({f"{column}={day}" for day in days}.intersection(files.children(spark, path)))
+    chosen = [f"{path}/{column}={day}" for day in sorted(stored_days(spark, path, column).intersection(days))]
     if not chosen:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{name}" for name in chosen))
+    return spark.read.schema(schema).option("basePath", path).parquet(*chosen)

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from playlog.functions.times import day_of, utc_wall_time
 from playlog.operators.plays import distinct_days
 from playlog.schemas import PAGE_KEY, TABLES, ddl
-from playlog.sources.partitions import appending, by_partition, read_days, read_folder, replacing_partitions
+from playlog.sources.partitions import (
+    appending,
+    by_partition,
+    read_days,
+    read_folder,
+    replacing_partitions,
+    stored_days,
+)
 from playlog.sources.scratch import materialize
 
 _PAGE_COLUMNS = TABLES["history_responses"]
@@ -28,6 +35,11 @@ def land_pages(pages: DataFrame, path: str) -> None:
     land_days(materialize(others.unionByName(pages.select(*_PAGE_COLUMNS))), path)
 
 
+def landed_days(spark: SparkSession, path: str) -> set[date]:
+    """The days that the archive has any page of."""
+    return stored_days(spark, path, "window_day")
+
+
 def scan_days(spark: SparkSession, path: str, days: Collection[date] | None = None) -> DataFrame:
     """The landed pages of all days, or of the chosen days without listing the files of any other."""
     return read_days(spark, path, ddl(_PAGE_COLUMNS), "window_day", days)

@@ -35,5 +35,7 @@ def migrate(warehouse: Warehouse) -> Warehouse:
         for table in RENAMED_TABLES:
             rename("TABLE", table)
         # Spark stores a view as text, which still names the earlier tables.
-        views.publish_unsaved_plays(spark, present["unsaved_plays"], present["plays_stage"], present["plays"])
-    return Warehouse(spark, warehouse.root, namespace)
+        migrated = Warehouse(spark, warehouse.root, namespace)
+        stage, history = migrated.identifier("plays_stage"), migrated.identifier("plays")
+        views.publish_unsaved_plays(spark, present["unsaved_plays"], stage, history)
+    return migrated

@@ -117,6 +117,11 @@ def test_artists_are_published_to_the_database_in_the_environment(warehouse, run
     assert values(database.read(warehouse.spark, "artists", artists.schema)) == values(artists)
 
 
+def test_migrating_with_nothing_to_rename_is_no_error(spark, warehouse, run):
+    run("migrate")
+    assert spark.table(f"{warehouse.namespace}.unsaved_plays").isEmpty()
+
+
 def test_a_query_writes_its_result(spark, tmp_path):
     add_file(tmp_path, "plays", [play()])
     cli.main(["query", "weekday_profile", str(tmp_path), "--output", str(tmp_path / "result")], spark)

@@ -107,6 +107,16 @@ def test_a_rerun_replaces_only_its_days_and_a_refetch_only_its_pages(spark, tmp_
     assert values(raw_archive.scan_days(spark, archive), "body") == ["ann\r\n", "bob again", "other day"]
 
 
+def test_a_backfill_fetches_only_the_days_that_are_not_landed(spark, tmp_path):
+    first_day, archive = date(2024, 3, 29), str(tmp_path / "raw")
+    raw_archive.land_days(table(spark, "history_responses", [page("landed", day=DAY_BEFORE)]), archive)
+    windows = daily_windows(table(spark, "listeners", [{"user_name": "ann", "first_day": first_day}]), DAY)
+    stub = StubService(tmp_path, {("ann", 1): [(200, "fetched")]})
+    assert extract.extract_missing_days(stub.service, windows, archive, days_per_step=1) == [first_day, DAY]
+    assert extract.extract_missing_days(stub.service, windows, archive) == []
+    assert values(raw_archive.scan_days(spark, archive), "body") == ["fetched", "fetched", "landed"]
+
+
 def test_a_scan_of_chosen_days_lists_no_other(spark, tmp_path):
     responses = table(spark, "history_responses", [page("wanted"), page("other", day=DAY_BEFORE)])
     raw_archive.land_days(responses, str(tmp_path))
