@@ -43,6 +43,7 @@ class Warehouse:
         self._names = dict(names or {})
         self._wait_seconds = wait_seconds
         self._declared: dict[str, Version] = {}
+        self._up_to_date: set[str] = set()
         self._turn = threading.RLock()
         self._lease: Lease | None = None
         catalog.create_namespace(spark, namespace, self.root)
@@ -60,7 +61,7 @@ class Warehouse:
                     yield
                 finally:
                     self._lease = None
-                    self._declared.clear()
+                    self._up_to_date.clear()
 
     def identifier(self, table: str) -> str:
         """The name by which SQL finds a table."""
@@ -73,7 +74,7 @@ class Warehouse:
 
     def read_own(self, table: str) -> DataFrame:
         """The rows that the warehouse itself stores of a table: all but the adopted ones."""
-        return self.spark.table(self._own_name(table))
+        return self.spark.table(self._own_name(table, self._declare(table)))
 
     def require_empty(self, table: str) -> None:
         """Raise if a table has any row."""
@@ -92,14 +93,14 @@ class Warehouse:
             self.require_empty(table)
             versions = self.versions(table)
             versions.publish(Version(versions.next_folder(), adopted=files.qualified(self.spark, path)))
-            self._declared.pop(table, None)
+            self._up_to_date.discard(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
         with self.writing():
-            folder = self._declare(table).folder
-            appending(self._stored_form(table, rows)).parquet(folder, partitionBy=PARTITIONED_BY.get(table))
-            catalog.refresh(self.spark, self._own_name(table), table)
+            version, writer = self._declare(table), appending(self._stored_form(table, rows))
+            writer.parquet(version.folder, partitionBy=PARTITIONED_BY.get(table))
+            catalog.refresh(self.spark, self._own_name(table, version), table)
 
     def stage(self, table: str, rows: DataFrame) -> None:
         """Replace the content of a staging table, in place. No rows leave it empty."""
@@ -121,7 +122,7 @@ class Warehouse:
             self._lease.check()
             self.versions(table).publish(Version(folder))
             log.info("published %s at %s", table, folder)
-            self._declared.pop(table, None)
+            self._up_to_date.discard(table)
             self._declare(table)
 
     def publish_views(self) -> None:
@@ -143,32 +144,35 @@ class Warehouse:
     def _name(self, table: str) -> str:
         return catalog.full_name(self.namespace, self._names.get(table, table))
 
-    def _own_name(self, table: str) -> str:
-        return self._name(f"{table}_appended" if self._declare(table).adopted else table)
+    def _own_name(self, table: str, version: Version) -> str:
+        return self._name(f"{table}_appended" if version.adopted else table)
 
     def _stored_form(self, table: str, rows: DataFrame) -> DataFrame:
         rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in STORED_COLUMNS[table].items()))
         return by_partition(rows, PARTITIONED_BY[table]) if table in PARTITIONED_BY else rows
 
     def _declare(self, table: str) -> Version:
-        """Point the catalog at the table's current version.
+        """Bring the catalog up to date with the table's current version and files.
 
-        Another run may change that at any time, so the answer is remembered only while the lease is held.
+        Another run may change those at any time, so they are trusted only while the lease is held.
         """
         with self._turn:
-            if table in self._declared:
-                return self._declared[table]
-            version = self.versions(table).current()
-            files.create_folder(self.spark, version.folder)
-            self._point_catalog(table, version)
-            if self._lease:
+            if table not in self._up_to_date:
+                version = self.versions(table).current()
+                if version == self._declared.get(table):
+                    catalog.refresh(self.spark, self._own_name(table, version), table)
+                else:
+                    self._point_catalog(table, version)
                 self._declared[table] = version
-            return version
+            if self._lease:
+                self._up_to_date.add(table)
+            return self._declared[table]
 
     def _point_catalog(self, table: str, version: Version) -> None:
         """All tables are external, so dropping one of their names keeps its files."""
         spark, path = self.spark, self.versions(table).path
         name, adopted, appended = (self._name(table + part) for part in ("", "_adopted", "_appended"))
+        files.create_folder(spark, version.folder)
         if version.adopted:
             if catalog.is_inside(spark, name, path):
                 spark.sql(f"DROP TABLE {name}")

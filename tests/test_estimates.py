@@ -75,6 +75,18 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, folder, exact):
         assert sum(count <= estimate for count in counts) >= (quantile - 0.001) * n_days
 
 
+def test_quantiles_of_a_few_days_are_exact(spark):
+    days = {"ann": 1, "bob": 2, "eve": 200, "joe": 201}
+    plays = [play(user=user, artist=None) for user, count in days.items() for _ in range(count)]
+    quantiles = estimates.daily_play_quantiles(table(spark, "plays", [*plays, play(time=None)]))
+    assert values(quantiles, "quantile_name", "n_days", "n_over_page", "plays_per_day") == [
+        ("p50", 4, 1, 2),
+        ("p90", 4, 1, 201),
+        ("p99", 4, 1, 201),
+        ("p999", 4, 1, 201),
+    ]
+
+
 def check_heavy_tracks(reported, counts):
     total = sum(counts.values())
     heavy = {track for track, count in counts.items() if count >= 0.001 * total}
