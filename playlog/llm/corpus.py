@@ -44,6 +44,11 @@ def texts_by_id(documents: DataFrame, id_column: str, text_column: str) -> DataF
     return one_row_per_id(texts_of(documents, id_column, text_column), "doc_id", F.col("text"))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that a trial run has the plan of a full one."""
+    return rows.hint("merge")
+
+
 def part_of(group: Column | str, member: Column | str, n_parts: Column | str) -> Column:
     """A number for the part of its group that a member falls in. It depends on nothing but the arguments."""
     return F.xxhash64(group, F.pmod(F.xxhash64(member), n_parts))

@@ -35,7 +35,15 @@ from playlog.llm.arrays import (
     run_offsets,
     salted,
 )
-from playlog.llm.corpus import in_blocks, one_row_per_id, texts_by_id, texts_of, valid_text, working_space
+from playlog.llm.corpus import (
+    in_blocks,
+    never_broadcast,
+    one_row_per_id,
+    texts_by_id,
+    texts_of,
+    valid_text,
+    working_space,
+)
 from playlog.llm.dart_minhash import dart_signatures
 from playlog.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, map_groups
 from playlog.llm.words import BETWEEN_SPACES, split_words
@@ -194,7 +202,7 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         followers = materialize(followers)
 
         as_sets = partial(_as_sets, similarity=similarity)
-        candidates = texts.join(followers, "doc_id", "left_semi")
+        candidates = texts.join(never_broadcast(followers), "doc_id", "left_semi")
         sets = materialize(map_batches(candidates, as_sets, "doc_id bigint, elements binary"))
         links = _links_in(_seats_with_leaders(followers, similarity.block_size), sets, similarity.threshold)
         seats = _seats_for_the_rest(memberships, followers, links, similarity.block_size)
@@ -229,4 +237,4 @@ def without_near_duplicates(
     """The first document of each of the `near_duplicate_classes`, in all its columns."""
     documents = one_row_per_id(documents, id_column, valid_text(text_column))
     kept = _classes(texts_of(documents, id_column, text_column), similarity).where("kept")
-    return documents.join(kept, documents[id_column] == kept["doc_id"], "left_semi")
+    return documents.join(never_broadcast(kept), documents[id_column] == kept["doc_id"], "left_semi")

@@ -36,7 +36,15 @@ from playlog.llm.arrays import (
     ranges,
     run_offsets,
 )
-from playlog.llm.corpus import one_row_per_id, part_of, texts_by_id, texts_of, valid_text, working_space
+from playlog.llm.corpus import (
+    never_broadcast,
+    one_row_per_id,
+    part_of,
+    texts_by_id,
+    texts_of,
+    valid_text,
+    working_space,
+)
 from playlog.llm.previous_factors import longest_previous_factors, suffix_array
 from playlog.llm.tasks import Batches, chunks, map_batches, map_groups
 from playlog.operators.columns import pick
@@ -180,7 +188,7 @@ def _repeated_spans(texts: DataFrame, min_length: int, shard_segments: int) -> D
         for places in chain(ANCHOR_PLACES, repeat(1)):
             plan = _plan_segments(pieces, min_length, min(places, 2 * min_length // 3 + 1), shard_segments)
             cut = partial(_cut_segments, min_length=min_length)
-            segments = map_batches(pieces.join(plan, ["doc_id", "origin"]), cut, SEGMENTS)
+            segments = map_batches(pieces.join(never_broadcast(plan), ["doc_id", "origin"]), cut, SEGMENTS)
             runs = map_groups(segments, "shard", partial(_judge_shard, min_length=min_length), RUNS)
             runs, n_undecided = materialize_with_total(runs, is_undecided.cast("int"))
             found.append(runs.where(~is_undecided).drop("text"))
@@ -190,7 +198,8 @@ def _repeated_spans(texts: DataFrame, min_length: int, shard_segments: int) -> D
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    return rows.join(spans, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array()))
+    joined = rows.join(never_broadcast(spans), "doc_id", "left")
+    return joined.withColumn("removed", F.coalesce("removed", F.array()))
 
 
 def _kept_parts(chunk: pa.RecordBatch) -> Iterator[list[bytes]]:
