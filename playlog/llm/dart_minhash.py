@@ -55,11 +55,15 @@ def _hits(regions: _Regions, horizons: np.ndarray, size: int) -> Iterator[tuple[
         regions, clocks, n_thrown = regions.take(going_on), times[-1, going_on], n_thrown + volley
 
 
-def dart_signatures(elements: np.ndarray, weights: np.ndarray, sets: np.ndarray, size: int) -> np.ndarray:
+def dart_signatures(
+    elements: np.ndarray, weights: np.ndarray, sets: np.ndarray, size: int, unit: float = 1.0
+) -> np.ndarray:
     """One row of ``size`` hashes per set. Sets are numbered from 0, and each needs a positive total weight.
 
-    ``elements`` are unsigned 64-bit hashes, distinct within their set.
+    ``elements`` are unsigned 64-bit hashes, distinct within their set. ``unit`` is the height of the lowest
+    region. Darts above the weights are wasted, so it should not be far above the usual weight.
     """
+    weights = weights / unit
     totals = np.bincount(sets, weights)
     if not (np.isfinite(totals) & (totals > 0)).all():
         raise ValueError("every set needs a positive, finite total weight")

@@ -57,6 +57,8 @@ SIGNATURE_BYTES = 2048
 # A block counts a document as one for every so many shingles, and at least as one.
 SHINGLES_PER_SEAT = 512
 COLUMNS_AT_ONCE = 4096
+# The blocks of a bucket are listed in one row for every so many of its members.
+MEMBERS_PER_LIST = 2**16
 
 
 @dataclass(frozen=True)
@@ -145,45 +147,43 @@ def _links_in(seats: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 def _blocks(members: DataFrame, group: str, block_size: int) -> DataFrame:
     seats = F.greatest(F.col("n_shingles") / SHINGLES_PER_SEAT, F.lit(1))
-    return materialize(in_blocks(members, group, "doc_id", seats, block_size))
+    return in_blocks(members, group, "doc_id", seats, block_size)
 
 
 def _seats_with_leaders(followers: DataFrame, block_size: int) -> DataFrame:
     blocks = _blocks(followers, "leader", block_size)
-    return pick(blocks, tile="block", doc_id=F.explode(F.array("doc_id", "leader"))).distinct()
+    return materialize(pick(blocks, tile="block", doc_id=F.explode(F.array("doc_id", "leader"))).distinct())
 
 
-def _seats_for_the_rest(
-    memberships: DataFrame, followers: DataFrame, links: DataFrame, block_size: int
-) -> DataFrame:
-    """Seat a document with each block that has, in one of its buckets, a document of another known class."""
-    known = followers.join(pick(links, doc_id="src", known="dst").groupBy("doc_id").min("known"), "doc_id", "left")
-    known = pick(known, "doc_id", "n_shingles", "leader", known=F.coalesce("min(known)", "doc_id"))
-    # Blocks of those that joined their leader need not meet each other, so they are kept free of strays.
+def _regrouped(followers: DataFrame, links: DataFrame, block_size: int) -> DataFrame:
+    """Each follower's ``known`` class so far, and a ``block`` apart for those that joined the leader."""
+    lowest = links.groupBy(F.col("src").alias("doc_id")).agg(F.min("dst").alias("known"))
+    known = followers.join(lowest, "doc_id", "left").withColumn("known", F.coalesce("known", "doc_id"))
     camps = materialize(known.withColumn("camp", F.xxhash64("leader", F.col("known") <= F.col("leader"))))
-    blocks = _blocks(camps, "camp", block_size).select("doc_id", "known", "block")
-    placed = materialize(memberships.select("doc_id", "bucket").join(blocks, "doc_id"))
-
-    mixed = placed.groupBy("bucket").agg((F.min("known") < F.max("known")).alias("is_mixed")).where("is_mixed")
-    present = placed.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.min("known").alias("lowest"), F.max("known").alias("highest")
-    )
-    present = materialize(present.join(mixed, "bucket", "left_semi"))
-    return _meetings(placed, present)
+    return _blocks(camps, "camp", block_size).select("doc_id", "known", "block")
 
 
-def _meetings(placed: DataFrame, present: DataFrame) -> DataFrame:
-    """Pair documents with the blocks in their buckets, by way of the one class that fills a block, if any.
+def _seats_for_the_rest(placed: DataFrame) -> DataFrame:
+    """Seat each stray from a bucket's largest class with all its blocks, and that class with the strays'.
 
-    A document skips all the blocks of its own class at once, so a large class costs no more than its strays.
+    The largest class need not meet itself, so it costs no more than its strays.
     """
-    only_class = F.when(F.col("lowest") == F.col("highest"), F.col("lowest"))
-    present = pick(present, "bucket", "other", only_class=only_class, side=F.xxhash64("bucket", only_class))
-    sides = lookup_join(placed, present.drop("other").distinct(), ["bucket"])
-    facing = sides.where(~F.col("only_class").eqNullSafe(F.col("known")))
-    met = facing.join(present.select("side", "other"), "side")
+    classes = placed.groupBy("bucket", "known").count().groupBy("bucket")
+    buckets = classes.agg(
+        F.max_by("known", F.struct("count", "known")).alias("largest"),
+        F.ceil(F.sum("count") / MEMBERS_PER_LIST).alias("n_lists"),
+        F.count("*").alias("n_classes"),
+    )
+    unsettled = lookup_join(placed, materialize(buckets.where("n_classes > 1")), ["bucket"])
+    unsettled = materialize(unsettled.withColumn("is_stray", F.col("known") != F.col("largest")))
+
+    met_by = F.explode(F.when(F.col("is_stray"), F.lit([True, False])).otherwise(F.lit([True])))
+    hosts = pick(unsettled, "bucket", "block", is_stray=met_by, part=F.pmod("block", "n_lists"))
+    lists = hosts.groupBy("bucket", "is_stray", "part").agg(F.collect_set("block").alias("others"))
+    invited = lookup_join(unsettled, lists, ["bucket", "is_stray"]).groupBy("doc_id", "block", "part")
+    others = invited.agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    return materialize(pick(met, "doc_id", tile=tile).distinct())
+    return materialize(pick(others.withColumn("other", F.explode("others")), "doc_id", tile=tile).distinct())
 
 
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -205,7 +205,8 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         candidates = texts.join(never_broadcast(followers), "doc_id", "left_semi")
         sets = materialize(map_batches(candidates, as_sets, "doc_id bigint, elements binary"))
         links = _links_in(_seats_with_leaders(followers, similarity.block_size), sets, similarity.threshold)
-        seats = _seats_for_the_rest(memberships, followers, links, similarity.block_size)
+        regrouped = _regrouped(followers, links, similarity.block_size)
+        seats = _seats_for_the_rest(materialize(memberships.select("doc_id", "bucket").join(regrouped, "doc_id")))
         components = connected_components(links.union(_links_in(seats, sets, similarity.threshold)))
 
         classes = originals.join(components, "node", "left")
