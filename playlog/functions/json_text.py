@@ -18,9 +18,11 @@ _STANDARD_JSON = {
 def _parse_wrapped(body: Column, data_type: str | None) -> Column:
     """Parse the body as the ``document`` in an envelope, or without a type only pass over it.
 
-    The envelope's last field, ``whole``, is reached only if the body is complete and nothing trails it.
+    The envelope's last field, ``whole``, is reached only if the body is complete. Members that trail the body
+    would pass for the envelope's own, so the body must also pass as the only item of a list.
     """
-    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"whole":true}'))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    wrapped = F.when(is_one_value, F.concat(F.lit('{"document":'), body, F.lit(',"whole":true}')))
     document = f"document {data_type}, " if data_type else ""
     return F.from_json(wrapped, f"{document}whole boolean, misfit string", _STANDARD_JSON)
 
@@ -73,11 +75,20 @@ def track_count(body: Column) -> Column:
     return F.array_size(parsed_tracks(body, fields=""))
 
 
+def _paging_number(body: Column, name: str) -> Column:
+    page = parse_document(body, f"struct<recenttracks: struct<`@attr`: struct<{name}: string>>>")
+    declared = whole_number(page["recenttracks"]["@attr"][name], "int")
+    return F.when(track_count(body).isNotNull(), F.greatest(declared, F.lit(1)))
+
+
 def total_pages(body: Column) -> Column:
     """How many pages a readable body says its day has, at least 1; null if the body is unreadable."""
-    page = parse_document(body, "struct<recenttracks: struct<`@attr`: struct<totalPages: string>>>")
-    declared = whole_number(page["recenttracks"]["@attr"]["totalPages"], "int")
-    return F.when(track_count(body).isNotNull(), F.greatest(declared, F.lit(1)))
+    return _paging_number(body, "totalPages")
+
+
+def page_number(body: Column) -> Column:
+    """Which page a readable body says it is, at least 1; null if the body is unreadable."""
+    return _paging_number(body, "page")
 
 
 def list_items(json_list: Column) -> Column:
