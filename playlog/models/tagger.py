@@ -38,10 +38,9 @@ def learn_word_weights(examples: DataFrame, priors: DataFrame) -> DataFrame:
     counts = materialize(_one_row_per_word(examples, "tag").groupBy("word", "tag").count())
     seen = counts.groupBy("word").agg(F.sum("count").alias("seen"))
     precision = F.col("count") / (F.col("seen") + SMOOTHING)
+    telling = lookup_join(counts, seen, ["word"]).where((F.col("count") > 1) & (precision >= MIN_PRECISION))
     return (
-        lookup_join(counts, seen, ["word"])
-        .where((F.col("count") > 1) & (precision >= MIN_PRECISION))
-        .join(priors, "tag")
+        lookup_join(telling, priors, ["tag"], keys_from=counts)
         .where(precision > F.col("prior"))
         .select("word", "tag", (precision * F.log(precision / F.col("prior"))).alias("weight"))
     )

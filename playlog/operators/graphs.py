@@ -83,10 +83,10 @@ def spread(seeds: DataFrame, links: DataFrame, settle: Callable[[DataFrame], Dat
     """
     links = materialize(both_ways(links).withColumnRenamed("dst", "node"))
     wave, n_reached = materialize_with_total(seeds.withColumn("step", F.lit(0)))
-    reached, previous, step = [wave], wave, 0
+    reached, previous, step, hubs = [wave], wave, 0, hot_keys(links, ["src"])
     while n_reached:
         step += 1
-        offers = lookup_join(links, wave.withColumnRenamed("node", "src"), ["src"])
+        offers = lookup_join(links, wave.withColumnRenamed("node", "src"), ["src"], salts=hubs)
         # Links go both ways, so a neighbour that was reached before is in one of the last two waves.
         recent = wave.union(previous).select("node")
         arrivals = settle(offers).join(recent, "node", "left_anti").select(*seeds.columns)

@@ -145,5 +145,8 @@ def overlaps(
         # Partners that tie on both figures are of one size, so their codes are in order of name.
         best_first = [F.desc("jaccard"), F.desc("n_shared"), "other_code"]
         pairs = top_per_group(pairs, ["code"], best_first, keep_best)
+    # The sets with most members have most partners, so the edges show which codes are hot.
+    named = lookup_join(pairs, codes, ["code"], keys_from=edges)
     others = pick(codes, other_name="name", other_code="code")
-    return pairs.join(codes, "code").join(others, "other_code").drop("code", "other_code")
+    named = lookup_join(named, others, ["other_code"], keys_from=pick(edges, other_code="code"))
+    return named.drop("code", "other_code")

@@ -1,9 +1,9 @@
 """Finding the few keys that hold much of the data, and keeping them from ending up in one task."""
 
+import json
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +45,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    salts: dict[int, int] | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold any share of ``rows``.
 
@@ -55,15 +56,21 @@ def lookup_join(
     owes nothing to chance or row order, so a retried task sends every row where its first attempt did.
 
     Finding the hot keys takes a pass over ``rows``, or over ``keys_from`` if that has the same keys for less.
+    A caller that joins the same rows again and again passes their `hot_keys` as ``salts``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    salts = {} if fits_broadcast(lookup) else hot_keys(keys_from or rows, keys)
+    if fits_broadcast(lookup):
+        salts = {}
+    elif salts is None:
+        salts = hot_keys(keys_from or rows, keys)
     if not salts:
         return rows.join(lookup, list(keys), how)
 
     # A few rows per shuffle partition at most, so it is always small enough to broadcast.
-    hot = rows.sparkSession.createDataFrame(pa.table({"_hash": list(salts), "_salts": list(salts.values())}))
+    listed = F.lit(json.dumps([{"_hash": key, "_salts": count} for key, count in salts.items()]))
+    entries = F.from_json(listed, "array<struct<_hash: bigint, _salts: bigint>>")
+    hot = rows.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
 
     def with_salts(side: DataFrame, salt: Column) -> DataFrame:
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
