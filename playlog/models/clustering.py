@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from playlog.operators.skew import lookup_join
 from playlog.sources.scratch import materialize, materialize_with_total
 
-# Features are hashed, with signs, into this many dimensions, which bounds every vector and centre.
 DIMENSIONS = 2**14
 MAX_ITERATIONS = 30
 
@@ -17,8 +16,8 @@ MAX_ITERATIONS = 30
 POINTS_PER_TASK = 20_000
 MIN_TASKS = 8
 
-# With fewer points per cluster, the usual seeding may come up with too few centres, on which Spark fails.
-MIN_POINTS_FOR_SPREAD_SEEDS = 4
+# Spark's default of two seeding passes may come up with fewer than k centres, on which it fails.
+SEEDING_PASSES = 6
 
 
 def unit_length(weights: DataFrame) -> DataFrame:
@@ -29,9 +28,9 @@ def unit_length(weights: DataFrame) -> DataFrame:
     return materialize(lookup_join(weights, lengths, ["user_name"]).select("user_name", "feature", scaled))
 
 
-def _hashed_points(vectors: DataFrame) -> DataFrame:
+def _hashed_points(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Each listener's vector as ``entries`` of index and value, sorted by index."""
-    index = F.pmod(F.xxhash64("feature"), F.lit(DIMENSIONS)).alias("index")
+    index = F.pmod(F.xxhash64("feature"), F.lit(dimensions)).alias("index")
     sign = F.when(F.hash("feature") < 0, -1).otherwise(1)
     # Single precision hides the order in which the sums were taken, so equal tastes give equal points.
     value = F.sum(sign * F.col("weight")).cast("float").alias("value")
@@ -39,11 +38,11 @@ def _hashed_points(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("user_name", index).agg(value).groupBy("user_name").agg(entries)
 
 
-def _sparse_vector(entries: Column) -> Column:
+def _sparse_vector(entries: Column, dimensions: int) -> Column:
     """Sorted entries as an ML vector. Its JSON form is the one way to build it without a UDF."""
     vector = F.struct(
         F.lit(0).alias("type"),
-        F.lit(DIMENSIONS).alias("size"),
+        F.lit(dimensions).alias("size"),
         entries["index"].alias("indices"),
         entries["value"].alias("values"),
     )
@@ -51,24 +50,27 @@ def _sparse_vector(entries: Column) -> Column:
     return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
 
 
-def cluster_listeners(vectors: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def cluster_listeners(vectors: DataFrame, k: int, dimensions: int = DIMENSIONS, seed: int = 0) -> DataFrame:
     """Each ``user_name``'s ``segment``, from 0 to at most ``k - 1``, by k-means.
 
+    Features are hashed, with signs, into so many ``dimensions``. That bounds every vector and centre, and
+    changes a cosine by about one over the root of that number, however many features there are.
+
     Equal points are trained on once, with a weight. They are put in a fixed order, so that the segments
     depend on the vectors alone and not on how those were stored.
     """
-    points = materialize(_hashed_points(vectors))
+    points = materialize(_hashed_points(vectors, dimensions))
     copies, point_id = F.count("*").alias("copies"), F.min(F.xxhash64("user_name")).alias("id")
     distinct, n_distinct = materialize_with_total(points.groupBy("entries").agg(copies, point_id))
     if min(k, n_distinct) < 2:
         return points.select("user_name", F.lit(0).alias("segment"))
 
-    features = _sparse_vector(F.col("entries")).alias("features")
+    features = _sparse_vector(F.col("entries"), dimensions).alias("features")
     n_tasks = max(MIN_TASKS, n_distinct // POINTS_PER_TASK)
     training = distinct.repartition(n_tasks, "id").sortWithinPartitions("id")
     model = KMeans(
         k=min(k, n_distinct),
-        initMode="k-means||" if n_distinct >= k * MIN_POINTS_FOR_SPREAD_SEEDS else "random",
+        initSteps=SEEDING_PASSES,
         maxIter=MAX_ITERATIONS,
         weightCol="copies",
         predictionCol="segment",

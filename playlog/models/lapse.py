@@ -11,14 +11,13 @@ from playlog.operators.plays import before, listen_date
 from playlog.sources.scratch import materialize
 
 RECENT_DAYS = (7, 14, 28, 56)
-TRAINING_PERIODS = 2
 REGULARIZATION = 0.01
 TOLERANCE = 1e-4
 # Later digits of the weights depend on the order in which the examples were added up.
 DIGITS = 6
 
 
-def _snapshots(plays: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def _snapshots(plays: DataFrame, cutoff: date, horizon_days: int, training_periods: int) -> DataFrame:
     """Each listener as seen on the cutoff (``period`` 0) and at whole horizons before it.
 
     For the earlier periods the outcome is known: ``label`` is 1 if no play followed within the horizon.
@@ -28,7 +27,7 @@ def _snapshots(plays: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         before(plays, cutoff)
         .select("user_name", listen_date())
         .distinct()
-        .withColumn("period", F.explode(F.lit(list(range(TRAINING_PERIODS + 1)))))
+        .withColumn("period", F.explode(F.lit(list(range(training_periods + 1)))))
     )
     past = F.when(age > 0, age)
     silent, tenure, active = F.min(past), F.max(past), F.count(past)
@@ -54,11 +53,14 @@ def _learn_chance(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def lapse_probabilities(plays: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
+def lapse_probabilities(
+    plays: DataFrame, cutoff: date, horizon_days: int = 14, training_periods: int = 2
+) -> DataFrame:
     """The chance that each listener plays nothing in the days from ``cutoff``, going by earlier plays only.
 
-    A logistic regression learns from recency and frequency how listeners lapsed in the periods before.
+    A logistic regression learns from recency and frequency how listeners lapsed in the last
+    ``training_periods`` horizons before the cutoff, so it has at most that many examples per listener.
     """
-    snapshots = materialize(_snapshots(plays, cutoff, horizon_days))
+    snapshots = materialize(_snapshots(plays, cutoff, horizon_days, training_periods))
     chance = _learn_chance(snapshots.where(F.col("period") > 0)).alias("lapse_probability")
     return snapshots.where(F.col("period") == 0).select("user_name", "days_silent", chance)

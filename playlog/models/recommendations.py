@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.models.clustering import cluster_listeners, unit_length
+from playlog.models.clustering import DIMENSIONS, cluster_listeners, unit_length
 from playlog.operators.plays import before, with_artist
 from playlog.operators.ranking import rank_all, top_per_group
 from playlog.operators.skew import lookup_join
@@ -42,16 +42,18 @@ def _places_to_try(heard: DataFrame, groups: DataFrame, n: int) -> DataFrame:
     return dealt.select("user_name", "segment", F.explode(places).alias("place"))
 
 
-def recommend_artists(plays: DataFrame, cutoff: date, n: int = 10, n_groups: int = TASTE_GROUPS) -> DataFrame:
+def recommend_artists(
+    plays: DataFrame, cutoff: date, n: int = 10, n_groups: int = TASTE_GROUPS, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """For each listener, the ``n`` best artists they had not played before ``cutoff``.
 
     Listeners are clustered by their play counts, and each group ranks all artists. A listener's best
     unheard ones lie within the first places of that chart, so the top is exact without scoring every
-    artist for every listener.
+    artist for every listener. For clustering, the artists are hashed into so many ``dimensions``.
     """
     counts = with_artist(before(plays, cutoff)).groupBy("user_name", F.col("artist_name").alias("feature"))
     vectors = unit_length(counts.agg(F.log1p(F.count("*")).alias("weight")))
-    groups = cluster_listeners(vectors, n_groups)
+    groups = cluster_listeners(vectors, n_groups, dimensions)
     heard = vectors.select("user_name", F.col("feature").alias("artist_name"))
 
     charts = _group_charts(heard, groups, n_groups)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.models.clustering import cluster_listeners, unit_length
+from playlog.models.clustering import DIMENSIONS, cluster_listeners, unit_length
 from playlog.operators.artists import tags_by_name
 from playlog.operators.skew import lookup_join
 from playlog.sources.scratch import materialize
@@ -27,12 +27,17 @@ def _distances(vectors: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def taste_segments(plays: DataFrame, artists: DataFrame, n_segments: int = 8) -> DataFrame:
-    """Each listener with a tagged play, their segment, and how far they are from its typical taste."""
+def taste_segments(
+    plays: DataFrame, artists: DataFrame, n_segments: int = 8, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """Each listener with a tagged play, their segment, and how far they are from its typical taste.
+
+    For clustering, the tags are hashed into so many ``dimensions``; see `cluster_listeners`.
+    """
     tags = materialize(tags_by_name(artists))
     counts = materialize(plays.groupBy("user_name", "artist_name").count())
     per_tag = lookup_join(counts, tags, ["artist_name"]).groupBy("user_name", F.col("tag").alias("feature"))
     vectors = unit_length(per_tag.agg(F.sum("count").alias("weight")))
     tagged = lookup_join(counts, tags.select("artist_name").distinct(), ["artist_name"], "left_semi")
     totals = tagged.groupBy("user_name").agg(F.sum("count").alias("n_tagged_plays"))
-    return totals.join(_distances(vectors, cluster_listeners(vectors, n_segments)), "user_name")
+    return totals.join(_distances(vectors, cluster_listeners(vectors, n_segments, dimensions)), "user_name")

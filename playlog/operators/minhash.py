@@ -1,66 +1,37 @@
-"""MinHash banding: sets that are alike fall into many of the same buckets, and others into few."""
+"""MinHash banding: sets that are alike share a bucket, and others rarely do."""
 
 import math
-import random
-from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SIGNATURE_LENGTH = 96
-COLLISIONS_AT_THRESHOLD = 16
-MAX_MISS_RATE = 0.005
-MIN_WIDTH = 3
+BAND_WIDTH = 5
+MISS_RATE = 0.01
 
 
-def _binomial(successes: int, trials: int, chance: float) -> float:
-    return math.comb(trials, successes) * chance**successes * (1 - chance) ** (trials - successes)
+def number_of_bands(threshold: float) -> int:
+    """How many independent bands it takes to miss a pair of that Jaccard index only at the `MISS_RATE`."""
+    return math.ceil(-math.log(MISS_RATE) / threshold**BAND_WIDTH)
 
 
-@dataclass(frozen=True)
-class Banding:
-    """Bands of ``width`` signature positions each, enough of them to find pairs of Jaccard ``threshold``."""
+def band_buckets(sets: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+    """One row per ``set_id`` and ``bucket``, for sets of at least ``min_size`` distinct ``members``.
 
-    threshold: float
-    width: int
+    A band draws several members, each the lowest under a hash of its own. The banding depends only on the
+    arguments, so whether two sets meet never depends on what other sets there are.
 
-    @classmethod
-    def for_sets(cls, n_sets: int, threshold: float) -> Self:
-        """Wider bands for more sets: each further position cuts chance collisions about tenfold."""
-        return cls(threshold, width=max(MIN_WIDTH, math.ceil(math.log10(n_sets + 1)) - MIN_WIDTH))
-
-    def bands(self) -> list[list[int]]:
-        """The positions of each band, drawn at random but always the same."""
-        draw = random.Random(0)
-        n_bands = math.ceil(COLLISIONS_AT_THRESHOLD / self.threshold**self.width)
-        return [draw.sample(range(SIGNATURE_LENGTH), self.width) for _ in range(n_bands)]
-
-    def miss_rate(self, min_collisions: int) -> float:
-        """The chance that a pair right at the threshold shares fewer buckets than that."""
-        n_bands = len(self.bands())
-        return sum(
-            _binomial(equal, SIGNATURE_LENGTH, self.threshold)
-            * _binomial(hits, n_bands, math.comb(equal, self.width) / math.comb(SIGNATURE_LENGTH, self.width))
-            for equal in range(SIGNATURE_LENGTH + 1)
-            for hits in range(min_collisions)
-        )
-
-    def min_collisions(self) -> int:
-        """The most shared buckets that can be demanded of a pair without missing too many."""
-        demands = range(1, COLLISIONS_AT_THRESHOLD + 1)
-        return max((demand for demand in demands if self.miss_rate(demand) <= MAX_MISS_RATE), default=1)
-
-
-def band_buckets(memberships: DataFrame, banding: Banding, min_size: int = 1) -> DataFrame:
-    """Turn each set ``name`` of at least ``min_size`` members into a set whose members are its buckets."""
-    minima = ", ".join(f"min(xxhash64(hashed, {seed}))" for seed in range(SIGNATURE_LENGTH))
-    bands = ", ".join(f"array({', '.join(map(str, band))})" for band in banding.bands())
-    buckets = f"transform(array({bands}), (band, n) -> xxhash64(n, transform(band, at -> signature[at])))"
-    return (
-        memberships.withColumn("hashed", F.xxhash64("member"))
-        .groupBy("name")
-        .agg(F.expr(f"array({minima})").alias("signature"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_size)
-        .select("name", F.explode(F.expr(buckets)).alias("member"))
-    )
+    Sets that are alike enough must share some number of members. If that is three or more, a band that drew
+    one member every time is no evidence and is left out, so that a member of all sets brings none together.
+    """
+    entries = sets.select("set_id", F.explode("members").alias("member"))
+    bands = F.explode(F.sequence(F.lit(1), F.lit(number_of_bands(threshold)))).alias("band")
+    entries = entries.select("set_id", F.xxhash64("member").alias("member")).select("*", bands)
+    # The high half of a draw orders the members, and the low half says which of them it is.
+    low_half = 2**32 - 1
+    who = F.col("member").bitwiseAND(low_half)
+    draws = [F.min(F.shiftleft(F.xxhash64("member", "band", F.lit(n)), 32) + who) for n in range(BAND_WIDTH)]
+    drawn = F.array(*(draw.bitwiseAND(low_half) for draw in draws)).alias("drawn")
+    buckets = entries.groupBy("set_id", "band").agg(drawn)
+    if 2 * min_size * threshold / (1 + threshold) > 2:
+        buckets = buckets.where(F.array_min("drawn") < F.array_max("drawn"))
+    return buckets.select("set_id", F.xxhash64("band", "drawn").alias("bucket"))

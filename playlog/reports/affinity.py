@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.columns import pick
-from playlog.operators.minhash import Banding, band_buckets
+from playlog.operators.columns import compute_once, pick
+from playlog.operators.minhash import band_buckets
 from playlog.operators.overlaps import overlaps
 from playlog.operators.plays import with_artist, with_track
 from playlog.operators.ranking import top_per_group
 from playlog.operators.sessions import consecutive
 from playlog.operators.skew import lookup_join
-from playlog.sources.scratch import materialize, materialize_with_total
+from playlog.sources.scratch import materialize
 
 
 def artist_transitions(plays: DataFrame) -> DataFrame:
@@ -48,35 +48,38 @@ def co_listened_artists(plays: DataFrame, n: int = 10, min_shared: int = 2) -> D
     return best.select("artist_name", "place", "other_name", "n_shared", "jaccard")
 
 
-def _likely_pairs(heard: DataFrame, min_jaccard: float, min_artists: int) -> DataFrame:
-    """The pairs of listeners who share enough MinHash buckets, and whose sets are close enough in size."""
-    sizes = heard.groupBy("user_name").count().where(F.col("count") >= min_artists)
-    sizes, n_listeners = materialize_with_total(sizes)
-    banding = Banding.for_sets(n_listeners, min_jaccard)
-    buckets = band_buckets(pick(heard, name="user_name", member="artist_name"), banding, min_artists)
-    return (
-        pick(overlaps(buckets, banding.min_collisions()), user_a="name", user_b="other_name")
-        .where(F.col("user_a") < F.col("user_b"))
-        .join(pick(sizes, user_a="user_name", size_a="count"), "user_a")
-        .join(pick(sizes, user_b="user_name", size_b="count"), "user_b")
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
-    )
+def candidate_pairs(sets: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
+    """The pairs of a ``set_id`` and a greater ``other_id`` that share a MinHash bucket."""
+    buckets = materialize(band_buckets(sets, min_jaccard, min_size))
+    together = lookup_join(buckets, pick(buckets, "bucket", other_id="set_id"), ["bucket"])
+    return together.where(F.col("set_id") < F.col("other_id")).select("set_id", "other_id").distinct()
 
 
 def similar_listeners(plays: DataFrame, min_jaccard: float = 0.4, min_artists: int = 5) -> DataFrame:
     """Pairs of listeners whose sets of artists have a Jaccard index of at least ``min_jaccard``.
 
-    MinHash proposes the pairs and each is then checked exactly, so no reported figure is an estimate. A pair
-    right at the threshold is missed less than once in 200 times, closer pairs far less, equal sets never.
+    Equal sets are searched as one. MinHash proposes the pairs and each is then checked exactly, so no figure
+    is an estimate. At any number of listeners, a pair right at the threshold is missed about once in 100
+    times, closer pairs far less, and equal sets never.
     """
-    heard = materialize(with_artist(plays).select("user_name", "artist_name").distinct())
-    pairs = materialize(_likely_pairs(heard, min_jaccard, min_artists))
-    jaccard = F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
-    return (
-        lookup_join(pick(heard, "artist_name", user_a="user_name"), pairs, ["user_a"])
-        .join(pick(heard, "artist_name", user_b="user_name"), ["user_b", "artist_name"], "left_semi")
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("n_shared"))
-        .select("user_a", "user_b", "n_shared", jaccard.alias("jaccard"))
-        .where(F.col("jaccard") >= min_jaccard)
-    )
+    members = F.sort_array(F.collect_set("artist_name")).alias("members")
+    heard = with_artist(plays).groupBy("user_name").agg(members).where(F.size("members") >= min_artists)
+    heard = materialize(heard.withColumn("set_id", F.unhex(F.md5(F.to_json("members")))))
+    # Every set becomes hundreds of bands, so even a few are dealt out over all partitions.
+    partitions = int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = materialize(heard.drop("user_name").distinct().repartition(partitions, "set_id"))
+
+    candidates = materialize(candidate_pairs(sets, min_jaccard, min_artists))
+    others = pick(sets, other_id="set_id", other_members="members")
+    pairs = lookup_join(lookup_join(candidates, sets, ["set_id"]), others, ["other_id"], keys_from=candidates)
+    pairs = pairs.unionByName(pick(sets, "set_id", "members", other_id="set_id", other_members="members"))
+    pairs = compute_once(pairs, n_shared=F.size(F.array_intersect("members", "other_members")).cast("bigint"))
+    jaccard = F.col("n_shared") / (F.size("members") + F.size("other_members") - F.col("n_shared"))
+    alike = pick(pairs, "set_id", "other_id", "n_shared", jaccard=jaccard)
+    alike = materialize(alike.where(F.col("jaccard") >= min_jaccard))
+
+    ones = lookup_join(pick(heard, "set_id", one="user_name"), alike, ["set_id"])
+    both = lookup_join(ones, pick(heard, other_id="set_id", other="user_name"), ["other_id"])
+    once = both.where((F.col("set_id") != F.col("other_id")) | (F.col("one") < F.col("other")))
+    users = F.least("one", "other").alias("user_a"), F.greatest("one", "other").alias("user_b")
+    return once.select(*users, "n_shared", "jaccard")

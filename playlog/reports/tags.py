@@ -8,12 +8,11 @@ from playlog.functions.times import month_start, utc_wall_time
 from playlog.operators import lookups
 from playlog.operators.artists import tags_by_name
 from playlog.operators.as_of import as_of_join
-from playlog.operators.columns import pick
-from playlog.operators.overlaps import overlaps
+from playlog.operators.columns import compute_once, pick
 from playlog.operators.plays import dated, with_artist
 from playlog.operators.ranking import first_per_group, rank_all
 from playlog.operators.skew import lookup_join
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import materialize, materialize_with_total
 
 _PLAY = ("user_name", "surrogate_key", "artist_name", "dt_listen")
 
@@ -97,10 +96,15 @@ def monthly_tag_share(plays: DataFrame, artists: DataFrame) -> DataFrame:
 
 def tag_cooccurrence(artists: DataFrame, min_shared: int = 2) -> DataFrame:
     """Pairs of tags that share artists, with their lift: how much more often they meet than by chance."""
-    tags = normalized_tags(F.col("tags"))
-    n_tagged = artists.agg(F.count_if(F.size(tags) > 0)).scalar()
-    memberships = pick(artists, name=F.explode(tags), member="surrogate_key")
-    pairs = overlaps(memberships, min_shared).where(F.col("name") < F.col("other_name"))
-    pairs = pick(pairs, tag_a="name", tag_b="other_name", n_both="n_shared", n_a="size", n_b="other_size")
+    tagged = compute_once(artists.select("tags"), tags=F.sort_array(normalized_tags(F.col("tags"))))
+    each = tagged.select("tags", F.posexplode("tags").alias("place", "tag_a"))
+    n_first = F.count_if(F.col("place") == 0).alias("first")
+    totals = each.groupBy("tag_a").agg(F.count("*").alias("n_a"), n_first)
+    totals, n_tagged = materialize_with_total(totals, F.col("first"))
+    later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
+    pairs = each.select("tag_a", F.explode(later_tags).alias("tag_b")).groupBy("tag_a", "tag_b")
+    pairs = materialize(pairs.agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_shared))
+    sized = lookup_join(pairs, totals.drop("first"), ["tag_a"])
+    sized = lookup_join(sized, pick(totals, tag_b="tag_a", n_b="n_a"), ["tag_b"], keys_from=pairs)
     both, a, b = (F.col(column).cast("double") for column in ("n_both", "n_a", "n_b"))
-    return pairs.withColumn("lift", both * n_tagged / (a * b))
+    return pick(sized, *pairs.columns, "n_a", "n_b", lift=both * n_tagged / (a * b))

@@ -126,6 +126,10 @@ def test_similar_listeners_are_exact_and_nearly_complete(spark, folder, exact):
 
 
 def test_listeners_with_equal_sets_are_always_paired(spark):
-    heard = {"ann": "abcde", "Bob": "edcbaa", "few": "abcd", "other": "avwxy"}
+    heard = {"ann": "abcde", "Bob": "edcbaa", "few": "abcd", "other": "avwxy", "Zoe": "abcdefghij"}
     plays = [play(time=None, artist=name, user=user) for user in heard for name in [*heard[user], "", None]]
-    assert values(affinity.similar_listeners(table(spark, "plays", plays))) == [("Bob", "ann", 5, 1.0)]
+    assert values(affinity.similar_listeners(table(spark, "plays", plays))) == [
+        ("Bob", "Zoe", 5, 0.5),
+        ("Bob", "ann", 5, 1.0),
+        ("Zoe", "ann", 5, 0.5),
+    ]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from playlog.operators import skew
 from playlog.operators.as_of import as_of_join
-from playlog.operators.minhash import MAX_MISS_RATE, Banding
+from playlog.operators.minhash import band_buckets
 from playlog.operators.overlaps import TileSize, overlaps
 from playlog.operators.ranking import rank_all, top_per_group
 from playlog.operators.sizing import fits_broadcast, on_all_cores
+from playlog.reports.affinity import candidate_pairs
 from playlog.sources.tables import read_table
 from tests.support.builders import at
 from tests.support.frames import frame, ordered, plan_of, values
@@ -136,7 +137,18 @@ def test_overlaps_are_exact_when_a_few_members_are_in_nearly_all_sets(spark):
     check_overlaps(spark, memberships, 3, TileSize())
 
 
-@pytest.mark.parametrize("width", [3, 4, 5])
-def test_banding_misses_few_pairs_at_the_threshold(width):
-    banding = Banding(0.4, width)
-    assert banding.miss_rate(banding.min_collisions()) <= MAX_MISS_RATE
+def sets_of(spark, members):
+    return frame(spark, "set_id int, members array<string>", enumerate(members))
+
+
+def test_banding_misses_few_pairs_at_the_threshold(spark):
+    # Each two neighbours share four of their ten members.
+    members = [[f"{number // 2} {member}" for member in range(10)][3 * (number % 2) :][:7] for number in range(400)]
+    found = values(candidate_pairs(sets_of(spark, members), 0.4, min_size=5))
+    assert set(found) <= {(number, number + 1) for number in range(0, 400, 2)} and len(found) >= 194
+
+
+def test_a_member_of_all_sets_makes_no_candidates_and_other_sets_change_no_bucket(spark):
+    sets = sets_of(spark, [["everyone's", *(f"{number} {own}" for own in range(4))] for number in range(1000)])
+    assert values(candidate_pairs(sets, 0.4, min_size=5)) == []
+    assert values(band_buckets(sets.limit(1), 0.4)) == values(band_buckets(sets, 0.4).where("set_id = 0"))
