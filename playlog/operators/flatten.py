@@ -4,24 +4,18 @@ A field is a path of keys that ends at a scalar, a list or null. Lists stay whol
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from playlog.functions.json_text import entries, is_nested
 from playlog.operators.columns import compute_once
 from playlog.sources.scratch import materialize_with_total
 
-USUAL_DEPTH = 5
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The fields found in a set of objects, and which of them hold lists."""
-
-    paths: tuple[str, ...]
-    lists: frozenset[str]
+DEPTH_PER_PASS = 5
 
 
 def _field(path: Column, text: Column, n_items: Column | None = None, too_deep: bool = False) -> Column:
@@ -48,51 +42,69 @@ def _fields_in(json_object: Column, prefix: Column, depth: int, lists_of_one: Se
     return F.flatten(F.transform(entries(json_object), fields_at))
 
 
+def outer_fields(objects: DataFrame, lists_of_one: Sequence[str] = ()) -> DataFrame:
+    """Replace the JSON text in ``raw`` by its ``fields`` down to the depth that one expression reaches."""
+    fields = F.coalesce(_fields_in(F.col("raw"), F.lit(""), DEPTH_PER_PASS, lists_of_one), F.array())
+    return compute_once(objects, fields=fields).drop("raw")
+
+
+def open_deep_fields(split: DataFrame, lists_of_one: Sequence[str] = ()) -> DataFrame:
+    """Write the `outer_fields`, then pass over only the fields that stayed closed, until none does."""
+
+    def opened(field: Column) -> Column:
+        inner = _fields_in(field["text"], F.concat(field["path"], F.lit(".")), DEPTH_PER_PASS, lists_of_one)
+        return F.when(field["too_deep"], inner).otherwise(F.array(field))
+
+    has_closed = F.array_contains("fields.too_deep", True)
+    split, n_closed = materialize_with_total(split, has_closed.cast("int"))
+    if not n_closed:
+        return split
+    finished, deeper = [], F.flatten(F.transform("fields", opened))
+    while n_closed:
+        finished.append(split.where(~has_closed))
+        reopened = split.where(has_closed).withColumn("fields", deeper)
+        split, n_closed = materialize_with_total(reopened, has_closed.cast("int"))
+    return reduce(DataFrame.union, finished, split)
+
+
 def split_fields(objects: DataFrame, lists_of_one: Sequence[str] = ()) -> DataFrame:
     """Replace the JSON text in ``raw`` by ``fields``: each field's ``path``, ``text`` and ``n_items``.
 
-    An object at one of the paths ``lists_of_one`` becomes a list that holds it. The result is a written
-    table. An expression has a fixed depth, so the pass is repeated at twice the depth in the rare case
-    that some object stayed closed.
+    An object at one of the paths ``lists_of_one`` becomes a list that holds it. The result is written.
     """
-    depth = USUAL_DEPTH
-    while True:
-        fields = F.coalesce(_fields_in(F.col("raw"), F.lit(""), depth, lists_of_one), F.array())
-        split, n_closed = materialize_with_total(
-            objects.withColumn("fields", fields).drop("raw"),
-            F.array_contains("fields.too_deep", True).cast("int"),
-        )
-        if not n_closed:
-            return split
-        depth *= 2
+    return open_deep_fields(outer_fields(objects, lists_of_one), lists_of_one)
 
 
-def _field_at(path: Column) -> Column:
+def _with_distinct_paths(split: DataFrame) -> DataFrame:
     """A key with a dot in it can repeat a nested path; the first of them counts."""
-    return F.get("fields", F.array_position("paths", path).cast("int") - 1)
+    paths = F.col("fields.path")
+    firsts = F.filter("fields", lambda field, index: F.array_position(paths, field["path"]) == index + 1)
+    has_repeat = F.size(F.array_distinct(paths)) < F.size("fields")
+    return compute_once(split, fields=F.when(has_repeat, firsts).otherwise(F.col("fields")))
 
 
 def explode_fields(split: DataFrame) -> DataFrame:
     """One row per object and distinct path, with that ``field``."""
-    with_paths = compute_once(split, paths=F.col("fields.path"))
-    each = with_paths.withColumn("path", F.explode(F.array_distinct("paths")))
-    return each.withColumn("field", _field_at(F.col("path"))).drop("fields", "paths", "path")
+    return _with_distinct_paths(split).withColumn("field", F.explode("fields")).drop("fields")
+
 
+def discover_layouts(split: DataFrame, day: str) -> dict[tuple[str, ...], list[date]]:
+    """Each sorted set of paths that the objects of a day have between them, and the days that have it."""
+    found = split.select(day, F.explode_outer("fields.path").alias("path")).groupBy(day)
+    layouts: dict[tuple[str, ...], list[date]] = {}
+    for own_day, paths in sorted(found.agg(F.collect_set("path")).collect()):
+        layouts.setdefault(tuple(sorted(paths)), []).append(own_day)
+    return layouts
 
-def discover_layout(split: DataFrame, max_columns: int) -> Layout:
-    """The layout of all objects. More than ``max_columns`` different fields is an error."""
-    fields = split.select(F.inline(F.arrays_zip(F.col("fields.path"), F.col("fields.n_items"))))
-    found = fields.groupBy("path").agg(F.count("n_items").alias("n_lists")).take(max_columns + 1)
-    if len(found) > max_columns:
-        raise ValueError(f"the objects have more than {max_columns} different fields")
-    return Layout(
-        paths=tuple(sorted(row.path for row in found)),
-        lists=frozenset(row.path for row in found if row.n_lists),
-    )
 
+def flatten(split: DataFrame, paths: Sequence[str], lists_column: str) -> DataFrame:
+    """Replace ``fields`` by a JSON list of the paths that hold lists in the row, and a text column per path.
 
-def flatten(split: DataFrame, layout: Layout) -> DataFrame:
-    """Replace ``fields`` by one text column per path of the layout."""
+    Going through JSON places each field by one hash lookup, and keeps the plan small for any number of paths.
+    """
     kept = [name for name in split.columns if name != "fields"]
-    cells = (_field_at(F.lit(path))["text"].alias(path) for path in layout.paths)
-    return compute_once(split, paths=F.col("fields.path")).select(*kept, *cells)
+    lists = F.to_json(F.filter("fields", lambda field: field["n_items"].isNotNull())["path"])
+    listed = _with_distinct_paths(split).withColumn(lists_column, lists)
+    columns = StructType([StructField(path, StringType()) for path in paths])
+    cells = F.from_json(F.to_json(F.map_from_arrays("fields.path", "fields.text")), columns)
+    return listed.select(*kept, lists_column, *([F.inline(F.array(cells))] if paths else []))

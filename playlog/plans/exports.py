@@ -1,20 +1,25 @@
 """Exporting plays as CSV files with fixed columns. Values are the service's own text, unparsed."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.times import day_stamp
 from playlog.operators import tracks
-from playlog.operators.ranking import first_per_group
+from playlog.operators.columns import pick
 from playlog.operators.responses import answered_days, latest_pages
 from playlog.operators.sizing import on_all_cores
+from playlog.operators.skew import lookup_join
 from playlog.schemas import PAGE_KEY, PLAY_COLUMNS
-from playlog.sources.csv_files import read_csv, write_csv
+from playlog.sources import files
+from playlog.sources.csv_files import clear_days_without, read_csv, write_csv
 from playlog.sources.quarantine import Quarantine
 from playlog.sources.scratch import materialize
 
 FULL_COLUMNS = (*PLAY_COLUMNS, "image_url")
 COMPACT_COLUMNS = tuple(column for column in PLAY_COLUMNS if column != "streamable")
+EXPORT_KEY = ("user_name", "file_stamp")
 
 
 def export_plays(responses: DataFrame, path: str, quarantine: Quarantine, batch: str) -> None:
@@ -28,7 +33,8 @@ def export_plays(responses: DataFrame, path: str, quarantine: Quarantine, batch:
     rejects = tracks.rejected(checked).select("response_id", *PAGE_KEY, "track_index", "reason", "raw")
     quarantine.put("incomplete_tracks", batch, rejects)
     records = checked.where(F.col("reason").isNull()).select("window_day", "user_name", *FULL_COLUMNS)
-    write_csv(records, path, "window_day", covered=answered_days(responses))
+    clear_days_without(records, path, "window_day", covered=answered_days(responses))
+    write_csv(records, path, "window_day")
 
 
 def read_plays_export(spark: SparkSession, path: str) -> DataFrame:
@@ -37,28 +43,51 @@ def read_plays_export(spark: SparkSession, path: str) -> DataFrame:
     return records.select("user_name", "window_day", *FULL_COLUMNS)
 
 
-def export_trailing_days(runs: DataFrame, path: str, quarantine: Quarantine, batch: str) -> None:
-    """Write the page that each export run received, without its leading marker, filed by the run's date.
+class TrailingExport(NamedTuple):
+    """The run that was written for each listener and date, and the pages of any run that failed."""
+
+    written_runs: DataFrame
+    failed_pages: DataFrame
+
+
+def _with_earlier_exports(records: DataFrame, written_runs: DataFrame, path: str) -> DataFrame:
+    """A date's files are replaced as a whole, so the records of its other listeners are carried over."""
+    spark = records.sparkSession
+    if not files.children(spark, path):
+        return records
+    stamps = [stamp for (stamp,) in written_runs.select("file_stamp").distinct().collect()]
+    earlier = read_trailing_export(spark, path).where(F.col("file_stamp").isin(stamps))
+    return records.unionByName(materialize(lookup_join(earlier, written_runs, EXPORT_KEY, "left_anti")))
 
-    Of a listener's runs on one date, the last that has any track counts. Runs with an unreadable body go
-    to the quarantine as ``export_runs``.
+
+def export_trailing_days(pages: DataFrame, path: str, quarantine: Quarantine, batch: str) -> TrailingExport:
+    """Write the pages that export runs received, each without its leading marker, filed by the run's date.
+
+    Of a listener's runs on one date, the last that has a track and no unreadable ``page`` counts, and only
+    such a run replaces that listener's earlier export. Unreadable pages go to the quarantine as
+    ``export_runs``.
     """
-    parsed = tracks.parse_pages(on_all_cores(runs, "run_id")).withColumns(
+    pages = pages.select("run_id", "user_name", "logical_time", "page", "status", "body")
+    is_unreadable = F.col("tracks").isNull()
+    parsed = tracks.parse_pages(on_all_cores(pages, "run_id")).withColumns(
         {
             "file_stamp": day_stamp(F.col("logical_time"), century=True),
             "tracks": tracks.drop_leading_marker(F.col("tracks")),
-            "body": F.when(F.col("tracks").isNull(), F.col("body")),
+            "body": F.when(is_unreadable, F.col("body")),
         }
     )
-    parsed = materialize(parsed)
-    unreadable = parsed.where(F.col("tracks").isNull()).select(
-        "run_id", "user_name", "status", F.lit("unreadable").alias("reason"), F.col("body").alias("raw")
-    )
-    quarantine.put("export_runs", batch, unreadable)
-    with_tracks = parsed.where(F.size("tracks") > 0)
-    last_runs = first_per_group(with_tracks, ["user_name", "file_stamp"], [F.desc("run_id")])
-    records = tracks.explode_parsed(last_runs)
-    write_csv(records.select("file_stamp", "user_name", *COMPACT_COLUMNS), path, "file_stamp")
+    parsed = materialize(parsed.withColumn("n_tracks", F.array_size("tracks")))
+    request = ("run_id", *EXPORT_KEY, "page", "status")
+    failed_pages = pick(parsed.where(is_unreadable), *request, reason=F.lit("unreadable"), raw="body")
+    quarantine.put("export_runs", batch, failed_pages)
+
+    is_whole = (F.count("n_tracks") == F.count("*")) & (F.sum("n_tracks") > 0)
+    runs = parsed.groupBy("run_id", *EXPORT_KEY).agg(is_whole.alias("is_whole")).where("is_whole")
+    written_runs = materialize(runs.groupBy(*EXPORT_KEY).agg(F.max("run_id").alias("run_id")))
+    records = tracks.explode_parsed(lookup_join(parsed, written_runs, ["run_id"], "left_semi"))
+    records = records.select(*EXPORT_KEY, *COMPACT_COLUMNS)
+    write_csv(_with_earlier_exports(records, written_runs, path), path, "file_stamp")
+    return TrailingExport(written_runs, failed_pages)
 
 
 def read_trailing_export(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Exporting JSON as CSV files with one dotted column for every field that the data holds."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +13,21 @@ from playlog.functions.json_text import first_image, item_names, member, parse_d
 from playlog.functions.text import or_empty
 from playlog.functions.times import day_of, utc_wall_time
 from playlog.operators import tracks
-from playlog.operators.columns import compute_once
-from playlog.operators.flatten import Layout, discover_layout, flatten, split_fields
-from playlog.operators.plays import distinct_days
+from playlog.operators.columns import compute_once, pick
+from playlog.operators.flatten import discover_layouts, flatten, split_fields
 from playlog.operators.responses import answered_days, latest_pages, succeeded
 from playlog.operators.sizing import on_all_cores
-from playlog.schemas import PAGE_KEY
+from playlog.schemas import PAGE_KEY, ddl
 from playlog.session import overridden
-from playlog.sources.csv_files import MAX_COLUMNS, read_csv, write_csv
+from playlog.sources.csv_files import clear_days_without, read_csv_cells, write_csv
+from playlog.sources.partitions import no_rows
+from playlog.sources.scratch import materialize_by
 
 # Columns that say where a record came from start with this, to keep them apart from the data's own keys.
 ORIGIN_PREFIX = "origin__"
+# A title may look like a list, so each record names the cells that really are one.
+LISTS_COLUMN = ORIGIN_PREFIX + "lists"
+TEXTS = "array<string>"
 
 # Where an artist has a list, for which the service may send its only item instead.
 ARTIST_LISTS = ("image", "similar.artist", "tags.tag")
@@ -45,30 +51,39 @@ PROFILE_PATHS = (
 
 @dataclass(frozen=True)
 class FlatExport:
-    """Files that were written together: their place and days, their origin columns, and their fields.
+    """Files that were written together: their place, their origin columns, and the days of each layout.
 
     Other days in the same place may have been written with other fields, and are not part of it.
     """
 
     path: str
     filed_by: str
-    days: Sequence[date]
     origin: Mapping[str, str]
-    layout: Layout
+    layouts: Mapping[tuple[str, ...], Sequence[date]]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The records, with their origin columns and the columns that `cell` names."""
+        """The records' origin columns, their ``paths`` and ``cells``, and the paths that hold ``lists``."""
+        schema = ddl({**self.origin, **dict.fromkeys(("paths", "cells", "lists"), TEXTS)})
+        records = (self._read_layout(spark, paths, days) for paths, days in self.layouts.items())
+        return reduce(DataFrame.unionByName, records, no_rows(spark, schema))
+
+    def _read_layout(self, spark: SparkSession, paths: Sequence[str], days: Sequence[date]) -> DataFrame:
         in_files = [name for name in self.origin if name != self.filed_by]
-        cells = [f"cell_{index}" for index in range(len(self.layout.paths))]
         folder = ORIGIN_PREFIX + self.filed_by
-        records = read_csv(spark, self.path, [*in_files, *cells], {folder: self.origin[self.filed_by]})
-        typed = {name: F.col(name).cast(self.origin[name]) for name in in_files}
-        own = records.where(F.col(folder).isin(*self.days))
-        return own.withColumnRenamed(folder, self.filed_by).withColumns(typed)
+        records = read_csv_cells(spark, self.path, len(in_files) + 1 + len(paths), folder, days)
+        cells = F.col("cells")
+        return records.select(
+            F.col(folder).alias(self.filed_by),
+            *(or_empty(cells[index]).cast(self.origin[name]).alias(name) for index, name in enumerate(in_files)),
+            F.from_json(F.lit(json.dumps(paths)), TEXTS).alias("paths"),
+            F.slice(cells, len(in_files) + 2, len(paths)).alias("cells"),
+            F.from_json(cells[len(in_files)], TEXTS).alias("lists"),
+        )
+
 
-    def cell(self, path: str) -> Column:
-        """The text of a field in the records of `read`; ``''`` if no record has it."""
-        return F.col(f"cell_{self.layout.paths.index(path)}") if path in self.layout.paths else F.lit("")
+def cell_at(path: str) -> Column:
+    """The text of a field in the records of `FlatExport.read`, or ``''``."""
+    return or_empty(F.get("cells", F.array_position("paths", path).cast("int") - 1))
 
 
 def export_objects(
@@ -78,19 +93,24 @@ def export_objects(
     lists_of_one: tuple[str, ...] = (),
     covered: DataFrame | None = None,
 ) -> FlatExport:
-    """Write one record per JSON object in ``raw``, filed by day as `write_csv` does it.
+    """Write one record per JSON object in ``raw``, filed by day, with the columns that its day needs.
 
-    An object at one of the paths ``lists_of_one`` is written as a list that holds it.
+    An object at one of the paths ``lists_of_one`` is written as a list that holds it. Those of the
+    ``covered`` days that were written before and have no object now are emptied.
     """
     origin = {name: data_type for name, data_type in objects.dtypes if name != "raw"}
     marked = objects.withColumnsRenamed({name: ORIGIN_PREFIX + name for name in origin})
-    split = split_fields(marked, lists_of_one)
-    layout = discover_layout(split, MAX_COLUMNS - len(origin))
+    split, day = split_fields(marked, lists_of_one), ORIGIN_PREFIX + filed_by
+    layouts = discover_layouts(split, day)
+    if covered is not None:
+        clear_days_without(split.drop("fields"), path, day, covered)
+    if len(layouts) > 1:
+        split = materialize_by(split, day)
     # JSON keys may differ in case alone, which Spark otherwise takes for a repeated column.
     with overridden(objects.sparkSession, "spark.sql.caseSensitive", "true"):
-        write_csv(flatten(split, layout), path, ORIGIN_PREFIX + filed_by, covered)
-    days = distinct_days(split, F.col(ORIGIN_PREFIX + filed_by))
-    return FlatExport(path, filed_by, days, origin, layout)
+        for paths, days in layouts.items():
+            write_csv(flatten(split.where(F.col(day).isin(days)), paths, LISTS_COLUMN), path, day)
+    return FlatExport(path, filed_by, origin, layouts)
 
 
 def export_tracks(responses: DataFrame, path: str) -> FlatExport:
@@ -112,29 +132,19 @@ def export_artists(responses: DataFrame, path: str) -> FlatExport:
 
 def read_cells(spark: SparkSession, export: FlatExport) -> DataFrame:
     """One row per non-empty cell: a scalar's text in ``cell``, or a list's length in ``n_items``."""
-    named = (
-        F.struct(F.lit(path).alias("column_name"), export.cell(path).alias("text"))
-        for path in export.layout.paths
-    )
-    # The cast gives the array its type even if the export has no fields.
-    cells = F.array(*named).cast("array<struct<column_name: string, text: string>>")
-    n_items = F.when(F.col("column_name").isin(*export.layout.lists), F.json_array_length("text"))
-    cell = F.when(F.col("n_items").isNull(), F.col("text")).alias("cell")
-    return (
-        export.read(spark)
-        .select(*export.origin, F.inline(cells))
-        .where(F.col("text") != "")
-        .withColumn("n_items", n_items)
-        .select(*export.origin, "column_name", cell, "n_items")
-    )
+    named = F.inline(F.arrays_zip("paths", "cells")).alias("column_name", "text")
+    cells = export.read(spark).select(*export.origin, "lists", named).where(F.col("text") != "")
+    is_list = F.array_contains("lists", F.col("column_name"))
+    cell, n_items = F.when(~is_list, F.col("text")), F.when(is_list, F.json_array_length("text"))
+    return pick(cells, *export.origin, "column_name", cell=cell, n_items=n_items)
 
 
 def read_artist_profiles(spark: SparkSession, export: FlatExport) -> DataFrame:
     """The fields of an artist export that are of general use, with the lists reduced to names."""
     return export.read(spark).select(
         "response_id",
-        *(export.cell(path).alias(path.replace(".", "_")) for path in PROFILE_PATHS),
-        item_names(export.cell("tags.tag")).alias("tags"),
-        item_names(export.cell("similar.artist")).alias("similar_names"),
-        or_empty(first_image(export.cell("image"))).alias("image_url"),
+        *(cell_at(path).alias(path.replace(".", "_")) for path in PROFILE_PATHS),
+        item_names(cell_at("tags.tag")).alias("tags"),
+        item_names(cell_at("similar.artist")).alias("similar_names"),
+        or_empty(first_image(cell_at("image"))).alias("image_url"),
     )

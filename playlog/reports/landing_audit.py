@@ -1,13 +1,13 @@
 """Audits of what was delivered: failed requests, gaps, changing fields and repeated files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.csv_text import csv_header, csv_records
 from playlog.functions.json_text import total_pages, track_count
 from playlog.operators import tracks
 from playlog.operators.columns import compute_once
-from playlog.operators.flatten import explode_fields, split_fields
+from playlog.operators.flatten import explode_fields, open_deep_fields, outer_fields
 from playlog.operators.responses import succeeded
 from playlog.operators.sizing import on_all_cores
 from playlog.operators.skew import lookup_join
@@ -39,23 +39,54 @@ def response_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def _is_blank(field: Column) -> Column:
+    return F.coalesce(field["n_items"], F.octet_length(field["text"]), F.lit(0)) == 0
+
+
+def _outline(field: Column) -> Column:
+    """An open field with no more of its value than whether it is blank, so that like tracks become equal."""
+    emptied = field.withField("text", F.lit("")).withField("n_items", (~_is_blank(field)).cast("int"))
+    return F.when(field["too_deep"], field).otherwise(emptied)
+
+
 def track_field_census(responses: DataFrame) -> DataFrame:
     """For each day and JSON field, how many tracks have it, have it blank, and lack it."""
     pages = on_all_cores(responses.where(succeeded()), "response_id")
-    every_track = tracks.explode_tracks(tracks.split_pages(pages))
-    split = split_fields(every_track.select("window_day", "raw"))
-    blank = F.coalesce("field.n_items", F.octet_length("field.text"), F.lit(0)) == 0
+    every_track = outer_fields(tracks.explode_tracks(tracks.split_pages(pages)).select("window_day", "raw"))
+    outlines = every_track.groupBy("window_day", F.transform("fields", _outline).alias("fields"))
+    split = open_deep_fields(outlines.agg(F.count("*").alias("n_tracks")))
+    n_blank = F.sum(F.when(_is_blank(F.col("field")), F.col("n_tracks")).otherwise(0))
     counts = (
         explode_fields(split)
         .groupBy("window_day", F.col("field.path").alias("field_path"))
-        .agg(F.count("*").alias("n_present"), F.count_if(blank).alias("n_blank"))
+        .agg(F.sum("n_tracks").alias("n_present"), n_blank.alias("n_blank"))
     )
-    absent = (F.col("count") - F.col("n_present")).alias("n_absent")
+    absent = (F.col("n_tracks") - F.col("n_present")).alias("n_absent")
     # The totals have one row per calendar day.
-    totals = F.broadcast(split.groupBy("window_day").count())
+    totals = F.broadcast(split.groupBy("window_day").agg(F.sum("n_tracks").alias("n_tracks")))
     return counts.join(totals, "window_day").select(*counts.columns, absent)
 
 
+def landing_status(expected: DataFrame, archive: DataFrame) -> DataFrame:
+    """Each expected listener day's ``response_ids`` in order of page, and whether it ``has_gap``.
+
+    The archive holds a page at most once. A day is whole if all the pages that its first names are readable.
+    """
+    day, page = ["user_name", "window_day"], F.col("page")
+    counted = compute_once(on_all_cores(archive, "response_id"), n_pages=total_pages(F.col("body")))
+    days = counted.groupBy(*day).agg(
+        F.sort_array(F.collect_list(F.struct("page", "response_id"))).alias("pages"),
+        F.max(F.when(page == 1, F.col("n_pages"))).alias("n_needed"),
+        F.collect_list(F.when(F.col("n_pages").isNotNull(), page)).alias("good_pages"),
+    )
+    n_there = F.size(F.filter("good_pages", lambda number: number.between(1, F.col("n_needed"))))
+    return expected.join(days, day, "left").select(
+        *day,
+        F.coalesce("pages.response_id", F.array()).alias("response_ids"),
+        F.coalesce(n_there < F.col("n_needed"), F.lit(True)).alias("has_gap"),
+    )
+
+
 def days_to_refetch(expected: DataFrame, responses: DataFrame) -> DataFrame:
     """The expected listener days whose landing is missing or incomplete, with the pages to fetch again."""
     day = ["user_name", "window_day"]

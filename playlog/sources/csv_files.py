@@ -1,9 +1,11 @@
 """CSV files: UTF-8 with a header, quotes doubled, and every character of a value kept as it is."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from playlog.functions.csv_text import csv_fields, csv_header, csv_records, unquote
 from playlog.functions.text import or_empty
@@ -13,8 +15,6 @@ from playlog.sources import files
 from playlog.sources.partitions import read_folder, replacing_partitions
 from playlog.sources.raw_archive import read_documents
 
-MAX_COLUMNS = 20_480
-
 # A file with line breaks inside quotes cannot be split, so its size decides how evenly it is read.
 RECORDS_PER_FILE = 500_000
 
@@ -29,22 +29,27 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, filed_by: str, covered: DataFrame | None = None) -> None:
-    """Write one folder of files per day in the column ``filed_by``, in place of what those folders held.
-
-    ``covered`` has one column, the days that the rows are complete for. If such a day was written before
-    but has no rows now, it is left with a header alone.
-    """
-    spark = rows.sparkSession
-    earlier = files.children(spark, path)
+def write_csv(rows: DataFrame, path: str, filed_by: str) -> None:
+    """Write one folder of files per day in the column ``filed_by``, in place of what those folders held."""
     writer = replacing_partitions(rows, filed_by).options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.csv(path, emptyValue="")
-    if covered is not None and earlier:
+
+
+def clear_days_without(rows: DataFrame, path: str, filed_by: str, covered: DataFrame) -> None:
+    """Leave a header alone in each day that was written before, and that has none of the rows now.
+
+    ``covered`` has one column, the days that the rows are complete for. No other day is touched.
+    """
+    if earlier := files.names_in(rows.sparkSession, path):
         empty = {f"{filed_by}={day}" for (day,) in covered.subtract(rows.select(filed_by)).collect()}
-        for name in empty.intersection(earlier):
+        for name in empty & earlier:
             rows.drop(filed_by).limit(0).write.options(**_DIALECT).csv(f"{path}/{name}", mode="overwrite")
 
 
+def _reader(spark: SparkSession, n_columns: int) -> DataFrameReader:
+    return spark.read.format("csv").options(**_DIALECT, multiLine=True, maxColumns=n_columns + 1)
+
+
 def read_csv(
     spark: SparkSession, path: str, columns: Sequence[str], filed_by: Mapping[str, str]
 ) -> DataFrame:
@@ -53,11 +58,20 @@ def read_csv(
     Values are text, and an empty field is ``''``. ``filed_by`` gives the folder column and its type.
     """
     schema = ddl({**dict.fromkeys(columns, "string"), **filed_by})
-    reader = spark.read.format("csv").options(**_DIALECT, multiLine=True, maxColumns=MAX_COLUMNS)
-    rows = read_folder(spark, path, schema, reader)
+    rows = read_folder(spark, path, schema, _reader(spark, len(columns)))
     return rows.select(*filed_by, *(or_empty(F.col(name)).alias(name) for name in columns))
 
 
+def read_csv_cells(
+    spark: SparkSession, path: str, n_columns: int, filed_by: str, days: Sequence[date]
+) -> DataFrame:
+    """Read some days that `write_csv` wrote as their day and a list of ``cells``; an empty one is null."""
+    schema = StructType([StructField(f"cell_{index}", StringType()) for index in range(n_columns)])
+    reader = _reader(spark, n_columns).schema(StructType([*schema, StructField(filed_by, DateType())]))
+    rows = reader.option("basePath", path).load([f"{path}/{filed_by}={day}" for day in days])
+    return rows.select(filed_by, F.array(rows.colRegex("`cell_.*`")).alias("cells"))
+
+
 def scan_csv_files(spark: SparkSession, folder: str, user_name: str | None = None) -> DataFrame:
     """One row per CSV file under a folder, with its ``user_name``, ``file_name`` and whole ``csv_text``."""
     documents = read_documents(spark, folder, "*.csv", user_name)

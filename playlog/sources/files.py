@@ -24,10 +24,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def _entries(spark: SparkSession, folder: str):
+    file_system, target = locate(spark, folder)
+    return file_system.listStatus(target) if file_system.exists(target) else []
+
+
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names in a folder; none if it is absent."""
+    return {entry.getPath().getName() for entry in _entries(spark, folder)}
+
+
 def children(spark: SparkSession, folder: str) -> dict[str, float]:
     """The names in a folder, each with its time of last change in Unix seconds; none if it is absent."""
-    file_system, target = locate(spark, folder)
-    entries = file_system.listStatus(target) if file_system.exists(target) else []
+    entries = _entries(spark, folder)
     return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playlog.session import is_local
 from playlog.sources import files
+from playlog.sources.partitions import by_partition
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -62,6 +63,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Materialize the rows so that those of any one value of a column are read without the others."""
+    folder = new_folder(rows.sparkSession, "rows")
+    by_partition(rows, column).write.parquet(folder, partitionBy=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
 def materialize_with_total(rows: DataFrame, amount: Column | int = 1) -> tuple[DataFrame, int | float]:
     """Materialize the rows and, in the same pass, add up an amount over them; by default, count them."""
     observation = Observation()

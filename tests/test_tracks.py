@@ -2,12 +2,12 @@
 
 import json
 
-import pytest
-
 from playlog.operators import flatten, lookups, tracks
 from playlog.operators.responses import latest_pages
 from playlog.schemas import ARTIST_COLUMNS, TABLES
+from playlog.sources.scratch import materialize_with_total
 from tests.support.builders import (
+    DAY,
     answer,
     artist_body,
     at,
@@ -117,10 +117,11 @@ def test_an_artist_is_read_from_the_latest_answer_that_found_it(spark):
     ]
 
 
-def flattened(spark, *objects, max_columns=100):
-    split = flatten.split_fields(frame(spark, "id int, raw string", enumerate(map(json.dumps, objects))))
-    flat = flatten.flatten(split, flatten.discover_layout(split, max_columns))
-    return flat.orderBy("id").drop("id").toArrow().to_pylist()
+def flattened(spark, *objects):
+    rows = [(number, DAY, json.dumps(members)) for number, members in enumerate(objects)]
+    split = flatten.split_fields(frame(spark, "id int, day date, raw string", rows))
+    (paths,) = flatten.discover_layouts(split, "day")
+    return flatten.flatten(split, paths, "lists").orderBy("id").drop("id", "day", "lists").toArrow().to_pylist()
 
 
 def test_objects_flatten_into_the_columns_of_all_of_them(spark):
@@ -136,13 +137,28 @@ def test_numbers_and_the_order_of_keys_in_lists_are_kept(spark):
     assert flattened(spark, {"n": 7.0, "l": [{"b": 1, "a": 2}]}) == [{"n": "7.0", "l": '[{"b":1,"a":2}]'}]
 
 
-def test_objects_flatten_at_any_depth(spark):
-    nested = "leaf"
-    for _ in range(15):
+def test_a_deep_object_is_opened_without_another_pass_over_the_others(spark, monkeypatch):
+    def counting(rows, amount):
+        written, total = materialize_with_total(rows, amount)
+        rows_per_pass.append(written.count())
+        return written, total
+
+    nested, rows_per_pass = "leaf", []
+    for _ in range(100):
         nested = {"k": nested}
-    assert flattened(spark, nested) == [{".".join("k" * 15): "leaf"}]
+    monkeypatch.setattr(flatten, "materialize_with_total", counting)
+    path = ".".join("k" * 100)
+    assert flattened(spark, {"a": "{}", **nested}, {"a": 1}) == [{"a": "{}", path: "leaf"}, {"a": "1", path: None}]
+    assert rows_per_pass == [2] + [1] * 19
+
 
+def test_of_two_fields_with_one_path_the_first_counts(spark):
+    assert flattened(spark, {"a.b": 1, "a": {"b": 2, "c": 3}}) == [{"a.b": "1", "a.c": "3"}]
 
-def test_too_many_different_fields_are_an_error(spark):
-    with pytest.raises(ValueError, match="more than 2 different fields"):
-        flattened(spark, {"a": 1, "b": 2}, {"c": 3}, max_columns=2)
+
+def test_a_body_with_anything_after_it_is_unreadable(spark):
+    # These bodies are corrupted on purpose.
+    tails = (',"error":8', ',"whole":true}', ",{}", "]", "} ")
+    responses = [answer("Alpha", artist_body() + tail) for tail in (" \n", *tails)]
+    parsed = lookups.parse_lookups(table(spark, "artist_responses", responses)).orderBy("response_id")
+    assert in_order(parsed, "outcome") == ["found"] + ["unreadable"] * len(tails)
