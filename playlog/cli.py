@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from playlog import queries
 from playlog.functions.times import LOAD_LAG_DAYS, wall_time_literal
-from playlog.operators.windows import daily_windows
+from playlog.operators.windows import DEFAULT_FIRST_DAY, daily_windows
 from playlog.plans import catch_up, exports, extract, flat_exports, load_artists, load_plays, maintenance
 from playlog.plans.batches import batch_label
-from playlog.plans.daily import run_daily_load
-from playlog.reports import landing_audit, listening
+from playlog.plans.daily import repair_gaps, run_daily_load
+from playlog.reports import listening
 from playlog.schemas import TABLES, ddl
 from playlog.session import build_session
 from playlog.sources import raw_archive
@@ -66,6 +66,7 @@ class Run:
             api_key=_secret(API_KEY_VARIABLE),
             max_concurrency=self.options.concurrency,
             language=self.options.language,
+            lookup_user=self.options.lookup_user,
         )
 
     def listeners(self) -> DataFrame:
@@ -103,12 +104,9 @@ def _fetch(run: Run) -> None:
 
 
 def _refetch(run: Run) -> None:
-    """Fetch and load only the listener days that the raw archive lacks or holds in part."""
+    """Fetch and load only the listener days that the raw archive lacks in any part, with their artists."""
     expected = run.windows(run.options.first_day, run.options.last_day)
-    with run.warehouse.writing():
-        gaps = landing_audit.days_to_refetch(expected, run.landed())
-        responses = extract.refetch_days(run.service, gaps, run.warehouse.history_archive)
-        load_plays.load_responses(run.warehouse, responses, run.now)
+    repair_gaps(run.warehouse, run.service, expected, run.now, artist_source=run.service)
 
 
 def _catch_up(run: Run) -> None:
@@ -116,7 +114,15 @@ def _catch_up(run: Run) -> None:
     landed = run.landed()
     if run.options.first_day:
         landed = landed.where(F.col("window_day") >= run.options.first_day)
-    catch_up.catch_up(run.warehouse, landed, run.now)
+    catch_up.catch_up(run.warehouse, landed, run.now, artist_source=run.service if run.options.url else None)
+
+
+def _backfill(run: Run) -> None:
+    """Run the whole daily job for every day of a range that is not recorded as done, oldest first."""
+    listeners, last_day = run.listeners(), run.options.last_day
+    earliest = F.min(F.coalesce("first_day", F.lit(DEFAULT_FIRST_DAY)))
+    first_day = run.options.first_day or listeners.agg(earliest).first()[0] or last_day
+    catch_up.catch_up_from_service(run.warehouse, run.service, listeners, first_day, last_day, run.now)
 
 
 def _ingest(run: Run) -> None:
@@ -229,6 +235,8 @@ _ARGUMENTS = {
     "--url": {"required": True, "help": f"address of the service; the key is read from {API_KEY_VARIABLE}"},
     "--concurrency": {"type": int, "default": Service.max_concurrency, "help": "most requests at a time"},
     "--language": {"default": Service.language, "help": "in which artists are described"},
+    "--lookup-user": {"help": "listener whose own play counts the artist lookups include"},
+    "--artists-url": {"dest": "url", "help": "address of a service from which to refresh the days' artists"},
     "--listeners": {"required": True, "help": "Parquet table of the accounts to fetch"},
     "--day": {"type": date.fromisoformat, "help": "the day to load; by default two days ago"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "help": "the days to export; by default all"},
@@ -250,13 +258,15 @@ _ARGUMENTS = {
 }
 
 _WAREHOUSE = ("--warehouse", "--namespace", "--wait")
-_SERVICE = (*_WAREHOUSE, "--url", "--concurrency", "--language")
+_REQUESTS = ("--concurrency", "--language", "--lookup-user")
+_SERVICE = (*_WAREHOUSE, "--url", *_REQUESTS)
 
 COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
     "daily": (_daily, (*_SERVICE, "--listeners", "--day", "--strict")),
     "fetch": (_fetch, (*_SERVICE, "--listeners", "--first-day", "--last-day")),
     "refetch": (_refetch, (*_SERVICE, "--listeners", "--first-day", "--last-day")),
-    "catch-up": (_catch_up, (*_WAREHOUSE, "--first-day")),
+    "catch-up": (_catch_up, (*_WAREHOUSE, "--first-day", "--artists-url", *_REQUESTS)),
+    "backfill": (_backfill, (*_SERVICE, "--listeners", "--first-day", "--last-day")),
     "ingest": (_ingest, (*_SERVICE, "folder", "--every")),
     "load-json": (_load_json, (*_WAREHOUSE, "folder", "--user", "--strict")),
     "load-csv": (_load_csv, (*_WAREHOUSE, "folder", "--user", "--strict")),

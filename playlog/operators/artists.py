@@ -66,11 +66,6 @@ def upsert_changes(incoming: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(saved: DataFrame, changes: DataFrame) -> DataFrame:
-    """The artist table after the changes of an upsert."""
-    return saved.join(changes, "surrogate_key", "left_anti").unionByName(changes.drop("action"))
-
-
 def tags_by_name(artists: DataFrame) -> DataFrame:
     """Each distinct pair of a non-empty ``artist_name`` and a normalized ``tag`` of any row of that name."""
     tag = F.explode(normalized_tags(F.col("tags"))).alias("tag")

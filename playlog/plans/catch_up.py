@@ -1,7 +1,7 @@
-"""Catching up on landed days, oldest first, with a lasting record of the days that are done."""
+"""Catching up on missed days, oldest first, with a lasting record of the days that are done."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from itertools import takewhile
 
@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators.plays import distinct_days, listen_date, on_days, stamped
-from playlog.operators.responses import latest_pages
+from playlog.operators.responses import latest_pages, succeeded
+from playlog.operators.windows import daily_windows
 from playlog.plans import load_plays
 from playlog.plans.batches import in_steps
+from playlog.plans.extract import fetch_days
+from playlog.plans.load_artists import ArtistSource, refresh_days_in_order
+from playlog.sources import raw_archive
 from playlog.sources.scratch import temporary_results
+from playlog.sources.service import Service
 from playlog.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,17 +25,14 @@ log = logging.getLogger(__name__)
 DAYS_PER_STEP = 31
 
 
-def pending_days(warehouse: Warehouse, responses: DataFrame) -> list[date]:
-    """The days with responses that are not recorded as done, ascending."""
+def _not_done(warehouse: Warehouse, days: Iterable[date]) -> list[date]:
     done = set(distinct_days(warehouse.read("loaded_days"), F.col("window_day")))
-    return [day for day in distinct_days(responses, F.col("window_day")) if day not in done]
+    return [day for day in days if day not in done]
 
 
-def _load_days(warehouse: Warehouse, responses: DataFrame, days: list[date], now: datetime) -> None:
-    of_days = responses.where(F.col("window_day").isin(days))
-    with temporary_results(warehouse.spark):
-        load_plays.stage_pages(warehouse, latest_pages(of_days), of_days, batch=f"from-{days[0]}")
-        load_plays.append_staged(warehouse, now)
+def pending_days(warehouse: Warehouse, responses: DataFrame) -> list[date]:
+    """The days with responses that are not recorded as done, ascending."""
+    return _not_done(warehouse, distinct_days(responses, F.col("window_day")))
 
 
 def _record_days(warehouse: Warehouse, days: list[date], now: datetime) -> None:
@@ -41,6 +43,31 @@ def _record_days(warehouse: Warehouse, days: list[date], now: datetime) -> None:
     log.info("recorded the days from %s through %s as done", days[0], days[-1])
 
 
+def _run_steps(
+    warehouse: Warehouse,
+    steps: list[list[date]],
+    responses_of: Callable[[list[date]], DataFrame],
+    artist_source: ArtistSource | None,
+    now: datetime,
+    keep_going: Callable[[date], bool],
+) -> list[date]:
+    recorded: list[date] = []
+    for step in steps:
+        with temporary_results(warehouse.spark):
+            responses, batch = responses_of(step), f"from-{step[0]}"
+            load_plays.stage_pages(warehouse, latest_pages(responses), responses, batch)
+            load_plays.append_staged(warehouse, now, step)
+            if artist_source is not None:
+                refresh_days_in_order(warehouse, step, artist_source, now, batch)
+        done = list(takewhile(keep_going, step))
+        if done:
+            _record_days(warehouse, done, now)
+        recorded += done
+        if done != step:
+            break
+    return recorded
+
+
 def catch_up(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -48,25 +75,49 @@ def catch_up(
     through: date = date.max,
     days_per_step: int = DAYS_PER_STEP,
     keep_going: Callable[[date], bool] = lambda _day: True,
+    artist_source: ArtistSource | None = None,
 ) -> list[date]:
     """Load the pending days up to ``through``, several per step, and return those recorded as done.
 
-    A day is recorded only after its plays are appended. If the run stops in between, the next one loads
-    the day again, which adds nothing. ``keep_going`` is asked before each day is recorded, so that a
-    deadline or a shutdown signal can end the run.
+    A day is recorded only after its plays are appended and, given an ``artist_source``, its artists are
+    refreshed. If the run stops in between, the next one loads the day again, which adds nothing.
+    ``keep_going`` is asked before each day is recorded, so that a deadline or a signal can end the run.
     """
-    recorded: list[date] = []
+
+    def responses_of(days: list[date]) -> DataFrame:
+        return responses.where(F.col("window_day").isin(days))
+
     with warehouse.writing():
-        pending = [day for day in pending_days(warehouse, responses) if day <= through]
-        for step in in_steps(pending, days_per_step):
-            _load_days(warehouse, responses, step, now)
-            done = list(takewhile(keep_going, step))
-            if done:
-                _record_days(warehouse, done, now)
-            recorded += done
-            if done != step:
-                break
-    return recorded
+        steps = in_steps([day for day in pending_days(warehouse, responses) if day <= through], days_per_step)
+        return _run_steps(warehouse, steps, responses_of, artist_source, now, keep_going)
+
+
+def catch_up_from_service(
+    warehouse: Warehouse,
+    service: Service,
+    listeners: DataFrame,
+    first_day: date,
+    last_day: date,
+    now: datetime,
+    days_per_step: int = DAYS_PER_STEP,
+    keep_going: Callable[[date], bool] = lambda _day: True,
+    artist_source: ArtistSource | None = None,
+) -> list[date]:
+    """Run the whole daily job for each day of a range that is not done: fetch, land, append and refresh.
+
+    Days are recorded as in `catch_up`. Artists come from the ``service`` unless another source is given.
+    """
+
+    def fetched_and_landed(days: list[date]) -> DataFrame:
+        windows = daily_windows(listeners, days[-1], not_before=days[0])
+        responses = fetch_days(service, windows.where(F.col("window_day").isin(days)))
+        raw_archive.land_pages(responses.where(succeeded()), warehouse.history_archive, days)
+        return responses
+
+    every_day = map(date.fromordinal, range(first_day.toordinal(), last_day.toordinal() + 1))
+    with warehouse.writing():
+        steps = in_steps(_not_done(warehouse, every_day), days_per_step)
+        return _run_steps(warehouse, steps, fetched_and_landed, artist_source or service, now, keep_going)
 
 
 def progress_report(warehouse: Warehouse, history_before: DataFrame) -> DataFrame:

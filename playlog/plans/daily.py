@@ -1,16 +1,19 @@
-"""The daily job: from raw responses to an appended history and a refreshed artist table."""
+"""The daily job, from raw responses to an appended history and a refreshed artist table, and its repair."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.plays import distinct_days
-from playlog.operators.responses import answered_days, latest_pages
+from playlog.operators.plays import distinct_days, on_days
+from playlog.operators.responses import latest_pages, succeeded
 from playlog.plans import load_artists, load_plays
 from playlog.plans.batches import batch_label
+from playlog.plans.extract import fetch_days
+from playlog.reports.landing_audit import landing_status
 from playlog.sources import raw_archive
+from playlog.sources.service import Service
 from playlog.warehouse import Warehouse
 
 
@@ -33,15 +36,19 @@ class DailyLoad:
 
 
 def refresh_staged_days(
-    warehouse: Warehouse, source: load_artists.ArtistSource, now: datetime, batch: str, strict: bool = False
+    warehouse: Warehouse,
+    days: list[date],
+    source: load_artists.ArtistSource,
+    now: datetime,
+    batch: str,
+    strict: bool = False,
 ) -> DataFrame:
-    """Upsert every artist that the history holds on a staged day, and return the rows written.
+    """Upsert every artist that the history holds on the staged ``days``, and return the rows written.
 
     The days come from staging and not from the appended plays. A retry after a stop between the two loads
     appends nothing, but must still refresh the artists.
     """
-    played = load_plays.history_of_staged_days(warehouse)
-    load_artists.stage_lookups(warehouse, played, source, now, batch, strict)
+    load_artists.stage_lookups(warehouse, on_days(warehouse.read("plays"), days), source, now, batch, strict)
     return load_artists.upsert_staged(warehouse, now)
 
 
@@ -52,12 +59,41 @@ def run_daily_load(
     now: datetime,
     strict: bool = False,
 ) -> DailyLoad:
-    """Land, stage and append the plays of any number of listeners and days, then refresh their artists."""
+    """Land, stage and append the plays of any number of listeners and days, then refresh their artists.
+
+    A rerun replaces only the landed pages that it has new answers for.
+    """
     batch = batch_label(now)
     with warehouse.writing():
-        raw_archive.land_days(latest_pages(responses), warehouse.history_archive)
-        days = distinct_days(answered_days(responses), F.col("window_day"))
-        landed = raw_archive.scan_days(warehouse.spark, warehouse.history_archive, days)
+        answered = distinct_days(responses.where(succeeded()), F.col("window_day"))
+        landed = raw_archive.land_pages(latest_pages(responses), warehouse.history_archive, answered)
         load_plays.stage_pages(warehouse, landed, responses, batch, strict)
-        appended = load_plays.append_staged(warehouse, now)
-        return DailyLoad(appended, refresh_staged_days(warehouse, artist_source, now, batch, strict))
+        days = load_plays.staged_days(warehouse)
+        appended = load_plays.append_staged(warehouse, now, days)
+        return DailyLoad(appended, refresh_staged_days(warehouse, days, artist_source, now, batch, strict))
+
+
+def repair_gaps(
+    warehouse: Warehouse,
+    service: Service,
+    expected: DataFrame,
+    now: datetime,
+    artist_source: load_artists.ArtistSource | None = None,
+) -> DataFrame:
+    """Fetch and load the ``expected`` listener days that the archive lacks or holds in part.
+
+    Returns every response. The answers are landed last: that closes the gaps, so until the plays and artists
+    are saved a stopped run must still find them open.
+    """
+    batch = batch_label(now)
+    with warehouse.writing():
+        expected_days = distinct_days(expected, F.col("window_day"))
+        archive = raw_archive.scan_days(warehouse.spark, warehouse.history_archive, expected_days)
+        responses = fetch_days(service, landing_status(expected, archive).where("has_gap"))
+        load_plays.stage_pages(warehouse, responses.where(succeeded()), responses, batch)
+        days = load_plays.staged_days(warehouse)
+        load_plays.append_staged(warehouse, now, days)
+        if artist_source is not None:
+            refresh_staged_days(warehouse, days, artist_source, now, batch)
+        raw_archive.land_pages(responses.where(succeeded()), warehouse.history_archive)
+        return responses

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.json_text import total_pages
@@ -12,7 +12,6 @@ from playlog.operators.plays import distinct_days
 from playlog.operators.responses import succeeded
 from playlog.operators.windows import day_bounds, trailing_windows
 from playlog.plans.batches import in_steps
-from playlog.schemas import TABLES
 from playlog.sources import raw_archive
 from playlog.sources.scratch import temporary_results
 from playlog.sources.service import Service
@@ -20,20 +19,33 @@ from playlog.sources.service import Service
 log = logging.getLogger(__name__)
 
 DAYS_PER_STEP = 7
+PAGES_PER_STRIDE = 10_000
 
 
-def fetch_days(service: Service, days: DataFrame) -> DataFrame:
-    """Fetch every page of each ``user_name`` and ``window_day``: one row per page, with its last response.
+def _further_pages(first: DataFrame, columns: list[str]) -> DataFrame:
+    """The requests for pages 2 and up. A body may claim any number, so no row or task lists them all."""
+    counted = compute_once(first, n_pages=total_pages(F.col("body")).cast("bigint")).where("n_pages > 1")
+    starts = F.sequence(F.lit(2), "n_pages", F.lit(PAGES_PER_STRIDE))
+    strides = counted.select(*columns, "n_pages", F.explode(starts).alias("start"))
+    pages = F.sequence("start", F.least(F.col("start") + PAGES_PER_STRIDE - 1, "n_pages")).cast("array<int>")
+    cores = first.sparkSession.sparkContext.defaultParallelism
+    return strides.repartition(cores, *columns, "start").select(*columns, F.explode(pages).alias("page"))
+
+
+def _fetch_all_pages(service: Service, windows: DataFrame, is_accepted: Column) -> DataFrame:
+    """One row per page of each window, with its last response.
 
-    The first pages say how many there are. All further pages of all days are then fetched side by side,
-    so that one very busy day does not hold up a task.
+    The accepted first pages say how many there are. All further pages of all windows are then fetched side
+    by side, so that one very busy listener does not hold up a task.
     """
-    requests = days.select("user_name", "window_day", F.lit(1).alias("page")).withColumns(day_bounds())
-    first = service.history_pages(requests)
-    counted = compute_once(first.where(succeeded()), n_pages=total_pages(F.col("body")))
-    pages = counted.withColumn("page", F.explode(F.sequence(F.lit(1), "n_pages")))
-    further = pages.where(F.col("page") > 1).select(requests.columns)
-    return first.unionByName(service.history_pages(further))
+    first = service.history_pages(windows.withColumn("page", F.lit(1)))
+    return first.unionByName(service.history_pages(_further_pages(first.where(is_accepted), windows.columns)))
+
+
+def fetch_days(service: Service, days: DataFrame) -> DataFrame:
+    """Fetch every page of each ``user_name`` and ``window_day``: one row per page, with its last response."""
+    windows = days.select("user_name", "window_day").withColumns(day_bounds())
+    return _fetch_all_pages(service, windows, succeeded())
 
 
 def extract_history(service: Service, days: DataFrame, archive: str) -> DataFrame:
@@ -59,13 +71,6 @@ def extract_missing_days(
     return missing
 
 
-def refetch_days(service: Service, days: DataFrame, archive: str) -> DataFrame:
-    """Fetch some listeners' days again. Pages of other listeners, and pages that fail, stay as landed."""
-    responses = fetch_days(service, days)
-    raw_archive.land_pages(responses.where(succeeded()), archive)
-    return responses
-
-
 def extract_artists(service: Service, names: DataFrame, archive: str) -> DataFrame:
     """Look up each ``requested_name`` and land the accepted bodies. Returns each name's last response."""
     responses = service.artist_info(names)
@@ -74,6 +79,6 @@ def extract_artists(service: Service, names: DataFrame, archive: str) -> DataFra
 
 
 def fetch_trailing_days(service: Service, runs: DataFrame) -> DataFrame:
-    """Add to each export run the ``status`` and ``body`` of one page of its last 24 hours."""
-    requests = trailing_windows(runs.select("run_id", "user_name", "logical_time"))
-    return service.history_pages(requests.withColumn("page", F.lit(1))).select(*TABLES["export_runs"])
+    """Fetch every page of each export run's last 24 hours. A readable body counts, whatever its status."""
+    windows = trailing_windows(runs.select("run_id", "user_name", "logical_time"))
+    return _fetch_all_pages(service, windows, is_accepted=F.lit(True))

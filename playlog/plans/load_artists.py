@@ -3,7 +3,7 @@
 import logging
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.operators import artists, lookups, plays
@@ -11,7 +11,7 @@ from playlog.operators.responses import latest_per
 from playlog.operators.skew import lookup_join
 from playlog.plans.batches import batch_label, fail_on
 from playlog.plans.extract import extract_artists
-from playlog.schemas import TABLES
+from playlog.schemas import ARTIST_COLUMNS, TABLES
 from playlog.sources.scratch import materialize, materialize_with_total
 from playlog.sources.service import Service
 from playlog.warehouse import Warehouse
@@ -38,17 +38,41 @@ def publish_artists(warehouse: Warehouse, rows: DataFrame) -> None:
     warehouse.publish("artists", rows, check=require_unique_keys)
 
 
-def sort_out_lookups(
-    warehouse: Warehouse, responses: DataFrame, batch: str, strict: bool = False
+def _parsed_once(responses: DataFrame) -> tuple[DataFrame, int]:
+    """The parsed responses, with bodies only where no artist was found, and how many those are."""
+    is_rejected = F.col("outcome") != "found"
+    parsed = lookups.parse_lookups(responses).withColumn("body", F.when(is_rejected, F.col("body")))
+    return materialize_with_total(parsed.drop("similar_names", "biography"), is_rejected.cast("int"))
+
+
+def _found_earlier(logged: DataFrame, missed: DataFrame) -> DataFrame:
+    """The latest found answers of the names whose latest lookup found nothing."""
+    earlier = lookup_join(logged, missed.select("requested_name"), ["requested_name"], "left_semi")
+    return lookups.latest_found(earlier)
+
+
+def find_artists(
+    warehouse: Warehouse, names: DataFrame, source: ArtistSource, batch: str, strict: bool = False
 ) -> DataFrame:
-    """Parse responses once, send the others to the quarantine as ``lookups``, and return the found ones."""
-    body_if_rejected = F.when(F.col("outcome") != "found", F.col("body"))
-    parsed = lookups.parse_lookups(responses).withColumn("body", body_if_rejected)
-    parsed = materialize(parsed.drop("similar_names", "biography"))
-    warehouse.quarantine.put("lookups", batch, lookups.not_found(parsed))
+    """The artist of the latest found answer for each distinct ``requested_name`` that has one.
+
+    Of a log, only each name's latest response is parsed, and earlier ones only where that found nothing.
+    Such a latest response goes to the quarantine as ``lookups``.
+    """
+    name = ["requested_name"]
+    if isinstance(source, Service):
+        responses = extract_artists(source, names, warehouse.artist_archive)
+    else:
+        responses = latest_per(lookup_join(source, names, name, "left_semi"), name)
+    latest, n_missed = _parsed_once(responses)
+    missed = lookups.not_found(latest)
+    warehouse.quarantine.put("lookups", batch, missed)
     if strict:
-        fail_on(lookups.not_found(parsed), ["failed"])
-    return parsed.where(F.col("outcome") == "found")
+        fail_on(missed, ["failed"])
+    found = latest.where(F.col("outcome") == "found").select(*name, *ARTIST_COLUMNS)
+    if n_missed and not isinstance(source, Service):
+        return found.union(_found_earlier(source, missed).select(found.columns))
+    return found
 
 
 def stage_lookups(
@@ -60,13 +84,8 @@ def stage_lookups(
     strict: bool = False,
 ) -> None:
     """Look up each artist name in ``played`` once, and stage its latest found answer, if it has one."""
-    names = materialize(plays.artist_names(played))
-    if isinstance(source, Service):
-        responses = extract_artists(source, names, warehouse.artist_archive)
-    else:
-        responses = lookup_join(source, names, ["requested_name"], "left_semi")
-    found = sort_out_lookups(warehouse, responses, batch or batch_label(now), strict)
-    warehouse.stage("artists_stage", plays.stamped(latest_per(found, ["requested_name"]), now))
+    found = find_artists(warehouse, plays.artist_names(played), source, batch or batch_label(now), strict)
+    warehouse.stage("artists_stage", plays.stamped(found, now))
 
 
 def upsert(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
@@ -75,7 +94,8 @@ def upsert(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
         saved = warehouse.read("artists")
         changes, n_changes = materialize_with_total(artists.upsert_changes(incoming, saved))
         if n_changes:
-            publish_artists(warehouse, artists.apply_changes(saved, changes))
+            require_unique_keys(changes)
+            warehouse.merge("artists", changes)
         log.info("upserted %d artists", n_changes)
         return changes
 
@@ -122,6 +142,26 @@ def refresh_day(
         return upsert_staged(warehouse, now)
 
 
+def refresh_days_in_order(
+    warehouse: Warehouse, days: list[date], source: ArtistSource, now: datetime, batch: str
+) -> None:
+    """Upsert the artists of several days with the outcome of one refresh per day, but one lookup per name.
+
+    Of the names that lead to one artist, those played last count. That day goes to ``artist_refreshes``.
+    """
+    with warehouse.writing():
+        played = plays.on_days(warehouse.read("plays"), days).dropna(subset="artist_name")
+        by_name = played.groupBy(F.col("artist_name").alias("requested_name"))
+        last_played = materialize(by_name.agg(F.max("listen_date").alias("window_day")))
+        found = find_artists(warehouse, last_played.select("requested_name"), source, batch)
+        recency = F.rank().over(Window.partitionBy("surrogate_key").orderBy(F.desc("window_day")))
+        dated = artists.keyed(found.join(last_played, "requested_name")).withColumn("recency", recency)
+        newest = materialize(dated.where(F.col("recency") == 1))
+        warehouse.stage("artists_stage", plays.stamped(newest, now))
+        upsert_staged(warehouse, now)
+        warehouse.append("artist_refreshes", newest.select("surrogate_key", "window_day").distinct())
+
+
 def backfill(
     warehouse: Warehouse, history: DataFrame, source: ArtistSource, now: datetime, strict: bool = False
 ) -> DataFrame:

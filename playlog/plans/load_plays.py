@@ -1,6 +1,5 @@
 """Loading plays: staging a batch, and appending its unseen rows to the history."""
 
-import logging
 from datetime import date, datetime
 from functools import reduce
 from operator import or_
@@ -14,11 +13,9 @@ from playlog.operators.sizing import on_all_cores
 from playlog.plans.batches import batch_label, fail_on
 from playlog.schemas import PAGE_KEY, PLAY_PATHS
 from playlog.sources.csv_files import records_by_header
-from playlog.sources.scratch import materialize, materialize_with_total
+from playlog.sources.scratch import materialize
 from playlog.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 STRICT_REASONS = ("failed", "bad_time", "bad_streamable")
 
 
@@ -71,34 +68,26 @@ def staged_days(warehouse: Warehouse) -> list[date]:
     return plays.distinct_days(warehouse.read("plays_stage"), plays.listen_date())
 
 
-def history_of_staged_days(warehouse: Warehouse) -> DataFrame:
-    """The only partitions of the history that matter to the staged batch."""
-    return plays.on_days(warehouse.read("plays"), staged_days(warehouse))
-
-
-def _append(warehouse: Warehouse, new_plays: DataFrame, now: datetime) -> DataFrame:
-    appended, n_appended = materialize_with_total(plays.stamped(new_plays, now))
-    if n_appended:
-        warehouse.append("plays", appended)
-    log.info("appended %d plays", n_appended)
-    return appended
-
-
-def append_staged(warehouse: Warehouse, now: datetime) -> DataFrame:
+def append_staged(warehouse: Warehouse, now: datetime, days: list[date] | None = None) -> DataFrame:
     """Append the staged plays that the history lacks, repeats included, and return them.
 
     Running it again adds no row that has a key. A row with a null column has none and is always appended.
+    Only the history of the `staged_days` is read, which a caller that knows them may pass as ``days``.
     """
     with warehouse.writing():
-        unsaved = plays.unsaved(warehouse.read("plays_stage"), history_of_staged_days(warehouse))
-        return _append(warehouse, unsaved, now)
+        history = plays.on_days(warehouse.read("plays"), staged_days(warehouse) if days is None else days)
+        unsaved = plays.unsaved(warehouse.read("plays_stage"), history)
+        return warehouse.append("plays", plays.stamped(unsaved, now))
 
 
-def append_staged_once(warehouse: Warehouse, now: datetime) -> DataFrame:
-    """Append each staged play that has a key and that the history lacks exactly once, and return them."""
+def append_staged_once(warehouse: Warehouse, now: datetime, days: list[date] | None = None) -> DataFrame:
+    """Like `append_staged`, but each play that has a key exactly once, and returned with ``n_staged``."""
     with warehouse.writing():
-        unsaved = plays.unsaved(warehouse.read("plays_stage").dropna(), history_of_staged_days(warehouse))
-        return _append(warehouse, plays.once_each(unsaved), now)
+        history = plays.on_days(warehouse.read("plays"), staged_days(warehouse) if days is None else days)
+        unsaved = plays.unsaved(warehouse.read("plays_stage").dropna(), history)
+        counted = materialize(plays.stamped(plays.once_each(unsaved), now))
+        warehouse.append("plays", counted)
+        return counted
 
 
 def quarantine_keyless(warehouse: Warehouse, batch: str) -> None:

@@ -1,11 +1,15 @@
 """CSV exports, each written and then read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlog.plans import exports, flat_exports
+from playlog.operators.columns import pick
+from playlog.operators.skew import lookup_join
+from playlog.plans import exports, extract, flat_exports
 from playlog.plans.batches import batch_label
-from playlog.queries.rehearsal import NOW, new_quarantine
+from playlog.queries.rehearsal import NOW, new_quarantine, recorded_service
 from playlog.sources.scratch import new_folder
+from playlog.sources.service import Service
 from playlog.sources.tables import read_table
 
 
@@ -26,10 +30,26 @@ def export_trailing_day_csv(spark: SparkSession, folder: str) -> DataFrame:
     back.
     """
     path, runs = new_folder(spark, "export"), read_table(spark, folder, "export_runs")
-    exports.export_trailing_days(runs, path, new_quarantine(spark), batch_label(NOW))
+    only_pages = runs.withColumn("page", F.lit(1))
+    exports.export_trailing_days(only_pages, path, new_quarantine(spark), batch_label(NOW))
     return exports.read_trailing_export(spark, path)
 
 
+def fetch_trailing_day(spark: SparkSession, folder: str, service: Service | None = None) -> DataFrame:
+    """Fetch every page of each export run's last 24 hours, export them, and list records and failed pages.
+
+    A run with a failed page is not written, so no file holds part of a listener's day. Without a
+    ``service``, each request gets the first of the folder's logged responses to it.
+    """
+    service = service or recorded_service(spark, folder, "export_responses", max_attempts=1)
+    pages = extract.fetch_trailing_days(service, read_table(spark, folder, "export_runs"))
+    path, key = new_folder(spark, "export"), exports.EXPORT_KEY
+    export = exports.export_trailing_days(pages, path, new_quarantine(spark), batch_label(NOW))
+    records = lookup_join(exports.read_trailing_export(spark, path), export.written_runs, key)
+    failures = pick(export.failed_pages, "run_id", *key, failed_page="page")
+    return failures.unionByName(records, allowMissingColumns=True)
+
+
 def export_flat_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export every landed track with a dotted column for each field, and list the non-empty cells.
 

@@ -42,14 +42,13 @@ def extract_history(
     archive = new_folder(spark, "raw")
     days = daily_windows(read_table(spark, folder, "listeners"), last_day, not_before=first_day)
     service = service or recorded_service(spark, folder, "history_responses")
-    requested = extract.extract_history(service, days, archive).select(
+    return extract.extract_history(service, days, archive).select(
         *PAGE_KEY,
         "attempts",
         F.when(succeeded(), "landed").otherwise("failed").alias("outcome"),
         F.when(succeeded(), F.col("response_id")).alias("response_id"),
+        F.when(succeeded(), F.md5("body")).alias("body_md5"),
     )
-    landed = raw_archive.scan_days(spark, archive).select(*PAGE_KEY, F.md5("body").alias("body_md5"))
-    return requested.join(landed, list(PAGE_KEY), "left")
 
 
 def fetch_artist_info(spark: SparkSession, folder: str, service: Service | None = None) -> DataFrame:

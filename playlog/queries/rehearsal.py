@@ -6,7 +6,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from playlog.schemas import TABLES
+from playlog.functions.times import instant
+from playlog.schemas import quoted
 from playlog.sources.quarantine import Quarantine
 from playlog.sources.scratch import new_folder
 from playlog.sources.service import RecordedService
@@ -36,12 +37,13 @@ def new_warehouse(
 
 
 def new_namespace_over(spark: SparkSession, folder: str, *tables: str) -> str:
-    """A new namespace in which the folder's tables are registered where they are."""
+    """A new namespace in which the folder's tables are registered where they are, with the columns they have."""
     namespace = _new_namespace()
     catalog.create_namespace(spark, namespace, new_folder(spark, "namespace"))
     for table in tables:
-        identifier = catalog.full_name(namespace, table)
-        catalog.register_files(spark, identifier, TABLES[table], table_path(folder, table))
+        path = table_path(folder, table)
+        columns = {quoted(name): data_type for name, data_type in spark.read.parquet(path).dtypes}
+        catalog.register_files(spark, catalog.full_name(namespace, table), columns, path)
     return namespace
 
 
@@ -50,7 +52,14 @@ def new_quarantine(spark: SparkSession) -> Quarantine:
     return Quarantine(spark, new_folder(spark, "quarantine"))
 
 
-def recorded_service(spark: SparkSession, folder: str, log: str) -> RecordedService:
-    """A service that replays one of the folder's tables of responses. It has no rate limit or key."""
-    concurrency = spark.sparkContext.defaultParallelism
-    return RecordedService(log=read_table(spark, folder, log), max_concurrency=concurrency)
+def recorded_service(
+    spark: SparkSession, folder: str, table: str, max_attempts: int = RecordedService.max_attempts
+) -> RecordedService:
+    """A service that replays one of the folder's tables of responses. It has no rate limit or key.
+
+    Responses that were logged without a time count as fetched at the moment of the snapshot.
+    """
+    log, concurrency = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
+    if "fetched_at" not in log.columns:
+        log = log.withColumn("fetched_at", instant(NOW))
+    return RecordedService(log=log, max_concurrency=concurrency, max_attempts=max_attempts)

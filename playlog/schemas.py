@@ -39,17 +39,20 @@ ARTIST_COLUMNS = {
 # What identifies one request for a page of a listener's day.
 PAGE_KEY = ("user_name", "window_day", "page")
 
+PAGE_COLUMNS = {
+    "response_id": "bigint",
+    "user_name": "string",
+    "window_day": "date",
+    "page": "int",
+    "fetched_at": "timestamp",
+    "status": "int",
+    "body": "string",
+}
+
 TABLES = {
     "listeners": {"user_name": "string", "first_day": "date", "utc_offset_hours": "int"},
-    "history_responses": {
-        "response_id": "bigint",
-        "user_name": "string",
-        "window_day": "date",
-        "page": "int",
-        "fetched_at": "timestamp",
-        "status": "int",
-        "body": "string",
-    },
+    "history_responses": PAGE_COLUMNS,
+    "refetch_responses": PAGE_COLUMNS,
     "artist_responses": {
         "response_id": "bigint",
         "requested_name": "string",
@@ -64,6 +67,15 @@ TABLES = {
         "status": "int",
         "body": "string",
     },
+    "export_responses": {
+        "response_id": "bigint",
+        "user_name": "string",
+        "from_epoch": "bigint",
+        "to_epoch": "bigint",
+        "page": "int",
+        "status": "int",
+        "body": "string",
+    },
     "flat_files": {"file_id": "bigint", "user_name": "string", "file_name": "string", "csv_text": "string"},
     "plays_stage": {"user_name": "string", **PLAY_COLUMNS},
     "plays": {"surrogate_key": "string", "user_name": "string", **PLAY_COLUMNS, "dt_insert": "timestamp"},

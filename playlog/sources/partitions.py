@@ -1,16 +1,22 @@
 """Writing and reading folders that are partitioned by a column."""
 
+import logging
 import re
 import secrets
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlog.sources import files
 
+log = logging.getLogger(__name__)
+
+# How Spark names the partition of rows whose value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def by_partition(rows: DataFrame, column: str) -> DataFrame:
     """Cluster the rows so that each partition gets few files, while a large one is split over many tasks."""
@@ -32,6 +38,21 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
 
+def append_parquet(rows: DataFrame, path: str, partitioned_by: str | None = None) -> DataFrame:
+    """Add the rows to a folder, and return them as read from just the files that this wrote."""
+    spark, prefix, written = rows.sparkSession, f"part-{secrets.token_hex(8)}", Observation()
+    folder = F.lit(path)
+    if partitioned_by:
+        value = F.coalesce(F.col(partitioned_by).cast("string"), F.lit(NULL_PARTITION))
+        folder = F.concat(F.lit(f"{path}/{partitioned_by}="), value)
+    writer = appending(rows.observe(written, F.collect_set(folder).alias("folders"), F.count("*").alias("n")))
+    writer.option("mapreduce.output.basename", prefix).parquet(path, partitionBy=partitioned_by)
+    log.info("appended %d rows to %s", written.get["n"], path)
+    reader = spark.read.schema(rows.schema).options(basePath=path, pathGlobFilter=f"{prefix}-*")
+    folders = written.get["folders"]
+    return reader.parquet(*folders) if folders else no_rows(spark, rows.schema.toDDL())
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
@@ -49,7 +70,7 @@ def read_folder(
 
 def stored_days(spark: SparkSession, path: str, column: str) -> set[date]:
     """The days that have a partition in a folder."""
-    matches = (re.fullmatch(rf"{column}=([\d-]+)", name) for name in files.children(spark, path))
+    matches = (re.fullmatch(rf"{column}=([\d-]+)", name) for name in files.names_in(spark, path))
     return {date.fromisoformat(match[1]) for match in matches if match}
 
 

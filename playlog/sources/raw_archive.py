@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.functions.json_text import page_number
 from playlog.functions.times import day_of, utc_wall_time
 from playlog.operators.plays import distinct_days
-from playlog.schemas import PAGE_KEY, TABLES, ddl
+from playlog.schemas import PAGE_COLUMNS, PAGE_KEY, TABLES, ddl
 from playlog.sources.partitions import (
     appending,
     by_partition,
@@ -19,20 +20,29 @@ from playlog.sources.partitions import (
 )
 from playlog.sources.scratch import materialize
 
-_PAGE_COLUMNS = TABLES["history_responses"]
 _LOOKUP_COLUMNS = TABLES["artist_responses"]
 
 
 def land_days(pages: DataFrame, path: str) -> None:
     """Write history pages by ``window_day``, in place of what those days held. Other days stay."""
-    replacing_partitions(pages.select(*_PAGE_COLUMNS), "window_day").parquet(path)
+    replacing_partitions(pages.select(*PAGE_COLUMNS), "window_day").parquet(path)
 
 
-def land_pages(pages: DataFrame, path: str) -> None:
-    """Write history pages in place of only the same pages, as after fetching a day for a few listeners."""
-    landed = scan_days(pages.sparkSession, path, distinct_days(pages, F.col("window_day")))
-    others = landed.join(pages, list(PAGE_KEY), "left_anti")
-    land_days(materialize(others.unionByName(pages.select(*_PAGE_COLUMNS))), path)
+def land_pages(pages: DataFrame, path: str, days: Collection[date] | None = None) -> DataFrame:
+    """Write history pages in place of only the same pages, and return them as read back.
+
+    Every other page stays, be it another listener's or one whose request failed this time. A caller that
+    knows the pages' ``days`` spares a pass over them.
+    """
+    spark = pages.sparkSession
+    days = distinct_days(pages, F.col("window_day")) if days is None else days
+    if landed_days(spark, path).isdisjoint(days):
+        land_days(pages, path)
+        return scan_days(spark, path, days)
+    pages = materialize(pages.select(*PAGE_COLUMNS))
+    others = materialize(scan_days(spark, path, days).join(pages, list(PAGE_KEY), "left_anti"))
+    land_days(others.unionByName(pages), path)
+    return scan_days(spark, path, days).join(pages, list(PAGE_KEY), "left_semi")
 
 
 def landed_days(spark: SparkSession, path: str) -> set[date]:
@@ -42,7 +52,7 @@ def landed_days(spark: SparkSession, path: str) -> set[date]:
 
 def scan_days(spark: SparkSession, path: str, days: Collection[date] | None = None) -> DataFrame:
     """The landed pages of all days, or of the chosen days without listing the files of any other."""
-    return read_days(spark, path, ddl(_PAGE_COLUMNS), "window_day", days)
+    return read_days(spark, path, ddl(PAGE_COLUMNS), "window_day", days)
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str, user_name: str | None) -> DataFrame:
@@ -66,15 +76,17 @@ def scan_json_files(
 ) -> DataFrame:
     """Loose JSON files, one body each and named ``*yyMMdd.json``, in the columns of the archive.
 
-    Files of other days than the chosen ones are never opened.
+    A body says which page it is. An unreadable one cannot, and gets a negative number of its own, so that it
+    displaces no other. Files of other days than the chosen ones are never opened.
     """
+    no_page = (-1 - F.pmod("file_id", F.lit(2**31))).cast("int")
     stamps = "[0-9]" * 6 if days is None else "{" + ",".join(f"{day:%y%m%d}" for day in days) + "}"
     stamp = F.substring("file_name", -len("yyMMdd.json"), len("yyMMdd"))
     pages = read_documents(spark, folder, f"*{stamps}.json", user_name).select(
         F.col("file_id").alias("response_id"),
         "user_name",
         F.to_date(stamp, "yyMMdd").alias("window_day"),
-        F.lit(1).alias("page"),
+        F.coalesce(page_number(F.col("text")), no_page).alias("page"),
         F.col("modified_at").alias("fetched_at"),
         F.lit(200).alias("status"),
         F.col("text").alias("body"),

@@ -1,7 +1,8 @@
 """The music service, asked from Spark tasks: a table of requests in, a table of responses out."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from playlog.operators.ranking import top_per_group
 from playlog.sources import transport
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import materialize_by, materialize_with_total, new_folder
 
 cloudpickle.register_pickle_by_value(transport)
 
@@ -25,12 +26,21 @@ PAGE_SIZE = 200
 DEFAULT_LANGUAGE = "ru"
 
 
+def _in_waves(requests: DataFrame, keys: list[str], n_waves: int) -> Iterable[DataFrame]:
+    """The requests in so many parts, at least one, each of which is read without the others."""
+    if n_waves <= 1:
+        return [requests]
+    numbered = materialize_by(requests.withColumn("wave", F.pmod(F.xxhash64(*keys), F.lit(n_waves))), "wave")
+    return (numbered.where(F.col("wave") == wave).drop("wave") for wave in range(n_waves))
+
+
 @dataclass(frozen=True, kw_only=True)
 class Service(ABC):
     """A connection to the service.
 
-    Requests are spread over ``max_concurrency`` tasks that each send one at a time. Responses come back
-    as a written table, so reading them again never repeats a request.
+    Requests go out in waves of ``max_concurrency`` tasks, which each send about ``requests_per_task`` of
+    them, one at a time. A wave is written before the next begins, so a lost task repeats no more than that,
+    and reading the responses again repeats nothing.
 
     Artists are described in ``language``. With a ``lookup_user``, the answers count that listener's plays.
     """
@@ -38,6 +48,7 @@ class Service(ABC):
     language: str = DEFAULT_LANGUAGE
     lookup_user: str | None = None
     max_concurrency: int = 8
+    requests_per_task: int = 1000
     max_attempts: int = 4
     retry_delay: float = 10.0
 
@@ -62,20 +73,28 @@ class Service(ABC):
     def _fetch(self, requests: DataFrame, method: str, params: dict[str, Column | str | int]) -> DataFrame:
         params = {"method": method, "format": "json", **params}
         request = F.struct(*(F.lit(value).alias(name) for name, value in params.items()))
+        requests, n_requests = materialize_with_total(requests)
+        n_waves = math.ceil(n_requests / (self.max_concurrency * self.requests_per_task))
+        prepared = self._prepare(requests.withColumn("request", request)).select(*requests.columns, "request")
+        spark, folder = requests.sparkSession, new_folder(requests.sparkSession, "responses")
+        for number, wave in enumerate(_in_waves(prepared, requests.columns, n_waves)):
+            responses = self._send(wave, requests.schema)
+            responses.write.parquet(f"{folder}/{number}")
+        return spark.read.schema(responses.schema).parquet(folder, recursiveFileLookup=True)
+
+    def _send(self, wave: DataFrame, keys: StructType) -> DataFrame:
         send_all = partial(
             transport.send_all,
             connect=self._connection(),
             max_attempts=self.max_attempts,
             retry_delay=self.retry_delay,
         )
-        schema = StructType([*requests.schema, StructField("response", from_arrow_type(transport.RESPONSE))])
-        responses = (
-            self._prepare(requests.withColumn("request", request))
-            .repartition(self.max_concurrency, *requests.columns)
-            .select(*requests.columns, "request")
+        schema = StructType([*keys, StructField("response", from_arrow_type(transport.RESPONSE))])
+        return (
+            wave.repartition(self.max_concurrency, *keys.names)
             .mapInArrow(send_all, schema)
             .select(
-                *requests.columns,
+                *keys.names,
                 "response.attempts",
                 "response.response_id",
                 F.timestamp_micros("response.fetched_micros").alias("fetched_at"),
@@ -83,7 +102,6 @@ class Service(ABC):
                 "response.body",
             )
         )
-        return materialize(responses)
 
     def _prepare(self, requests: DataFrame) -> DataFrame:
         """Add to each ``request`` whatever the connection needs besides its parameters."""
@@ -114,10 +132,12 @@ class HttpService(Service):
 class RecordedService(Service):
     """Replays a ``log`` of responses: attempt n at a request gets the nth response logged for it.
 
-    Requests are joined to the log on the columns that both have, so the log may be of any size.
+    Requests are joined to the log on the columns that both have, so the log may be of any size. Repeating
+    one costs next to nothing, so a task takes many.
     """
 
     log: DataFrame
+    requests_per_task: int = 1_000_000
     retry_delay: float = 0.0
 
     def _prepare(self, requests: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ def start_history_ingest(
         pages = on_all_cores(batch.where(succeeded()), "response_id")
         with warehouse.writing():
             load_plays.stage_pages(warehouse, pages, batch, label)
-            load_plays.append_staged_once(warehouse, now)
-            refresh_staged_days(warehouse, artist_source, now, label)
+            days = load_plays.staged_days(warehouse)
+            load_plays.append_staged_once(warehouse, now, days)
+            refresh_staged_days(warehouse, days, artist_source, now, label)
 
     return start_batches(responses, write_batch, warehouse.stream_folder("history_ingest"), every)
 
@@ -88,9 +89,6 @@ def start_now_playing(responses: DataFrame, warehouse: Warehouse, every: str | N
     def write_batch(changed: DataFrame, _batch_id: int) -> None:
         still_playing = (F.col("marker.response_id") == F.col("page.response_id")).alias("still_playing")
         marked = changed.where(F.col("marker").isNotNull())
-        marked = materialize(marked.select("user_name", "marker.*", still_playing))
-        with warehouse.writing():
-            others = warehouse.read("now_playing").join(marked, "user_name", "left_anti")
-            warehouse.publish("now_playing", others.unionByName(marked))
+        warehouse.merge("now_playing", marked.select("user_name", "marker.*", still_playing))
 
     return start_batches(latest, write_batch, warehouse.stream_folder("now_playing"), every, "update")

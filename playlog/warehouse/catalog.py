@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playlog.schemas import ddl, quoted
 from playlog.sources import files
-from playlog.sources.partitions import no_rows
+from playlog.sources.partitions import NULL_PARTITION, no_rows
 from playlog.warehouse.layout import COLUMN_COMMENTS, PARTITIONED_BY, STORED_COLUMNS
 
 
@@ -28,13 +28,23 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {location}")
 
 
+def _comment_clause(table: str, column: str) -> str:
+    comment = COLUMN_COMMENTS.get(table, {}).get(column)
+    return f" COMMENT {sql_text(comment)}" if comment else ""
+
+
+def create_view(spark: SparkSession, identifier: str, table: str, query: str) -> None:
+    """Declare one of the stored tables as a query, with its comments."""
+    columns = ", ".join(column + _comment_clause(table, column) for column in STORED_COLUMNS[table])
+    spark.sql(f"CREATE OR REPLACE VIEW {identifier} ({columns}) AS {query}")
+
+
 def create_table(spark: SparkSession, identifier: str, table: str, location: str) -> None:
     """Declare one of the stored tables over a folder, with its types, defaults and comments."""
 
     def declaration(column: str, data_type: str) -> str:
         default = " DEFAULT current_timestamp()" if column == "dt_insert" else ""
-        comment = COLUMN_COMMENTS.get(table, {}).get(column)
-        return f"{column} {data_type}{default}" + (f" COMMENT {sql_text(comment)}" if comment else "")
+        return f"{column} {data_type}{default}{_comment_clause(table, column)}"
 
     columns = ", ".join(declaration(*column) for column in STORED_COLUMNS[table].items())
     partitions = f"PARTITIONED BY ({PARTITIONED_BY[table]})" if table in PARTITIONED_BY else ""
@@ -55,13 +65,18 @@ def point_table(spark: SparkSession, identifier: str, table: str, folder: str, i
         create_table(spark, identifier, table, folder)
     elif location != folder:
         spark.sql(f"ALTER TABLE {identifier} SET LOCATION {sql_text(folder)}")
-    refresh(spark, identifier, table)
-
-
-def refresh(spark: SparkSession, identifier: str, table: str) -> None:
-    """Let the catalog see the partitions and files that are in a stored table's folder now."""
-    if table in PARTITIONED_BY:
-        spark.sql(f"ALTER TABLE {identifier} RECOVER PARTITIONS")
+    refresh(spark, identifier, table, folder)
+
+
+def refresh(spark: SparkSession, identifier: str, table: str, folder: str) -> None:
+    """Let the catalog see what is in a stored table's folder now. No partition it knows is looked into."""
+    if column := PARTITIONED_BY.get(table):
+        known = {name for (name,) in spark.sql(f"SHOW PARTITIONS {identifier}").collect()}
+        names = (name.partition("=") for name in files.names_in(spark, folder) - known)
+        if new := [value for key, _, value in names if key == column]:
+            literals = ("NULL" if value == NULL_PARTITION else sql_text(value) for value in new)
+            partitions = " ".join(f"PARTITION ({column} = {literal})" for literal in literals)
+            spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {partitions}")
     spark.catalog.refreshTable(identifier)
 
 

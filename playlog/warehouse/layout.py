@@ -7,7 +7,11 @@ STORED_COLUMNS = {
     "plays": {**TABLES["plays"], "listen_date": "date"},
     "artists_stage": TABLES["artists_stage"],
     "artists": TABLES["artists"],
+    "history_responses": TABLES["history_responses"],
+    "export_runs": TABLES["export_runs"],
+    "flat_files": TABLES["flat_files"],
     "loaded_days": {"window_day": "date", "n_staged": "bigint", "dt_insert": "timestamp"},
+    "artist_refreshes": {"surrogate_key": "string", "window_day": "date"},
     "artist_audience": {
         "artist_name": "string",
         "month_start": "date",
@@ -27,6 +31,9 @@ STORED_COLUMNS = {
 
 PARTITIONED_BY = {"plays": "listen_date"}
 
+# The tables whose rows can be replaced one by one, and the column that identifies a row.
+KEYED_BY = {"artists": "surrogate_key", "now_playing": "user_name"}
+
 # The stored columns that files from elsewhere lack, and how each follows from the others.
 DERIVED_COLUMNS = {"listen_date": "CAST(dt_listen AS date)"}
 

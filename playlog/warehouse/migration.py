@@ -1,7 +1,7 @@
 """Moving a warehouse from the names it was first created with to the present ones."""
 
 from playlog.warehouse import views
-from playlog.warehouse.catalog import full_name
+from playlog.warehouse.catalog import full_name, location_of
 from playlog.warehouse.store import Warehouse
 
 # The present name of each table and view, and its earlier one.
@@ -25,15 +25,15 @@ def migrate(warehouse: Warehouse) -> Warehouse:
     present = {name: full_name(namespace, name) for name in EARLIER_NAMES}
     earlier = {name: full_name(namespace, old_name) for name, old_name in EARLIER_NAMES.items()}
 
-    def rename(kind: str, name: str) -> None:
+    def rename(name: str) -> None:
         if spark.catalog.tableExists(earlier[name]):
+            kind = "TABLE" if location_of(spark, earlier[name]) else "VIEW"
             spark.sql(f"ALTER {kind} {earlier[name]} RENAME TO {present[name]}")
 
     with warehouse.writing():
         spark.sql(f"DROP VIEW IF EXISTS {earlier['unsaved_artists']}")
-        rename("VIEW", "unsaved_plays")
-        for table in RENAMED_TABLES:
-            rename("TABLE", table)
+        for name in ("unsaved_plays", *RENAMED_TABLES):
+            rename(name)
         # Spark stores a view as text, which still names the earlier tables.
         migrated = Warehouse(spark, warehouse.root, namespace)
         stage, history = migrated.identifier("plays_stage"), migrated.identifier("plays")

@@ -6,18 +6,22 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlog.schemas import TABLES, ddl
 from playlog.sources import files
-from playlog.sources.partitions import appending, by_partition, read_folder
+from playlog.sources.partitions import append_parquet, appending, by_partition, read_folder
 from playlog.sources.quarantine import Quarantine
 from playlog.warehouse import catalog, views
-from playlog.warehouse.layout import PARTITIONED_BY, STORED_COLUMNS, stored_expressions
+from playlog.warehouse.layout import KEYED_BY, PARTITIONED_BY, STORED_COLUMNS, stored_expressions
 from playlog.warehouse.lease import Lease
 from playlog.warehouse.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
+# Changes are folded into their table once they have more files than this, and than the table itself.
+MAX_CHANGE_FILES = 256
+
 
 class Warehouse:
     """Reads and writes the stored tables, each of which is declared in the catalog on first use.
@@ -44,6 +48,7 @@ class Warehouse:
         self._wait_seconds = wait_seconds
         self._declared: dict[str, Version] = {}
         self._up_to_date: set[str] = set()
+        self._own_versions: set[str] = set()
         self._turn = threading.RLock()
         self._lease: Lease | None = None
         catalog.create_namespace(spark, namespace, self.root)
@@ -95,28 +100,46 @@ class Warehouse:
             versions.publish(Version(versions.next_folder(), adopted=files.qualified(self.spark, path)))
             self._up_to_date.discard(table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows, which may derive from the table, and return them as they are stored."""
+        with self.writing():
+            version, rows = self._declare(table), self._stored_form(table, rows)
+            appended = append_parquet(rows, version.folder, PARTITIONED_BY.get(table))
+            self._refresh(table, version)
+            return appended
+
+    def merge(self, table: str, rows: DataFrame) -> None:
+        """Add uniquely keyed rows in place of any with their keys, at a cost that follows the rows.
+
+        They are stored beside the table, whose name becomes a view that prefers each key's last change.
+        """
         with self.writing():
-            version, writer = self._declare(table), appending(self._stored_form(table, rows))
-            writer.parquet(version.folder, partitionBy=PARTITIONED_BY.get(table))
-            catalog.refresh(self.spark, self._own_name(table, version), table)
+            version = self.versions(table).current()
+            n_changes, n_own = (self._count_files(folder) for folder in (version.changes, version.folder))
+            numbered = self._stored_form(table, rows).withColumn("change_no", F.lit(n_changes))
+            appending(numbered.hint("rebalance")).parquet(version.changes)
+            self._up_to_date.discard(table)
+            self._declare(table)
+            if n_changes > max(MAX_CHANGE_FILES, n_own):
+                self.publish(table, self.read(table))
 
     def stage(self, table: str, rows: DataFrame) -> None:
         """Replace the content of a staging table, in place. No rows leave it empty."""
         with self.writing():
-            if self.versions(table).current().adopted:
+            version = self.versions(table).current()
+            if version.is_layered:
                 self.publish(table, rows)
             else:
                 self._stored_form(table, rows).write.insertInto(self.identifier(table), overwrite=True)
                 # The rows may belong to a stream's own session, whose refresh this one does not see.
-                catalog.refresh(self.spark, self._name(table), table)
+                self._refresh(table, version)
 
     def publish(self, table: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace a table by rows that may derive from it, unless ``check`` raises on what was written."""
         with self.writing():
             folder = self.versions(table).next_folder()
             self._stored_form(table, rows).write.parquet(folder, partitionBy=PARTITIONED_BY.get(table))
+            self._own_versions.add(folder)
             if check:
                 check(read_folder(self.spark, folder, ddl(STORED_COLUMNS[table])))
             self._lease.check()
@@ -125,6 +148,13 @@ class Warehouse:
             self._up_to_date.discard(table)
             self._declare(table)
 
+    def discard_own_superseded(self, table: str) -> list[str]:
+        """Remove the earlier versions that this very object wrote, and list the folders of the others."""
+        for folder in self._own_versions.intersection(self.versions(table).superseded()):
+            file_system, own_folder = files.locate(self.spark, folder)
+            file_system.delete(own_folder, True)
+        return self.versions(table).superseded()
+
     def publish_views(self) -> None:
         """Define the views ``unsaved_plays`` and ``unsaved_artists``."""
         for view, publish, tables in (
@@ -145,7 +175,15 @@ class Warehouse:
         return catalog.full_name(self.namespace, self._names.get(table, table))
 
     def _own_name(self, table: str, version: Version) -> str:
-        return self._name(f"{table}_appended" if version.adopted else table)
+        return self._name(f"{table}_appended" if version.is_layered else table)
+
+    def _refresh(self, table: str, version: Version) -> None:
+        catalog.refresh(self.spark, self._own_name(table, version), table, version.folder)
+        if version.changed:
+            self.spark.catalog.refreshTable(self._name(f"{table}_changes"))
+
+    def _count_files(self, folder: str) -> int:
+        return sum(name.endswith(".parquet") for name in files.names_in(self.spark, folder))
 
     def _stored_form(self, table: str, rows: DataFrame) -> DataFrame:
         rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in STORED_COLUMNS[table].items()))
@@ -160,7 +198,7 @@ class Warehouse:
             if table not in self._up_to_date:
                 version = self.versions(table).current()
                 if version == self._declared.get(table):
-                    catalog.refresh(self.spark, self._own_name(table, version), table)
+                    self._refresh(table, version)
                 else:
                     self._point_catalog(table, version)
                 self._declared[table] = version
@@ -171,17 +209,26 @@ class Warehouse:
     def _point_catalog(self, table: str, version: Version) -> None:
         """All tables are external, so dropping one of their names keeps its files."""
         spark, path = self.spark, self.versions(table).path
-        name, adopted, appended = (self._name(table + part) for part in ("", "_adopted", "_appended"))
+        layers = ("", "_adopted", "_appended", "_changes")
+        name, adopted, appended, changes = (self._name(table + layer) for layer in layers)
         files.create_folder(spark, version.folder)
-        if version.adopted:
-            if catalog.is_inside(spark, name, path):
-                spark.sql(f"DROP TABLE {name}")
-            catalog.point_table(spark, appended, table, version.folder, inside=path)
-            catalog.register_files(spark, adopted, TABLES[table], version.adopted)
-            views.publish_union(spark, name, stored_expressions(table), adopted, appended)
-        else:
+        if not version.is_layered:
             if catalog.is_inside(spark, appended, path):
                 spark.sql(f"DROP VIEW IF EXISTS {name}")
-                spark.sql(f"DROP TABLE IF EXISTS {adopted}")
-                spark.sql(f"DROP TABLE {appended}")
+                for layer in (adopted, changes, appended):
+                    spark.sql(f"DROP TABLE IF EXISTS {layer}")
             catalog.point_table(spark, name, table, version.folder, inside=path)
+            return
+
+        if catalog.is_inside(spark, name, path):
+            spark.sql(f"DROP TABLE {name}")
+        catalog.point_table(spark, appended, table, version.folder, inside=path)
+        rows = f"SELECT * FROM {appended}"
+        if version.adopted:
+            catalog.register_files(spark, adopted, TABLES[table], version.adopted)
+            rows = views.with_adopted(rows, stored_expressions(table), adopted)
+        if version.changed:
+            columns = {**STORED_COLUMNS[table], "change_no": "int"}
+            catalog.register_files(spark, changes, columns, version.changes)
+            rows = views.with_changes(rows, KEYED_BY[table], changes)
+        catalog.create_view(spark, name, table, rows)

@@ -15,14 +15,26 @@ from playlog.sources import files
 # The markers lie beside a version's folder, where overwriting its content leaves them alone.
 _PUBLISHED = ".published"
 _ADOPTED = ".adopted"
+_CHANGES = ".changes"
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table's ``folder``, and the path of the files that it has ``adopted`` from elsewhere, if any."""
+    """A table's ``folder``, the path of any files it has ``adopted``, and whether rows were ``changed``."""
 
     folder: str
     adopted: str | None = None
+    changed: bool = False
+
+    @property
+    def changes(self) -> str:
+        """The folder of the rows that replace others of the same key."""
+        return self.folder + _CHANGES
+
+    @property
+    def is_layered(self) -> bool:
+        """Whether the table is more than what its folder holds."""
+        return bool(self.adopted) or self.changed
 
 
 @dataclass(frozen=True)
@@ -35,7 +47,8 @@ class Versions:
     def current(self) -> Version:
         """The newest published version. Every table starts as version 0, which is empty."""
         folder = self._folder(max(self._numbers(_PUBLISHED), default=0))
-        return Version(folder, files.read_note(self.spark, folder + _ADOPTED))
+        adopted = files.read_note(self.spark, folder + _ADOPTED)
+        return Version(folder, adopted, files.exists(self.spark, folder + _CHANGES))
 
     def folders(self) -> list[str]:
         """The folders of all versions, oldest first, including those that were never completed."""
@@ -53,14 +66,15 @@ class Versions:
         files.create_marker(self.spark, version.folder + _PUBLISHED)
 
     def superseded(self) -> list[str]:
-        """The folders of earlier versions. They are left for a retention policy to remove."""
+        """The folders of earlier versions and of their changes, which a retention policy may remove."""
         current = self.current().folder
-        return [folder for folder in self.folders() if folder < current]
+        changes = [self._folder(number) + _CHANGES for number in self._numbers(_CHANGES)]
+        return sorted(folder for folder in [*self.folders(), *changes] if folder < current)
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:09d}"
 
     def _numbers(self, marker: str = "") -> list[int]:
         pattern = re.compile(r"v(\d+)" + re.escape(marker))
-        matches = map(pattern.fullmatch, files.children(self.spark, self.path))
+        matches = map(pattern.fullmatch, files.names_in(self.spark, self.path))
         return sorted(int(match[1]) for match in matches if match)

@@ -41,7 +41,17 @@ def publish_unsaved_artists(spark: SparkSession, view: str, stage: str, artists:
     spark.sql(UNSAVED_ARTISTS_VIEW.format(view=view, stage=stage, artists=artists))
 
 
-def publish_union(spark: SparkSession, view: str, columns: list[str], adopted: str, appended: str) -> None:
-    """Define a table's name as its adopted rows, in the stored ``columns``, plus those appended since."""
-    rows = f"SELECT {', '.join(columns)} FROM {adopted} UNION ALL SELECT * FROM {appended}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+def with_adopted(rows: str, columns: list[str], adopted: str) -> str:
+    """A query of the rows of another, plus those of an adopted table in the stored ``columns``."""
+    return f"SELECT {', '.join(columns)} FROM {adopted} UNION ALL {rows}"
+
+
+def with_changes(rows: str, key: str, changes: str) -> str:
+    """A query of the rows of another, in which each key's last change takes the place of its row."""
+    return f"""
+        SELECT * FROM ({rows}) LEFT ANTI JOIN {changes} USING ({key})
+        UNION ALL
+        SELECT * EXCEPT (change_no, age) FROM (
+            SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY change_no DESC) AS age FROM {changes}
+        ) WHERE age = 1
+    """

@@ -83,8 +83,9 @@ def marker(song="Playing", time=None) -> dict:
     return {**track(song, time), "@attr": {"nowplaying": "true"}}
 
 
-def page_body(tracks, total_pages="1", **style) -> str:
-    return json.dumps({"recenttracks": {"track": tracks, "@attr": {"totalPages": total_pages}}}, **style)
+def page_body(tracks, total_pages="1", number="1", **style) -> str:
+    paging = {"totalPages": total_pages, "page": number}
+    return json.dumps({"recenttracks": {"track": tracks, "@attr": paging}}, **style)
 
 
 def artist_body(name="Alpha", tags=(), similar=(), published=None, story="", **members) -> str:

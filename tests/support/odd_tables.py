@@ -27,7 +27,7 @@ BROKEN_BODIES = (None, "", " ", "<html>Back soon</html>", '{"error":8}', "[]", "
 
 
 class OddTables:
-    """Draws the nine tables from one seed."""
+    """Draws all the input tables from one seed."""
 
     def __init__(self, seed: int):
         self._random = random.Random(seed)
@@ -49,6 +49,8 @@ class OddTables:
         for name in ("plays", "plays_stage", "artists_stage"):
             tables[name] += self._random.sample(tables[name], 20)
         tables["plays_stage"] += self._random.sample(tables["plays"], 100)
+        tables["refetch_responses"] = [self._history_response() for _ in range(150)]
+        tables["export_responses"] = [self._export_response(run) for run in tables["export_runs"] * 4]
         for name, rows in tables.items():
             add_file(folder, name, rows[::2])
             add_file(folder, name, rows[1::2])
@@ -81,7 +83,8 @@ class OddTables:
 
     def _body(self, document: dict) -> str | None:
         text = json.dumps(document, indent=self._rarely(None, 2), ensure_ascii=self._one_of(True, False))
-        return self._rarely(self._rarely(text, text[:-1], text[: len(text) // 2], text + "}"), *BROKEN_BODIES)
+        broken = text[:-1], text[: len(text) // 2], text + ("}" if len(text) % 2 else ',"error":8')
+        return self._rarely(self._rarely(text, *broken), *BROKEN_BODIES)
 
     def _listener(self, user: str) -> dict:
         first_day = self._one_of(None, *DAYS[:3], date(2024, 4, 1))
@@ -144,6 +147,12 @@ class OddTables:
         run = {"run_id": number, "user_name": self._one_of(*USERS), "logical_time": end}
         return {**run, "status": self._status(), "body": self._page_body(end.date())}
 
+    def _export_response(self, run: dict) -> dict:
+        end = int(run["logical_time"].replace(tzinfo=UTC).timestamp())
+        body, number = self._page_body(run["logical_time"].date()), self._one_of(1, 1, 2, 3)
+        response = builders.page(body, run["user_name"], number=number, status=self._status())
+        return {**response, "from_epoch": end - 86_400, "to_epoch": end}
+
     def _flat_file(self, number: int) -> dict:
         header = self._random.sample([*PLAY_PATHS.values(), "image"], self._rarely(10, 9, 8))
         text = io.StringIO()

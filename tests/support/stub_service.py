@@ -28,7 +28,8 @@ class _Adapter(requests.adapters.BaseAdapter):
     def send(self, request, **_options):
         params = dict(parse_qsl(urlsplit(request.url).query, keep_blank_values=True))
         with (self._log_folder / str(os.getpid())).open("a") as log:
-            print(json.dumps({**params, "task": TaskContext.get().partitionId()}), file=log)
+            task = TaskContext.get()
+            print(json.dumps({**params, "stage": task.stageId(), "task": task.partitionId()}), file=log)
         subject = params["artist"] if "artist" in params else (params["user"], int(params["page"]))
         status, body = next(self._script.get(subject, iter(())), (404, ""))
         if status is None:
@@ -66,6 +67,6 @@ class StubService:
         )
 
     def requests(self) -> list[dict]:
-        """The parameters of every request so far, with the number of the ``task`` that sent it."""
+        """The parameters of every request so far, with the ``stage`` and ``task`` that sent it."""
         lines = "".join(log.read_text() for log in self._log_folder.iterdir()).splitlines()
         return [json.loads(line) for line in lines]

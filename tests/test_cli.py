@@ -59,6 +59,8 @@ def test_a_daily_run_feeds_the_reports_and_leaves_no_scratch(spark, run, serve,
 def test_a_backfill_is_fetched_loaded_repaired_and_exported(warehouse, run, serve, listeners, tmp_path):
     days = ("--first-day", "2024-03-31", "--last-day", "2024-03-31")
     run("fetch", *serve({("ann", 1): [(200, page_body([track("One")]))]}), *listeners, *days)
+    run("catch-up", "--artists-url", serve({"Alpha": [(200, artist_body(tags=["rock"]))]})[1])
+    assert values(warehouse.read("artists"), "tags") == [["rock"]]
     run("catch-up")
     second_try = {(user, 1): [(200, page_body([track("Two")]))] for user in ("ann", "bob")}
     run("refetch", *serve(second_try), *listeners, *days)
@@ -71,6 +73,14 @@ def test_a_backfill_is_fetched_loaded_repaired_and_exported(warehouse, run, serv
         assert warehouse.spark.read.csv(str(tmp_path / command), header=True).count() == 2
 
 
+def test_missed_days_are_run_whole_and_lookups_name_the_given_user(warehouse, run, serve, listeners, tmp_path):
+    service = serve({("ann", 1): [(200, page_body([track()]))], "Alpha": [(200, artist_body(tags=["rock"]))]})
+    days = ("--first-day", "2024-03-31", "--last-day", "2024-03-31")
+    run("backfill", *service, *listeners, *days, "--lookup-user", "ann")
+    assert values(warehouse.read("artists"), "artist_name", "tags") == [("Alpha", ["rock"])]
+    assert [sent["username"] for sent in StubService(tmp_path, {}).requests() if "artist" in sent] == ["ann"]
+
+
 def test_an_adopted_history_takes_loose_files_and_is_maintained(warehouse, run, tmp_path, capsys):
     add_file(tmp_path, "plays", [play("Adopted", surrogate_key="outdated")])
     loose = tmp_path / "loose/bob"

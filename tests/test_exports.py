@@ -5,11 +5,13 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from playlog.plans import exports, flat_exports
+from playlog.plans import exports, extract, flat_exports
 from playlog.sources.quarantine import Quarantine
 from tests.support.builders import at, found, marker, page, page_body, track, unknown, without
 from tests.support.frames import table, values
+from tests.support.stub_service import StubService
 
 SPACING = ("", " ", " edge ", "\t", "a\nb", "a\r\nb", "\r")
 AWKWARD_TITLES = (*SPACING, "\\", '\\"', '"', '""', '"\0"', '",', "a,b", "null", "#", "Я🎸")
@@ -70,12 +72,50 @@ def test_a_listeners_last_run_with_tracks_is_exported_without_its_leading_marker
     ]
     run = {"user_name": "ann", "logical_time": at("2024-04-01 09:00")}
     runs = table(spark, "export_runs", [{**run, "run_id": n, "body": body} for n, body in enumerate(bodies)])
-    exports.export_trailing_days(runs, str(folder), quarantine, "test")
+    exports.export_trailing_days(runs.withColumn("page", F.lit(1)), str(folder), quarantine, "test")
     exported = exports.read_trailing_export(spark, str(folder))
     assert values(exported, "file_stamp", "song_name") == [("20240401", "Kept"), ("20240401", "Later")]
     assert values(quarantine.read("export_runs"), "run_id", "raw") == [(3, "<html>")]
 
 
+def test_the_last_24_hours_are_exported_to_the_last_page_or_not_at_all(spark, quarantine, folder, tmp_path):
+    def export(script):
+        runs = [{"run_id": n, "user_name": user, "logical_time": at("2024-04-01")} for n, user in enumerate("abc")]
+        pages = extract.fetch_trailing_days(StubService(tmp_path, script).service, table(spark, "export_runs", runs))
+        failed = exports.export_trailing_days(pages, str(folder), quarantine, "test").failed_pages
+        return values(failed, "user_name", "page")
+
+    assert export({(user, 1): [(200, page_body([track("Earlier")]))] for user in "abc"}) == []
+    songs = [f"Song {number:03}" for number in range(250)]
+    first, second = ([(200, page_body(list(map(track, part)), "2"))] for part in (songs[:200], songs[200:]))
+    rerun = {("a", 1): first, ("a", 2): second, ("b", 1): first, ("c", 1): [(200, page_body([]))]}
+    assert export(rerun) == values(quarantine.read("export_runs"), "user_name", "page") == [("b", 2)]
+    exported = values(exports.read_trailing_export(spark, str(folder)), "user_name", "song_name")
+    assert exported == [*(("a", song) for song in songs), ("b", "Earlier"), ("c", "Earlier")]
+
+
+def flat_cells(spark, folder, *responses):
+    export = flat_exports.export_tracks(table(spark, "history_responses", responses), str(folder))
+    return values(flat_exports.read_cells(spark, export), "track_index", "column_name", "cell", "n_items")
+
+
+def test_text_that_looks_like_a_list_survives_beside_a_list(spark, folder):
+    assert flat_cells(spark, folder, page([{"name": "[1] Intro"}, {"name": "[]"}, {"name": [1, 2]}])) == [
+        (0, "name", "[1] Intro", None),
+        (1, "name", "[]", None),
+        (2, "name", None, 2),
+    ]
+
+
+def test_a_very_wide_track_is_exported_and_widens_only_its_own_day(spark, folder):
+    wide = {f"key{number:05}": str(number) for number in range(21_000)}
+    others = page([{"name": "One"}], day=date(2024, 3, 30)), page([{}], day=date(2024, 3, 29))
+    cells = flat_cells(spark, folder, page([wide]), *others)
+    assert cells == [(0, *item, None) for item in {**wide, "name": "One"}.items()]
+    (record,) = records_in(folder / "origin__window_day=2024-03-30")
+    assert [name for name in record if not name.startswith(flat_exports.ORIGIN_PREFIX)] == ["name"]
+
+
 def test_a_flat_export_has_a_dotted_column_for_every_field_of_any_track(spark, folder):
     tracks = [{"name": "[]", "Name": "upper", "loved": {"by": "me"}}, {"name": " b ", "image": [{"a": 1}]}]
     export = flat_exports.export_tracks(table(spark, "history_responses", [page(tracks)]), str(folder))

@@ -1,13 +1,14 @@
 """Asking the service, and landing what it answers."""
 
+from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
 
 from playlog.operators.windows import daily_windows
-from playlog.plans import extract
+from playlog.plans import extract, load_plays
 from playlog.sources import raw_archive, transport
-from tests.support.builders import DAY, artist_body, at, page, page_body, track
+from tests.support.builders import DAY, NOW, artist_body, at, page, page_body, track
 from tests.support.frames import frame, table, values
 from tests.support.stub_service import API_KEY, StubService
 
@@ -73,6 +74,22 @@ def test_lookups_run_in_a_bounded_number_of_tasks(spark, tmp_path):
     assert values(raw_archive.scan_lookups(spark, archive), "requested_name") == sorted(script)
 
 
+def test_no_task_sends_more_than_about_its_share_of_requests(spark, tmp_path):
+    script = {f"Artist {number}": [(200, artist_body())] for number in range(120)}
+    stub = StubService(tmp_path, script, max_concurrency=2, requests_per_task=15)
+    responses = stub.service.artist_info(frame(spark, "requested_name string", zip(script)))
+    assert values(responses, "requested_name") == values(responses, "requested_name") == sorted(script)
+    per_task = Counter((request["stage"], request["task"]) for request in stub.requests())
+    assert per_task.total() == 120 and max(per_task.values()) < 30
+    assert {task for _, task in per_task} == {0, 1}
+
+
+def test_pages_are_listed_across_strides(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract, "PAGES_PER_STRIDE", 3)
+    stub = StubService(tmp_path, {("ann", 1): [(200, page_body([], "8"))]}, max_attempts=1)
+    assert values(extract.fetch_days(stub.service, days(spark, "ann")), "page") == list(range(1, 9))
+
+
 def test_failed_requests_wait_out_the_delay_together(monkeypatch):
     def send(request, attempt):
         return {"status": 200 if attempt == request["succeeds_on"] else 503}
@@ -102,8 +119,8 @@ def test_a_rerun_replaces_only_its_days_and_a_refetch_only_its_pages(spark, tmp_
     land(page("ann\r\n"), page("", "bob"))
     assert values(raw_archive.scan_days(spark, archive), "body") == ["", "ann\r\n", "other day"]
 
-    stub = StubService(tmp_path, {("bob", 1): [(200, "bob again")]})
-    extract.refetch_days(stub.service, days(spark, "ann", "bob"), archive)
+    landed = raw_archive.land_pages(table(spark, "history_responses", [page("bob again", "bob")]), archive)
+    assert values(landed, "body") == ["bob again"]
     assert values(raw_archive.scan_days(spark, archive), "body") == ["ann\r\n", "bob again", "other day"]
 
 
@@ -135,3 +152,15 @@ def test_loose_json_files_are_dated_by_their_names(spark, tmp_path):
     every_day = [("a b", DAY_BEFORE, "{}"), ("ann", DAY, '{\r\n "я": 1}\n')]
     assert values(raw_archive.scan_json_files(spark, str(tmp_path)), *columns) == every_day
     assert values(raw_archive.scan_json_files(spark, str(tmp_path), [DAY]), *columns) == every_day[1:]
+
+
+def test_every_loose_page_of_a_day_is_loaded_and_a_broken_one_displaces_none(spark, warehouse, tmp_path):
+    folder = tmp_path / "loose/ann"
+    folder.mkdir(parents=True)
+    for number in "12":
+        (folder / f"p{number}_240331.json").write_text(page_body([track(number)], "3", number))
+    # This file is cut short on purpose.
+    (folder / "p3_240331.json").write_text('{"recenttracks":')
+    appended = load_plays.load_responses(warehouse, raw_archive.scan_json_files(spark, str(folder)), NOW)
+    assert values(appended, "song_name") == ["1", "2"]
+    assert values(warehouse.quarantine.read("history"), "reason") == ["unreadable"]

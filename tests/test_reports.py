@@ -6,8 +6,8 @@ from datetime import date
 import pytest
 
 from playlog import queries
-from playlog.operators.plays import keyed, on_load_day, unsaved
-from playlog.plans import load_plays
+from playlog.operators.plays import keyed, on_days, on_load_day, unsaved
+from playlog.plans.load_plays import staged_days
 from playlog.reports import audience, charts, landing_audit, listeners, listening
 from tests.support.builders import NOW, at, play
 from tests.support.frames import in_order, plan_of, table, values
@@ -23,6 +23,7 @@ LAZY_QUERIES = (
     "listening_streaks",
     "lookup_outcomes",
     "monthly_artist_discovery",
+    "tag_cooccurrence",
     "top_artists_per_listener",
     "unsaved_plays",
     "weekday_profile_from_raw",
@@ -121,7 +122,7 @@ def test_loads_and_views_read_only_the_days_that_they_need(spark, warehouse):
     warehouse.publish_views()
     for rows in (
         on_load_day(warehouse.read("plays"), NOW.date()),
-        unsaved(warehouse.read("plays_stage"), load_plays.history_of_staged_days(warehouse)),
+        unsaved(warehouse.read("plays_stage"), on_days(warehouse.read("plays"), staged_days(warehouse))),
         spark.table(f"{warehouse.namespace}.unsaved_plays"),
     ):
         assert re.search(r"PartitionFilters: .*(2024-03-31|array_contains)", plan_of(rows))

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from playlog.sources.tables import stream_table
@@ -143,3 +144,19 @@ def test_a_late_play_joins_two_sessions_across_midnight(warehouse, feed):
         ("ann", apart, apart, 1),
         ("bob", midnight, midnight, 1),
     ]
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "start", "rows"),
+    [
+        ("artists", "artist_responses", ingest.start_artist_upsert, [found(name) for name in "abca"]),
+        ("now_playing", "history_responses", ingest.start_now_playing, [page([marker()], u) for u in "abca"]),
+    ],
+)
+def test_a_batch_of_one_row_writes_one_row(warehouse, feed, tmp_path, name, source, start, rows):
+    responses, folder = feed(source, start), tmp_path / "warehouse" / name
+    responses.deliver(*rows[:3])
+    before = set(folder.rglob("*.parquet"))
+    responses.deliver(rows[3])
+    assert sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("*.parquet")) - before) == 1
+    assert warehouse.read(name).count() == 3
