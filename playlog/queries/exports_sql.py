@@ -24,6 +24,26 @@ EXPORT_TRAILING_DAY_CSV = f"""
     QUALIFY run_id = max(run_id) OVER (PARTITION BY user_name, file_stamp)
 """
 
+FETCH_TRAILING_DAY = f"""
+    WITH answers AS (
+        FROM {pages_of("export_responses")}
+        QUALIFY response_id = min(response_id) OVER (PARTITION BY user_name, from_epoch, to_epoch, page)),
+    runs AS (
+        SELECT run_id, user_name, strftime(logical_time, '%Y%m%d') AS file_stamp,
+               CAST(floor(epoch(logical_time)) AS BIGINT) AS to_epoch, to_epoch - 86400 AS from_epoch
+        FROM export_runs),
+    requested AS (
+        SELECT runs.*, CAST(unnest(range(coalesce(n_pages, 1))) + 1 AS INT) AS page
+        FROM runs LEFT JOIN (FROM answers WHERE page = 1) USING (user_name, from_epoch, to_epoch)),
+    fetched AS (FROM requested LEFT JOIN answers USING (user_name, from_epoch, to_epoch, page)),
+    failed AS (SELECT run_id, user_name, file_stamp, page AS failed_page FROM fetched WHERE tracks IS NULL)
+    FROM failed
+    UNION ALL BY NAME
+    SELECT run_id, user_name, file_stamp, {NINE.replace("streamable, ", "")}
+    FROM {tracks_of("fetched")} ANTI JOIN failed USING (run_id) WHERE NOT (is_marker AND track_index = 0)
+    QUALIFY run_id = max(run_id) OVER (PARTITION BY user_name, file_stamp)
+"""
+
 EXPORT_FLAT_CSV = f"""
     SELECT user_name, window_day, page, track_index, path AS column_name,
            CASE WHEN n_items IS NULL THEN text END AS cell, n_items

@@ -1,6 +1,6 @@
 """The results of the extraction queries in DuckDB SQL."""
 
-from playlog.queries.shared_sql import ALL_PAGES, EXPECTED_DAYS, LOAD_DAY, LOOKUPS
+from playlog.queries.shared_sql import EXPECTED_DAYS, LOAD_DAY, LOOKUPS, first_successes, requested_pages
 
 DAILY_REQUEST_WINDOWS = f"""
     SELECT user_name, window_day, CAST(epoch(window_day) AS BIGINT) AS from_epoch,
@@ -11,22 +11,10 @@ DAILY_REQUEST_WINDOWS = f"""
           FROM listeners)
 """
 
-
-def _first_successes(responses: str, request: str) -> str:
-    return f"""(
-        SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {request} ORDER BY fetched_at, response_id)
-                                 AS attempt FROM {responses})
-        WHERE status = 200 AND attempt <= 4 QUALIFY attempt = min(attempt) OVER (PARTITION BY {request}))"""
-
-
 EXTRACT_HISTORY = f"""
-    WITH accepted AS {_first_successes(ALL_PAGES, "user_name, window_day, page")},
-    requested AS (
-        SELECT user_name, window_day, CAST(unnest(generate_series(1, coalesce(n_pages, 1))) AS INT) AS page
-        FROM {EXPECTED_DAYS} LEFT JOIN (FROM accepted WHERE page = 1) USING (user_name, window_day))
     SELECT user_name, window_day, page, CAST(coalesce(attempt, 4) AS INT) AS attempts,
            if(attempt IS NULL, 'failed', 'landed') AS outcome, response_id, md5(body) AS body_md5
-    FROM requested LEFT JOIN accepted USING (user_name, window_day, page)
+    FROM {requested_pages(EXPECTED_DAYS, "history_responses")}
 """
 
 FETCH_ARTIST_INFO = f"""
@@ -34,7 +22,7 @@ FETCH_ARTIST_INFO = f"""
            coalesce(outcome, 'failed') AS outcome, response_id,
            CASE WHEN outcome = 'found' THEN artist_name END AS returned_name
     FROM (SELECT DISTINCT artist_name AS requested_name FROM plays WHERE artist_name IS NOT NULL)
-    LEFT JOIN {_first_successes(LOOKUPS, "requested_name")} USING (requested_name)
+    LEFT JOIN {first_successes(LOOKUPS, "requested_name")} USING (requested_name)
 """
 
 RELAND_AND_SCAN_RAW = """

@@ -3,14 +3,21 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playlog.operators.columns import pick
 from playlog.operators.responses import latest_pages
-from playlog.plans import catch_up, load_plays, maintenance
+from playlog.operators.windows import daily_windows
+from playlog.plans import catch_up, erasure, load_plays, maintenance
 from playlog.plans.batches import batch_label
-from playlog.plans.daily import run_daily_load
-from playlog.queries.rehearsal import NOW, new_warehouse
+from playlog.plans.daily import repair_gaps, run_daily_load
+from playlog.queries.rehearsal import FIRST_LANDED_DAY, LAST_LANDED_DAY, NOW, new_warehouse, recorded_service
+from playlog.reports.landing_audit import landing_status
 from playlog.schemas import TABLES
-from playlog.sources.tables import read_table
+from playlog.sources import raw_archive
+from playlog.sources.scratch import materialize
+from playlog.sources.service import Service
+from playlog.sources.tables import read_table, read_tables
 from playlog.warehouse import Warehouse
 
 
@@ -92,6 +99,90 @@ def catch_up_after_stop(
     return catch_up.progress_report(restarted, history_before=read_table(spark, folder, "plays"))
 
 
+def catch_up_from_service(
+    spark: SparkSession,
+    folder: str,
+    service: Service | None = None,
+    first_day: date = FIRST_LANDED_DAY,
+    last_day: date = LAST_LANDED_DAY,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Run the whole daily job for every missed day, and list the keys written with the last day that did.
+
+    Each day is fetched, landed and appended, and the artists played on it are upserted. Without a
+    ``service``, the folder's logged responses are replayed.
+    """
+    warehouse = new_warehouse(spark, folder, "plays", "artists")
+    listeners = read_table(spark, folder, "listeners")
+    pages = service or recorded_service(spark, folder, "history_responses")
+    answers = service or recorded_service(spark, folder, "artist_responses")
+    catch_up.catch_up_from_service(
+        warehouse, pages, listeners, first_day, last_day, now, artist_source=answers
+    )
+
+    day, target = F.col("listen_date").alias("window_day"), F.lit("plays").alias("target")
+    appended = warehouse.read_own("plays").groupBy(target, "user_name", "surrogate_key", day)
+    refreshes = warehouse.read("artist_refreshes").groupBy("surrogate_key")
+    upserted = refreshes.agg(F.max("window_day").alias("window_day")).withColumns(
+        {"target": F.lit("artists"), "user_name": F.lit(""), "n_rows": F.lit(1)}
+    )
+    tagged = upserted.join(warehouse.read("artists").select("surrogate_key", "tags"), "surrogate_key")
+    return appended.agg(F.count("*").alias("n_rows")).unionByName(tagged, allowMissingColumns=True)
+
+
+def refetch_and_load(
+    spark: SparkSession,
+    folder: str,
+    service: Service | None = None,
+    first_day: date = FIRST_LANDED_DAY,
+    last_day: date = LAST_LANDED_DAY,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Fetch and load only the listener days with gaps, and account for every expected day afterwards.
+
+    The archive starts with each page's latest logged answer, and a new answer replaces only its own page.
+    Without a ``service``, the folder's second log of responses is replayed.
+    """
+    warehouse = new_warehouse(spark, folder, "plays", "artists")
+    listeners, logged = read_tables(spark, folder, "listeners", "history_responses")
+    raw_archive.land_days(latest_pages(logged), warehouse.history_archive)
+    expected = daily_windows(listeners, last_day, not_before=first_day)
+    service = service or recorded_service(spark, folder, "refetch_responses")
+    responses = repair_gaps(warehouse, service, expected, now, read_table(spark, folder, "artist_responses"))
+
+    day = ["user_name", "window_day"]
+    appended = warehouse.read_own("plays").groupBy("user_name", F.col("listen_date").alias("window_day"))
+    keys = F.coalesce("keys", F.array()).alias("appended_keys")
+    return (
+        landing_status(expected, raw_archive.scan_days(spark, warehouse.history_archive))
+        .join(responses.groupBy(day).agg(F.sum("attempts").cast("int").alias("attempts")), day, "left")
+        .join(appended.agg(F.sort_array(F.collect_list("surrogate_key")).alias("keys")), day, "left")
+        .fillna({"attempts": 0})
+        .select(*day, "attempts", "response_ids", "has_gap", keys)
+    )
+
+
+def purge_closed_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase closed accounts from copies of five tables, and count each account's rows before and after.
+
+    An account is closed if it is not among the listeners. Every other row stays as it is, and the copies
+    that held the erased rows are removed.
+    """
+    warehouse, listeners = new_warehouse(spark, folder), read_table(spark, folder, "listeners")
+    with warehouse.writing():
+        for table in erasure.ACCOUNT_TABLES:
+            maintenance.import_table(warehouse, table, read_table(spark, folder, table))
+        before = materialize(erasure.rows_per_account(warehouse).withColumnRenamed("count", "n_before"))
+        erasure.erase_closed_accounts(warehouse, listeners)
+        after = erasure.rows_per_account(warehouse).withColumnRenamed("count", "n_after")
+    return (
+        before.join(after, ["table_name", "user_name"], "left")
+        .join(pick(listeners, "user_name", closed=F.lit(False)), "user_name", "left")
+        .fillna({"closed": True, "n_after": 0})
+        .select("table_name", "user_name", "closed", "n_before", "n_after")
+    )
+
+
 def bootstrap_play_history(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Create the history from the staged batch, stored by day, and read it back.
 

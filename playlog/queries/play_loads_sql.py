@@ -1,6 +1,21 @@
 """The results of the play loads in DuckDB SQL."""
 
-from playlog.queries.shared_sql import ARTIST_KEY, LANDED_PLAYS, LATEST_FOUND, NINE, NOW, PLAY_KEY, unsaved
+from playlog.queries.shared_sql import (
+    ARTIST_KEY,
+    EXPECTED_DAYS,
+    LANDED_PLAYS,
+    LATEST_FOUND,
+    LATEST_PAGES,
+    LOAD_DAY,
+    LOOKUPS,
+    NINE,
+    NOW,
+    PLAY_KEY,
+    first_successes,
+    plays_of,
+    requested_pages,
+    unsaved,
+)
 
 DAILY_LISTENING_LOAD = f"""
     WITH batch AS {LANDED_PLAYS}, appended AS {unsaved("batch")},
@@ -39,6 +54,65 @@ CATCH_UP_AFTER_STOP = f"""
     SELECT window_day, n_staged, n_before, n_before + n_appended AS n_after, n_appended FROM counts
 """
 
+CATCH_UP_FROM_SERVICE = f"""
+    WITH fetched AS {requested_pages(EXPECTED_DAYS, "history_responses")},
+    appended AS {unsaved(plays_of("fetched"))},
+    played AS (
+        SELECT DISTINCT artist_name AS requested_name, CAST(dt_listen AS DATE) AS window_day
+        FROM (SELECT artist_name, dt_listen FROM plays UNION ALL SELECT artist_name, dt_listen FROM appended)
+        WHERE window_day BETWEEN DATE '2024-03-18' AND {LOAD_DAY})
+    SELECT 'plays' AS target, user_name, surrogate_key, CAST(dt_listen AS DATE) AS window_day,
+           count(*) AS n_rows, CAST(NULL AS VARCHAR[]) AS tags
+    FROM appended GROUP BY ALL
+    UNION ALL
+    SELECT 'artists', '', {ARTIST_KEY} AS key, window_day, 1, tags
+    FROM played JOIN {first_successes(LOOKUPS, "requested_name")} USING (requested_name)
+    WHERE outcome = 'found'
+    QUALIFY row_number() OVER (
+        PARTITION BY key ORDER BY window_day DESC, dt_published DESC NULLS LAST, tags) = 1
+"""
+
+
+def _with_gaps(archive: str) -> str:
+    """The expected days of which an archive lacks a needed page, or holds it unreadable."""
+    return f"""(
+        SELECT DISTINCT user_name, window_day
+        FROM (SELECT user_name, window_day, unnest(range(coalesce(n_pages, 1))) + 1 AS page
+              FROM {EXPECTED_DAYS} LEFT JOIN (FROM {archive} WHERE page = 1) USING (user_name, window_day))
+        ANTI JOIN (FROM {archive} WHERE n_pages IS NOT NULL) USING (user_name, window_day, page))"""
+
+
+REFETCH_AND_LOAD = f"""
+    WITH landed AS {LATEST_PAGES}, fetched AS {requested_pages(_with_gaps("landed"), "refetch_responses")},
+    archive AS (
+        FROM (FROM fetched WHERE attempt IS NOT NULL UNION ALL BY NAME FROM landed)
+        QUALIFY row_number() OVER (PARTITION BY user_name, window_day, page ORDER BY attempt NULLS LAST) = 1),
+    tries AS (SELECT user_name, window_day, sum(coalesce(attempt, 4)) AS n FROM fetched GROUP BY ALL),
+    pages AS (SELECT user_name, window_day, list(response_id ORDER BY page) AS ids FROM archive GROUP BY ALL),
+    appended AS (
+        SELECT user_name, CAST(dt_listen AS DATE) AS window_day, list_sort(list(surrogate_key)) AS keys
+        FROM {unsaved(plays_of("fetched"))} GROUP BY ALL)
+    SELECT user_name, window_day, CAST(coalesce(n, 0) AS INT) AS attempts, coalesce(ids, []) AS response_ids,
+           gap IS NOT NULL AS has_gap, coalesce(keys, []) AS appended_keys
+    FROM {EXPECTED_DAYS}
+    LEFT JOIN tries USING (user_name, window_day)
+    LEFT JOIN pages USING (user_name, window_day)
+    LEFT JOIN appended USING (user_name, window_day)
+    LEFT JOIN (SELECT *, true AS gap FROM {_with_gaps("archive")}) USING (user_name, window_day)
+"""
+
+PURGE_CLOSED_ACCOUNTS = """
+    SELECT table_name, user_name, user_name NOT IN (SELECT user_name FROM listeners) AS closed,
+           n_before, if(user_name IN (SELECT user_name FROM listeners), n_before, 0) AS n_after
+    FROM (SELECT *, count(*) AS n_before FROM (
+            SELECT 'plays' AS table_name, user_name FROM plays
+            UNION ALL SELECT 'plays_stage', user_name FROM plays_stage
+            UNION ALL SELECT 'history_responses', user_name FROM history_responses
+            UNION ALL SELECT 'export_runs', user_name FROM export_runs
+            UNION ALL SELECT 'flat_files', user_name FROM flat_files)
+          GROUP BY ALL)
+"""
+
 BOOTSTRAP_PLAY_HISTORY = f"""
     SELECT {PLAY_KEY} AS surrogate_key, *, {NOW} AS dt_insert, CAST(dt_listen AS DATE) AS listen_date
     FROM plays_stage

@@ -87,6 +87,24 @@ EXPECTED_DAYS = f"""(SELECT user_name, CAST(unnest(generate_series(
     FROM listeners)"""
 
 
+def first_successes(responses: str, request: str) -> str:
+    """Each request's first response with status 200 among its four earliest, with its ``attempt``."""
+    return f"""(
+        SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {request} ORDER BY fetched_at, response_id)
+                                 AS attempt FROM {responses})
+        WHERE status = 200 AND attempt <= 4 QUALIFY attempt = min(attempt) OVER (PARTITION BY {request}))"""
+
+
+def requested_pages(days: str, log: str) -> str:
+    """Every page that fetching some listener days from a log asks for, with any response it accepts."""
+    return f"""(
+        WITH accepted AS {first_successes(pages_of(log), "user_name, window_day, page")},
+        requested AS (
+            SELECT user_name, window_day, CAST(unnest(range(coalesce(n_pages, 1))) + 1 AS INT) AS page
+            FROM {days} LEFT JOIN (FROM accepted WHERE page = 1) USING (user_name, window_day))
+        FROM requested LEFT JOIN accepted USING (user_name, window_day, page))"""
+
+
 def checked_tracks(pages: str) -> str:
     """The typed tracks of some pages, with the reason why each is rejected."""
     return f"""(SELECT *, CASE WHEN time_text = '' THEN 'undated' WHEN dt_listen IS NULL THEN 'bad_time'

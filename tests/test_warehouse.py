@@ -7,11 +7,13 @@ import uuid
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from playlog.operators.plays import keyed, on_days
+from playlog.plans.erasure import erase_closed_accounts
 from playlog.plans.maintenance import compact_history, import_table
-from playlog.warehouse import Warehouse, WarehouseBusy, catalog, migration
+from playlog.warehouse import Warehouse, WarehouseBusy, catalog, migration, store
 from playlog.warehouse.lease import Lease
 from tests.support.builders import DAY, artist, play
 from tests.support.frames import add_file, plan_of, table, values
@@ -52,6 +54,45 @@ def test_tables_are_found_again_without_the_catalog(spark, warehouse):
     ]
 
 
+def test_an_append_returns_its_own_rows_and_registers_only_new_partitions(spark, warehouse, monkeypatch):
+    warehouse.append("plays", plays(spark, play("Earlier"), play("Other day", "2024-03-01")))
+    statements, sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or sql(statement))
+    appended = warehouse.append("plays", plays(spark, play("Known day"), play("New day", "2024-03-30")))
+    assert values(appended, "song_name") == ["Known day", "New day"]
+    assert warehouse.read("plays").count() == 4
+    (altering,) = (statement for statement in statements if statement.startswith("ALTER"))
+    assert altering.endswith("ADD IF NOT EXISTS PARTITION (listen_date = '2024-03-30')")
+
+
+def test_changes_replace_rows_and_are_folded_in_once_they_are_many(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MAX_CHANGE_FILES", 2)
+    warehouse.publish("artists", table(spark, "artists", [artist("Alpha"), artist("Kept")]).coalesce(1))
+    layered = []
+    for tag in "abcde":
+        warehouse.merge("artists", table(spark, "artists", [artist("Alpha", [tag])]))
+        layered.append(warehouse.versions("artists").current().is_layered)
+        assert values(warehouse.read("artists"), "artist_name", "tags") == [("Alpha", [tag]), ("Kept", [])]
+    assert layered == [True, True, True, False, True]
+    assert values(reopened(warehouse).read("artists")) == values(warehouse.read("artists"))
+    assert catalog.column_dictionary(spark, warehouse.namespace, ["artists"]).where("has_comment").count() == 6
+
+
+def test_an_erasure_removes_this_runs_copies_and_names_those_of_other_runs(spark, warehouse, tmp_path):
+    def owners_in_files(name):
+        paths = (tmp_path / "warehouse" / name).rglob("*.parquet")
+        return {owner for path in paths for owner in pq.read_table(path)["user_name"].to_pylist()}
+
+    rows = [play(), play(), play(user="Ann"), play(user="gone", time=None)]
+    import_table(warehouse, "plays", table(spark, "plays", rows))
+    import_table(reopened(warehouse), "plays_stage", table(spark, "plays_stage", rows))
+    of_other_run = warehouse.versions("plays_stage").current().folder
+    for _ in range(2):
+        assert erase_closed_accounts(warehouse, table(spark, "listeners", rows[:1])) == [of_other_run]
+    assert [values(warehouse.read(name), "user_name") for name in ("plays", "plays_stage")] == [["ann"] * 2] * 2
+    assert (owners_in_files("plays"), owners_in_files("plays_stage")) == ({"ann"}, {"ann", "Ann", "gone"})
+
+
 def test_reading_one_day_opens_no_file_of_another(spark, warehouse, tmp_path):
     warehouse.append("plays", plays(spark, play("One"), play("Two", "2024-03-30")))
     # The other day's file is damaged on purpose, so that opening it would fail.
