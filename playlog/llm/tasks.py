@@ -1,17 +1,16 @@
 """Ways to run NumPy and Arrow code inside Spark's tasks with bounded memory."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from itertools import groupby, pairwise
 from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,25 +25,30 @@ ROW_BYTES = 256
 SLICE_LENGTH = 2**14
 TASKS_PER_SUM = 512
 
-_supplied: WeakSet[SparkContext] = WeakSet()
+_shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, by way of an archive in the shared folder."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    # A library that is not a folder came as an archive with the application, and is everywhere already.
-    if context in _supplied or not package.is_dir():
-        return
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = files.qualified(spark, f"{shared_folder(spark)}/{package.name}-{context.applicationId}.zip")
-    file_system, target = files.locate(spark, path)
-    with closing(file_system.create(target, False)) as stream:
-        stream.write(content.getvalue())
-    context.addPyFile(path)
-    _supplied.add(context)
+    return content.getvalue()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library, by way of an archive in the shared folder."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    name = f"{package.name}-{context.applicationId}.zip"
+    with _shipping:
+        # A library that is not a folder came as an archive with the application, and is everywhere already.
+        if not package.is_dir() or any(added.endswith(name) for added in context.listFiles):
+            return
+        path = files.qualified(spark, f"{shared_folder(spark)}/{name}")
+        file_system, target = files.locate(spark, path)
+        with closing(file_system.create(target, False)) as stream:
+            stream.write(_zipped(package))
+        context.addPyFile(path)
 
 
 def chunk_spans(texts: pa.Array, n_bytes: int, row_bytes: int = ROW_BYTES) -> Iterator[slice]:
