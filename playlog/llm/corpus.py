@@ -49,6 +49,12 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def bounded_sample(rows: DataFrame, id_column: str, n_rows: int, size: int, seed: int) -> DataFrame:
+    """The ``size`` of ``n_rows`` rows whose ids hash lowest. Only a few times as many leave their tasks."""
+    draw = F.pmod(F.xxhash64(id_column, F.lit(seed)), F.lit(2**52)) / 2**52
+    return rows.where(draw * n_rows < 2 * size + 100).orderBy(draw).limit(size)
+
+
 def part_of(group: Column | str, member: Column | str, n_parts: Column | str) -> Column:
     """A number for the part of its group that a member falls in. It depends on nothing but the arguments."""
     return F.xxhash64(group, F.pmod(F.xxhash64(member), n_parts))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from playlog.llm.arrays import as_binaries, flat_bytes, offsets_of, places_in_runs, ranges
 from playlog.llm.binary_codes import BinaryCoder, hamming_distances
+from playlog.llm.corpus import bounded_sample
 from playlog.llm.tasks import Batches, map_batches, visit_blocks
 from playlog.llm.vectors import has_direction, paired_cosines, unit_rows, vectors_by_id
 from playlog.operators.columns import pick
@@ -174,7 +175,7 @@ def build_multi_index(
     dimension, n_rows = sizes.orderBy(F.desc("count"), "dimension").first() or (1, 0)
     vectors = vectors.where(F.size("vector") == dimension)
 
-    drawn = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_size).select("vector").toArrow()
+    drawn = bounded_sample(vectors, "vec_id", n_rows, sample_size, seed).select("vector").toArrow()
     sample = np.unique(unit_rows(drawn["vector"].combine_chunks()), axis=0) if n_rows else np.ones((1, 1))
     coder = BinaryCoder.fit(np.random.default_rng(seed).permutation(sample), n_bits, coverage, seed)
 

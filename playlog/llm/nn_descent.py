@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.llm import neighbour_blocks
-from playlog.llm.corpus import in_blocks, part_of, working_space
+from playlog.llm.corpus import bounded_sample, in_blocks, part_of, working_space
 from playlog.llm.tasks import map_batches, visit_blocks
 from playlog.llm.vectors import has_direction, vectors_by_id
 from playlog.operators.columns import pick
@@ -165,7 +165,7 @@ def _audited_links(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float
     Recall is the mean share of links found per audited node that has any, so that large groups cannot hide
     missed pairs.
     """
-    audited = nodes.orderBy(F.xxhash64("node", F.lit(descent.seed))).limit(descent.audit_size)
+    audited = bounded_sample(nodes, "node", nodes.count(), descent.audit_size, descent.seed)
     truth = _link_counts(_scanned(audited, nodes, descent.threshold).where("is_visitor")).toDF("node", "n_true")
     no_neighbours = F.array().cast("array<struct<cosine: double, other: bigint>>")
     graph = pick(nodes, "node", neighbours=no_neighbours, is_dense=F.lit(False))

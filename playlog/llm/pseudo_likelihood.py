@@ -20,7 +20,7 @@ from playlog.llm.corpus import texts_of, working_space
 from playlog.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, sum_over_tasks
 from playlog.llm.window_network import BATCH_SIZE, WindowNetwork
 from playlog.llm.words import WORDS_AND_SIGNS, split_words
-from playlog.sources.scratch import materialize_with_total
+from playlog.sources.scratch import materialize, materialize_with_total
 
 RARE = 0
 
@@ -85,7 +85,8 @@ def _frequency_model(texts: DataFrame, training: Training) -> MaskedModel:
         partial_counts = map_batches(texts, _count_tokens, "token bigint, n bigint")
         counts = partial_counts.groupBy("token").agg(F.sum("n").alias("n"))
         counts, total = materialize_with_total(counts, F.col("n"))
-        common = counts.orderBy(F.desc("n"), "token").limit(training.vocabulary_size - 1).toArrow()
+        common = materialize(counts.orderBy(F.desc("n"), "token").limit(training.vocabulary_size - 1))
+        common = common.toArrow().sort_by([("n", "descending"), ("token", "ascending")])
         n_rare_tokens = counts.count() - len(common)
     frequencies = np.append(total - common["n"].to_numpy().sum(), common["n"].to_numpy())
     network = WindowNetwork(frequencies, training.radius, training.embedding_size, training.hidden_size)
