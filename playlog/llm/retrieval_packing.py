@@ -2,68 +2,73 @@
 
 After Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization" (2023). The
 BM25 index is sharded by document, with statistics of the whole corpus. A document is routed by the lowest
-hash among its words, so two documents meet in a shard with at least the Jaccard similarity of their
+hash among its words, so two documents share a route with the Jaccard similarity of their
 vocabularies as the chance. Each shard owns its documents, and so hands out unused ones without coordination.
 """
 
-import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playlog.llm.arrays import as_binaries
+from playlog.llm.arrays import as_binaries, mix, offsets_of
 from playlog.llm.bm25 import MAX_DOCUMENTS, TERM_SLOTS, CorpusStatistics, Postings, ShardIndex
-from playlog.llm.corpus import in_blocks, texts_by_id, working_space
-from playlog.llm.tasks import ROW_BYTES, Batches, chunk_spans, chunks, map_batches, map_groups
+from playlog.llm.corpus import texts_by_id, working_space
+from playlog.llm.tasks import ROW_BYTES, Batches, chunk_spans, chunks, map_batches, map_groups, sum_over_tasks
 from playlog.llm.tokenizer import DocumentEncoder, shared_encoder
 from playlog.llm.words import LETTERS_AND_DIGITS, split_words
-from playlog.operators.columns import pick
-from playlog.sources.scratch import materialize
 
-# A row describes either one document or, for one task's documents, one slot of terms.
-CENSUS_COLUMNS = ("doc_id", "route", "n_bytes", "n_words", "slot", "n_documents")
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "seed_id bigint, ids binary"
 )
 SEQUENCES_PER_SHARD = 2**32
-BLOCKS_PER_SHARD = 8
+N_ROUTES = 2**18
 
 
-def _census_rows(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
-    absent = pa.nulls(len(next(iter(given.values()))), pa.int64())
-    return pa.record_batch({name: given.get(name, absent) for name in CENSUS_COLUMNS})
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The flat hashes of the texts' words, and how many each text has."""
+    words = split_words(texts, LETTERS_AND_DIGITS)
+    return words.hashes(), words.per_text()
 
 
-def _census(batches: Batches) -> Batches:
-    frequencies = np.zeros(TERM_SLOTS, np.int64)
+def _routes(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    routes = np.zeros(len(lengths), np.int64)
+    routes[lengths > 0] = np.minimum.reduceat(hashes, offsets_of(lengths)[:-1][lengths > 0]) % N_ROUTES
+    return routes
+
+
+def _tally(batches: Batches) -> np.ndarray:
+    """A partition's documents per term slot, then its bytes per route, then its documents and its words."""
+    tally = np.zeros(TERM_SLOTS + N_ROUTES + 2, np.int64)
+    frequencies, route_bytes, totals = np.split(tally, [TERM_SLOTS, -2])
     for chunk in chunks(batches):
-        words = split_words(chunk["text"], LETTERS_AND_DIGITS)
-        hashes, lengths = words.hashes().view(np.int64), words.per_text()
+        hashes, lengths = _terms(chunk["text"])
         np.add.at(frequencies, Postings.of(hashes, lengths).slots(), 1)
-        routes = np.zeros(len(chunk), np.int64)
-        routes[lengths > 0] = np.minimum.reduceat(hashes, words.offsets[:-1][lengths > 0])
-        yield _census_rows(doc_id=chunk["doc_id"], route=routes, n_bytes=chunk["n_bytes"], n_words=lengths)
-    slots = np.flatnonzero(frequencies)
-    yield _census_rows(slot=slots, n_documents=frequencies[slots])
+        np.add.at(route_bytes, _routes(hashes, lengths), pc.binary_length(chunk["text"]).to_numpy() + ROW_BYTES)
+        totals += len(chunk), len(hashes)
+    return tally
 
 
-def _plan_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, CorpusStatistics]:
-    """The ``shard`` of each ``doc_id``, and the corpus's statistics, from one pass over the texts."""
-    sized = texts.withColumn("n_bytes", F.octet_length("text").cast("bigint") + ROW_BYTES)
-    census = materialize(map_batches(sized, _census, ", ".join(f"{name} bigint" for name in CENSUS_COLUMNS)))
-    routed = census.dropna(subset="doc_id").select("doc_id", "route", "n_bytes", "n_words")
-    n_documents, n_bytes, n_words = routed.agg(F.count("*"), F.sum("n_bytes"), F.sum("n_words")).first()
+class _Census(NamedTuple):
+    """What one pass over the corpus tells every task. Its size is fixed."""
 
-    slots = census.dropna(subset="slot").groupBy("slot").agg(F.sum("n_documents").alias("n")).toArrow()
-    frequencies = np.bincount(slots["slot"].to_numpy(), slots["n"].to_numpy(), TERM_SLOTS)
+    statistics: CorpusStatistics
+    route_offsets: np.ndarray
 
-    n_shards = math.ceil((n_bytes or 1) / shard_bytes)
-    blocks = in_blocks(routed, "route", "doc_id", F.col("n_bytes"), shard_bytes // BLOCKS_PER_SHARD)
-    shards = pick(blocks, "doc_id", shard=F.pmod("block", F.lit(n_shards)))
-    return shards, CorpusStatistics.of(frequencies, n_documents, n_words or 0)
+    @classmethod
+    def of(cls, texts: DataFrame) -> "_Census":
+        tally = sum_over_tasks(texts.select("text"), _tally, TERM_SLOTS + N_ROUTES + 2).astype(np.int64)
+        frequencies, route_bytes, totals = np.split(tally, [TERM_SLOTS, -2])
+        return cls(CorpusStatistics.of(frequencies, *totals), offsets_of(route_bytes))
+
+    def places(self, chunk: pa.RecordBatch) -> np.ndarray:
+        """Lay the routes end to end, each as long as its bytes, and give each document a place on its own."""
+        routes = _routes(*_terms(chunk["text"]))
+        starts, ends = self.route_offsets[routes], self.route_offsets[routes + 1]
+        return starts + mix(chunk["doc_id"].to_numpy().view(np.uint64)).view(np.int64) % (ends - starts)
 
 
 def retrieval_order(index: ShardIndex, lengths: list[int], capacity: int) -> np.ndarray:
@@ -88,12 +93,8 @@ def retrieval_order(index: ShardIndex, lengths: list[int], capacity: int) -> np.
 
 
 def _index_of(texts: pa.Array, statistics: CorpusStatistics) -> ShardIndex:
-    hashes, lengths = [], []
-    for chunk in chunks([pa.record_batch({"text": texts})]):
-        words = split_words(chunk["text"], LETTERS_AND_DIGITS)
-        hashes.append(words.hashes())
-        lengths.append(words.per_text())
-    return ShardIndex(np.concatenate(hashes), np.concatenate(lengths), statistics)
+    parts = (_terms(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})]))
+    return ShardIndex(*map(np.concatenate, zip(*parts)), statistics)
 
 
 def _pack_shard(
@@ -145,18 +146,23 @@ def pack_documents(
     ``seed_id`` is the document whose query found it. Sequence ids are unique but not consecutive.
 
     Every sequence is full except the last of each shard. A shard has about ``shard_bytes`` of text, which
-    bounds a task's memory; a route with more than a fraction of that, such as a mass of copies, is split.
+    bounds a task's memory; a longer route, such as that of a mass of copies, spans as many shards as it needs.
+    The texts are read twice and shuffled once.
 
     A null or empty text is the end id alone. Rows without an id are left out, and an id is packed once.
     """
     spark = documents.sparkSession
-    with working_space(spark) as keep:
+    with working_space(spark):
         texts = texts_by_id(documents, id_column, text_column)
-        shards, statistics = _plan_shards(texts, shard_bytes)
-        shards = keep(shards)
-    encoder, shared = shared_encoder(spark, tokenizer_path, end_id), spark.sparkContext.broadcast(statistics)
+        census = spark.sparkContext.broadcast(_Census.of(texts))
+    encoder = shared_encoder(spark, tokenizer_path, end_id)
+
+    def route(batches: Batches) -> Batches:
+        for chunk in chunks(batches):
+            yield chunk.append_column("shard", pa.array(census.value.places(chunk) // shard_bytes))
 
     def pack(shard: pa.RecordBatch) -> pa.RecordBatch:
-        return _pack_shard(shard, encoder.value, shared.value, capacity)
+        return _pack_shard(shard, encoder.value, census.value.statistics, capacity)
 
-    return map_groups(texts.join(shards, "doc_id"), "shard", pack, PIECES)
+    routed = map_batches(texts, route, "doc_id bigint, text string, shard bigint")
+    return map_groups(routed, "shard", pack, PIECES)
