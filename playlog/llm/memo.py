@@ -47,4 +47,6 @@ class Memo:
         found = ids.take(slots)
         if self._words.nbytes + ids.nbytes > self._max_bytes:
             self._words, self._ids = words, found
+        # The arrays only grow, so Arrow would keep the space of the old ones without ever using it again.
+        pa.default_memory_pool().release_unused()
         return found
