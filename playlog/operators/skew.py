@@ -22,11 +22,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1)
-    counts = dict(largest.collect())
+    large = sample.rollup("key_hash").count().where(F.col("count") > MIN_HOT_ROWS * SAMPLE_FRACTION)
+    counts = dict(large.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
     total = counts.pop(None, 0)
-    least = max(total / (2 * partitions), MIN_HOT_ROWS * SAMPLE_FRACTION)
-    slices = partitions * SLICES_PER_PARTITION
+    least, slices = total / (2 * partitions), partitions * SLICES_PER_PARTITION
     return {key: math.ceil(slices * count / total) for key, count in counts.items() if count > least}
 
 
