@@ -63,6 +63,9 @@ class _Spellings:
             starts, ends = self._offsets[words], self._offsets[words + 1]
         else:
             first, last = self._first_character[words], self._first_character[words + 1]
+            if order == 1:
+                # Every language knows the spaces, so by themselves they would vouch for any script.
+                first, last = first + 1, last - 1
             n_grams = np.maximum(last - first - order + 1, 0)
             words, places = np.repeat(words, n_grams), ranges(first, n_grams)
             starts, ends = self._characters[places], self._characters[places + order]

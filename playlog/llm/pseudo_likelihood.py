@@ -141,8 +141,9 @@ def score_documents(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``, without a shuffle.
 
-    The perplexity is per token, and lower for text more like the corpus. A null or empty text has no tokens,
-    a log-likelihood of 0 and a null perplexity. Repeated rows and rows without an id are scored like others.
+    The perplexity is per token, and both of its tails are suspect: garbled text lies far above prose, and
+    repetitive junk that the corpus is full of far below. A null or empty text has no tokens, a log-likelihood
+    of 0 and a null perplexity. Repeated rows and rows without an id are scored like others.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

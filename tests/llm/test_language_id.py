@@ -38,7 +38,9 @@ def model(spark, examples):
 
 
 def features(word: str, order: int) -> list[str]:
-    return [f" {word} "[start : start + order] for start in range(len(word) + 3 - order)] if order else [word]
+    if order < 2:
+        return list(word) if order else [word]
+    return [f" {word} "[start : start + order] for start in range(len(word) + 3 - order)]
 
 
 def plain_prediction(examples: list[tuple], text: str) -> tuple[str, float]:
@@ -80,6 +82,10 @@ def test_the_whole_text_counts_and_odd_ones_get_an_answer(spark, model):
     assert mostly_second[0] == "bb"
 
 
+def test_an_unknown_script_speaks_for_no_language(spark, model):
+    assert predictions(spark, model, ["東京 大阪"]) == [("aa", 0.25)]
+
+
 def test_the_filter_keeps_clean_rows_unchanged_without_a_shuffle(spark, examples, model):
     corpus = documents(spark, enumerate([examples[0][0], None, "123", "東京"]))
     assert in_order(in_known_language(corpus, model)) == in_order(corpus)[:1]
