@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playlog.operators.columns import pick
 from playlog.operators.sizing import fits_broadcast
-from playlog.operators.skew import lookup_join
+from playlog.operators.skew import hot_keys, lookup_join
 from playlog.sources.scratch import materialize, materialize_with_total
 
 MAX_UNION_INPUTS = 64
