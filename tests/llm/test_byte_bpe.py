@@ -1,18 +1,16 @@
 """The perfect hash, and byte-level BPE against the tiktoken library."""
 
-import base64
 import random
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playlog.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode_documents, encode_documents
+from playlog.llm.byte_bpe import BytePairCodec, decode_documents, encode_documents
 from playlog.llm.perfect_hash import PerfectHash
 from playlog.llm.tokenizer import tokenizer_file
+from tests.llm.expected import library_encoding
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.frames import frame, in_order, plan_of
 
@@ -20,16 +18,10 @@ from tests.support.frames import frame, in_order, plan_of
 SETTLED = st.characters(exclude_categories=["Cn", "Cs"], max_codepoint=0xFFFF)
 
 
-def load(name: str) -> tuple[BytePairCodec, tiktoken.Encoding]:
-    lines = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return BytePairCodec.from_file(tokenizer_file(name)), library
-
-
 @pytest.fixture(scope="module")
 def codecs():
-    return [load("byte_bpe_50k.tiktoken"), load("byte_bpe_multi_50k.tiktoken")]
+    names = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
+    return [(BytePairCodec.from_file(tokenizer_file(name)), library_encoding(name)) for name in names]
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 20_000])

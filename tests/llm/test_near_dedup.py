@@ -1,8 +1,6 @@
 """DartMinHash as an estimator, and near-duplicate classes against comparing all pairs."""
 
 import random
-from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +8,8 @@ import pytest
 from playlog.llm.arrays import mix
 from playlog.llm.dart_minhash import dart_signatures
 from playlog.llm.near_dedup import Similarity, near_duplicate_classes, without_near_duplicates
-from tests.llm.support import ODD_TEXTS, documents, lowest_linked, prose, with_odd_ids
+from tests.llm.expected import classes_of_all_pairs
+from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_ids
 from tests.support.frames import values
 
 
@@ -34,17 +33,6 @@ def test_a_signature_is_complete_and_depends_on_its_set_alone():
     assert (together == [signatures(own, size=64)[0] for own in weights]).all()
 
 
-def brute_force(texts: dict) -> list[tuple]:
-    def bag(text):
-        words = (text or "").lower().split()
-        return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
-
-    bags = {doc_id: bag(text) for doc_id, text in texts.items()}
-    pairs = (pair for pair in combinations(bags, 2) if not bags[pair[0]].keys().isdisjoint(bags[pair[1]]))
-    links = ((a, b) for a, b in pairs if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total())
-    return sorted((doc_id, lowest, doc_id == lowest) for doc_id, lowest in lowest_linked(bags, links).items())
-
-
 def edited(draw: random.Random, text: str, n_edits: int) -> str:
     words = text.split()
     for place in draw.sample(range(len(words)), n_edits):
@@ -73,7 +61,7 @@ def texts():
 @pytest.mark.parametrize("block_size", [8, 512])
 def test_classes_are_those_of_all_pairs_whatever_the_blocks(spark, texts, block_size):
     classes = near_duplicate_classes(documents(spark, with_odd_ids(texts)), Similarity(block_size=block_size))
-    assert values(classes) == brute_force(texts)
+    assert values(classes) == classes_of_all_pairs(texts)
 
 
 def test_an_empty_table_keeps_its_columns(spark):

@@ -11,7 +11,7 @@ import pytest
 
 from playlog.llm import queries
 from playlog.sources.tables import table_path
-from tests.llm import test_byte_bpe, test_near_dedup, test_suffix_dedup
+from tests.llm.expected import classes_of_all_pairs, library_encoding, repeats_removed
 from tests.llm.support import cosine_matrix, library_ids
 from tests.support.frames import values
 
@@ -44,7 +44,7 @@ def test_repeated_passages(spark, folder, texts):
     sizes = {doc_id: len(text.encode()) for doc_id, text in texts.items()}
     assert values(queries.repeated_passages(spark, folder)) == [
         (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, spans, kept in test_suffix_dedup.brute_force(texts, 100)
+        for doc_id, spans, kept in repeats_removed(texts, 100)
     ]
 
 
@@ -55,7 +55,7 @@ def test_document_languages(spark, folder, rows):
 
 
 def test_byte_pair_round_trip(spark, folder, texts):
-    _, library = test_byte_bpe.load(queries.BYTE_RANKS)
+    library = library_encoding(queries.BYTE_RANKS)
     assert values(queries.byte_pair_round_trip(spark, folder)) == [
         (doc_id, len(ids), *(sha256(whole.encode()).hexdigest() for whole in (" ".join(map(str, ids)), text)))
         for (doc_id, text), ids in zip(texts.items(), map(library.encode_ordinary, texts.values()))
@@ -63,7 +63,7 @@ def test_byte_pair_round_trip(spark, folder, texts):
 
 
 def test_near_duplicate_documents(spark, folder, texts):
-    assert values(queries.near_duplicate_documents(spark, folder)) == test_near_dedup.brute_force(texts)
+    assert values(queries.near_duplicate_documents(spark, folder)) == classes_of_all_pairs(texts)
 
 
 def test_token_file_round_trip(spark, folder, texts):

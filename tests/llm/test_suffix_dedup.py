@@ -2,7 +2,6 @@
 
 import os
 import random
-import re
 
 import numpy as np
 import pytest
@@ -11,6 +10,7 @@ from hypothesis import strategies as st
 
 from playlog.llm.previous_factors import longest_previous_factors, suffix_array
 from playlog.llm.suffix_dedup import PIECE_BYTES, remove_repeats, without_repeats
+from tests.llm.expected import repeats_removed
 from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, documents, prose, with_odd_ids
 from tests.support.frames import values
 
@@ -26,20 +26,6 @@ def test_factors_are_the_longest_matches_with_any_earlier_start(text, depth, at_
     assert longest_previous_factors(order, shared, at_least).tolist() == [n * (n >= at_least) for n in longest]
 
 
-def brute_force(texts: dict, length: int) -> list[tuple]:
-    seen, rows = set(), []
-    for doc_id in sorted(texts):
-        data = (texts[doc_id] or "").encode()
-        gone = bytearray(len(data))
-        for start in range(len(data) - length + 1):
-            if data[start : start + length] in seen:
-                gone[start : start + length] = b"x" * length
-            seen.add(data[start : start + length])
-        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", gone)]
-        rows.append((doc_id, spans, bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)))
-    return rows
-
-
 def test_later_copies_go_and_the_first_stays(spark):
     draw = random.Random(0)
     passage, long = prose(draw, 60, "é ka 東 lo mi"), prose(draw, 30_000)
@@ -59,7 +45,7 @@ def test_later_copies_go_and_the_first_stays(spark):
         long[60:120],
     ]
     texts = {7 * number - 20: text for number, text in enumerate(texts)}
-    assert values(remove_repeats(documents(spark, with_odd_ids(texts)[::-1]))) == brute_force(texts, 100)
+    assert values(remove_repeats(documents(spark, with_odd_ids(texts)[::-1]))) == repeats_removed(texts, 100)
 
 
 @pytest.mark.parametrize("length", [9, 100])
@@ -67,7 +53,7 @@ def test_anchors_too_common_for_a_shard_lose_nothing(spark, length):
     draw = random.Random(1)
     line, passage = prose(draw, 40)[:80], prose(draw, 30)
     texts = {n: f"{prose(draw, 4, 'a b')} {draw.choice([line, passage])} {prose(draw, 4, 'a b')}" for n in range(400)}
-    assert values(remove_repeats(documents(spark, texts.items()), length, 24)) == brute_force(texts, length)
+    assert values(remove_repeats(documents(spark, texts.items()), length, 24)) == repeats_removed(texts, length)
 
 
 def test_documents_keep_their_columns_and_stay_valid_text(spark):
