@@ -65,10 +65,8 @@ def run_daily_load(
     """
     batch = batch_label(now)
     with warehouse.writing():
-        answered = distinct_days(responses.where(succeeded()), F.col("window_day"))
-        landed = raw_archive.land_pages(latest_pages(responses), warehouse.history_archive, answered)
-        load_plays.stage_pages(warehouse, landed, responses, batch, strict)
-        days = load_plays.staged_days(warehouse)
+        landed = raw_archive.land_pages(latest_pages(responses), warehouse.history_archive)
+        days = load_plays.stage_pages(warehouse, landed, responses, batch, strict)
         appended = load_plays.append_staged(warehouse, now, days)
         return DailyLoad(appended, refresh_staged_days(warehouse, days, artist_source, now, batch, strict))
 
@@ -90,8 +88,7 @@ def repair_gaps(
         expected_days = distinct_days(expected, F.col("window_day"))
         archive = raw_archive.scan_days(warehouse.spark, warehouse.history_archive, expected_days)
         responses = fetch_days(service, landing_status(expected, archive).where("has_gap"))
-        load_plays.stage_pages(warehouse, responses.where(succeeded()), responses, batch)
-        days = load_plays.staged_days(warehouse)
+        days = load_plays.stage_pages(warehouse, responses.where(succeeded()), responses, batch)
         load_plays.append_staged(warehouse, now, days)
         if artist_source is not None:
             refresh_staged_days(warehouse, days, artist_source, now, batch)

@@ -12,7 +12,7 @@ from playlog.operators.skew import lookup_join
 from playlog.plans.batches import batch_label, fail_on
 from playlog.plans.extract import extract_artists
 from playlog.schemas import ARTIST_COLUMNS, TABLES
-from playlog.sources.scratch import materialize, materialize_with_total
+from playlog.sources.scratch import materialize, materialize_with, materialize_with_total
 from playlog.sources.service import Service
 from playlog.warehouse import Warehouse
 
@@ -33,6 +33,15 @@ def require_unique_keys(rows: DataFrame) -> None:
         raise DuplicateKeys(f"{repeated['count']} artists share the key {repeated.surrogate_key}")
 
 
+def _with_unique_keys(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize and count the rows, and in the same pass `require_unique_keys`."""
+    counted = rows.withColumn("n_alike", F.count("*").over(Window.partitionBy("surrogate_key")))
+    saved, found = materialize_with(counted, n_rows=F.count("*"), n_repeated=F.count_if(F.col("n_alike") > 1))
+    if found["n_repeated"]:
+        require_unique_keys(saved)
+    return saved.drop("n_alike"), found["n_rows"]
+
+
 def publish_artists(warehouse: Warehouse, rows: DataFrame) -> None:
     """Replace the artist table, provided that the new one's keys are unique."""
     warehouse.publish("artists", rows, check=require_unique_keys)
@@ -92,9 +101,8 @@ def upsert(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Merge uniquely keyed artists into the table. Returns the rows written, each with its ``action``."""
     with warehouse.writing():
         saved = warehouse.read("artists")
-        changes, n_changes = materialize_with_total(artists.upsert_changes(incoming, saved))
+        changes, n_changes = _with_unique_keys(artists.upsert_changes(incoming, saved))
         if n_changes:
-            require_unique_keys(changes)
             warehouse.merge("artists", changes)
         log.info("upserted %d artists", n_changes)
         return changes
@@ -104,9 +112,8 @@ def insert(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Append the uniquely keyed artists whose key is new, and return them."""
     with warehouse.writing():
         new = artists.unsaved(incoming, warehouse.read("artists"))
-        inserted, n_inserted = materialize_with_total(new.select(*TABLES["artists"]))
+        inserted, n_inserted = _with_unique_keys(new.select(*TABLES["artists"]))
         if n_inserted:
-            require_unique_keys(inserted)
             warehouse.append("artists", inserted)
         log.info("inserted %d artists", n_inserted)
         return inserted

@@ -13,7 +13,7 @@ from playlog.operators.sizing import on_all_cores
 from playlog.plans.batches import batch_label, fail_on
 from playlog.schemas import PAGE_KEY, PLAY_PATHS
 from playlog.sources.csv_files import records_by_header
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import materialize, materialize_with
 from playlog.warehouse import Warehouse
 
 STRICT_REASONS = ("failed", "bad_time", "bad_streamable")
@@ -31,18 +31,20 @@ def history_rejects(checked: DataFrame, responses: DataFrame) -> DataFrame:
 
 def stage_pages(
     warehouse: Warehouse, pages: DataFrame, responses: DataFrame, batch: str, strict: bool = False
-) -> None:
-    """Replace the staged plays by those on ``pages``, which were chosen from ``responses``.
+) -> list[date]:
+    """Replace the staged plays by those on ``pages``, chosen from ``responses``, and return the `staged_days`.
 
     Bodies are parsed once. Rejects go to the quarantine as ``history``; in strict mode a bad status, time
     or streamable then stops the load before any table changes.
     """
-    checked = materialize(tracks.check_pages(pages))
+    day_of_play = F.when(F.col("reason").isNull(), F.col("window_day").cast("string"))
+    checked, found = materialize_with(tracks.check_pages(pages), days=F.collect_set(day_of_play))
     rejects = history_rejects(checked, responses)
     warehouse.quarantine.put("history", batch, rejects)
     if strict:
         fail_on(rejects, STRICT_REASONS)
     warehouse.stage("plays_stage", tracks.accepted(checked))
+    return sorted(map(date.fromisoformat, found["days"]))
 
 
 def stage_csv_files(warehouse: Warehouse, documents: DataFrame, batch: str, strict: bool = False) -> None:
@@ -117,8 +119,8 @@ def load_responses(
 ) -> DataFrame:
     """Load the latest successful response for every page, and return the appended plays."""
     with warehouse.writing():
-        stage_pages(warehouse, latest_pages(responses), responses, batch_label(now), strict)
-        return append_staged(warehouse, now)
+        days = stage_pages(warehouse, latest_pages(responses), responses, batch_label(now), strict)
+        return append_staged(warehouse, now, days)
 
 
 def load_csv_files(

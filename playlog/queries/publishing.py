@@ -40,7 +40,7 @@ def column_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
     The comments are stored with the tables, where any SQL client finds them.
     """
-    namespace = new_namespace_over(spark, folder, *COLUMN_COMMENTS)
+    namespace = new_namespace_over(spark, folder, *COLUMN_COMMENTS, as_found=True)
     for table, comments in COLUMN_COMMENTS.items():
         catalog.comment_columns(spark, catalog.full_name(namespace, table), comments)
     return catalog.column_dictionary(spark, namespace, list(COLUMN_COMMENTS))

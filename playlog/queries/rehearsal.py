@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from playlog.functions.times import instant
-from playlog.schemas import quoted
+from playlog.schemas import TABLES, quoted
 from playlog.sources.quarantine import Quarantine
 from playlog.sources.scratch import new_folder
 from playlog.sources.service import RecordedService
@@ -36,13 +36,17 @@ def new_warehouse(
     return warehouse
 
 
-def new_namespace_over(spark: SparkSession, folder: str, *tables: str) -> str:
-    """A new namespace in which the folder's tables are registered where they are, with the columns they have."""
+def new_namespace_over(spark: SparkSession, folder: str, *tables: str, as_found: bool = False) -> str:
+    """A new namespace in which the folder's tables are registered where they are.
+
+    They get their declared columns or, ``as_found``, those that their files have.
+    """
     namespace = _new_namespace()
     catalog.create_namespace(spark, namespace, new_folder(spark, "namespace"))
     for table in tables:
-        path = table_path(folder, table)
-        columns = {quoted(name): data_type for name, data_type in spark.read.parquet(path).dtypes}
+        path, columns = table_path(folder, table), TABLES[table]
+        if as_found:
+            columns = {quoted(name): data_type for name, data_type in spark.read.parquet(path).dtypes}
         catalog.register_files(spark, catalog.full_name(namespace, table), columns, path)
     return namespace
 

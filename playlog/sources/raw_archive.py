@@ -28,17 +28,16 @@ def land_days(pages: DataFrame, path: str) -> None:
     replacing_partitions(pages.select(*PAGE_COLUMNS), "window_day").parquet(path)
 
 
-def land_pages(pages: DataFrame, path: str, days: Collection[date] | None = None) -> DataFrame:
+def land_pages(pages: DataFrame, path: str) -> DataFrame:
     """Write history pages in place of only the same pages, and return them as read back.
 
-    Every other page stays, be it another listener's or one whose request failed this time. A caller that
-    knows the pages' ``days`` spares a pass over them.
+    Every other page stays, be it another listener's or one whose request failed this time.
     """
     spark = pages.sparkSession
-    days = distinct_days(pages, F.col("window_day")) if days is None else days
-    if landed_days(spark, path).isdisjoint(days):
+    earlier = landed_days(spark, path)
+    if not earlier or earlier.isdisjoint(days := distinct_days(pages, F.col("window_day"))):
         land_days(pages, path)
-        return scan_days(spark, path, days)
+        return scan_days(spark, path, landed_days(spark, path) - earlier)
     pages = materialize(pages.select(*PAGE_COLUMNS))
     others = materialize(scan_days(spark, path, days).join(pages, list(PAGE_KEY), "left_anti"))
     land_days(others.unionByName(pages), path)

@@ -70,8 +70,14 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
+def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize the rows and, in the same pass, compute some aggregates over them."""
+    observation = Observation()
+    saved = materialize(rows.observe(observation, *(column.alias(name) for name, column in aggregates.items())))
+    return saved, observation.get
+
+
 def materialize_with_total(rows: DataFrame, amount: Column | int = 1) -> tuple[DataFrame, int | float]:
     """Materialize the rows and, in the same pass, add up an amount over them; by default, count them."""
-    observation = Observation()
-    saved = materialize(rows.observe(observation, F.sum(F.lit(amount)).alias("total")))
-    return saved, observation.get["total"] or 0
+    saved, found = materialize_with(rows, total=F.sum(F.lit(amount)))
+    return saved, found["total"] or 0

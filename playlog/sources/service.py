@@ -26,14 +26,6 @@ PAGE_SIZE = 200
 DEFAULT_LANGUAGE = "ru"
 
 
-def _in_waves(requests: DataFrame, keys: list[str], n_waves: int) -> Iterable[DataFrame]:
-    """The requests in so many parts, at least one, each of which is read without the others."""
-    if n_waves <= 1:
-        return [requests]
-    numbered = materialize_by(requests.withColumn("wave", F.pmod(F.xxhash64(*keys), F.lit(n_waves))), "wave")
-    return (numbered.where(F.col("wave") == wave).drop("wave") for wave in range(n_waves))
-
-
 @dataclass(frozen=True, kw_only=True)
 class Service(ABC):
     """A connection to the service.
@@ -48,7 +40,7 @@ class Service(ABC):
     language: str = DEFAULT_LANGUAGE
     lookup_user: str | None = None
     max_concurrency: int = 8
-    requests_per_task: int = 1000
+    requests_per_task: int | None = 1000
     max_attempts: int = 4
     retry_delay: float = 10.0
 
@@ -73,15 +65,24 @@ class Service(ABC):
     def _fetch(self, requests: DataFrame, method: str, params: dict[str, Column | str | int]) -> DataFrame:
         params = {"method": method, "format": "json", **params}
         request = F.struct(*(F.lit(value).alias(name) for name, value in params.items()))
-        requests, n_requests = materialize_with_total(requests)
-        n_waves = math.ceil(n_requests / (self.max_concurrency * self.requests_per_task))
-        prepared = self._prepare(requests.withColumn("request", request)).select(*requests.columns, "request")
         spark, folder = requests.sparkSession, new_folder(requests.sparkSession, "responses")
-        for number, wave in enumerate(_in_waves(prepared, requests.columns, n_waves)):
+        for number, wave in enumerate(self._waves(requests, request)):
             responses = self._send(wave, requests.schema)
             responses.write.parquet(f"{folder}/{number}")
         return spark.read.schema(responses.schema).parquet(folder, recursiveFileLookup=True)
 
+    def _waves(self, requests: DataFrame, request: Column) -> Iterable[DataFrame]:
+        """The rows with their prepared ``request``, in at least one part, each read without the others."""
+        keys, n_waves = requests.columns, 1
+        if self.requests_per_task:
+            requests, n_requests = materialize_with_total(requests)
+            n_waves = math.ceil(n_requests / (self.max_concurrency * self.requests_per_task))
+        prepared = self._prepare(requests.withColumn("request", request)).select(*keys, "request")
+        if n_waves <= 1:
+            return [prepared]
+        numbered = materialize_by(prepared.withColumn("wave", F.pmod(F.xxhash64(*keys), F.lit(n_waves))), "wave")
+        return (numbered.where(F.col("wave") == wave).drop("wave") for wave in range(n_waves))
+
     def _send(self, wave: DataFrame, keys: StructType) -> DataFrame:
         send_all = partial(
             transport.send_all,
@@ -133,11 +134,11 @@ class RecordedService(Service):
     """Replays a ``log`` of responses: attempt n at a request gets the nth response logged for it.
 
     Requests are joined to the log on the columns that both have, so the log may be of any size. Repeating
-    one costs next to nothing, so a task takes many.
+    one costs next to nothing, so all go out in one wave.
     """
 
     log: DataFrame
-    requests_per_task: int = 1_000_000
+    requests_per_task: int | None = None
     retry_delay: float = 0.0
 
     def _prepare(self, requests: DataFrame) -> DataFrame:

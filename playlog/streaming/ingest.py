@@ -34,8 +34,7 @@ def start_history_ingest(
         now, label = clock(), f"history_ingest-{batch_id}"
         pages = on_all_cores(batch.where(succeeded()), "response_id")
         with warehouse.writing():
-            load_plays.stage_pages(warehouse, pages, batch, label)
-            days = load_plays.staged_days(warehouse)
+            days = load_plays.stage_pages(warehouse, pages, batch, label)
             load_plays.append_staged_once(warehouse, now, days)
             refresh_staged_days(warehouse, days, artist_source, now, label)
 
