@@ -50,8 +50,10 @@ option) any later version."""
 GNU_TITLE = "{name} Version {version}, {date}"
 GNU_LICENSES = (
     ("AGPL-3.0", "program", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GPL-1.0", "program", "GNU General Public License", "1", "February 1989"),
     ("GPL-2.0", "program", "GNU General Public License", "2", "June 1991"),
     ("GPL-3.0", "program", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "library", "GNU Library General Public License", "2", "June 1991"),
     ("LGPL-2.1", "library", "GNU Lesser General Public License", "2.1", "February 1999"),
     ("LGPL-3.0", "library", "GNU Lesser General Public License", "3", "29 June 2007"),
 )
@@ -78,6 +80,7 @@ LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR P
 INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
 (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
 POSSIBILITY OF SUCH DAMAGE."""
+BSD_POINTER = "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."
 ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice appear in
 all copies."""
@@ -102,7 +105,8 @@ WORDINGS = (
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("BSD-2-Clause", BSD_TWO_CLAUSES, BSD_DISCLAIMER),
     ("BSD-3-Clause", BSD_TWO_CLAUSES, BSD_THIRD_CLAUSE, BSD_DISCLAIMER),
-    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("BSD-3-Clause", BSD_POINTER),
+    ("CC0-1.0", "CC0 1.0 Universal"),
     ("ISC", ISC_GRANT),
     ("MIT", MIT_GRANT),
     ("MIT", MIT_GRANT, MIT_CONDITIONS),

@@ -16,8 +16,9 @@ from playlog.sources.scratch import materialize
 UNRECOGNIZED = "NOASSERTION"
 LICENSE_FILE_NAME = r"(?i)^(\w+-)?((un)?licen[cs]e|copying|copyright)([-_][\w.-]+|\.(txt|md|rst|lesser|lib))?$"
 # A header or notice is a passage that says at least one of these things.
-LEGAL_CUE = r"(?i)licen[cs]e|copyright|rights|permission|public domain|legal code|(released|distributed) under"
-LINE_OR_SENTENCE_END = r"\r\n?|\n|(?<=[.!?])[ \t]+(?=\S)"
+LEGAL_CUE = r"(?i)licen[cs]e|copyright|rights|permission|public domain|cc ?0|(released|distributed) under"
+# No sentence is taken to begin with a digit, which keeps "v. 2.0" together.
+LINE_OR_SENTENCE_END = r"\r\n?|\n|(?<=[.!?])[ \t]+(?=[^\s\d])"
 # A run of letters, or a version number without a final ".0".
 WORD = r"(\p{L}+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?"
 MAX_TEMPLATE_WORDS = 100_000

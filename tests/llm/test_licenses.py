@@ -25,6 +25,9 @@ HEADERS = [
     (comment(OWNER, wording.APACHE_GRANT, wording.APACHE_DISCLAIMER) + CODE, "Apache-2.0"),
     (comment(OWNER, wording.BSD_TWO_CLAUSES, wording.BSD_DISCLAIMER) + CODE, "BSD-2-Clause"),
     (comment(OWNER, wording.BSD_TWO_CLAUSES, wording.BSD_THIRD_CLAUSE, wording.BSD_DISCLAIMER), "BSD-3-Clause"),
+    (comment(OWNER, wording.BSD_POINTER) + CODE, "BSD-3-Clause"),
+    (comment(wording.MPL_HEADER.replace("http", "https")) + CODE, "MPL-2.0"),
+    ("Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose", "CC0-1.0"),
     (comment(GPL_2) + CODE, "GPL-2.0"),
     (comment(GPL_2.replace("2", "3")).replace("\n", "\r\n"), "GPL-3.0"),
     ("// SPDX-License-Identifier: LGPL-2.1" + CODE, "LGPL-2.1"),
