@@ -4,8 +4,9 @@ After Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction fo
 Measures" (2011). Equal vectors are one weighted node, and each node has a list of its nearest known others.
 
 1. The leaves of random projection trees give the first lists.
-2. A join offers each node the neighbours of some of its neighbours, in both directions. This is repeated until
-   it finds no more links. A list that holds nothing but links is saturated, and its length is doubled.
+2. A join offers each node the neighbours of some of its neighbours, in both directions. Around the nodes that
+   have links, this is repeated until it finds no more. A list that holds nothing but links is saturated, and
+   its length is doubled.
 3. A node that saturates the longest list is dense. It is compared with all blocks of its label, which gives
    its links as counts, so a mass of near copies never becomes pairs of rows.
 4. A sample of nodes is compared with all blocks too. If the graph has too few of their links, new trees offer
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.llm import neighbour_blocks
-from playlog.llm.corpus import bounded_sample, in_blocks, part_of, working_space
+from playlog.llm.corpus import bounded_sample, in_blocks, working_space
 from playlog.llm.tasks import map_batches, visit_blocks
 from playlog.llm.vectors import has_direction, vectors_by_id
 from playlog.operators.columns import pick
@@ -30,6 +31,8 @@ from playlog.operators.skew import lookup_join
 from playlog.sources.scratch import materialize, materialize_with_total
 
 VISITORS_AT_ONCE = 256
+# The two halves of the 128-bit hash by which equal vectors of one label are recognized.
+DIGEST = ("digest_high", "digest_low")
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,11 @@ class Descent:
     seed: int = 0
 
 
+def _numbered_block() -> Column:
+    """What `in_blocks` calls the block of a ``number`` in a ``space``."""
+    return F.xxhash64("space", "number")
+
+
 def _tree_candidates(nodes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
     """Sorting by path lays each tree out leaf by leaf, and a range shuffle splits even its densest branch."""
     vectors = nodes.select("node", "space", "vector")
@@ -72,7 +80,8 @@ def _tree_candidates(nodes: DataFrame, descent: Descent, attempt: int) -> DataFr
 
 def _neighbours_of_neighbours(graph: DataFrame, descent: Descent, step: int) -> DataFrame:
     """Offer each node a few of the nodes it lists or is listed by, links first, and all that those list."""
-    listed = graph.where(~F.col("is_dense")).select("node", F.inline("neighbours"))
+    active = graph.where("n_close > 0") if step else graph
+    listed = active.where(~F.col("is_dense")).select("node", F.inline("neighbours"))
     adjacent = listed.unionByName(pick(listed, "cosine", node="other", other="node"))
     by_chance = (F.col("cosine") < descent.threshold, F.xxhash64("node", "other", F.lit(step)))
     ranked = adjacent.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(*by_chance)))
@@ -88,19 +97,16 @@ def _improved(
 
     A node's vector travels once to each block that holds any of its candidates, not once per candidate.
     """
-
-    def block_of(candidate: Column) -> Column:
-        return part_of("space", candidate, "n_blocks")
-
     offered = offers.groupBy("node").agg(F.flatten(F.collect_list("candidates")).alias("candidates"))
     unknown = F.array_except("candidates", F.array_append("neighbours.other", F.col("node")))
     asking = pick(offered.join(graph.where(~F.col("is_dense")), "node"), "node", candidates=unknown)
-    blocks = F.explode(F.array_distinct(F.transform("candidates", block_of)))
-    visits = asking.join(nodes.drop("block"), "node").withColumn("block", blocks)
-    there = F.filter("candidates", lambda candidate: block_of(candidate) == F.col("block"))
+    numbers = F.transform("candidates", lambda candidate: F.pmod(F.xxhash64(candidate), "n_blocks"))
+    visits = asking.join(nodes.drop("block"), "node").withColumn("numbers", numbers)
+    visits = visits.withColumn("number", F.explode(F.array_distinct("numbers")))
+    there = F.filter("candidates", lambda _, index: F.col("numbers")[index] == F.col("number"))
     scored = visit_blocks(
         nodes.select("block", "node", "vector"),
-        pick(visits, "block", "node", "vector", candidates=there),
+        pick(visits, "node", "vector", block=_numbered_block(), candidates=there),
         partial(neighbour_blocks.score_candidates, k=descent.n_neighbours, threshold=descent.threshold),
         neighbour_blocks.NEIGHBOURS,
         VISITORS_AT_ONCE,
@@ -131,7 +137,7 @@ def _scanned(chosen: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame
     """Compare the chosen nodes with every block of their space; see `neighbour_blocks.scan_block`."""
     numbered = chosen.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     columns = ("node", "vector", "weight")
-    visits = pick(numbered, *columns, block=F.xxhash64("space", "number"))
+    visits = pick(numbered, *columns, block=_numbered_block())
     scan = partial(neighbour_blocks.scan_block, threshold=threshold)
     residents = nodes.select("block", *columns)
     return materialize(visit_blocks(residents, visits, scan, neighbour_blocks.SCANNED, VISITORS_AT_ONCE))
@@ -198,21 +204,23 @@ def near_duplicate_vectors(
     """
     with working_space(rows.sparkSession) as keep:
         vectors = vectors_by_id(rows, id_column, vector_column, label=label_column or F.lit(0))
-        usable = vectors.where(has_direction("vector") & F.col("label").isNotNull())
-        usable = pick(usable, "vec_id", "vector", space=F.xxhash64("label", F.size("vector")))
-        nodes = usable.groupBy("space", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
-        nodes = materialize(in_blocks(materialize(nodes), "space", "node", F.lit(1), descent.block_size))
+        is_usable = has_direction("vector") & F.col("label").isNotNull()
+        digest = {half: F.xxhash64(F.lit(half), "label", "vector") for half in DIGEST}
+        members = materialize(pick(vectors.where(is_usable), "vec_id", **digest))
+        copies = members.groupBy(*DIGEST).agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
+        spaces = pick(vectors, "vector", node="vec_id", space=F.xxhash64("label", F.size("vector")))
+        nodes = materialize(spaces.join(copies, "node"))
+        nodes = materialize(in_blocks(nodes, "space", "node", F.lit(1), descent.block_size))
 
         links, recall = _audited_links(nodes, descent)
         components = connected_components(pick(links, src="node", dst="root"))
         outcomes = pick(
             nodes.join(_link_counts(links), "node", "left").join(components, "node", "left"),
-            "space",
-            "vector",
+            *DIGEST,
             n_links=F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1,
             component_id=F.coalesce("component", "node"),
         )
-        linked = lookup_join(usable, outcomes, ["space", "vector"]).drop("space", "vector")
+        linked = lookup_join(members, materialize(outcomes.where("n_links > 0")), DIGEST).drop(*DIGEST)
         everyone = vectors.select("vec_id").join(linked, "vec_id", "left").fillna({"n_links": 0})
         everyone = everyone.withColumn("component_id", F.coalesce("component_id", "vec_id"))
         is_first = F.col("vec_id") == F.col("component_id")
