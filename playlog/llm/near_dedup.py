@@ -140,7 +140,7 @@ def _link_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
 
 
 def _links_in(seats: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    seated = lookup_join(seats, sets, ["doc_id"])
+    seated = lookup_join(never_broadcast(seats), sets, ["doc_id"])
     link = partial(_link_tile, threshold=threshold)
     return materialize(map_groups(seated, "tile", link, "src bigint, dst bigint"))
 
@@ -193,7 +193,7 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         signed = materialize(map_batches(digested, partial(_sign, similarity=similarity), schema))
         originals = materialize(signed.groupBy("digest").agg(F.min("doc_id").alias("node")))
 
-        distinct = signed.join(pick(originals, doc_id="node"), "doc_id", "left_semi")
+        distinct = materialize(signed.drop("digest").join(pick(originals, doc_id="node"), "doc_id", "left_semi"))
         bands = pick(distinct, "doc_id", "n_shingles", bucket=F.explode("buckets"))
         buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
         shared = materialize(buckets.where("size > 1").drop("size"))
