@@ -48,8 +48,9 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold any share of ``rows``.
 
-    A lookup within the session's broadcast limit needs no shuffle and so has no skew. Otherwise the rows
-    of each hot key are salted over many tasks, and only that key's lookup rows are copied to them.
+    A lookup within the session's broadcast limit needs no shuffle and so has no skew, and rows whose keys
+    are all within it are too few to have any. Otherwise the rows of each hot key are salted over many tasks,
+    and only that key's lookup rows are copied to them.
 
     The salt comes from the row and the number of its input partition, so even exact copies are spread. It
     owes nothing to chance or row order, so a retried task sends every row where its first attempt did.
@@ -59,10 +60,11 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    if fits_broadcast(lookup):
+    all_keys = (keys_from or rows).select(*keys)
+    if fits_broadcast(lookup) or fits_broadcast(all_keys):
         salts = {}
     elif salts is None:
-        salts = hot_keys(keys_from or rows, keys)
+        salts = hot_keys(all_keys, keys)
     if not salts:
         return rows.join(lookup, list(keys), how)
 
