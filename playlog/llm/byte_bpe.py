@@ -6,7 +6,6 @@ The others are merged from their bytes, which form a linked list, in the order g
 
 import base64
 import heapq
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -73,6 +72,7 @@ class BytePairCodec:
         self._hash = PerfectHash(keys)
         self._id_in_slot = np.empty(len(ranks), TOKEN_ID)
         self._id_in_slot[self._hash.slots(keys)] = list(ranks.values())
+        self._merged = Memo()
 
     @classmethod
     def from_file(cls, path: str, split_pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
@@ -80,10 +80,6 @@ class BytePairCodec:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, split_pattern)
 
-    @cached_property
-    def _merged(self) -> Memo:
-        return Memo(self._merge_all)
-
     def _merge_all(self, pieces: list[str]) -> list[list[int]]:
         return [merge_bytes(piece.encode(), self._ranks) for piece in pieces]
 
@@ -91,7 +87,7 @@ class BytePairCodec:
         guesses = self._id_in_slot[self._hash.slots(pieces)]
         missed = pc.not_equal(self._tokens.take(guesses), pieces.cast(pa.binary()))
         whole = as_binaries(guesses, np.arange(len(pieces) + 1))
-        return pc.replace_with_mask(whole, missed, self._merged(pieces.filter(missed)))
+        return pc.replace_with_mask(whole, missed, self._merged.look_up(pieces.filter(missed), self._merge_all))
 
     def _split(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._pattern.findall(text) for text in texts.to_pylist()], pa.list_(pa.string()))

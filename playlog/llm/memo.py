@@ -28,13 +28,14 @@ def ids_by_word(words: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) ->
 
 
 class Memo:
-    """Maps distinct words to their packed ids, calling a slow encoder only for those it does not remember."""
+    """The packed ids of the words seen so far. It never refers to its owner, so the two are freed together."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_bytes: int = MEMO_BYTES):
-        self._encode, self._max_bytes = encode, max_bytes
+    def __init__(self, max_bytes: int = MEMO_BYTES):
+        self._max_bytes = max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def look_up(self, words: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
+        """The packed ids of distinct words. The slow encoder gets only those that are not remembered."""
         asked = pc.index_in(self._words, value_set=words)
         slots = np.full(len(words), -1)
         slots[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
@@ -42,7 +43,7 @@ class Memo:
         slots[slots < 0] = len(self._words) + np.arange(len(new))
 
         calls = (new.slice(start, WORDS_PER_CALL).to_pylist() for start in range(0, len(new), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *(packed_ids(self._encode(call)) for call in calls)])
+        ids = pa.concat_arrays([self._ids, *(packed_ids(encode(call)) for call in calls)])
         self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         found = ids.take(slots)
         if self._words.nbytes + ids.nbytes > self._max_bytes:

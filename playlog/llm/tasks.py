@@ -75,7 +75,13 @@ def as_batch(table: pa.Table) -> pa.RecordBatch:
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition through a function of Arrow batches."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def run(batches: Batches) -> Batches:
+        # Python processes serve one job after another, and Arrow would keep what the hungriest once needed.
+        pa.default_memory_pool().release_unused()
+        yield from work(batches)
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(

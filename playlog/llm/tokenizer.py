@@ -1,7 +1,7 @@
 """Token ids by a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -50,7 +50,7 @@ class DocumentEncoder:
         if any(token.isalpha() or any(map(str.isspace, token)) for token in added):
             return None
         by_word = [token_id for ids in self._encode_words(PROBE.split()) for token_id in ids]
-        return Memo(self._encode_words) if [by_word] == self._encode_texts([PROBE]) else None
+        return Memo() if [by_word] == self._encode_texts([PROBE]) else None
 
     @property
     def n_ids(self) -> int:
@@ -73,7 +73,8 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and offsets of texts without nulls."""
         if self._memo:
-            ids, offsets = ids_by_word(pc.ascii_split_whitespace(texts), self._memo)
+            look_up = partial(self._memo.look_up, encode=self._encode_words)
+            ids, offsets = ids_by_word(pc.ascii_split_whitespace(texts), look_up)
         else:
             rows = [packed_ids(self._encode_texts([text])) for text in texts.to_pylist()]
             data, offsets = flat_bytes(pa.chunked_array(rows, pa.binary()).combine_chunks())

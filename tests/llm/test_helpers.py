@@ -51,10 +51,13 @@ def test_small_graphs_fall_into_their_components(links):
 
 @pytest.mark.parametrize(("max_bytes", "n_encoded"), [(2**20, 3), (1, 4)])
 def test_the_memory_encodes_a_word_once_until_it_overflows(max_bytes, n_encoded):
-    encoded = []
-    memo = Memo(lambda new: encoded.extend(new) or [list(word.encode()) for word in new], max_bytes)
+    def encode(new):
+        encoded.extend(new)
+        return [list(word.encode()) for word in new]
+
+    memo, encoded = Memo(max_bytes), []
     for asked in (["ab", ""], ["c"], [], ["ab"]):
-        found = memo(pa.array(asked, pa.string())).to_pylist()
+        found = memo.look_up(pa.array(asked, pa.string()), encode).to_pylist()
         assert list(map(unpacked, found)) == [list(word.encode()) for word in asked]
     assert len(encoded) == n_encoded
 
