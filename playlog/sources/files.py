@@ -47,6 +47,13 @@ def create_folder(spark: SparkSession, path: str) -> None:
         file_system.mkdirs(target)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a free path in an existing folder of the same file system."""
+    file_system, source = locate(spark, path)
+    if not file_system.rename(source, locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file. Returns false if it is there already."""
     file_system, target = locate(spark, path)

@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 
 # How Spark names the partition of rows whose value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Readers pass over names that begin with an underscore.
+_WAITING = "_waiting"
+_COMPLETE = "_complete"
 
 
 def by_partition(rows: DataFrame, column: str) -> DataFrame:
@@ -38,19 +41,42 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
 
+def _move_in(spark: SparkSession, waiting: str, path: str) -> list[str]:
+    """Move the data files and partitions of one folder into another, and return their names."""
+    names = sorted(name for name in files.names_in(spark, waiting) if not name.startswith(("_", ".")))
+    for name in names:
+        if not files.exists(spark, f"{path}/{name}"):
+            files.move(spark, f"{waiting}/{name}", f"{path}/{name}")
+        elif "=" in name:
+            _move_in(spark, f"{waiting}/{name}", f"{path}/{name}")
+    return names
+
+
 def append_parquet(rows: DataFrame, path: str, partitioned_by: str | None = None) -> DataFrame:
-    """Add the rows to a folder, and return them as read from just the files that this wrote."""
+    """Add the rows to a folder, and return them as read from just the files that this wrote.
+
+    All files are written before the first moves in. So a stop leaves either none of the rows, or an append
+    that `finish_appends` makes whole.
+    """
     spark, prefix, written = rows.sparkSession, f"part-{secrets.token_hex(8)}", Observation()
-    folder = F.lit(path)
-    if partitioned_by:
-        value = F.coalesce(F.col(partitioned_by).cast("string"), F.lit(NULL_PARTITION))
-        folder = F.concat(F.lit(f"{path}/{partitioned_by}="), value)
-    writer = appending(rows.observe(written, F.collect_set(folder).alias("folders"), F.count("*").alias("n")))
-    writer.option("mapreduce.output.basename", prefix).parquet(path, partitionBy=partitioned_by)
+    waiting = f"{path}/{_WAITING}/{prefix}"
+    writer = rows.observe(written, F.count("*").alias("n")).write.option("mapreduce.output.basename", prefix)
+    writer.parquet(waiting, partitionBy=partitioned_by)
+    files.create_marker(spark, f"{waiting}/{_COMPLETE}")
+    names = _move_in(spark, waiting, path)
+    file_system, own_folder = files.locate(spark, waiting)
+    file_system.delete(own_folder, True)
     log.info("appended %d rows to %s", written.get["n"], path)
     reader = spark.read.schema(rows.schema).options(basePath=path, pathGlobFilter=f"{prefix}-*")
-    folders = written.get["folders"]
-    return reader.parquet(*folders) if folders else no_rows(spark, rows.schema.toDDL())
+    folders = [f"{path}/{name}" for name in names] if partitioned_by else [path]
+    return reader.parquet(*folders) if written.get["n"] else no_rows(spark, rows.schema.toDDL())
+
+
+def finish_appends(spark: SparkSession, path: str) -> None:
+    """Move in the rest of any append that stopped after all its files were written. Only for the one writer."""
+    for name in sorted(files.names_in(spark, f"{path}/{_WAITING}")):
+        if files.exists(spark, f"{path}/{_WAITING}/{name}/{_COMPLETE}"):
+            _move_in(spark, f"{path}/{_WAITING}/{name}", path)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

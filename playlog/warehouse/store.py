@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlog.schemas import TABLES, ddl
 from playlog.sources import files
-from playlog.sources.partitions import append_parquet, appending, by_partition, read_folder
+from playlog.sources.partitions import append_parquet, appending, by_partition, finish_appends, read_folder
 from playlog.sources.quarantine import Quarantine
 from playlog.warehouse import catalog, views
 from playlog.warehouse.layout import KEYED_BY, PARTITIONED_BY, STORED_COLUMNS, stored_expressions
@@ -192,11 +192,14 @@ class Warehouse:
     def _declare(self, table: str) -> Version:
         """Bring the catalog up to date with the table's current version and files.
 
-        Another run may change those at any time, so they are trusted only while the lease is held.
+        Another run may change those at any time, so they are trusted only while the lease is held. Its holder
+        first finishes a stopped append, since a load would take half of a repeated play for all of it.
         """
         with self._turn:
             if table not in self._up_to_date:
                 version = self.versions(table).current()
+                if self._lease:
+                    finish_appends(self.spark, version.folder)
                 if version == self._declared.get(table):
                     self._refresh(table, version)
                 else:

@@ -12,10 +12,13 @@ import pytest
 
 from playlog.operators.plays import keyed, on_days
 from playlog.plans.erasure import erase_closed_accounts
+from playlog.plans.load_plays import load_batch
 from playlog.plans.maintenance import compact_history, import_table
+from playlog.session import overridden
+from playlog.sources import files
 from playlog.warehouse import Warehouse, WarehouseBusy, catalog, migration, store
 from playlog.warehouse.lease import Lease
-from tests.support.builders import DAY, artist, play
+from tests.support.builders import DAY, NOW, artist, play
 from tests.support.frames import add_file, plan_of, table, values
 
 
@@ -120,6 +123,26 @@ def test_what_a_killed_append_left_behind_never_enters_the_table(spark, warehous
     assert values(warehouse.read("plays"), "song_name") == ["One"]
 
 
+@pytest.mark.parametrize(("step", "n_done", "n_visible"), [("create_marker", 0, 0), ("move", 1, 1)])
+def test_a_load_that_stops_within_its_append_loses_no_repeat(spark, warehouse, monkeypatch, step, n_done, n_visible):
+    def stopping(*arguments):
+        if len(done) == n_done:
+            raise OSError("stopped")
+        done.append(working(*arguments))
+
+    working, done = getattr(files, step), []
+    batch = table(spark, "plays_stage", [play("Twice"), play("Twice")])
+    warehouse.append("plays", plays(spark, play("Earlier")))
+    with warehouse.writing(), monkeypatch.context() as patch:
+        patch.setattr(files, step, stopping)
+        with overridden(spark, "spark.sql.files.maxRecordsPerFile", "1"), pytest.raises(OSError, match="stopped"):
+            load_batch(warehouse, batch, NOW)
+    assert values(warehouse.read("plays"), "song_name") == ["Earlier"] + ["Twice"] * n_visible
+
+    load_batch(reopened(warehouse), batch, NOW)
+    assert values(warehouse.read("plays"), "song_name") == ["Earlier", "Twice", "Twice"]
+
+
 def test_a_version_that_fails_its_check_is_never_seen(spark, warehouse):
     def refuse(_rows):
         raise RuntimeError("stopped")
