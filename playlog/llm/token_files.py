@@ -14,7 +14,7 @@ A folder of such files is complete once its Parquet table ``manifest`` is. That
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlog.llm.arrays import as_binaries, offsets_of
+from playlog.llm.arrays import as_binaries, offsets_of, run_offsets
 from playlog.llm.corpus import texts_by_id, working_space
 from playlog.llm.elias_fano import EliasFano
 from playlog.llm.memo import TOKEN_ID
@@ -37,6 +37,9 @@ MAGIC = b"EFTOKEN1"
 FOOTER = struct.Struct("<qQQQB8s")
 MANIFEST = "file string, first_doc_id bigint, n_documents bigint, n_tokens bigint"
 DOCUMENTS_PER_READ = 512
+TOKENS_PER_READ = 2**20
+# A file's boundaries are held until it ends, so even the shortest document fills it by this many ids.
+MIN_TOKENS_COUNTED = 256
 
 Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -94,6 +97,13 @@ class TokenFile:
         ids = np.frombuffer(self._file.read_at(end - start, start), f"<u{self._id_bytes}")
         return doc_ids, ids.astype(TOKEN_ID), boundaries
 
+    def scan(self, n_tokens: int = TOKENS_PER_READ) -> Iterator[Encoded]:
+        """`read` all documents in order, in runs of about so many ids at most. No document is cut."""
+        for first in range(0, len(self), DOCUMENTS_PER_READ):
+            starts = self._boundaries.take(np.arange(first, min(first + DOCUMENTS_PER_READ, len(self))))
+            for start, end in pairwise(run_offsets(starts // n_tokens).tolist()):
+                yield self.read(first + start, end - start)
+
 
 def write_token_files(
     documents: DataFrame,
@@ -124,7 +134,7 @@ def write_token_files(
         for chunk in chunks(batches, min(8 * CHUNK_BYTES, tokens_per_file)):
             ids, offsets = encoder.value.encode(chunk["text"])
             yield n_tokens // tokens_per_file, (chunk["doc_id"].to_numpy(), ids, offsets)
-            n_tokens += len(ids)
+            n_tokens += max(len(ids), MIN_TOKENS_COUNTED * len(chunk))
 
     def write(batches: Batches) -> Batches:
         for number, parts in groupby(numbered_parts(batches), lambda part: part[0]):
@@ -155,8 +165,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Batches) -> Batches:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with TokenFile(f"{folder}/{entry['file']}") as file:
-                for first in range(0, len(file), DOCUMENTS_PER_READ):
-                    doc_ids, ids, bounds = file.read(first, min(DOCUMENTS_PER_READ, len(file) - first))
+                for doc_ids, ids, bounds in file.scan():
                     places = {"start": entry["start"] + bounds[:-1], "n_tokens": np.diff(bounds)}
                     packed = as_binaries(ids, bounds - bounds[0])
                     yield pa.record_batch({"doc_id": doc_ids, **places, "ids": packed})

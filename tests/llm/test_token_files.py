@@ -69,6 +69,22 @@ def test_documents_come_back_in_order_of_id(spark, tmp_path, end_id, id_type):
     assert found == [(doc_id, start, len(own), own) for (doc_id, own), start in zip(ids.items(), starts)]
 
 
+def test_neither_long_nor_countless_documents_are_held_at_once(spark, tmp_path):
+    texts = ["a " * 999] * 10 + [""] * 3000
+    corpus = documents(spark, list(enumerate(texts)))
+    write_token_files(corpus, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2, tokens_per_file=2**18)
+
+    runs = []
+    for _, name, n_documents in values(read_manifest(spark, str(tmp_path)), "start", "file", "n_documents"):
+        assert n_documents <= 2048
+        with TokenFile(str(tmp_path / name)) as file:
+            runs += file.scan(n_tokens=2000)
+    doc_ids, ids, _ = zip(*runs)
+    assert max(map(len, ids)) == 2000
+    assert np.concatenate(doc_ids).tolist() == list(range(len(texts)))
+    assert np.concatenate(ids).tolist() == [token for text in texts for token in library_ids(text)]
+
+
 def test_an_empty_table_is_written_and_nothing_is_overwritten(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2
     write_token_files(*arguments)
