@@ -6,11 +6,12 @@ at most d in one of the first t + 1 substrings, or by less in another. So probin
 distances finds, after r + 1 steps, every code within radius r. Those are reranked by their exact cosine.
 
 The index is sharded by a hash of the id, so a crowded region of the space is spread like any other. The
-queries stream past every shard in blocks, and only each shard's best few are shuffled.
+queries stream past the shards in growing waves. Each brings along its k-th best of the earlier waves, so a
+shard probes only as far as it takes to beat that, and reports only what does.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,16 +22,22 @@ from pyspark.sql import functions as F
 
 from playlog.llm.arrays import as_binaries, flat_bytes, offsets_of, places_in_runs, ranges
 from playlog.llm.binary_codes import BinaryCoder, hamming_distances
-from playlog.llm.corpus import bounded_sample
+from playlog.llm.corpus import bounded_sample, working_space
 from playlog.llm.tasks import Batches, map_batches, visit_blocks
 from playlog.llm.vectors import has_direction, paired_cosines, unit_rows, vectors_by_id
 from playlog.operators.columns import pick
-from playlog.sources.scratch import materialize
+from playlog.sources.partitions import appending, no_rows, read_folder
+from playlog.sources.scratch import materialize, materialize_with_total, new_folder
 
 SUBSTRING = np.uint16
 _SUBSTRINGS = np.arange(np.iinfo(SUBSTRING).max + 1, dtype=SUBSTRING)
 FLIPS = [_SUBSTRINGS[np.bitwise_count(_SUBSTRINGS) == n] for n in range(np.iinfo(SUBSTRING).bits + 1)]
 QUERIES_AT_ONCE = 32
+WAVE_GROWTH = 8
+NO_ROW = np.iinfo(np.int64).max
+
+FOUND = "query_id bigint, vec_id bigint, score double"
+NEAREST = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 class SubstringTables:
@@ -52,10 +59,15 @@ class SubstringTables:
 
 
 class _Best:
-    """The k best rows so far of each query of a block. Rows are in order of id, so ties go to the smaller."""
+    """For each query of a block, the k best rows so far that beat its rival from the earlier waves.
+
+    Rows are in order of id, so ties go to the smaller.
+    """
 
-    def __init__(self, n_queries: int, k: int):
-        self.cosines, self.rows = np.full((n_queries, k), -np.inf), np.zeros((n_queries, k), np.int64)
+    def __init__(self, block: pa.RecordBatch, k: int):
+        self._queries = block.select(["vec_id", "rival_id", "rival_score"])
+        self.cosines = np.repeat(block["rival_score"].to_numpy()[:, None], k, axis=1)
+        self.rows = np.full(self.cosines.shape, NO_ROW)
 
     def offer(self, queries: np.ndarray, rows: np.ndarray, cosines: np.ndarray) -> None:
         (n_queries, k), good = self.rows.shape, cosines >= self.cosines[queries, -1]
@@ -65,10 +77,12 @@ class _Best:
         order = order[places_in_runs(queries[order]) < k].reshape(n_queries, k)
         self.cosines, self.rows = cosines[order], rows[order]
 
-    def as_batch(self, query_ids: np.ndarray, vec_ids: np.ndarray) -> pa.RecordBatch:
-        found = np.nonzero(self.cosines > -np.inf)
-        pairs = {"query_id": query_ids[found[0]], "vec_id": vec_ids[self.rows[found]]}
-        return pa.record_batch({**pairs, "score": self.cosines[found]})
+    def as_batch(self, vec_ids: np.ndarray) -> pa.RecordBatch:
+        found = np.nonzero(self.rows != NO_ROW)
+        query_ids, rival_ids, rival_scores = (column.to_numpy() for column in self._queries.take(found[0]).columns)
+        ids, scores = vec_ids[self.rows[found]], self.cosines[found]
+        pairs = pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": scores})
+        return pairs.filter((scores > rival_scores) | (ids < rival_ids))
 
 
 def _search_shard(shard: pa.RecordBatch, blocks: Batches, k: int, skip_own: bool, coder: BinaryCoder) -> Batches:
@@ -79,7 +93,7 @@ def _search_shard(shard: pa.RecordBatch, blocks: Batches, k: int, skip_own: bool
     tables = SubstringTables(codes)
     for block in blocks:
         query_ids, query_units = block["vec_id"].to_numpy(), unit_rows(block["vector"])
-        query_codes, best = coder.encode(query_units), _Best(len(block), k)
+        query_codes, best = coder.encode(query_units), _Best(block, k)
         seen, step = (query_ids[:, None] == vec_ids) & skip_own, 0
         while len(searching := np.flatnonzero((radii := coder.radius_for(best.cosines[:, -1])) >= step)):
             queries, rows = tables.probe(query_codes[searching], step)
@@ -90,7 +104,7 @@ def _search_shard(shard: pa.RecordBatch, blocks: Batches, k: int, skip_own: bool
             queries, rows, step = queries[near], rows[near], step + 1
             seen[queries, rows] = True
             best.offer(queries, rows, paired_cosines(query_units, units, queries, rows))
-        yield best.as_batch(query_ids, vec_ids)
+        yield best.as_batch(vec_ids)
 
 
 def _scan_shard(shard: pa.RecordBatch, blocks: Batches, k: int, skip_own: bool) -> Batches:
@@ -104,9 +118,18 @@ def _scan_shard(shard: pa.RecordBatch, blocks: Batches, k: int, skip_own: bool)
         # A matrix product may round equal pairs differently, so whatever is close is scored again.
         least = np.partition(cosines, place, axis=1)[:, place, None] - 1e-9
         queries, rows = np.nonzero(allowed & (cosines >= least))
-        best = _Best(len(block), k)
+        best = _Best(block, k)
         best.offer(queries, rows, paired_cosines(query_units, units, queries, rows))
-        yield best.as_batch(query_ids, vec_ids)
+        yield best.as_batch(vec_ids)
+
+
+def _waves(n_shards: int) -> Iterator[tuple[int, int]]:
+    """The first and last shard of each wave."""
+    first = 0
+    while first < n_shards:
+        end = min(max(first * WAVE_GROWTH, 1), n_shards)
+        yield first, end - 1
+        first = end
 
 
 @dataclass(frozen=True)
@@ -118,18 +141,36 @@ class MultiIndex:
 
     rows: DataFrame
     n_shards: int
+    shard_size: int
     coder: BinaryCoder
     id_column: str
     vector_column: str
 
-    def _nearest(self, queries: DataFrame, k: int, search: Callable[..., Batches]) -> DataFrame:
-        queries = vectors_by_id(queries, self.id_column, self.vector_column)
-        queries = queries.where(has_direction("vector") & (F.size("vector") == len(self.coder.centre)))
-        visits = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1))))
-        schema = "query_id bigint, vec_id bigint, score double"
-        found = visit_blocks(self.rows, visits, partial(search, k=k), schema, QUERIES_AT_ONCE)
+    def _in_waves(self, queries: DataFrame, k: int, search: Callable[..., Batches]) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        best = no_rows(queries.sparkSession, NEAREST)
+        for first, last in _waves(self.n_shards):
+            rivals = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "rival_id", "rival_score")
+            asking = queries.join(rivals, "vec_id", "left").fillna({"rival_id": 0, "rival_score": -math.inf})
+            visits = asking.withColumn("block", F.explode(F.sequence(F.lit(first), F.lit(last))))
+            shards = self.rows.where(F.col("block").between(first, last))
+            found = visit_blocks(shards, visits, partial(search, k=k), FOUND, QUERIES_AT_ONCE)
+            ranked = found.union(best.drop("rank")).select("query_id", rank.alias("rank"), "vec_id", "score")
+            best = materialize(ranked.where(F.col("rank") <= k))
+        return best
+
+    def _nearest(self, queries: DataFrame, k: int, search: Callable[..., Batches]) -> DataFrame:
+        """The queries take turns, about as many as a shard has rows, so no shuffle is over twice the index."""
+        spark, results = queries.sparkSession, new_folder(queries.sparkSession, "nearest")
+        with working_space(spark):
+            queries = vectors_by_id(queries, self.id_column, self.vector_column)
+            is_usable = has_direction("vector") & (F.size("vector") == len(self.coder.centre))
+            queries, n_queries = materialize_with_total(queries.where(is_usable))
+            n_turns = math.ceil(n_queries / self.shard_size)
+            for turn in range(n_turns):
+                share = queries.where(F.pmod(F.hash("vec_id"), F.lit(n_turns)) == turn)
+                appending(self._in_waves(share, k, search)).parquet(results)
+        return read_folder(spark, results, NEAREST)
 
     def search(self, queries: DataFrame, k: int = 5, skip_own: bool = True) -> DataFrame:
         """The k nearest found for each ``query_id``: ``rank`` from 1, ``vec_id`` and the cosine as ``score``.
@@ -187,4 +228,4 @@ def build_multi_index(
     n_shards = max(math.ceil(n_rows / shard_size), 1)
     coded = map_batches(vectors, encode, f"{vectors.schema.toNullable().toDDL()}, code binary")
     sharded = coded.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-    return MultiIndex(materialize(sharded), n_shards, coder, id_column, vector_column)
+    return MultiIndex(materialize(sharded), n_shards, shard_size, coder, id_column, vector_column)

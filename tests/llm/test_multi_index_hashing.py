@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
+from playlog.llm import multi_index_hashing
 from playlog.llm.binary_codes import BinaryCoder, hamming_distances
 from playlog.llm.multi_index_hashing import SubstringTables, build_multi_index
+from playlog.llm.tasks import visit_blocks
+from playlog.sources.scratch import materialize_with_total
 from tests.llm.support import UNUSABLE_VECTORS, cosine_matrix, embeddings
 from tests.support.frames import values
 
@@ -48,6 +51,25 @@ def test_the_search_agrees_with_brute_force(spark, dimension, n_clusters, shift)
     assert index.recall(queries) == recall >= 0.95
 
 
+def test_many_queries_take_turns_and_later_shards_report_only_what_is_better(spark, monkeypatch):
+    def counted(shards, visits, *arguments):
+        found, n_found = materialize_with_total(visit_blocks(shards, visits, *arguments))
+        sizes.append((visits.count(), n_found))
+        return found
+
+    sizes, vectors = [], np.random.default_rng(0).normal(size=(3200, 8)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    rows = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    monkeypatch.setattr(multi_index_hashing, "visit_blocks", counted)
+    found = build_multi_index(rows, sample_size=500, shard_size=50).search_exactly(rows.where("vec_id < 100"), k=2)
+
+    nearest = np.argsort(3 * np.eye(100, 3200) - cosine_matrix(vectors)[:100].round(12), kind="stable")
+    expected = [(query, rank, nearest[query, rank - 1]) for query in range(100) for rank in (1, 2)]
+    assert values(found, "query_id", "rank", "vec_id") == expected
+    n_visits, n_reported = zip(*sizes)
+    assert max(n_visits) < 1.3 * len(vectors) and sum(n_reported) < sum(n_visits) / 2
+
+
 def test_ties_go_to_the_smaller_id_in_a_mass_of_copies(spark):
     rows = embeddings(spark, [(number, [0.1, 0.7, 0.3], 0) for number in range(500)])
     found = build_multi_index(rows, shard_size=200).search(rows.where("vec_id IN (2, 400)"), k=3)
