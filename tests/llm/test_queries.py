@@ -1,6 +1,7 @@
 """The ready-made queries on the sample tables, against plain Python."""
 
 import zlib
+from collections import Counter
 from hashlib import sha256
 from itertools import accumulate
 from statistics import mean
@@ -31,6 +32,14 @@ def texts(rows):
     return {row["doc_id"]: row["text"] for row in rows}
 
 
+def test_document_likelihoods(spark, folder, texts):
+    found = values(queries.document_likelihoods(spark, folder), "doc_id", "log_likelihood")
+    assert [doc_id for doc_id, _ in found] == list(texts)
+    first_of_text = {}
+    for doc_id, score in found:
+        assert -np.inf < score < 0 and score == pytest.approx(first_of_text.setdefault(texts[doc_id], score))
+
+
 def test_nearest_embeddings(spark, folder):
     table = pq.read_table(table_path(folder, "embeddings")).sort_by("vec_id")
     ids = table["vec_id"].to_numpy()
@@ -62,6 +71,21 @@ def test_byte_pair_round_trip(spark, folder, texts):
     ]
 
 
+def test_packed_sequences(spark, folder, texts):
+    ids = {doc_id: np.array(library_ids(text), "<u4") for doc_id, text in texts.items()}
+    pieces, taken, filled = queries.packed_sequences(spark, folder).collect(), Counter(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        own = ids[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (taken[piece.doc_id], len(own))
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
+        taken[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert taken == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert max(filled.values()) == 4096 and mean(filled.values()) > 0.95 * 4096
+
+
 def test_near_duplicate_documents(spark, folder, texts):
     assert values(queries.near_duplicate_documents(spark, folder)) == classes_of_all_pairs(texts)
 
