@@ -18,6 +18,7 @@ from playlog.operators.windows import DEFAULT_FIRST_DAY, daily_windows
 from playlog.plans import catch_up, exports, extract, flat_exports, load_artists, load_plays, maintenance
 from playlog.plans.batches import batch_label
 from playlog.plans.daily import repair_gaps, run_daily_load
+from playlog.plans.erasure import erase_closed_accounts
 from playlog.reports import listening
 from playlog.schemas import TABLES, ddl
 from playlog.session import build_session
@@ -196,6 +197,12 @@ def _rekey(run: Run) -> None:
     run.emit(maintenance.rekey_history(run.warehouse))
 
 
+def _erase_closed(run: Run) -> None:
+    """Rewrite the tables without the accounts that the listeners lack, and list the old folders to remove."""
+    for folder in erase_closed_accounts(run.warehouse, run.listeners()):
+        print(folder)
+
+
 def _superseded(run: Run) -> None:
     """List the folders of a table's earlier versions, which a retention policy may remove."""
     for folder in run.warehouse.versions(run.options.table).superseded():
@@ -279,6 +286,7 @@ COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
     "import-database": (_import_database, (*_WAREHOUSE, "listener", "plays_table", "artists_table")),
     "compact": (_compact, _WAREHOUSE),
     "rekey": (_rekey, (*_WAREHOUSE, "--output")),
+    "erase-closed": (_erase_closed, (*_WAREHOUSE, "--listeners")),
     "superseded": (_superseded, (*_WAREHOUSE, "table")),
     "migrate": (_migrate, _WAREHOUSE),
     "report": (_report, (*_WAREHOUSE, "report", "--output")),

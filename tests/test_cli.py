@@ -103,6 +103,15 @@ def test_an_adopted_history_takes_loose_files_and_is_maintained(warehouse, run,
     ]
 
 
+def test_closed_accounts_are_erased_and_the_old_folder_is_named(warehouse, run, listeners, tmp_path, capsys):
+    add_file(tmp_path, "plays", [play(), {**play(), "user_name": "gone"}])
+    run("adopt", "plays", tmp_path / "plays.parquet")
+    old_folder = warehouse.versions("plays").current().folder
+    run("erase-closed", *listeners)
+    assert values(warehouse.read("plays"), "user_name") == ["ann"]
+    assert capsys.readouterr().out.splitlines() == [old_folder]
+
+
 def test_landing_files_are_ingested(warehouse, run, serve, tmp_path):
     add_file(tmp_path, "history_responses", [page([track()])])
     run("ingest", tmp_path / "history_responses.parquet", *serve({"Alpha": [(200, artist_body())]}))
