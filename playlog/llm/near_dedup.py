@@ -9,7 +9,8 @@ them all and reports one link per document:
 2. Each document follows the smallest id in any of its buckets. The followers of a leader are cut into blocks,
    and each block is a tile with the leader. That settles a mass of near copies in linear time.
 3. Wherever a bucket still holds documents not known to be connected, their blocks meet in a tile. So no link
-   that could join two classes is lost, whatever the size of the bucket.
+   that could join two classes is lost, whatever the size of the bucket. A bucket that is crowded with such
+   documents, as by shared boilerplate, is first split by their rarest shingles, which parts no similar pair.
 """
 
 from dataclasses import dataclass
@@ -45,12 +46,13 @@ from playlog.llm.corpus import (
     working_space,
 )
 from playlog.llm.dart_minhash import dart_signatures
+from playlog.llm.prefix_filter import rare_buckets
 from playlog.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, map_groups
 from playlog.llm.words import BETWEEN_SPACES, split_words
 from playlog.operators.columns import pick
 from playlog.operators.graphs import connected_components
 from playlog.operators.skew import lookup_join
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import materialize, materialize_with_total
 
 # Even the shortest text gets a full signature, which takes about as much memory as this much text.
 SIGNATURE_BYTES = 2048
@@ -59,6 +61,8 @@ SHINGLES_PER_SEAT = 512
 COLUMNS_AT_ONCE = 4096
 # The blocks of a bucket are listed in one row for every so many of its members.
 MEMBERS_PER_LIST = 2**16
+# With strays in more than so many blocks, it is cheaper to split a bucket than to let all its blocks meet.
+CROWDED_BLOCKS = 12
 
 
 @dataclass(frozen=True)
@@ -163,20 +167,40 @@ def _regrouped(followers: DataFrame, links: DataFrame, block_size: int) -> DataF
     return _blocks(camps, "camp", block_size).select("doc_id", "known", "block")
 
 
-def _seats_for_the_rest(placed: DataFrame) -> DataFrame:
-    """Seat each stray from a bucket's largest class with all its blocks, and that class with the strays'.
-
-    The largest class need not meet itself, so it costs no more than its strays.
-    """
+def _unsettled(placed: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several classes. One outside the largest class ``is_stray``."""
     classes = placed.groupBy("bucket", "known").count().groupBy("bucket")
     buckets = classes.agg(
         F.max_by("known", F.struct("count", "known")).alias("largest"),
         F.ceil(F.sum("count") / MEMBERS_PER_LIST).alias("n_lists"),
-        F.count("*").alias("n_classes"),
+        (F.sum("count") - F.max("count")).alias("n_strays"),
     )
-    unsettled = lookup_join(placed, materialize(buckets.where("n_classes > 1")), ["bucket"])
-    unsettled = materialize(unsettled.withColumn("is_stray", F.col("known") != F.col("largest")))
+    unsettled = lookup_join(placed, materialize(buckets.where("n_strays > 0")), ["bucket"])
+    return unsettled.withColumn("is_stray", ~F.col("known").eqNullSafe(F.col("largest")))
+
+
+def _without_crowds(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put the `rare_buckets` of their members in place of the crowded buckets."""
+    strays = unsettled.where(F.col("is_stray") & (F.col("n_strays") > CROWDED_BLOCKS))
+    spread = strays.groupBy("bucket").agg(F.count_distinct("block").alias("n_blocks"))
+    crowded, n_crowded = materialize_with_total(spread.where(F.col("n_blocks") > CROWDED_BLOCKS))
+    if not n_crowded:
+        return unsettled
+    with working_space(sets.sparkSession) as keep:
+        crowd = lookup_join(unsettled, crowded, ["bucket"], "left_semi").select("doc_id", "known", "block")
+        crowd = never_broadcast(materialize(crowd.distinct()))
+        members = rare_buckets(sets.join(crowd, "doc_id", "left_semi"), similarity.threshold).join(crowd, "doc_id")
+        # Those that need not meet each other count as one class, which has no id.
+        placed = pick(members, "doc_id", "bucket", "block", known=F.when(F.col("may_be_smaller"), F.col("known")))
+        others = lookup_join(unsettled, crowded, ["bucket"], "left_anti")
+        return keep(others.unionByName(_unsettled(materialize(placed))))
+
+
+def _seats_for_the_rest(unsettled: DataFrame) -> DataFrame:
+    """Seat each stray from a bucket's largest class with all its blocks, and that class with the strays'.
 
+    The largest class need not meet itself, so it costs no more than its strays.
+    """
     met_by = F.explode(F.when(F.col("is_stray"), F.lit([True, False])).otherwise(F.lit([True])))
     hosts = pick(unsettled, "bucket", "block", is_stray=met_by, part=F.pmod("block", "n_lists"))
     lists = hosts.groupBy("bucket", "is_stray", "part").agg(F.collect_set("block").alias("others"))
@@ -206,7 +230,8 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         sets = materialize(map_batches(candidates, as_sets, "doc_id bigint, elements binary"))
         links = _links_in(_seats_with_leaders(followers, similarity.block_size), sets, similarity.threshold)
         regrouped = _regrouped(followers, links, similarity.block_size)
-        seats = _seats_for_the_rest(materialize(memberships.select("doc_id", "bucket").join(regrouped, "doc_id")))
+        placed = materialize(memberships.select("doc_id", "bucket").join(regrouped, "doc_id"))
+        seats = _seats_for_the_rest(_without_crowds(materialize(_unsettled(placed)), sets, similarity))
         components = connected_components(links.union(_links_in(seats, sets, similarity.threshold)))
 
         classes = originals.join(components, "node", "left")

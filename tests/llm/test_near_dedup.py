@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from playlog.llm import near_dedup
 from playlog.llm.arrays import mix
 from playlog.llm.dart_minhash import dart_signatures
 from playlog.llm.near_dedup import Similarity, near_duplicate_classes, without_near_duplicates
@@ -64,6 +65,25 @@ def test_classes_are_those_of_all_pairs_whatever_the_blocks(spark, texts, block_
     assert values(classes) == classes_of_all_pairs(texts)
 
 
+def test_boilerplate_hides_no_link_and_does_not_make_all_its_documents_meet(spark, monkeypatch):
+    draw = random.Random(1)
+    boilerplate = prose(draw, 100)
+    # Only the last few have so little text of their own that the boilerplate alone links them.
+    lengths = [*(draw.randint(22, 30) for _ in range(300)), 9, 10, 11, 12]
+    texts = {doc_id: f"{boilerplate} {prose(draw, length)}" for doc_id, length in enumerate(lengths)}
+    links_in, n_seats = near_dedup._links_in, []
+
+    def counting_seats(seats, *others):
+        n_seats.append(seats.count())
+        return links_in(seats, *others)
+
+    monkeypatch.setattr(near_dedup, "_links_in", counting_seats)
+    classes = values(near_duplicate_classes(documents(spark, texts.items()), Similarity(block_size=4)))
+    assert classes == classes_of_all_pairs(texts)
+    assert [class_id for _, class_id, _ in classes[-4:]] == [300] * 4
+    assert sum(n_seats) < 10 * len(texts)
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     corpus = documents(spark, [])
     kept = without_near_duplicates(corpus)
