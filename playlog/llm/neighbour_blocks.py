@@ -20,6 +20,10 @@ from playlog.llm.vectors import paired_cosines, unit_rows
 CANDIDATES = "node bigint, candidates array<bigint>"
 NEIGHBOURS = "node bigint, neighbours array<struct<cosine: double, other: bigint>>"
 SCANNED = "node bigint, is_visitor boolean, n_links bigint, root bigint"
+CENTRES = "mass bigint, space bigint, n_blocks bigint, vector array<double>"
+NEARBY = "mass bigint, node bigint, is_inner boolean"
+# In radians, and far above what rounding does to an angle.
+ANGLE_MARGIN = 1e-6
 
 
 def add_paths(batches: Batches, n_trees: int, seed: list[int]) -> Batches:
@@ -91,3 +95,23 @@ def scan_block(block: pa.RecordBatch, parties: Batches, threshold: float) -> Bat
             "root": everyone[lowest_connected(len(everyone), left, right)],
         }
         yield pa.record_batch(rows).filter(n_links > 0)
+
+
+def centre_of(members: pa.RecordBatch) -> pa.RecordBatch:
+    """The mean direction of some members of one mass."""
+    centre = unit_rows(members["vector"]).mean(axis=0)
+    return members[:1].select(["mass", "space", "n_blocks"]).append_column("vector", pa.array([centre]))
+
+
+def near_centres(block: pa.RecordBatch, parties: Batches, threshold: float) -> Batches:
+    """For each visiting centre, the block's inner nodes and all that could be linked with an inner node.
+
+    A node ``is_inner`` within half the angle of a link, so any two inner nodes are linked.
+    """
+    units, link_angle = unit_rows(block["vector"]), np.arccos(threshold)
+    for party in parties:
+        angles = np.arccos(np.clip(unit_rows(party["vector"]) @ units.T, -1, 1))
+        centres, near = np.nonzero(angles <= 1.5 * link_angle + ANGLE_MARGIN)
+        is_inner = angles[centres, near] <= link_angle / 2 - ANGLE_MARGIN
+        rows = {"mass": party["mass"].take(centres), "node": block["node"].take(near), "is_inner": is_inner}
+        yield pa.record_batch(rows)

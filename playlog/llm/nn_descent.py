@@ -8,7 +8,8 @@ Measures" (2011). Equal vectors are one weighted node, and each node has a list
    have links, this is repeated until it finds no more. A list that holds nothing but links is saturated, and
    its length is doubled.
 3. A node that saturates the longest list is dense. It is compared with all blocks of its label, which gives
-   its links as counts, so a mass of near copies never becomes pairs of rows.
+   its links as counts, so a mass of near copies never becomes pairs of rows. The core of a large mass is
+   spared that: its nodes are all linked by the triangle inequality, and meet only the nodes on its rim.
 4. A sample of nodes is compared with all blocks too. If the graph has too few of their links, new trees offer
    more candidates and the descent goes on.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from playlog.llm import neighbour_blocks
 from playlog.llm.corpus import bounded_sample, in_blocks, working_space
-from playlog.llm.tasks import map_batches, visit_blocks
+from playlog.llm.tasks import map_batches, map_groups, visit_blocks
 from playlog.llm.vectors import has_direction, vectors_by_id
 from playlog.operators.columns import pick
 from playlog.operators.graphs import both_ways, connected_components
@@ -133,25 +134,70 @@ def _descend(graph: DataFrame, nodes: DataFrame, descent: Descent, attempt: int)
             return graph
 
 
+def _to_every_block(visitors: DataFrame, *columns: str) -> DataFrame:
+    numbered = visitors.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return pick(numbered, *columns, block=_numbered_block())
+
+
 def _scanned(chosen: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Compare the chosen nodes with every block of their space; see `neighbour_blocks.scan_block`."""
-    numbered = chosen.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     columns = ("node", "vector", "weight")
-    visits = pick(numbered, *columns, block=_numbered_block())
+    visits = _to_every_block(chosen, *columns)
     scan = partial(neighbour_blocks.scan_block, threshold=threshold)
     residents = nodes.select("block", *columns)
     return materialize(visit_blocks(residents, visits, scan, neighbour_blocks.SCANNED, VISITORS_AT_ONCE))
 
 
-def _links(graph: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+def _around_masses(dense: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
+    """A ``space`` for each mass of dense nodes that outgrows a block, with the nodes ``in_core`` or on the rim.
+
+    How the masses and their centres are chosen decides only how much work is saved.
+    """
+    farthest = F.explode(F.slice(F.reverse("neighbours.other"), 1, descent.n_neighbours))
+    masses = connected_components(pick(dense, src="node", dst=farthest)).toDF("node", "mass")
+    members = in_blocks(masses.join(dense, "node", "left_semi"), "mass", "node", F.lit(1), descent.block_size)
+    members = materialize(members.where("n_blocks > 1"))
+    first_blocks = members.where(F.pmod(F.xxhash64("node"), "n_blocks") == 0).select("node", "mass")
+    centres = map_groups(nodes.join(first_blocks, "node"), "mass", neighbour_blocks.centre_of, neighbour_blocks.CENTRES)
+    nearby = visit_blocks(
+        nodes.select("block", "node", "vector"),
+        _to_every_block(materialize(centres), "mass", "vector"),
+        partial(neighbour_blocks.near_centres, threshold=descent.threshold),
+        neighbour_blocks.NEARBY,
+        VISITORS_AT_ONCE,
+    )
+    placed = nearby.join(pick(members, "node", own_mass="mass"), "node", "left").join(nodes, "node")
+    in_core = F.col("is_inner") & F.col("mass").eqNullSafe(F.col("own_mass"))
+    return materialize(pick(placed, "node", "vector", "weight", space="mass", in_core=in_core))
+
+
+def _scanned_dense(dense: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
+    """What `_scanned` gives for the dense nodes, without comparing any two of one core."""
+    chosen = nodes.join(dense, "node", "left_semi")
+    if dense.count() <= descent.block_size:
+        return _scanned(chosen, nodes, descent.threshold)
+    around = _around_masses(dense, nodes, descent)
+    cores = around.where("in_core")
+    totals = materialize(cores.groupBy("space").agg(F.sum("weight").alias("total"), F.min("node").alias("root")))
+    n_others = F.col("total") - F.col("weight")
+    within = pick(lookup_join(cores, totals, ["space"]), "node", "root", is_visitor=F.lit(True), n_links=n_others)
+
+    rims = materialize(in_blocks(around.where(~F.col("in_core")), "space", "node", F.lit(1), descent.block_size))
+    rim_sizes = materialize(rims.select("space", "n_blocks").distinct())
+    with_rims = _scanned(lookup_join(cores, rim_sizes, ["space"]), rims, descent.threshold)
+    loose = _scanned(chosen.join(cores, "node", "left_anti"), nodes, descent.threshold)
+    return loose.unionByName(with_rims).unionByName(within)
+
+
+def _links(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
     """Rows by which ``node`` is connected with ``root`` and has ``n_links`` more linked vectors."""
     listed = graph.where(~F.col("is_dense")).select("node", F.inline("neighbours"))
-    pairs = both_ways(pick(listed.where(F.col("cosine") >= threshold), src="node", dst="other"))
+    pairs = both_ways(pick(listed.where(F.col("cosine") >= descent.threshold), src="node", dst="other"))
     weighted = pairs.toDF("node", "root").join(pick(nodes, root="node", n_links="weight"), "root")
-    dense = graph.where("is_dense").select("node")
+    dense = graph.where("is_dense")
     if dense.isEmpty():
         return materialize(weighted)
-    scanned = _scanned(nodes.join(dense, "node"), nodes, threshold)
+    scanned = _scanned_dense(dense, nodes, descent)
     # Each link of a dense node is counted by its scan, once for either end.
     among_others = weighted.join(pick(dense, root="node"), "root", "left_anti")
     to_dense = scanned.where(~F.col("is_visitor")).drop("is_visitor")
@@ -177,7 +223,7 @@ def _audited_links(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float
     graph = pick(nodes, "node", neighbours=no_neighbours, is_dense=F.lit(False))
     for attempt in range(descent.max_attempts):
         graph = _descend(graph, nodes, descent, attempt)
-        links = _links(graph, nodes, descent.threshold)
+        links = _links(graph, nodes, descent)
         compared = truth.join(_link_counts(links), "node", "left").fillna({"n_links": 0})
         recall = compared.agg(F.coalesce(F.avg(F.col("n_links") / F.col("n_true")), F.lit(1.0))).first()[0]
         if recall >= descent.min_recall:

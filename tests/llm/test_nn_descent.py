@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from playlog.llm import nn_descent
 from playlog.llm.nn_descent import Descent, near_duplicate_vectors
 from tests.llm.support import UNUSABLE_VECTORS, cosine_matrix, embeddings, lowest_linked
 from tests.support.frames import values
@@ -38,6 +39,26 @@ def test_pairs_chains_copies_and_groups_beyond_every_list_length_are_found(spark
     assert set(values(found, "audited_recall")) == {1.0}
 
 
+def test_the_cores_of_large_masses_are_linked_without_being_compared(spark, monkeypatch):
+    # Two masses, the first with copies and with a rim of vectors that link to all, some or none of it.
+    masses = clusters([150, 150], 0.03)
+    rim = masses[:20] + np.random.default_rng(3).normal(size=(20, 24)) * np.linspace(0.05, 0.3, 20)[:, None]
+    vectors = np.vstack([masses, rim, masses[:5], rim[8:12]])
+    labels = np.zeros(len(vectors), int)
+    scanned, n_visits = nn_descent._scanned, []
+
+    def counting_visits(chosen, *others):
+        n_visits.append(sum(values(chosen, "n_blocks")))
+        return scanned(chosen, *others)
+
+    monkeypatch.setattr(nn_descent, "_scanned", counting_visits)
+    descent = Descent(max_neighbours=16, block_size=40, audit_size=8)
+    expected = brute_force(vectors, labels)
+    assert values(near_duplicate_vectors(table(spark, vectors, labels), descent), *COLUMNS) == expected
+    assert any(0 < n_links < 150 for _, n_links, _, _ in expected[300:320])
+    assert sum(n_visits) < 2 * len(vectors)
+
+
 def test_the_descent_completes_what_tiny_leaves_begin_and_the_audit_tells_how_well(spark):
     vectors, labels = clusters([20] * 10, 0.05), np.zeros(200, int)
     # Two leaves of four offer a vector at most 6 of its 19 links, and no result can meet the audit's bar.
