@@ -5,7 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A job is a chain of many short queries, and these cut what each costs before it reads a row.
+LOW_OVERHEAD_SETTINGS = {
+    # Recording where each column was built takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds classes to its session, so tasks need not ask for any while they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 SETTINGS = {
+    **LOW_OVERHEAD_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

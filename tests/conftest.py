@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import SparkSession
 
-from playlog.session import overridden
+from playlog.session import LOW_OVERHEAD_SETTINGS, overridden
 from playlog.warehouse import Warehouse
 
 
@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=LOW_OVERHEAD_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
