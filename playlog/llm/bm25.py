@@ -41,17 +41,27 @@ class Postings(NamedTuple):
 
 
 class CorpusStatistics(NamedTuple):
-    """What all shards must agree on: each slot's inverse document frequency, and the mean number of words."""
+    """What all shards must agree on: each slot's inverse document frequency, and the mean number of words.
+
+    A slot ``is_shared`` if more than one document has a term in it.
+    """
 
     idf: np.ndarray
     mean_length: float
+    is_shared: np.ndarray
 
     @classmethod
     def of(cls, frequencies: np.ndarray, n_documents: int, n_words: int) -> "CorpusStatistics":
         """From the number of documents with a term in each slot, and the corpus's totals."""
         frequencies = np.minimum(frequencies, n_documents)
         idf = np.log1p((n_documents - frequencies + 0.5) / (frequencies + 0.5))
-        return cls(idf.astype(np.float32), max(n_words, 1) / max(n_documents, 1))
+        return cls(idf.astype(np.float32), max(n_words, 1) / max(n_documents, 1), frequencies > 1)
+
+    def weights(self, postings: Postings, lengths: np.ndarray) -> np.ndarray:
+        """What each posting adds to its document's score, for documents of these lengths."""
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / self.mean_length)
+        saturated = postings.counts * (SATURATION + 1) / (postings.counts + damping[postings.documents])
+        return self.idf[postings.slots()] * saturated
 
 
 class ShardIndex:
@@ -59,9 +69,7 @@ class ShardIndex:
 
     def __init__(self, hashes: np.ndarray, lengths: np.ndarray, statistics: CorpusStatistics):
         postings = Postings.of(hashes, lengths)
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / statistics.mean_length)
-        saturated = postings.counts * (SATURATION + 1) / (postings.counts + damping[postings.documents])
-        self._weights = statistics.idf[postings.slots()] * saturated
+        self._weights = statistics.weights(postings, lengths)
         self._documents = postings.documents
         self._list_offsets = run_offsets(postings.terms)
         self._list_lengths = np.diff(self._list_offsets)

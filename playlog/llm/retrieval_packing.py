@@ -1,31 +1,48 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-After Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization" (2023). The
-BM25 index is sharded by document, with statistics of the whole corpus. A document is routed by the lowest
-hash among its words, so two documents share a route with the Jaccard similarity of their
-vocabularies as the chance. Each shard owns its documents, and so hands out unused ones without coordination.
+After Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization" (2023). A
+seed's window is filled with its best unused BM25 neighbours in the whole corpus.
+
+1. The documents are dealt into shards, and each shard is indexed with statistics of the whole corpus.
+2. Seeds ask all shards, in waves, and then take their hits in turn. A seed whose hits did not fill its window
+   asks for more in the next wave. Only terms and document numbers move.
+3. Once all unused documents fit one shard, they are indexed together and their seeds ask one after another.
+4. Each shard cuts its documents' ids into the pieces that were planned.
 """
 
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playlog.llm.arrays import as_binaries, mix, offsets_of
+from playlog.llm.arrays import as_binaries, flat_bytes, offsets_of
 from playlog.llm.bm25 import MAX_DOCUMENTS, TERM_SLOTS, CorpusStatistics, Postings, ShardIndex
 from playlog.llm.corpus import texts_by_id, working_space
-from playlog.llm.tasks import ROW_BYTES, Batches, chunk_spans, chunks, map_batches, map_groups, sum_over_tasks
+from playlog.llm.corpus_index import MAX_QUERIES, CorpusIndex, stored
+from playlog.llm.tasks import ROW_BYTES, Batches, as_batch, chunks, map_groups, sum_over_tasks
 from playlog.llm.tokenizer import DocumentEncoder, shared_encoder
 from playlog.llm.words import LETTERS_AND_DIGITS, split_words
+from playlog.session import overridden
+from playlog.sources.scratch import materialize
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "seed_id bigint, ids binary"
 )
+# A planned piece begins ``left`` ids before the end of the document at ``place`` in ``shard``.
+PLAN = ("shard", "place", "left", "length", "sequence_id", "offset", "seed_id")
+DOCUMENT = np.dtype([("doc_id", np.int64), ("n_tokens", np.uint32), ("n_bytes", np.uint32)])
 SEQUENCES_PER_SHARD = 2**32
-N_ROUTES = 2**18
+SHARDS_PER_FILE = 4
+FIRST_DEPTH = 32
+HITS_PER_WAVE = 2**20
+PIECES_PER_WRITE = 2**17
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,41 +51,36 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.per_text()
 
 
-def _routes(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    routes = np.zeros(len(lengths), np.int64)
-    routes[lengths > 0] = np.minimum.reduceat(hashes, offsets_of(lengths)[:-1][lengths > 0]) % N_ROUTES
-    return routes
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
 
 
 def _tally(batches: Batches) -> np.ndarray:
-    """A partition's documents per term slot, then its bytes per route, then its documents and its words."""
-    tally = np.zeros(TERM_SLOTS + N_ROUTES + 2, np.int64)
-    frequencies, route_bytes, totals = np.split(tally, [TERM_SLOTS, -2])
+    """A partition's documents per term slot, then its documents, its words and its bytes."""
+    tally = np.zeros(TERM_SLOTS + 3, np.int64)
+    frequencies, totals = np.split(tally, [TERM_SLOTS])
     for chunk in chunks(batches):
         hashes, lengths = _terms(chunk["text"])
         np.add.at(frequencies, Postings.of(hashes, lengths).slots(), 1)
-        np.add.at(route_bytes, _routes(hashes, lengths), pc.binary_length(chunk["text"]).to_numpy() + ROW_BYTES)
-        totals += len(chunk), len(hashes)
+        totals += len(chunk), len(hashes), _sizes(chunk["text"]).sum()
     return tally
 
 
-class _Census(NamedTuple):
-    """What one pass over the corpus tells every task. Its size is fixed."""
+def _encoded(shard: pa.RecordBatch, encoder: DocumentEncoder) -> Iterator[np.ndarray]:
+    """Each document's ids. Encoding needs many times the text's memory, so it goes chunk by chunk."""
+    pa.default_memory_pool().release_unused()
+    for chunk in chunks([shard]):
+        ids, offsets = encoder.encode(chunk["text"])
+        yield from np.split(ids, offsets[1:-1])
 
-    statistics: CorpusStatistics
-    route_offsets: np.ndarray
 
-    @classmethod
-    def of(cls, texts: DataFrame) -> "_Census":
-        tally = sum_over_tasks(texts.select("text"), _tally, TERM_SLOTS + N_ROUTES + 2).astype(np.int64)
-        frequencies, route_bytes, totals = np.split(tally, [TERM_SLOTS, -2])
-        return cls(CorpusStatistics.of(frequencies, *totals), offsets_of(route_bytes))
-
-    def places(self, chunk: pa.RecordBatch) -> np.ndarray:
-        """Lay the routes end to end, each as long as its bytes, and give each document a place on its own."""
-        routes = _routes(*_terms(chunk["text"]))
-        starts, ends = self.route_offsets[routes], self.route_offsets[routes + 1]
-        return starts + mix(chunk["doc_id"].to_numpy().view(np.uint64)).view(np.int64) % (ends - starts)
+def _index_shard(shard: pa.RecordBatch, encoder: DocumentEncoder) -> pa.RecordBatch:
+    shard = shard.sort_by("doc_id")
+    hashes, lengths = map(np.concatenate, zip(*(_terms(chunk["text"]) for chunk in chunks([shard]))))
+    n_tokens = [len(ids) for ids in _encoded(shard, encoder)]
+    documents = np.rec.fromarrays([shard["doc_id"].to_numpy(), n_tokens, _sizes(shard["text"])], DOCUMENT)
+    postings = stored(Postings.of(hashes, lengths), lengths)
+    return pa.record_batch({"shard": shard["shard"][:1], "documents": [documents.tobytes()], "postings": [postings]})
 
 
 def retrieval_order(index: ShardIndex, lengths: list[int], capacity: int) -> np.ndarray:
@@ -92,40 +104,143 @@ def retrieval_order(index: ShardIndex, lengths: list[int], capacity: int) -> np.
     return np.array(order)
 
 
-def _index_of(texts: pa.Array, statistics: CorpusStatistics) -> ShardIndex:
-    parts = (_terms(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})]))
-    return ShardIndex(*map(np.concatenate, zip(*parts)), statistics)
-
-
-def _pack_shard(
-    shard: pa.RecordBatch, encoder: DocumentEncoder, statistics: CorpusStatistics, capacity: int
-) -> pa.RecordBatch:
-    shard = shard.sort_by("doc_id")
-    texts, doc_ids = shard["text"], shard["doc_id"].to_numpy()
-    ids, offsets = encoder.encode(texts)
-    lengths = np.diff(offsets)
-    order, seeds = np.concatenate(
-        [
-            span.start + retrieval_order(_index_of(texts[span], statistics), lengths[span].tolist(), capacity)
-            for span in chunk_spans(texts, MAX_DOCUMENTS * ROW_BYTES)
-        ]
-    ).T
-    stream = np.concatenate([ids[start:end] for start, end in zip(offsets[order], offsets[order + 1])])
-
-    ends = np.cumsum(lengths[order])
-    cuts = np.union1d(np.arange(0, len(stream), capacity), ends)
-    turn = np.searchsorted(ends, cuts[:-1], "right")
-    document = order[turn]
-    return pa.record_batch(
+@dataclass
+class _Window:
+    """A sequence being filled. A piece is a document, its ids left before the piece, a length and a seed."""
+
+    seed: int
+    room: int
+    depth: int
+    in_full: bool = False
+    pieces: list[tuple[int, int, int, int]] = field(default_factory=list)
+
+
+class _Planner:
+    """Decides where every id goes. It holds a few numbers for each document, and no text."""
+
+    def __init__(self, index: CorpusIndex, documents: np.ndarray, capacity: int):
+        self._index, self._documents, self._capacity = index, documents, capacity
+        self._left = documents["n_tokens"].copy()
+        self._unused = np.ones(len(documents), bool)
+        self._n_sequences = [0] * len(index.firsts)
+        self._planned, self._overflowed = [], []
+        self._mixed = _Window(0, capacity, 0)
+
+    def _close(self, window: _Window) -> None:
+        shard = int(self._index.firsts.searchsorted(window.seed, "right")) - 1
+        sequence_id, offset = shard * SEQUENCES_PER_SHARD + self._n_sequences[shard], 0
+        self._n_sequences[shard] += 1
+        for document, left, length, seed in window.pieces:
+            self._planned.append((document, left, length, sequence_id, offset, seed))
+            offset += length
+
+    def _take(self, window: _Window, document: int) -> None:
+        """Add what fits of a document. The rest of it stays unused, and is first in line to be a seed."""
+        left = int(self._left[document])
+        length = min(left, window.room)
+        window.pieces.append((document, left, length, window.seed))
+        window.room -= length
+        self._left[document], self._unused[document] = left - length, left > length
+        if left > length:
+            self._overflowed.append(document)
+        if not window.room:
+            self._close(window)
+
+    def _mix(self, document: int, left: int, length: int, seed: int) -> None:
+        """Add a piece to the run of sequences that several seeds share."""
+        while length:
+            part = min(length, self._mixed.room)
+            self._mixed.pieces.append((document, left, part, seed))
+            self._mixed.room -= part
+            left, length = left - part, length - part
+            if not self._mixed.room:
+                self._close(self._mixed)
+                self._mixed = _Window(0, self._capacity, 0)
+
+    def _opened(self, count: int, depth: int) -> Iterator[_Window]:
+        """Windows for so many seeds: documents that overflowed, then unused ones from all over the corpus."""
+        unused = np.flatnonzero(self._unused)
+        spare = unused[:: max(len(unused) // max(count, 1), 1)][:count].tolist()
+        seeds = [seed for seed in dict.fromkeys(self._overflowed + spare) if self._unused[seed]]
+        self._overflowed = seeds[count:]
+        for seed in seeds[:count]:
+            while self._unused[seed]:
+                self._take(window := _Window(seed, self._capacity, depth), seed)
+            if window.room:
+                yield window
+
+    def _wave(self, windows: list[_Window]) -> tuple[list[_Window], int]:
+        """Fill the windows. Gives those that must ask again, and how many have no neighbour left anywhere."""
+        windows, waiting, n_lonely = sorted(windows, key=lambda window: window.seed), [], 0
+        questions = map(np.array, zip(*((window.seed, window.in_full, window.depth) for window in windows)))
+        for window, hits in zip(windows, self._index.neighbours(*questions, self._unused)):
+            for document in hits[self._unused[hits]].tolist():
+                self._take(window, document)
+                if not window.room:
+                    break
+            else:
+                if len(hits) == window.depth:
+                    window.depth = min(4 * window.depth, HITS_PER_WAVE)
+                    waiting.append(window)
+                elif not window.in_full:
+                    window.in_full = True
+                    waiting.append(window)
+                else:
+                    n_lonely += 1
+                    for piece in window.pieces:
+                        self._mix(*piece)
+        return waiting, n_lonely
+
+    def _drained(self) -> pa.Table:
+        document, *columns, seed = np.array(self._planned, np.int64).reshape(-1, 6).T.copy()
+        shard, self._planned = self._index.firsts.searchsorted(document, "right") - 1, []
+        place = document - self._index.firsts[shard]
+        return pa.table([shard, place, *columns, self._documents["doc_id"][seed]], names=PLAN)
+
+    def plan(self, shard_bytes: int) -> Iterator[pa.Table]:
+        """The pieces of all documents, in tables of a bounded size."""
+        windows, n_lonely = [], 0
+        while (is_large := self._documents["n_bytes"].sum(where=self._unused) > shard_bytes) or windows:
+            if is_large:
+                n_windows = int(self._left.sum()) / self._capacity
+                # Half of the ids are left to choose from. Seeds without neighbours use up little, so more may start.
+                count = min(math.ceil(n_windows / 2) + 4 * n_lonely, MAX_QUERIES) - len(windows)
+                depth = FIRST_DEPTH + 2 * math.ceil(self._unused.sum() / n_windows)
+                windows += self._opened(max(count, 0), depth)
+            if windows:
+                n_asking = max(np.searchsorted(np.cumsum([window.depth for window in windows]), HITS_PER_WAVE), 1)
+                waiting, n_lonely = self._wave(windows[:n_asking])
+                windows = waiting + windows[n_asking:]
+            if len(self._planned) >= PIECES_PER_WRITE:
+                yield self._drained()
+        if len(rest := np.flatnonzero(self._unused)):
+            lengths = self._left[rest].tolist()
+            # The order is made for windows that start with it, so the unfinished sequence goes behind it.
+            unfinished, self._mixed = self._mixed, _Window(0, self._capacity, 0)
+            for document, seed in retrieval_order(self._index.subset(rest), lengths, self._capacity):
+                self._mix(rest[document], lengths[document], lengths[document], rest[seed])
+            for piece in unfinished.pieces:
+                self._mix(*piece)
+        self._close(self._mixed)
+        yield self._drained()
+
+
+def _cut_shard(shard: pa.Table, plan: pa.Table, encoder: DocumentEncoder) -> pa.Table:
+    shard = as_batch(shard).sort_by("doc_id")
+    ids = list(_encoded(shard, encoder))
+    place, left, length = (plan[name].to_numpy() for name in ("place", "left", "length"))
+    doc_tokens = np.array([len(own) for own in ids])[place]
+    stream = np.concatenate([ids[document][-rest:][:n] for document, rest, n in zip(place, left, length)])
+    return pa.table(
         {
-            "doc_id": doc_ids[document],
-            "start": cuts[:-1] - ends[turn] + lengths[document],
-            "length": np.diff(cuts),
-            "doc_tokens": lengths[document],
-            "sequence_id": shard["shard"][0].as_py() * SEQUENCES_PER_SHARD + cuts[:-1] // capacity,
-            "offset": cuts[:-1] % capacity,
-            "seed_id": doc_ids[seeds[turn]],
-            "ids": as_binaries(stream, cuts),
+            "doc_id": shard["doc_id"].take(place),
+            "start": doc_tokens - left,
+            "length": length,
+            "doc_tokens": doc_tokens,
+            "sequence_id": plan["sequence_id"],
+            "offset": plan["offset"],
+            "seed_id": plan["seed_id"],
+            "ids": as_binaries(stream, offsets_of(length)),
         }
     )
 
@@ -145,24 +260,40 @@ def pack_documents(
     ``offset`` in ``sequence_id``. Its ``ids`` are the bytes of little-endian unsigned 32-bit integers, and
     ``seed_id`` is the document whose query found it. Sequence ids are unique but not consecutive.
 
-    Every sequence is full except the last of each shard. A shard has about ``shard_bytes`` of text, which
-    bounds a task's memory; a longer route, such as that of a mass of copies, spans as many shards as it needs.
-    The texts are read twice and shuffled once.
+    Every sequence is full except one. A shard has about ``shard_bytes`` of text, which bounds a task's memory
+    but not where neighbours come from. The texts are read three times and shuffled twice.
 
     A null or empty text is the end id alone. Rows without an id are left out, and an id is packed once.
     """
     spark = documents.sparkSession
-    with working_space(spark):
-        texts = texts_by_id(documents, id_column, text_column)
-        census = spark.sparkContext.broadcast(_Census.of(texts))
     encoder = shared_encoder(spark, tokenizer_path, end_id)
+    # Shards are dealt by chance, so they aim at half of the documents that an index can number.
+    shard_bytes = min(shard_bytes, MAX_DOCUMENTS * ROW_BYTES // 2)
 
-    def route(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            yield chunk.append_column("shard", pa.array(census.value.places(chunk) // shard_bytes))
+    def index_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
+        return _index_shard(shard, encoder.value)
 
-    def pack(shard: pa.RecordBatch) -> pa.RecordBatch:
-        return _pack_shard(shard, encoder.value, census.value.statistics, capacity)
+    def cut_shard(shard: pa.Table, plan: pa.Table) -> pa.Table:
+        return _cut_shard(shard, plan, encoder.value)
 
-    routed = map_batches(texts, route, "doc_id bigint, text string, shard bigint")
-    return map_groups(routed, "shard", pack, PIECES)
+    with working_space(spark) as keep:
+        texts = texts_by_id(documents, id_column, text_column)
+        tally = sum_over_tasks(texts.select("text"), _tally, TERM_SLOTS + 3).astype(np.int64)
+        n_documents, n_words, n_bytes = tally[TERM_SLOTS:].tolist()
+        if not n_documents:
+            return spark.createDataFrame([], PIECES)
+        statistics = spark.sparkContext.broadcast(CorpusStatistics.of(tally[:TERM_SLOTS], n_documents, n_words))
+        n_shards = math.ceil(n_bytes / shard_bytes)
+        dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
+        # A row is megabytes long, and Parquet would read all rows of a file at once.
+        with overridden(spark, "spark.sql.files.maxRecordsPerFile", str(SHARDS_PER_FILE)):
+            schema = "shard bigint, documents binary, postings binary"
+            shards = materialize(map_groups(dealt, "shard", index_shard, schema))
+
+        listed = shards.select("shard", "documents").toArrow().sort_by("shard")
+        numbered, bounds = flat_bytes(listed["documents"].combine_chunks())
+        firsts = bounds[np.searchsorted(listed["shard"].to_numpy(), np.arange(n_shards + 1))] // DOCUMENT.itemsize
+        index = CorpusIndex(shards.select("shard", "postings"), firsts, statistics)
+        parts = _Planner(index, numbered.view(DOCUMENT), capacity).plan(shard_bytes)
+        plan = reduce(DataFrame.union, (keep(spark.createDataFrame(part)) for part in parts))
+    return dealt.groupBy("shard").cogroup(plan.groupBy("shard")).applyInArrow(cut_shard, PIECES)

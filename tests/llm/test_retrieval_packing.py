@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, islice
 from statistics import mean
 
 import numpy as np
@@ -87,5 +87,24 @@ def test_sequences_stay_on_one_topic(spark):
     assert mean(len({piece["doc_id"] % 10 for piece in own}) == 1 for own in sequences.values()) > 0.85
 
 
+def test_a_seed_gets_its_best_neighbours_from_every_shard(spark):
+    draw = random.Random(3)
+    texts = [prose(draw, draw.randint(20, 40)) for _ in range(60)]
+    # With room for more than half of the corpus there is one seed at first, and all others are unused.
+    capacity = sum(len(library_ids(text)) for text in texts) * 9 // 10
+    sequences = grouped(pack(spark, enumerate(texts), capacity=capacity, shard_bytes=4000), "sequence_id", "offset")
+    seed, *found = (piece["doc_id"] for piece in max(sequences.values(), key=len))
+    best = list(islice(index_of(texts).neighbours(seed, np.arange(60) != seed), 10))
+    assert set(found[:10]) == set(best) and found[0] == best[0] and len(sequences) == 2
+
+
+def test_documents_without_neighbours_share_full_sequences(spark):
+    texts = [f"word{n}" if n % 3 else "" for n in range(90)]
+    pieces = pack(spark, enumerate(texts), capacity=8, shard_bytes=15_000)
+    sizes = [sum(piece["length"] for piece in own) for own in grouped(pieces, "sequence_id", "offset").values()]
+    assert sum(sizes) == sum(len(library_ids(text)) for text in texts) and set(sorted(sizes)[1:]) == {8}
+    assert len(grouped(pieces, "doc_id", "start")) == 90
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack(spark, []) == []
