@@ -2,6 +2,9 @@
 
 Each token is hidden in turn and predicted from its neighbours on both sides; the sum of those log
 probabilities scores the document. Tokens are lower-case runs of letters and digits, and runs of other signs.
+
+The network predicts a common token directly. For any other it predicts the class of rare tokens, within which
+each has the share of its own count in the corpus. Those counts are a table that grows with the corpus.
 """
 
 import math
@@ -15,21 +18,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.arrays import owners
-from playlog.llm.corpus import texts_of, working_space
+from playlog.llm.arrays import as_lists, owners
+from playlog.llm.corpus import never_broadcast, texts_of, working_space
 from playlog.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, sum_over_tasks
 from playlog.llm.window_network import BATCH_SIZE, WindowNetwork
 from playlog.llm.words import WORDS_AND_SIGNS, split_words
 from playlog.sources.scratch import materialize, materialize_with_total
 
-RARE = 0
-
 
 @dataclass(frozen=True)
 class Training:
     """How the network is shaped and trained.
 
     Every document is read in exactly one of the ``averagings``, and ``mask_rate`` of its tokens are predicted.
+    The network has ``vocabulary_size`` outputs. As context, rare tokens are hashed to ``rare_embeddings`` vectors.
     """
 
     vocabulary_size: int = 2**14
@@ -40,37 +42,49 @@ class Training:
     averagings: int = 3
     learning_rate: float = 0.1
     seed: int = 0
+    rare_embeddings: int = 2**14
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network, whose size follows from its `Training` and not from the corpus.
+    """A trained network, and ``rare_counts``: the count ``n`` of every ``token`` outside its vocabulary.
 
-    The tokens outside the vocabulary share the number `RARE`, and split its probability evenly.
+    The counts add up to ``n_rare_tokens``. They stay in Spark, so tasks get the model without them.
     """
 
     vocabulary: np.ndarray
     n_rare_tokens: int
     network: WindowNetwork
     parameters: np.ndarray
+    rare_counts: DataFrame | None
 
     @cached_property
     def _numbers(self) -> pd.Index:
         return pd.Index(self.vocabulary)
 
+    def _numbered(self, hashes: np.ndarray) -> np.ndarray:
+        numbers = self._numbers.get_indexer(hashes) + 1
+        rare = np.flatnonzero(numbers == 0)
+        numbers[rare] = self.network.padding + 1 + hashes[rare] % self.network.n_variants
+        return numbers
+
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat token numbers and offsets of the texts."""
         words = split_words(texts, WORDS_AND_SIGNS)
-        return self._numbers.get_indexer(words.hashes().view(np.int64)) + 1, words.offsets
+        return self._numbered(words.hashes().view(np.int64)), words.offsets
 
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of tokens and the pseudo-log-likelihood of each text."""
-        tokens, offsets = self.tokens(texts)
+    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each text's number of tokens, its score if each rare token had been seen once, and those tokens."""
+        words = split_words(texts, WORDS_AND_SIGNS)
+        hashes = words.hashes().view(np.int64)
+        tokens, offsets = self._numbered(hashes), words.offsets
         order, n_tokens = self.network.by_class(tokens), np.diff(offsets)
         contexts, targets = self.network.windows(tokens, offsets, order), tokens[order]
         scores = self.network.log_probabilities(self.parameters, contexts, targets)
-        scores[targets == RARE] -= math.log(max(self.n_rare_tokens, 1))
-        return n_tokens, np.bincount(owners(n_tokens)[order], scores, len(texts)).astype(np.float64)
+        scores[targets > self.network.padding] -= math.log(max(self.n_rare_tokens, 1))
+        sums = np.bincount(owners(n_tokens)[order], scores, len(texts)).astype(np.float64)
+        rare = np.flatnonzero(tokens > self.network.padding)
+        return n_tokens, sums, as_lists(hashes[rare], np.searchsorted(rare, offsets))
 
 
 def _count_tokens(batches: Batches) -> Batches:
@@ -81,17 +95,20 @@ def _count_tokens(batches: Batches) -> Batches:
 
 def _frequency_model(texts: DataFrame, training: Training) -> MaskedModel:
     """Count every token of the corpus, and start a network from the frequencies."""
-    with working_space(texts.sparkSession):
+    with working_space(texts.sparkSession) as keep:
         partial_counts = map_batches(texts, _count_tokens, "token bigint, n bigint")
         counts = partial_counts.groupBy("token").agg(F.sum("n").alias("n"))
         counts, total = materialize_with_total(counts, F.col("n"))
         common = materialize(counts.orderBy(F.desc("n"), "token").limit(training.vocabulary_size - 1))
+        rare_counts = keep(counts.join(F.broadcast(common), "token", "left_anti"))
         common = common.toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-        n_rare_tokens = counts.count() - len(common)
-    frequencies = np.append(total - common["n"].to_numpy().sum(), common["n"].to_numpy())
-    network = WindowNetwork(frequencies, training.radius, training.embedding_size, training.hidden_size)
+    n_rare_tokens = total - int(common["n"].to_numpy().sum())
+    frequencies = np.append(n_rare_tokens, common["n"].to_numpy())
+    network = WindowNetwork(
+        frequencies, training.radius, training.embedding_size, training.hidden_size, training.rare_embeddings
+    )
     parameters = network.initial_parameters(np.random.default_rng(training.seed))
-    return MaskedModel(common["token"].to_numpy(), n_rare_tokens, network, parameters)
+    return MaskedModel(common["token"].to_numpy(), n_rare_tokens, network, parameters, rare_counts)
 
 
 def _descend(model: MaskedModel, batches: Batches, training: Training, turn: int) -> np.ndarray | None:
@@ -116,7 +133,7 @@ def _descend(model: MaskedModel, batches: Batches, training: Training, turn: int
 
 def _trained_on(texts: DataFrame, model: MaskedModel, training: Training, turn: int) -> MaskedModel:
     """Train a copy of the model on each partition, and average the copies by their number of examples."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast(replace(model, rare_counts=None))
     total = sum_over_tasks(
         texts, lambda batches: _descend(shared.value, batches, training, turn), len(model.parameters) + 1
     )
@@ -139,19 +156,31 @@ def train_masked_model(
 def score_documents(
     documents: DataFrame, model: MaskedModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``, without a shuffle.
+    """Each row's ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``, as a written table.
+
+    No text is shuffled, only the hashes of rare tokens on the way to their counts. A token that the training
+    corpus lacks scores like one that it has once.
 
     The perplexity is per token, and both of its tails are suspect: garbled text lies far above prose, and
     repetitive junk that the corpus is full of far below. A null or empty text has no tokens, a log-likelihood
     of 0 and a null perplexity. Repeated rows and rows without an id are scored like others.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(replace(model, rare_counts=None))
 
     def score(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            n_tokens, sums = shared.value.log_likelihoods(chunk["text"])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": n_tokens, "log_likelihood": sums})
+            columns = [chunk["doc_id"], *shared.value.log_likelihoods(chunk["text"])]
+            yield pa.record_batch(columns, names=["doc_id", "n_tokens", "if_seen_once", "rare"])
 
     texts = texts_of(documents, id_column, text_column)
-    scores = map_batches(texts, score, "doc_id bigint, n_tokens bigint, log_likelihood double")
+    with working_space(documents.sparkSession) as keep:
+        rows = map_batches(texts, score, "doc_id bigint, n_tokens bigint, if_seen_once double, rare array<bigint>")
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        # The logarithm of a count of one adds nothing.
+        counts = never_broadcast(model.rare_counts.where("n > 1"))
+        counted = rows.select("row", F.explode("rare").alias("token")).join(counts, "token")
+        gains = never_broadcast(counted.groupBy("row").agg(F.sum(F.log("n")).alias("gain")))
+        joined = rows.drop("rare").join(gains, "row", "left").fillna({"gain": 0}).orderBy("row")
+        log_likelihood = F.col("if_seen_once") + F.col("gain")
+        scores = keep(joined.select("doc_id", "n_tokens", log_likelihood.alias("log_likelihood")))
     return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

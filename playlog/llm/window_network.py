@@ -38,19 +38,24 @@ def _odds(weights: np.ndarray, biases: np.ndarray, hidden: np.ndarray) -> np.nda
 
 
 class WindowNetwork:
-    """The network's shape and arithmetic. Tokens are numbered from 0, and the next number pads a context."""
+    """The network's shape and arithmetic. Tokens are numbered from 0, and the next number pads a context.
 
-    def __init__(self, token_counts: np.ndarray, radius: int, embedding_size: int, hidden_size: int):
-        self.radius, self.padding = radius, len(token_counts)
+    The ``n_variants`` numbers after that are predicted as token 0, but have their own embeddings as context.
+    """
+
+    def __init__(
+        self, token_counts: np.ndarray, radius: int, embedding_size: int, hidden_size: int, n_variants: int = 0
+    ):
+        self.radius, self.padding, self.n_variants = radius, len(token_counts), n_variants
         self._counts = np.maximum(token_counts, 1).astype(np.float64)
         # Equal shares of root frequency put the common tokens into small classes.
         mass = np.sqrt(self._counts)
         share = (np.cumsum(mass) - mass) / mass.sum()
         self._class_offsets = run_offsets(np.floor(share * math.ceil(math.sqrt(len(mass)) / 2)))
-        self._classes = owners(np.diff(self._class_offsets)).astype(np.uint16)
+        self._classes = np.pad(owners(np.diff(self._class_offsets)), (0, 1 + n_variants)).astype(np.uint16)
         n_tokens, n_classes = len(mass), len(self._class_offsets) - 1
         self._shapes = (
-            (n_tokens + 1, embedding_size),
+            (n_tokens + 1 + n_variants, embedding_size),
             (2 * radius * embedding_size, hidden_size),
             (hidden_size,),
             (n_classes, hidden_size),
@@ -94,7 +99,7 @@ class WindowNetwork:
         self, layers: Layers, targets: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
         """Each softmax that the targets pass: its examples, their right answers, its weights and biases."""
-        classes = self._classes[targets]
+        classes, targets = self._classes[targets], np.where(targets > self.padding, 0, targets)
         yield slice(None), classes, layers.class_weights, layers.class_biases
         for start, end in pairwise(run_offsets(classes).tolist()):
             first, last = self._class_offsets[classes[start] : classes[start] + 2]

@@ -84,6 +84,16 @@ def test_a_score_is_the_sum_over_masked_positions(model):
     assert model.log_likelihoods(text)[1] == pytest.approx([sum(each) - math.log(model.n_rare_tokens)], rel=1e-5)
 
 
+def test_rare_tokens_score_by_their_own_counts_and_differ_as_context(spark):
+    corpus = documents(spark, enumerate(["common " * 50, "word " * 22, "other " * 3, "once"]))
+    small = train_masked_model(corpus, Training(2, averagings=1))
+    texts = ["common", "word", "other", "once", "unseen"]
+    chances = np.exp(in_order(score_documents(documents(spark, enumerate(texts)), small), "log_likelihood"))
+    assert chances[1:] / chances[3] == pytest.approx([22, 3, 1, 1], rel=1e-4)
+    assert chances[:4].sum() == pytest.approx(1, rel=1e-4)
+    assert len(set(small.tokens(pa.array(texts))[0])) == len(texts)
+
+
 def test_every_odd_row_gets_a_score(spark, model):
     long = "left1 right1 " * 150_000
     rows = [*enumerate(ODD_TEXTS), (None, long), (7, "left1"), (7, "left1")]
