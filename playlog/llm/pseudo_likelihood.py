@@ -38,7 +38,7 @@ class Training:
     radius: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
-    mask_rate: float = 0.1
+    mask_rate: float = 1.0
     averagings: int = 3
     learning_rate: float = 0.1
     seed: int = 0
@@ -122,11 +122,7 @@ def _descend(model: MaskedModel, batches: Batches, training: Training, turn: int
         contexts, targets = network.windows(tokens, offsets, masked), tokens[masked]
         for start in range(0, len(masked), BATCH_SIZE):
             batch = start + network.by_class(targets[start : start + BATCH_SIZE])
-            step = network.gradient(parameters, contexts[batch], targets[batch])
-            squares += step * step
-            step /= np.sqrt(squares)
-            step *= training.learning_rate
-            parameters -= step
+            network.learn(parameters, squares, contexts[batch], targets[batch], training.learning_rate)
         n_examples += len(masked)
     return np.append((parameters - model.parameters) * n_examples, n_examples) if n_examples else None
 

@@ -37,6 +37,13 @@ def _odds(weights: np.ndarray, biases: np.ndarray, hidden: np.ndarray) -> np.nda
     return np.exp(logits, out=logits)
 
 
+def _adagrad(parameters: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+    squares += slopes * slopes
+    slopes /= np.sqrt(squares)
+    slopes *= rate
+    parameters -= slopes
+
+
 class WindowNetwork:
     """The network's shape and arithmetic. Tokens are numbered from 0, and the next number pads a context.
 
@@ -139,3 +146,14 @@ class WindowNetwork:
         cells = (contexts[:, :, None] * width + np.arange(width)).ravel()
         np.add.at(slopes.embeddings.ravel(), cells, (backward @ layers.hidden_weights.T).ravel())
         return flat
+
+    def learn(
+        self, parameters: np.ndarray, squares: np.ndarray, contexts: np.ndarray, targets: np.ndarray, rate: float
+    ) -> None:
+        """Take one Adagrad step in place. Embeddings outside the contexts have no slope, and are skipped."""
+        flats = parameters, squares, self.gradient(parameters, contexts, targets)
+        tables, rows = [self._layers(flat).embeddings for flat in flats], np.flatnonzero(np.bincount(contexts.ravel()))
+        used = [table.take(rows, axis=0) for table in tables]
+        _adagrad(*used, rate)
+        tables[0][rows], tables[1][rows] = used[:2]
+        _adagrad(*(flat[self._bounds[1] :] for flat in flats), rate)

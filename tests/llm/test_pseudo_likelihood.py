@@ -2,11 +2,13 @@
 
 import math
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from playlog.llm import pseudo_likelihood
 from playlog.llm.pseudo_likelihood import Training, score_documents, train_masked_model
 from playlog.llm.window_network import WindowNetwork
 from tests.llm.support import ODD_TEXTS, documents
@@ -42,6 +44,14 @@ def test_the_gradient_matches_finite_differences(network, parameters):
     assert network.gradient(parameters, contexts, targets) == pytest.approx(slopes, abs=1e-5)
 
 
+def test_a_step_is_that_of_adagrad_over_all_parameters(network, parameters):
+    contexts, targets = np.array([[3, N_TOKENS, 0, 17], [3, 3, 5, 6]]), np.array([1, 30])
+    slopes, moved, squares = network.gradient(parameters, contexts, targets), parameters.copy(), parameters**0
+    network.learn(moved, squares, contexts, targets, 0.1)
+    assert squares == pytest.approx(1 + slopes**2)
+    assert moved == pytest.approx(parameters - 0.1 * slopes / np.sqrt(squares))
+
+
 def test_a_window_hides_its_own_token_and_other_documents(network):
     edge = network.padding
     assert network.windows(np.array([1, 2, 3, 4]), np.array([0, 3, 3, 4]), np.arange(4)).tolist() == [
@@ -94,6 +104,12 @@ def test_rare_tokens_score_by_their_own_counts_and_differ_as_context(spark):
     assert len(set(small.tokens(pa.array(texts))[0])) == len(texts)
 
 
+def test_every_position_is_a_training_example(model, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "TaskContext", Mock(get=lambda: Mock(partitionId=lambda: 0)))
+    batches = [pa.record_batch({"text": ["left1 right1 " * 700, "left2"]})]
+    assert pseudo_likelihood._descend(model, batches, Training(), 0)[-1] == 1401
+
+
 def test_every_odd_row_gets_a_score(spark, model):
     long = "left1 right1 " * 150_000
     rows = [*enumerate(ODD_TEXTS), (None, long), (7, "left1"), (7, "left1")]
