@@ -138,7 +138,8 @@ def _count_features(batches: Batches, max_order: int) -> Batches:
 
 def _training_sample(labelled: DataFrame, max_documents: int) -> tuple[list[str], DataFrame]:
     """The languages in order, and about so many texts of each with the ``language``'s number."""
-    sizes = sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    n_texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = sorted(n_texts.limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     languages = [language for language, _ in sizes]

@@ -100,6 +100,15 @@ def test_the_sample_is_bounded_per_language_so_a_rare_one_is_learned(spark, exam
     assert predictions(spark, sampled, [examples[10][0]])[0][0] == "bb"
 
 
+def test_a_mass_of_copies_does_not_shrink_its_languages_sample(spark, examples):
+    plain, crowded = (
+        train_language_model(labelled(spark, rows), max_documents_per_language=10, max_order=0)
+        for rows in (examples, examples + [examples[10]] * 2000)
+    )
+    assert crowded.features.tolist() == plain.features.tolist()
+    assert crowded.gains.tolist() == plain.gains.tolist()
+
+
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
     untaught = train_language_model(labelled(spark, []))
     assert predictions(spark, untaught, ["words", None]) == [("und", 0.0)] * 2
