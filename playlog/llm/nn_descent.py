@@ -10,20 +10,21 @@ Measures" (2011). Equal vectors are one weighted node, and each node has a list
 3. A node that saturates the longest list is dense. It is compared with all blocks of its label, which gives
    its links as counts, so a mass of near copies never becomes pairs of rows. The core of a large mass is
    spared that: its nodes are all linked by the triangle inequality, and meet only the nodes on its rim.
-4. A sample of nodes is compared with all blocks too. If the graph has too few of their links, new trees offer
-   more candidates and the descent goes on.
+4. A sample of nodes is compared with all blocks too, and grows until enough of them have links. If the graph
+   has too few of those links, new trees offer more candidates and the descent goes on.
 """
 
+import math
 import warnings
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.llm import neighbour_blocks
-from playlog.llm.corpus import bounded_sample, in_blocks, working_space
+from playlog.llm.corpus import in_blocks, working_space
 from playlog.llm.tasks import map_batches, map_groups, visit_blocks
 from playlog.llm.vectors import has_direction, vectors_by_id
 from playlog.operators.columns import pick
@@ -40,8 +41,10 @@ DIGEST = ("digest_high", "digest_low")
 class Descent:
     """What counts as a link, and how hard to look for links.
 
-    Lists start with ``n_neighbours`` entries, and grow to ``max_neighbours``. ``audit_size`` nodes are checked
-    by brute force. ``leaf_size`` and ``block_size`` bound the vectors that a task compares or holds at once.
+    Lists start with ``n_neighbours`` entries, and grow to ``max_neighbours``. About ``audit_size`` nodes are
+    checked by brute force, and then more until ``min_audited_linked`` of them have links (or ``audit_size``, if
+    that is less) or all are checked. ``leaf_size`` and ``block_size`` bound the vectors that a task compares or
+    holds at once.
     """
 
     threshold: float = 0.98
@@ -54,6 +57,7 @@ class Descent:
     min_recall: float = 0.99
     max_attempts: int = 5
     seed: int = 0
+    min_audited_linked: int = 300
 
 
 def _numbered_block() -> Column:
@@ -211,22 +215,37 @@ def _link_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
-def _audited_links(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+def _true_link_counts(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """The ``n_true`` links of each audited ``node`` that has any. No node is scanned twice."""
+    n_nodes, wanted = nodes.count(), min(descent.min_audited_linked, descent.audit_size)
+    turn = F.pmod(F.xxhash64("node", F.lit(descent.seed)), F.lit(max(n_nodes, 1)))
+    parts, n_linked, start, end = [], 0, 0, descent.audit_size
+    while True:
+        scanned = _scanned(nodes.where((turn >= start) & (turn < end)), nodes, descent.threshold)
+        part, n_more = materialize_with_total(_link_counts(scanned.where("is_visitor")))
+        parts.append(part)
+        n_linked += n_more
+        if n_linked >= wanted or end >= n_nodes:
+            return reduce(DataFrame.union, parts).toDF("node", "n_true")
+        # Aim a quarter above what the share of linked nodes so far calls for.
+        start, end = end, math.ceil(1.25 * end * wanted / max(n_linked, 1))
+
+
+def _audited_links(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
     """The `_links` of a graph that passed the audit or used all attempts, and its recall.
 
     Recall is the mean share of links found per audited node that has any, so that large groups cannot hide
-    missed pairs.
+    missed pairs. There is none if no node has a link.
     """
-    audited = bounded_sample(nodes, "node", nodes.count(), descent.audit_size, descent.seed)
-    truth = _link_counts(_scanned(audited, nodes, descent.threshold).where("is_visitor")).toDF("node", "n_true")
+    truth = _true_link_counts(nodes, descent)
     no_neighbours = F.array().cast("array<struct<cosine: double, other: bigint>>")
     graph = pick(nodes, "node", neighbours=no_neighbours, is_dense=F.lit(False))
     for attempt in range(descent.max_attempts):
         graph = _descend(graph, nodes, descent, attempt)
         links = _links(graph, nodes, descent)
         compared = truth.join(_link_counts(links), "node", "left").fillna({"n_links": 0})
-        recall = compared.agg(F.coalesce(F.avg(F.col("n_links") / F.col("n_true")), F.lit(1.0))).first()[0]
-        if recall >= descent.min_recall:
+        recall = compared.agg(F.avg(F.col("n_links") / F.col("n_true"))).first()[0]
+        if recall is None or recall >= descent.min_recall:
             break
     else:
         warnings.warn(f"the audit found only {recall:.3f} of the links; use more trees", stacklevel=3)
@@ -243,7 +262,8 @@ def near_duplicate_vectors(
     """Link the vectors of equal label whose cosine reaches the threshold; without a label column, any two.
 
     Gives each ``vec_id`` its ``n_links``, its ``component_id``, which is the smallest id that links lead to,
-    whether it is that one and so is ``kept``, and the ``audited_recall`` of the whole run.
+    whether it is that one and so is ``kept``, and the ``audited_recall`` of the whole run. That is null if no
+    two different vectors are linked, as there is then nothing to recall.
 
     A vector links with nothing if its label is null, if it is null or zero or holds null or non-finite
     components, and never with one of another dimension. Rows without an id are left out, and an id counts once.
@@ -270,4 +290,4 @@ def near_duplicate_vectors(
         everyone = vectors.select("vec_id").join(linked, "vec_id", "left").fillna({"n_links": 0})
         everyone = everyone.withColumn("component_id", F.coalesce("component_id", "vec_id"))
         is_first = F.col("vec_id") == F.col("component_id")
-        return keep(everyone.withColumns({"kept": is_first, "audited_recall": F.lit(recall)}))
+        return keep(everyone.withColumns({"kept": is_first, "audited_recall": F.lit(recall).cast("double")}))

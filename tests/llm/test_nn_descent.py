@@ -69,6 +69,19 @@ def test_the_descent_completes_what_tiny_leaves_begin_and_the_audit_tells_how_we
     assert found[0][1] == pytest.approx(recall) and recall > 0.9
 
 
+def test_the_audit_grows_until_it_sees_rare_pairs_that_were_missed(spark, monkeypatch):
+    vectors = clusters([1] * 400 + [2] * 2, 0.01)
+    monkeypatch.setattr(nn_descent, "_descend", lambda graph, *_: graph)
+    with pytest.warns(UserWarning, match="the audit found only 0.000"):
+        found = near_duplicate_vectors(table(spark, vectors, np.zeros(404, int)), Descent(audit_size=4, max_attempts=1))
+    assert set(values(found, "audited_recall")) == {0.0}
+
+
+def test_without_any_link_no_recall_is_claimed(spark):
+    found = near_duplicate_vectors(table(spark, np.eye(6), np.zeros(6, int)))
+    assert set(values(found, "n_links", "audited_recall")) == {(0, None)}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     twins = [(1, [1.0, 0.0], 7), (2, [2.0, -0.0], 7)]
     apart = [([1.0, 0.0], None), ([1.0, 0.0], None), ([1.0, 0.0], 8), ([1.0, 0.0, 0.0], 7)]
