@@ -1,11 +1,13 @@
-"""A BM25 index of a whole corpus, kept as a table of shards. Every query is put to every shard.
+"""A BM25 index of a whole corpus, kept as a table of segments. Every query is put to every segment.
 
-Documents are numbered shard by shard. A hit's ``rank`` is one number that sorts by query, then by descending
-score, then by a hash of query and document, so that equal queries do not all want the same of many copies.
+Documents are numbered shard by shard. A segment is the postings of one shard at first, and later those of the
+unused documents of several. A hit's ``rank`` is one number that sorts by query, then by descending score, then by
+a hash of query and document, so that equal queries do not all want the same of many copies.
 """
 
 import io
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,39 +17,108 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from playlog.llm.arrays import as_binaries, flat_bytes, offsets_of, owners, places_in_runs, ranges, run_offsets, salted
-from playlog.llm.bm25 import DOCUMENT_BITS, LEADING_TERMS, CorpusStatistics, Postings, ShardIndex
+from playlog.llm.bm25 import DOCUMENT_BITS, LEADING_TERMS, MAX_DOCUMENTS, CorpusStatistics, Postings, ShardIndex
 from playlog.llm.tasks import Batches, map_batches, map_groups
+from playlog.session import overridden
+from playlog.sources.scratch import materialize
 
 TIE_BITS = 20
 QUERY_SHIFT = 31 + TIE_BITS
 MAX_QUERIES = 2 ** (64 - QUERY_SHIFT)
 QUERIES_PER_MERGE = 256
-SCORES_AT_ONCE = 2**16
+POSTINGS_AT_ONCE = 2**16
+SEGMENT_POSTINGS = 2**21
+# The weights of a term that is in more than this share of a segment's documents are kept as a full row.
+COMMON_SHARE = 1 / 8
+# Scores are ranked in single precision, so a sum just below a floor may still round up to it.
+ROUNDING = 1e-6
 HIT = np.dtype([("rank", np.uint64), ("document", np.int64)])
-ENTRY = np.dtype([("document", np.int64), ("term", np.int64), ("count", np.int64)])
 
 
-def stored(postings: Postings, lengths: np.ndarray) -> bytes:
-    """A shard's postings and its documents' numbers of words, with each term written once."""
-    lists, content = run_offsets(postings.terms), io.BytesIO()
-    sizes, counts = (n.astype(np.min_scalar_type(n.max(initial=0))) for n in (np.diff(lists), postings.counts))
-    for array in (postings.terms[lists[:-1]], sizes, postings.documents, counts, lengths):
-        np.save(content, array)
-    return content.getvalue()
+class Segment(NamedTuple):
+    """Some documents' postings and numbers of words. An address is a shard above, and a place in it below."""
+
+    addresses: np.ndarray
+    postings: Postings
+    lengths: np.ndarray
+
+    @classmethod
+    def of_shard(cls, shard: int, hashes: np.ndarray, lengths: np.ndarray) -> "Segment":
+        """Invert the word hashes of a shard's documents, which have these lengths."""
+        return cls(shard * MAX_DOCUMENTS + np.arange(len(lengths)), Postings.of(hashes, lengths), lengths)
+
+    @classmethod
+    def merged(cls, parts: list["Segment"]) -> "Segment":
+        """One segment with the documents of several."""
+        addresses, postings, lengths = zip(*parts)
+        terms, documents, counts = zip(*postings)
+        starts = offsets_of(np.array([len(own) for own in lengths])).tolist()
+        documents = [own + start for own, start in zip(documents, starts)]
+        order = np.argsort(np.concatenate(terms), kind="stable")
+        postings = Postings(*(np.concatenate(column).take(order) for column in (terms, documents, counts)))
+        return cls(np.concatenate(addresses), postings, np.concatenate(lengths))
+
+    def stored(self) -> bytes:
+        """The segment as bytes, with each term written once."""
+        postings, content = self.postings, io.BytesIO()
+        lists = run_offsets(postings.terms)
+        sizes, counts = (n.astype(np.min_scalar_type(n.max(initial=0))) for n in (np.diff(lists), postings.counts))
+        for array in (self.addresses, postings.terms[lists[:-1]], sizes, postings.documents, counts, self.lengths):
+            np.save(content, array)
+        return content.getvalue()
+
 
+def _numbers(addresses: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    return firsts[addresses >> DOCUMENT_BITS] + addresses % MAX_DOCUMENTS
 
-def _shards(batches: Batches, firsts: np.ndarray, wanted: np.ndarray) -> Iterator[tuple]:
-    """The numbers, postings and numbers of words of each shard's documents whose bits are set in ``wanted``."""
+
+def _segments(batches: Batches, firsts: np.ndarray, wanted: np.ndarray) -> Iterator[Segment]:
+    """The stored segments, with only the documents whose bits are set in ``wanted``."""
     for batch in batches:
-        for shard, content in zip(batch["shard"].to_pylist(), batch["postings"]):
-            numbers = np.arange(firsts[shard], firsts[shard + 1])
+        for content in batch["postings"]:
+            stream = io.BytesIO(content.as_py())
+            addresses = np.load(stream)
+            numbers = _numbers(addresses, firsts)
             is_wanted = (wanted[numbers >> 3] >> (7 - (numbers & 7)) & 1).astype(bool)
             if is_wanted.any():
-                stream = io.BytesIO(content.as_py())
                 terms, sizes, documents, counts, lengths = (np.load(stream) for _ in range(5))
-                kept, places = np.flatnonzero(is_wanted.take(documents)), np.cumsum(is_wanted) - 1
-                postings = Postings(np.repeat(terms, sizes)[kept], places.take(documents[kept]), counts[kept])
-                yield numbers[is_wanted], postings, lengths[is_wanted]
+                kept, places = np.flatnonzero(is_wanted[documents]), (np.cumsum(is_wanted) - 1).astype(np.uint16)
+                terms = np.repeat(terms, np.diff(np.searchsorted(kept, offsets_of(sizes))))
+                postings = Postings(terms, places[documents.take(kept)], counts.take(kept))
+                yield Segment(addresses[is_wanted], postings, lengths[is_wanted])
+
+
+def _merged(segments: Iterator[Segment], max_postings: int) -> Iterator[Segment]:
+    """Join runs of segments, as far as their postings stay within a bound and their documents can be numbered."""
+    parts, n_postings, n_documents = [], 0, 0
+    for segment in segments:
+        n_postings, n_documents = n_postings + len(segment.postings.terms), n_documents + len(segment.lengths)
+        if parts and (n_postings > max_postings or n_documents > MAX_DOCUMENTS):
+            yield Segment.merged(parts)
+            parts, n_postings, n_documents = [], len(segment.postings.terms), len(segment.lengths)
+        parts.append(segment)
+    if parts:
+        yield Segment.merged(parts)
+
+
+def _ranked(queries: np.ndarray, documents: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    queries, hits = queries.astype(np.uint64), np.empty(len(documents), HIT)
+    # Positive floats sort as their bits do.
+    falling = (2**31 - 1 - scores.view(np.uint32)).astype(np.uint64)
+    hits["rank"] = queries << QUERY_SHIFT | falling << TIE_BITS | salted(queries, documents) >> (64 - TIE_BITS)
+    hits["document"] = documents
+    return hits
+
+
+def _reaching(sums: np.ndarray, least: float, table: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the sums that reach a bound, and their scores once these rows of weights are added."""
+    places = (sums >= least).nonzero()[0]
+    scores = sums.take(places)
+    if len(rows) and len(places) > COMMON_SHARE * len(sums):
+        scores = scores + sum(table[row] for row in rows.tolist()).take(places)
+    elif len(rows) and len(places):
+        scores = scores + table[rows[:, None], places].sum(axis=0)
+    return places, scores.astype(np.float32)
 
 
 class _Queries(NamedTuple):
@@ -58,33 +129,61 @@ class _Queries(NamedTuple):
     offsets: np.ndarray
     depths: np.ndarray
 
-    def hits(
-        self, numbers: np.ndarray, postings: Postings, weights: np.ndarray, floors: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """A shard's hits, but for those that better ones, or their query's floor, rule out."""
+    def _sums(self, segment: Segment, weights: np.ndarray, lists: np.ndarray, own: np.ndarray) -> Iterator[np.ndarray]:
+        """Each query's summed weights by document. ``own`` is the list of each of the terms, or -1 to skip it."""
+        columns = as_binaries(segment.postings.documents, lists), as_binaries(weights, lists)
+        offsets, own = offsets_of(own >= 0)[self.offsets], own[own >= 0]
+        bounds, width = offsets_of(np.diff(lists)[own])[offsets], len(segment.lengths)
+        for first, last in pairwise(run_offsets(bounds[:-1] // POSTINGS_AT_ONCE).tolist()):
+            # Arrow copies a list at a time, where NumPy would need the position of every posting.
+            documents, found = (flat_bytes(column.take(own[offsets[first] : offsets[last]]))[0] for column in columns)
+            documents, found = documents.view(np.uint16).astype(np.intp), found.view(np.float64)
+            for start, end in pairwise((bounds[first : last + 1] - bounds[first]).tolist()):
+                sums = np.zeros(width)
+                np.add.at(sums, documents[start:end], found[start:end])
+                yield sums
+
+    def hits(self, numbers: np.ndarray, segment: Segment, weights: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """A segment's hits, but for those that better ones, or their query's floor, rule out.
+
+        Common terms have most of the postings and little of the weight. They are looked up only for the
+        documents that they could lift to the floor, which loses no hit (Turtle and Flood, "Query Evaluation:
+        Strategies and Optimizations", 1995).
+        """
+        postings = segment.postings
+        if not len(postings.terms):
+            return np.zeros(0, HIT)
         lists = run_offsets(postings.terms)
         known = postings.terms[lists[:-1]]
-        starts, ends = (lists[np.searchsorted(known, self.vocabulary, side)] for side in ("left", "right"))
-        sizes, width = ends - starts, len(numbers)
-        for first, last in pairwise([*range(0, len(floors), max(SCORES_AT_ONCE // width, 1)), len(floors)]):
-            terms = self.terms[self.offsets[first] : self.offsets[last]]
-            found = ranges(starts[terms], sizes[terms])
-            cells = np.repeat(owners(np.diff(self.offsets[first : last + 1])) * width, sizes[terms])
-            cells += postings.documents.take(found)
-            scores = np.bincount(cells, weights.take(found), (last - first) * width).astype(np.float32)
-            table, depth = scores.reshape(-1, width), self.depths[first:last].max()
-            passing = table >= floors[first:last, None]
-            if np.count_nonzero(passing) > 2 * depth * len(table):
-                passing &= table >= np.sort(table, axis=1)[:, -depth, None]
-            cells = np.flatnonzero(passing)
-            queries, hits = (first + cells // width).astype(np.uint64), np.empty(len(cells), HIT)
-            hits["document"] = numbers[cells % width]
-            # Positive floats sort as their bits do.
-            falling = (2**31 - 1 - scores[cells].view(np.uint32)).astype(np.uint64)
-            hits["rank"] = (
-                queries << QUERY_SHIFT | falling << TIE_BITS | salted(queries, hits["document"]) >> (64 - TIE_BITS)
-            )
-            yield hits
+        nearest = np.minimum(np.searchsorted(known, self.vocabulary), len(known) - 1)
+        own = np.where(known[nearest] == self.vocabulary, nearest, -1)[self.terms]
+
+        is_long = np.diff(lists) > COMMON_SHARE * len(numbers)
+        is_common = is_long[own] & (own >= 0)
+        common, rows = np.unique(own[is_common], return_inverse=True)
+        sizes, table = np.diff(lists)[common], np.zeros((len(common), len(numbers)))
+        found = ranges(lists[common], sizes)
+        table[owners(sizes), postings.documents.take(found)] = weights.take(found)
+        spans = offsets_of(is_common)[self.offsets]
+        ceilings = np.bincount(owners(np.diff(spans)), table.max(axis=1)[rows], len(floors))
+        needed = (floors.astype(np.float64) * (1 - ROUNDING) - ceilings).tolist()
+
+        all_sums, kept = self._sums(segment, weights, lists, np.where(is_common, -1, own)), []
+        for query, (sums, depth, span) in enumerate(zip(all_sums, self.depths.tolist(), pairwise(spans.tolist()))):
+            places, scores = _reaching(sums, needed[query], table, rows[slice(*span)])
+            if len(places) > depth:
+                passing = (scores >= floors[query]).nonzero()[0]
+                if len(passing) > depth:
+                    passing = (scores >= np.partition(scores.take(passing), -depth)[-depth]).nonzero()[0]
+                if len(passing) > 2 * depth:
+                    tied = _ranked(np.full(len(passing), query), numbers[places[passing]], scores[passing])["rank"]
+                    passing = passing[tied <= np.partition(tied, depth - 1)[depth - 1]]
+                places, scores = places.take(passing), scores.take(passing)
+            kept.append((places, scores))
+        queries = owners(np.array([len(places) for places, _ in kept]))
+        places, scores = map(np.concatenate, zip(*kept))
+        passing = scores >= floors[queries]
+        return _ranked(queries[passing], numbers[places[passing]], scores[passing])
 
 
 def _queries_of(hits: np.ndarray) -> np.ndarray:
@@ -105,46 +204,81 @@ def _best(hits: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return hits.take(ranges(starts, np.minimum(counts, depths))), floors
 
 
+def _in_one_row(owner: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Columns whose values come in runs by owner, as bytes, with each owner written once."""
+    runs = run_offsets(owner)
+    columns = {"owner": owner[runs[:-1]], "size": np.diff(runs), **columns}
+    return pa.record_batch({name: [column.tobytes()] for name, column in columns.items()})
+
+
 class CorpusIndex(NamedTuple):
-    """Each ``shard``'s `stored` ``postings``, the numbers at which the shards start, and the statistics."""
+    """Stored segments as ``postings``, the numbers at which the shards start, and the statistics."""
 
-    shards: DataFrame
+    segments: DataFrame
     firsts: np.ndarray
     statistics: Broadcast
 
-    def _gather(self, question: tuple, answers: Callable[[Broadcast], DataFrame], kind: np.dtype) -> np.ndarray:
-        shared = self.shards.sparkSession.sparkContext.broadcast(question)
-        found = answers(shared).select("found").toArrow()["found"].combine_chunks()
+    @contextmanager
+    def _scan(self) -> Iterator[DataFrame]:
+        """The segments, one at a time. With one task per core, the hits to merge do not grow with the corpus."""
+        spark = self.segments.sparkSession
+        with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+            yield self.segments.coalesce(spark.sparkContext.defaultParallelism)
+
+    def _gather(
+        self, question: tuple, answers: Callable[[DataFrame, Broadcast], DataFrame], **kinds: np.dtype
+    ) -> list[np.ndarray]:
+        """The owners in ascending order, and the named columns, of answers that `_in_one_row` made."""
+        shared = self.segments.sparkSession.sparkContext.broadcast(question)
+        kinds = {"owner": np.int64, "size": np.int64, **kinds}
+        with self._scan() as segments:
+            found = answers(segments, shared).select(*kinds).toArrow()
         shared.destroy()
-        return flat_bytes(found)[0].view(kind)
+        owner, sizes, *columns = (flat_bytes(found[name].combine_chunks())[0].view(kinds[name]) for name in kinds)
+        owner = np.repeat(owner, sizes)
+        order = np.argsort(owner, kind="stable")
+        return [column.take(order) for column in (owner, *columns)]
+
+    def _entries(self, documents: np.ndarray, in_full: np.ndarray, *columns: str) -> list[np.ndarray]:
+        """All or only the leading terms of the documents, which ascend, by document and descending weight.
 
-    def _entries(self, documents: np.ndarray, in_full: np.ndarray) -> np.ndarray:
-        """All or only the leading terms of the documents, which ascend, by document and descending weight."""
+        Gives each entry's document, and of its ``term`` and ``count`` those that are named.
+        """
         firsts, statistics, wanted = self.firsts, self.statistics, np.zeros(self.firsts[-1], bool)
         wanted[documents] = True
 
         def look_up(batches: Batches, bits: np.ndarray, whole: np.ndarray) -> Batches:
             corpus: CorpusStatistics = statistics.value
-            for numbers, postings, lengths in _shards(batches, firsts, bits):
+            for addresses, postings, lengths in _segments(batches, firsts, bits):
                 weights = corpus.weights(postings, lengths) * corpus.is_shared[postings.slots()]
                 order = np.lexsort((-weights, postings.documents))
-                owner = numbers[postings.documents[order]]
+                owner = _numbers(addresses, firsts)[postings.documents[order]]
                 kept = (places_in_runs(owner) < LEADING_TERMS) | np.isin(owner, whole)
-                columns = [owner[kept], postings.terms[order[kept]], postings.counts[order[kept]]]
-                yield pa.record_batch({"found": [np.rec.fromarrays(columns, ENTRY).tobytes()]})
+                terms, counts = postings.terms[order[kept]], postings.counts[order[kept]]
+                yield _in_one_row(owner[kept], term=terms, count=counts.astype(np.int64))
+
+        def answers(segments: DataFrame, shared: Broadcast) -> DataFrame:
+            schema = "owner binary, size binary, term binary, count binary"
+            return map_batches(segments, lambda batches: look_up(batches, *shared.value), schema)
+
+        return self._gather((np.packbits(wanted), documents[in_full]), answers, **dict.fromkeys(columns, np.int64))
+
+    def compacted(self, unused: np.ndarray, max_postings: int = SEGMENT_POSTINGS) -> "CorpusIndex":
+        """The index of the unused documents alone, under the same numbers, in fewer and fuller segments."""
+        spark, firsts, bits = self.segments.sparkSession, self.firsts, np.packbits(unused)
 
-        def answers(shared: Broadcast) -> DataFrame:
-            return map_batches(self.shards, lambda batches: look_up(batches, *shared.value), "found binary")
+        def compact(batches: Batches) -> Batches:
+            for segment in _merged(_segments(batches, firsts, bits), max_postings):
+                yield pa.record_batch({"postings": [segment.stored()]})
 
-        entries = self._gather((np.packbits(wanted), documents[in_full]), answers, ENTRY)
-        return entries.take(np.argsort(entries["document"], kind="stable"))
+        with self._scan() as segments, overridden(spark, "spark.sql.files.maxRecordsPerFile", "1"):
+            return self._replace(segments=materialize(map_batches(segments, compact, "postings binary")))
 
     def subset(self, documents: np.ndarray) -> ShardIndex:
         """The index of a shard's worth of documents, which ascend, in the caller's memory."""
-        entries = self._entries(documents, np.ones(len(documents), bool))
-        lengths = np.bincount(np.searchsorted(documents, entries["document"]), entries["count"], len(documents))
-        hashes = np.repeat(entries["term"] << DOCUMENT_BITS, entries["count"])
-        return ShardIndex(hashes, lengths.astype(np.int64), self.statistics.value)
+        owner, terms, counts = self._entries(documents, np.ones(len(documents), bool), "term", "count")
+        lengths = np.bincount(np.searchsorted(documents, owner), counts, len(documents))
+        return ShardIndex(np.repeat(terms << DOCUMENT_BITS, counts), lengths.astype(np.int64), self.statistics.value)
 
     def neighbours(
         self, seeds: np.ndarray, in_full: np.ndarray, depths: np.ndarray, unused: np.ndarray
@@ -153,30 +287,32 @@ class CorpusIndex(NamedTuple):
 
         A seed asks with its weightiest terms or, ``in_full``, with all. Fewer hits mean that there are no more.
         """
-        firsts, statistics, entries = self.firsts, self.statistics, self._entries(seeds, in_full)
-        offsets = np.append(np.searchsorted(entries["document"], seeds), len(entries))
-        asked = _Queries(*np.unique(entries["term"], return_inverse=True), offsets, depths)
+        firsts, statistics, number_type = self.firsts, self.statistics, np.min_scalar_type(self.firsts[-1])
+        owner, terms = self._entries(seeds, in_full, "term")
+        offsets = np.append(np.searchsorted(owner, seeds), len(terms))
+        asked = _Queries(*np.unique(terms, return_inverse=True), offsets, depths)
 
         def search(batches: Batches, bits: np.ndarray, queries: _Queries) -> Batches:
             (best, floors), fresh = _best(np.zeros(0, HIT), depths), []
-            for numbers, postings, lengths in _shards(batches, firsts, bits):
-                fresh += queries.hits(numbers, postings, statistics.value.weights(postings, lengths), floors)
-                if sum(map(len, fresh)) > len(best):
+            for segment in _segments(batches, firsts, bits):
+                weights = statistics.value.weights(segment.postings, segment.lengths)
+                fresh.append(queries.hits(_numbers(segment.addresses, firsts), segment, weights, floors))
+                if 2 * sum(map(len, fresh)) > len(best):
                     (best, floors), fresh = _best(np.concatenate([best, *fresh]), depths), []
-            best, _ = _best(np.concatenate([best, *fresh]), depths)
+            if fresh:
+                best, _ = _best(np.concatenate([best, *fresh]), depths)
             parties = _queries_of(best) // QUERIES_PER_MERGE
             bounds = run_offsets(parties)
             found = as_binaries(best.view(np.uint8), bounds * HIT.itemsize)
             yield pa.record_batch({"party": parties[bounds[:-1]], "found": found})
 
         def merge(party: pa.RecordBatch) -> pa.RecordBatch:
-            return pa.record_batch({"found": [_best(flat_bytes(party["found"])[0].view(HIT), depths)[0].tobytes()]})
+            best, _ = _best(flat_bytes(party["found"])[0].view(HIT), depths)
+            return _in_one_row(_queries_of(best), document=best["document"].astype(number_type))
 
-        def answers(shared: Broadcast) -> DataFrame:
-            schema = "party bigint, found binary"
-            found = map_batches(self.shards, lambda batches: search(batches, *shared.value), schema)
-            return map_groups(found, "party", merge, "found binary")
+        def answers(segments: DataFrame, shared: Broadcast) -> DataFrame:
+            found = map_batches(segments, lambda batches: search(batches, *shared.value), "party bigint, found binary")
+            return map_groups(found, "party", merge, "owner binary, size binary, document binary")
 
-        hits = self._gather((np.packbits(unused), asked), answers, HIT)
-        hits = hits.take(np.argsort(_queries_of(hits), kind="stable"))
-        return np.split(hits["document"], np.searchsorted(_queries_of(hits), np.arange(1, len(seeds))))
+        query, documents = self._gather((np.packbits(unused), asked), answers, document=number_type)
+        return np.split(documents.astype(np.int64), np.searchsorted(query, np.arange(1, len(seeds))))

@@ -3,9 +3,9 @@
 After Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization" (2023). A
 seed's window is filled with its best unused BM25 neighbours in the whole corpus.
 
-1. The documents are dealt into shards, and each shard is indexed with statistics of the whole corpus.
-2. Seeds ask all shards, in waves, and then take their hits in turn. A seed whose hits did not fill its window
-   asks for more in the next wave. Only terms and document numbers move.
+1. The documents are dealt into shards, and each shard is tokenized and indexed.
+2. Seeds ask the whole index, in waves, and then take their hits in turn. A seed whose hits did not fill its window
+   asks for more in the next wave. Only terms and document numbers move, and used documents leave the index.
 3. Once all unused documents fit one shard, they are indexed together and their seeds ask one after another.
 4. Each shard cuts its documents' ids into the pieces that were planned.
 """
@@ -24,17 +24,20 @@ from pyspark.sql import functions as F
 from playlog.llm.arrays import as_binaries, flat_bytes, offsets_of
 from playlog.llm.bm25 import MAX_DOCUMENTS, TERM_SLOTS, CorpusStatistics, Postings, ShardIndex
 from playlog.llm.corpus import texts_by_id, working_space
-from playlog.llm.corpus_index import MAX_QUERIES, CorpusIndex, stored
-from playlog.llm.tasks import ROW_BYTES, Batches, as_batch, chunks, map_groups, sum_over_tasks
+from playlog.llm.corpus_index import MAX_QUERIES, CorpusIndex, Segment
+from playlog.llm.memo import TOKEN_ID
+from playlog.llm.tasks import CHUNK_BYTES, ROW_BYTES, Batches, chunks, map_groups, sum_over_tasks
 from playlog.llm.tokenizer import DocumentEncoder, shared_encoder
 from playlog.llm.words import LETTERS_AND_DIGITS, split_words
 from playlog.session import overridden
-from playlog.sources.scratch import materialize
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "seed_id bigint, ids binary"
 )
+# The ``ids`` of a shard's documents have ``id_bytes`` each, and are compressed together.
+SHARDS = "shard bigint, documents binary, postings binary, id_bytes bigint, ids binary"
+ID_CODEC = "zstd"
 # A planned piece begins ``left`` ids before the end of the document at ``place`` in ``shard``.
 PLAN = ("shard", "place", "left", "length", "sequence_id", "offset", "seed_id")
 DOCUMENT = np.dtype([("doc_id", np.int64), ("n_tokens", np.uint32), ("n_bytes", np.uint32)])
@@ -66,21 +69,28 @@ def _tally(batches: Batches) -> np.ndarray:
     return tally
 
 
-def _encoded(shard: pa.RecordBatch, encoder: DocumentEncoder) -> Iterator[np.ndarray]:
-    """Each document's ids. Encoding needs many times the text's memory, so it goes chunk by chunk."""
+def _encoded(shard: pa.RecordBatch, encoder: DocumentEncoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Flat ids and their numbers by document. Encoding needs many times the text's memory, so it goes in chunks."""
     pa.default_memory_pool().release_unused()
-    for chunk in chunks([shard]):
+    for chunk in chunks([shard], 4 * CHUNK_BYTES):
         ids, offsets = encoder.encode(chunk["text"])
-        yield from np.split(ids, offsets[1:-1])
+        yield ids.astype(np.min_scalar_type(ids.max())), np.diff(offsets)
 
 
 def _index_shard(shard: pa.RecordBatch, encoder: DocumentEncoder) -> pa.RecordBatch:
     shard = shard.sort_by("doc_id")
+    ids, n_tokens = map(np.concatenate, zip(*_encoded(shard, encoder)))
     hashes, lengths = map(np.concatenate, zip(*(_terms(chunk["text"]) for chunk in chunks([shard]))))
-    n_tokens = [len(ids) for ids in _encoded(shard, encoder)]
     documents = np.rec.fromarrays([shard["doc_id"].to_numpy(), n_tokens, _sizes(shard["text"])], DOCUMENT)
-    postings = stored(Postings.of(hashes, lengths), lengths)
-    return pa.record_batch({"shard": shard["shard"][:1], "documents": [documents.tobytes()], "postings": [postings]})
+    return pa.record_batch(
+        {
+            "shard": shard["shard"][:1],
+            "documents": [documents.tobytes()],
+            "postings": [Segment.of_shard(shard["shard"][0].as_py(), hashes, lengths).stored()],
+            "id_bytes": [ids.itemsize],
+            "ids": [pa.compress(ids, ID_CODEC, asbytes=True)],
+        }
+    )
 
 
 def retrieval_order(index: ShardIndex, lengths: list[int], capacity: int) -> np.ndarray:
@@ -122,6 +132,7 @@ class _Planner:
         self._index, self._documents, self._capacity = index, documents, capacity
         self._left = documents["n_tokens"].copy()
         self._unused = np.ones(len(documents), bool)
+        self._n_indexed = math.inf
         self._n_sequences = [0] * len(index.firsts)
         self._planned, self._overflowed = [], []
         self._mixed = _Window(0, capacity, 0)
@@ -169,6 +180,13 @@ class _Planner:
             if window.room:
                 yield window
 
+    def _compact(self, windows: list[_Window]) -> None:
+        """Compact the index at first, and whenever half of it is used up. Open windows still need their seeds."""
+        needed = self._unused.copy()
+        needed[[window.seed for window in windows]] = True
+        if 2 * needed.sum() <= self._n_indexed:
+            self._index, self._n_indexed = self._index.compacted(needed), needed.sum()
+
     def _wave(self, windows: list[_Window]) -> tuple[list[_Window], int]:
         """Fill the windows. Gives those that must ask again, and how many have no neighbour left anywhere."""
         windows, waiting, n_lonely = sorted(windows, key=lambda window: window.seed), [], 0
@@ -208,6 +226,7 @@ class _Planner:
                 depth = FIRST_DEPTH + 2 * math.ceil(self._unused.sum() / n_windows)
                 windows += self._opened(max(count, 0), depth)
             if windows:
+                self._compact(windows)
                 n_asking = max(np.searchsorted(np.cumsum([window.depth for window in windows]), HITS_PER_WAVE), 1)
                 waiting, n_lonely = self._wave(windows[:n_asking])
                 windows = waiting + windows[n_asking:]
@@ -225,15 +244,17 @@ class _Planner:
         yield self._drained()
 
 
-def _cut_shard(shard: pa.Table, plan: pa.Table, encoder: DocumentEncoder) -> pa.Table:
-    shard = as_batch(shard).sort_by("doc_id")
-    ids = list(_encoded(shard, encoder))
+def _cut_shard(shard: pa.Table, plan: pa.Table) -> pa.Table:
+    [stored] = shard.to_pylist()
+    documents, id_bytes = np.frombuffer(stored["documents"], DOCUMENT), stored["id_bytes"]
+    bounds = offsets_of(documents["n_tokens"])
+    ids = np.frombuffer(pa.decompress(stored["ids"], int(bounds[-1]) * id_bytes, ID_CODEC), f"u{id_bytes}")
     place, left, length = (plan[name].to_numpy() for name in ("place", "left", "length"))
-    doc_tokens = np.array([len(own) for own in ids])[place]
-    stream = np.concatenate([ids[document][-rest:][:n] for document, rest, n in zip(place, left, length)])
+    doc_tokens = np.diff(bounds)[place]
+    stream = np.concatenate([ids[start:][:n] for start, n in zip(bounds[place + 1] - left, length)], dtype=TOKEN_ID)
     return pa.table(
         {
-            "doc_id": shard["doc_id"].take(place),
+            "doc_id": documents["doc_id"][place],
             "start": doc_tokens - left,
             "length": length,
             "doc_tokens": doc_tokens,
@@ -261,7 +282,7 @@ def pack_documents(
     ``seed_id`` is the document whose query found it. Sequence ids are unique but not consecutive.
 
     Every sequence is full except one. A shard has about ``shard_bytes`` of text, which bounds a task's memory
-    but not where neighbours come from. The texts are read three times and shuffled twice.
+    but not where neighbours come from. The texts are read twice, and shuffled and tokenized once.
 
     A null or empty text is the end id alone. Rows without an id are left out, and an id is packed once.
     """
@@ -273,9 +294,6 @@ def pack_documents(
     def index_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
         return _index_shard(shard, encoder.value)
 
-    def cut_shard(shard: pa.Table, plan: pa.Table) -> pa.Table:
-        return _cut_shard(shard, plan, encoder.value)
-
     with working_space(spark) as keep:
         texts = texts_by_id(documents, id_column, text_column)
         tally = sum_over_tasks(texts.select("text"), _tally, TERM_SLOTS + 3).astype(np.int64)
@@ -287,13 +305,12 @@ def pack_documents(
         dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
         # A row is megabytes long, and Parquet would read all rows of a file at once.
         with overridden(spark, "spark.sql.files.maxRecordsPerFile", str(SHARDS_PER_FILE)):
-            schema = "shard bigint, documents binary, postings binary"
-            shards = materialize(map_groups(dealt, "shard", index_shard, schema))
+            shards = keep(map_groups(dealt, "shard", index_shard, SHARDS))
 
         listed = shards.select("shard", "documents").toArrow().sort_by("shard")
         numbered, bounds = flat_bytes(listed["documents"].combine_chunks())
         firsts = bounds[np.searchsorted(listed["shard"].to_numpy(), np.arange(n_shards + 1))] // DOCUMENT.itemsize
-        index = CorpusIndex(shards.select("shard", "postings"), firsts, statistics)
+        index = CorpusIndex(shards.select("postings"), firsts, statistics)
         parts = _Planner(index, numbered.view(DOCUMENT), capacity).plan(shard_bytes)
         plan = reduce(DataFrame.union, (keep(spark.createDataFrame(part)) for part in parts))
-    return dealt.groupBy("shard").cogroup(plan.groupBy("shard")).applyInArrow(cut_shard, PIECES)
+    return shards.drop("postings").groupBy("shard").cogroup(plan.groupBy("shard")).applyInArrow(_cut_shard, PIECES)

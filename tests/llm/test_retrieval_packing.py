@@ -8,13 +8,16 @@ from statistics import mean
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from playlog.llm.bm25 import TERM_SLOTS, CorpusStatistics, Postings, ShardIndex
+from playlog.llm.corpus_index import CorpusIndex, Segment
 from playlog.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER
 from playlog.llm.retrieval_packing import SEQUENCES_PER_SHARD, pack_documents, retrieval_order
 from playlog.llm.tokenizer import tokenizer_file
 from playlog.llm.words import LETTERS_AND_DIGITS, split_words
 from tests.llm.support import ODD_TEXTS, documents, library_ids, prose, unpacked, with_odd_ids
+from tests.support.frames import frame
 
 
 def index_of(texts: list[str]) -> ShardIndex:
@@ -98,6 +101,46 @@ def test_a_seed_gets_its_best_neighbours_from_every_shard(spark):
     assert set(found[:10]) == set(best) and found[0] == best[0] and len(sequences) == 2
 
 
+def test_a_compacted_index_is_smaller_and_finds_the_best_scores_of_a_full_scan(spark):
+    draw, n_shards, per_shard = random.Random(4), 8 * spark.sparkContext.defaultParallelism, 30
+    # The texts are made up for the test, with copies, and words that most of them share.
+    distinct = [prose(draw, draw.randint(1, 40)) + " the" * draw.randrange(3) for _ in range(n_shards * per_shard)]
+    texts = pa.array([draw.choice([text] * 6 + [distinct[0], "the", ""]) for text in distinct])
+    words = split_words(texts, LETTERS_AND_DIGITS)
+    postings = Postings.of(words.hashes(), words.per_text())
+    statistics = CorpusStatistics.of(np.bincount(postings.slots(), minlength=TERM_SLOTS), len(texts), len(words.ends))
+    weights, firsts = statistics.weights(postings, words.per_text()), np.arange(n_shards + 1) * per_shard
+    shards = [split_words(texts[first : first + per_shard], LETTERS_AND_DIGITS) for first in firsts[:-1]]
+    rows = [(Segment.of_shard(n, own.hashes(), own.per_text()).stored(),) for n, own in enumerate(shards)]
+    index = CorpusIndex(frame(spark, "postings binary", rows), firsts, spark.sparkContext.broadcast(statistics))
+
+    numbers = np.arange(len(texts))
+    unused, is_seed = numbers % 2 == 1, numbers % 20 == 0
+    compacted = index.compacted(unused | is_seed, max_postings=2 * len(weights) // n_shards)
+    assert compacted.segments.count() <= n_shards / 2
+    question = numbers[is_seed], np.ones(is_seed.sum(), bool), np.full(is_seed.sum(), 5), unused
+    for seed, hits, before in zip(question[0], compacted.neighbours(*question), index.neighbours(*question)):
+        asked = np.isin(postings.terms, postings.terms[postings.documents == seed])
+        scores = np.bincount(postings.documents, weights * asked, len(texts)) * unused
+        assert scores[hits].tolist() == pytest.approx(sorted(scores[scores > 0], reverse=True)[:5], rel=1e-6)
+        assert hits.tolist() == before.tolist()
+
+
+def test_pieces_are_cut_without_reading_the_texts_again(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    corpus = documents(spark, enumerate(["a b", "b c"]))
+    pieces = pack_documents(corpus.mapInArrow(counted, corpus.schema), tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    before = n_read.value
+    assert sorted(unpacked(piece.ids) for piece in pieces.collect()) == sorted(map(library_ids, ["a b", "b c"]))
+    assert n_read.value == before
+
+
 def test_documents_without_neighbours_share_full_sequences(spark):
     texts = [f"word{n}" if n % 3 else "" for n in range(90)]
     pieces = pack(spark, enumerate(texts), capacity=8, shard_bytes=15_000)
