@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playlog.operators.columns import pick
 from playlog.operators.graphs import both_ways, connected_components
+from playlog.operators.sizing import only_trivial_broadcasts
 from playlog.operators.skew import lookup_join
 from playlog.sources.scratch import materialize, materialize_with_total
 
@@ -101,10 +102,11 @@ def find_communities(links: DataFrame) -> DataFrame:
     edges, sweeps = graph.withColumn("weight", F.lit(1).cast("bigint")), count()
     nodes, modularity = _singletons(edges, total_weight)
     members, gain = nodes.select("node", "community"), 1.0
-    while total_weight and gain >= MIN_GAIN_PER_LEVEL:
-        for _ in range(SWEEPS_PER_LEVEL):
-            nodes = materialize(_sweep(edges, nodes, total_weight, next(sweeps)))
-        members, edges = materialize(_follow(members, nodes)), materialize(_contract(edges, nodes))
-        nodes, reached = _singletons(edges, total_weight)
-        modularity, gain = reached, reached - modularity
-    return _split_disconnected(graph, members).withColumnRenamed("component", "community")
+    with only_trivial_broadcasts(links.sparkSession):
+        while total_weight and gain >= MIN_GAIN_PER_LEVEL:
+            for _ in range(SWEEPS_PER_LEVEL):
+                nodes = materialize(_sweep(edges, nodes, total_weight, next(sweeps)))
+            members, edges = materialize(_follow(members, nodes)), materialize(_contract(edges, nodes))
+            nodes, reached = _singletons(edges, total_weight)
+            modularity, gain = reached, reached - modularity
+        return _split_disconnected(graph, members).withColumnRenamed("component", "community")

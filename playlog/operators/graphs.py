@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators.columns import pick
-from playlog.operators.sizing import fits_broadcast
+from playlog.operators.sizing import fits_broadcast, only_trivial_broadcasts
 from playlog.operators.skew import hot_keys, lookup_join
 from playlog.sources.scratch import materialize, materialize_with_total
 
@@ -68,10 +68,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = pick(links, high=F.greatest("src", "dst"), low=F.least("src", "dst"))
     edges, n_moved = materialize_with_total(edges.where(F.col("high") != F.col("low")).distinct())
-    while n_moved:
-        edges, n_large = materialize_with_total(_large_star(edges), F.col("moved").cast("int"))
-        edges, n_small = materialize_with_total(_small_star(edges), F.col("moved").cast("int"))
-        n_moved = n_large + n_small
+    with only_trivial_broadcasts(links.sparkSession):
+        while n_moved:
+            edges, n_large = materialize_with_total(_large_star(edges), F.col("moved").cast("int"))
+            edges, n_small = materialize_with_total(_small_star(edges), F.col("moved").cast("int"))
+            n_moved = n_large + n_small
     return pick(edges, node="high", component="low")
 
 

@@ -1,6 +1,11 @@
 """Choices that depend on how large Spark estimates a DataFrame to be."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playlog.session import overridden
 
 # Spark gives a task at least this much of the files, so a scan of less per core leaves some cores idle.
 BUSY_BYTES_PER_CORE = 4 * 2**20
@@ -12,10 +17,28 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's limit for the broadcast side of a join."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+@contextmanager
+def only_trivial_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Make the joins that run in the block shuffle, unless one of their sides is trivially small.
+
+    A broadcast table passes whole through the calling process. The session's limit suits a single join, but
+    a loop would pay it again in every iteration.
+    """
+    limit = str(min(_broadcast_limit(spark), TRIVIAL_BYTES))
+    with (
+        overridden(spark, "spark.sql.autoBroadcastJoinThreshold", limit),
+        overridden(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", limit),
+    ):
+        yield
 
 
 def on_all_cores(documents: DataFrame, id_column: str) -> DataFrame:

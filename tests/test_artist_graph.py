@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playlog.operators.communities import find_communities
 from playlog.operators.graphs import connected_components
@@ -13,7 +14,7 @@ from playlog.queries import artist_graph as queries
 from playlog.queries.shared_sql import LATEST_FOUND
 from playlog.reports import artist_graph
 from tests.support.builders import NOW, answer, artist, found, play, unknown
-from tests.support.frames import frame, ordered, table, values
+from tests.support.frames import frame, ordered, plan_of, table, values
 from tests.support.sql import connect
 
 
@@ -143,6 +144,33 @@ def test_two_hubs_with_all_the_links_keep_their_own_communities(spark):
     assert values(communities.groupBy("community").count()) == [(0, 24_999), (1, 24_999)]
 
 
+@pytest.fixture
+def couples(spark):
+    """Separate pairs, so many that a table of their nodes is a few megabytes, which Spark would broadcast."""
+    return spark.range(10_000).selectExpr("sha2(concat('a', id), 512) AS src", "sha2(concat('b', id), 512) AS dst")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+@pytest.mark.parametrize("group", [find_communities, connected_components])
+def test_grouping_broadcasts_no_table_of_all_nodes(spark, couples, written_plans, group):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    assert values(group(couples)) == sorted((max(pair), min(pair)) for pair in values(couples))
+    assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(0).sample(range(300), 300)
     links = frame(spark, "src int, dst int", [*zip(nodes, nodes[1:]), (1000, 1001), (2000, 2000)])
