@@ -124,7 +124,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
         return rows.join(inflows, "node", "left").withColumn("score", score).drop("inflow")
 
     inflows, total_inflow = degrees.select("node", F.lit(0.0).alias("inflow")).limit(0), 0.0
-    with _shuffled_once(outgoing, "node") as outgoing:
+    with only_trivial_broadcasts(links.sparkSession), _shuffled_once(outgoing, "node") as outgoing:
         for _ in range(iterations):
             arrivals = scored(outgoing, inflows, total_inflow).groupBy(F.col("dst").alias("node"))
             flows = arrivals.agg(F.sum(F.col("score") * F.col("weight")).alias("inflow"))

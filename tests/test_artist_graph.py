@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from playlog.operators.communities import find_communities
-from playlog.operators.graphs import connected_components
+from playlog.operators.graphs import connected_components, page_rank
 from playlog.operators.skew import hot_keys
 from playlog.queries import artist_graph as queries
 from playlog.queries.shared_sql import LATEST_FOUND
 from playlog.reports import artist_graph
+from playlog.sources.scratch import materialize
 from tests.support.builders import NOW, answer, artist, found, play, unknown
 from tests.support.frames import frame, ordered, plan_of, table, values
 from tests.support.sql import connect
@@ -146,8 +147,9 @@ def test_two_hubs_with_all_the_links_keep_their_own_communities(spark):
 
 @pytest.fixture
 def couples(spark):
-    """Separate pairs, so many that a table of their nodes is a few megabytes, which Spark would broadcast."""
-    return spark.range(10_000).selectExpr("sha2(concat('a', id), 512) AS src", "sha2(concat('b', id), 512) AS dst")
+    """A few megabytes of separate pairs, which Spark would broadcast. They are written, to have a true size."""
+    names = "sha2(concat('a', id), 512) AS src", "sha2(concat('b', id), 512) AS dst"
+    return materialize(spark.range(10_000).selectExpr(*names))
 
 
 @pytest.fixture
@@ -171,6 +173,12 @@ def test_grouping_broadcasts_no_table_of_all_nodes(spark, couples, written_plans
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
 
 
+def test_ranking_broadcasts_no_table_of_all_scores(couples, written_plans):
+    ranks = page_rank(couples.selectExpr("src AS node"), couples, iterations=3)
+    assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
+    assert sum(values(ranks, "score")) == pytest.approx(1)
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(0).sample(range(300), 300)
     links = frame(spark, "src int, dst int", [*zip(nodes, nodes[1:]), (1000, 1001), (2000, 2000)])
