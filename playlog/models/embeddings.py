@@ -1,7 +1,7 @@
 """A vector for every track, such that tracks heard in the same company lie close together."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators.columns import compute_once, pick
@@ -9,7 +9,7 @@ from playlog.operators.plays import with_track
 from playlog.operators.ranking import rank_all
 from playlog.operators.sessions import consecutive
 from playlog.operators.skew import lookup_join
-from playlog.sources.scratch import materialize, materialize_with_total
+from playlog.sources.scratch import materialize, materialize_with
 
 CONFIDENCE = 20.0
 REGULARIZATION = 0.05
@@ -45,6 +45,18 @@ def _contexts(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
+def _beside_its_artist(context: Column, n_tracks: int, blocks: int) -> Column:
+    """Another id for each context, such that an artist and the artist's tracks mostly share a block.
+
+    A block is the ids with one remainder, and in every iteration a track's vector is sent to each block that
+    holds one of its contexts. An artist's ids are consecutive, so each range of ids gets one remainder. The
+    ids of contexts have no effect on the tracks' vectors, whereas those of tracks choose their random start.
+    """
+    per_block = n_tracks // blocks + 1
+    block, place = F.floor(F.abs(context) / per_block), F.abs(context) % per_block
+    return (F.when(context < 0, -1 - place).otherwise(place) * blocks + block).cast("int")
+
+
 def track_embeddings(plays: DataFrame, dimensions: int = 32, seed: int = 0) -> DataFrame:
     """Each track's ``n_plays`` and a unit ``vector``; the dot product of two says how well they go together.
 
@@ -53,8 +65,8 @@ def track_embeddings(plays: DataFrame, dimensions: int = 32, seed: int = 0) -> D
     """
     plays = with_track(plays)
     tracks = _numbered_tracks(plays)
-    contexts, n_ties = materialize_with_total(_contexts(plays, tracks))
-    if not n_ties:
+    contexts, found = materialize_with(_contexts(plays, tracks), n_tracks=F.max("id"))
+    if not found["n_tracks"]:
         return tracks.select(*_TRACK, "n_plays", F.array().cast("array<float>").alias("vector"))
     blocks = plays.sparkSession.sparkContext.defaultParallelism
     model = ALS(
@@ -69,7 +81,7 @@ def track_embeddings(plays: DataFrame, dimensions: int = 32, seed: int = 0) -> D
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(contexts)
+    ).fit(contexts.withColumn("context", _beside_its_artist(F.col("context"), found["n_tracks"], blocks)))
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value))
     unit = F.transform("features", lambda value: (value / F.col("length")).cast("float"))
     vectors = compute_once(model.userFactors, length=F.greatest(length, F.lit(1e-30)))

@@ -189,3 +189,23 @@ def test_every_named_track_gets_a_unit_vector(spark):
     a, b, c, _, e = (np.array(row[3]) for row in rows)
     assert (a @ a, e @ e) == pytest.approx((1, 1), abs=1e-5)
     assert a @ b > a @ c + 0.5
+
+
+def test_a_track_heard_among_its_artists_tracks_is_sent_to_two_blocks_at_most(spark, monkeypatch):
+    start, blocks = at("2024-03-01"), spark.sparkContext.defaultParallelism
+    plays = [
+        play(f"Song {step}", start + timedelta(minutes=step), f"Artist {number}", f"user {number}")
+        for number in range(2 * blocks)
+        for step in range(6)
+    ]
+    ties, fit = [], embeddings.ALS.fit
+
+    def recorded(estimator, contexts):
+        ties.extend(values(contexts, "id", "context"))
+        return fit(estimator, contexts)
+
+    monkeypatch.setattr(embeddings.ALS, "fit", recorded)
+    assert embeddings.track_embeddings(table(spark, "plays", plays)).count() == len(plays)
+    assert len({context for _, context in ties}) == len(plays) + 2 * blocks
+    visits = {(track, context % blocks) for track, context in ties}
+    assert np.bincount([track for track, _ in visits]).max() <= 2
