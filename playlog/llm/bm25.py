@@ -60,8 +60,12 @@ class CorpusStatistics(NamedTuple):
     def weights(self, postings: Postings, lengths: np.ndarray) -> np.ndarray:
         """What each posting adds to its document's score, for documents of these lengths."""
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / self.mean_length)
-        saturated = postings.counts * (SATURATION + 1) / (postings.counts + damping[postings.documents])
-        return self.idf[postings.slots()] * saturated
+        weights, divisors = postings.counts.astype(np.float64), damping.take(postings.documents)
+        divisors += weights
+        weights *= SATURATION + 1
+        weights /= divisors
+        weights *= self.idf.take(postings.slots())
+        return weights
 
 
 class ShardIndex:

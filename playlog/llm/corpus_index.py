@@ -17,8 +17,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from playlog.llm.arrays import as_binaries, flat_bytes, offsets_of, owners, places_in_runs, ranges, run_offsets, salted
-from playlog.llm.bm25 import DOCUMENT_BITS, LEADING_TERMS, MAX_DOCUMENTS, CorpusStatistics, Postings, ShardIndex
-from playlog.llm.tasks import Batches, map_batches, map_groups
+from playlog.llm.bm25 import (
+    DOCUMENT_BITS,
+    LEADING_TERMS,
+    MAX_DOCUMENTS,
+    TERM_SLOTS,
+    CorpusStatistics,
+    Postings,
+    ShardIndex,
+)
+from playlog.llm.tasks import Batches, map_batches, map_groups, sum_over_tasks
 from playlog.session import overridden
 from playlog.sources.scratch import materialize
 
@@ -26,12 +34,15 @@ TIE_BITS = 20
 QUERY_SHIFT = 31 + TIE_BITS
 MAX_QUERIES = 2 ** (64 - QUERY_SHIFT)
 QUERIES_PER_MERGE = 256
-POSTINGS_AT_ONCE = 2**16
+# Queries are scored in blocks whose scores stay in the processor's cache.
+SCORES_AT_ONCE = 2**16
 SEGMENT_POSTINGS = 2**21
 # The weights of a term that is in more than this share of a segment's documents are kept as a full row.
 COMMON_SHARE = 1 / 8
 # Scores are ranked in single precision, so a sum just below a floor may still round up to it.
 ROUNDING = 1e-6
+# The floor of a query that has not found all of its hits yet: any shared term reaches it.
+NO_FLOOR = float(np.finfo(np.float32).tiny)
 HIT = np.dtype([("rank", np.uint64), ("document", np.int64)])
 
 
@@ -72,16 +83,22 @@ def _numbers(addresses: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return firsts[addresses >> DOCUMENT_BITS] + addresses % MAX_DOCUMENTS
 
 
+def _stored_arrays(content: pa.BinaryScalar) -> Iterator[np.ndarray]:
+    """The arrays that `Segment.stored` wrote, each read when it is asked for."""
+    stream = pa.BufferReader(content.as_buffer())
+    while stream.tell() < stream.size():
+        yield np.load(stream)
+
+
 def _segments(batches: Batches, firsts: np.ndarray, wanted: np.ndarray) -> Iterator[Segment]:
     """The stored segments, with only the documents whose bits are set in ``wanted``."""
     for batch in batches:
         for content in batch["postings"]:
-            stream = io.BytesIO(content.as_py())
-            addresses = np.load(stream)
+            addresses = next(arrays := _stored_arrays(content))
             numbers = _numbers(addresses, firsts)
             is_wanted = (wanted[numbers >> 3] >> (7 - (numbers & 7)) & 1).astype(bool)
             if is_wanted.any():
-                terms, sizes, documents, counts, lengths = (np.load(stream) for _ in range(5))
+                terms, sizes, documents, counts, lengths = arrays
                 kept, places = np.flatnonzero(is_wanted[documents]), (np.cumsum(is_wanted) - 1).astype(np.uint16)
                 terms = np.repeat(terms, np.diff(np.searchsorted(kept, offsets_of(sizes))))
                 postings = Postings(terms, places[documents.take(kept)], counts.take(kept))
@@ -110,15 +127,33 @@ def _ranked(queries: np.ndarray, documents: np.ndarray, scores: np.ndarray) -> n
     return hits
 
 
-def _reaching(sums: np.ndarray, least: float, table: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the sums that reach a bound, and their scores once these rows of weights are added."""
-    places = (sums >= least).nonzero()[0]
-    scores = sums.take(places)
-    if len(rows) and len(places) > COMMON_SHARE * len(sums):
-        scores = scores + sum(table[row] for row in rows.tolist()).take(places)
-    elif len(rows) and len(places):
-        scores = scores + table[rows[:, None], places].sum(axis=0)
-    return places, scores.astype(np.float32)
+def _true_places(mask: np.ndarray) -> np.ndarray:
+    """The places of the few true values of a mask whose size is a multiple of eight, sought eight at a time."""
+    words = mask.ravel().view(np.uint64)
+    occupied = (words != 0).nonzero()[0]
+    within = words[occupied].view(bool).nonzero()[0]
+    return occupied[within >> 3] << 3 | within & 7
+
+
+def _first_floor(scores: np.ndarray, depth: int) -> float:
+    """A score that ``depth`` documents reach, since the best documents of that many groups do."""
+    n_groups = 4 * depth
+    if len(scores) < n_groups:
+        return NO_FLOOR
+    tops = scores[: len(scores) - len(scores) % n_groups].reshape(-1, n_groups).max(axis=0)
+    tops.partition(-depth)
+    return max(NO_FLOOR, tops[-depth])
+
+
+def _contenders(query: int, documents: np.ndarray, scores: np.ndarray, depth: int) -> np.ndarray:
+    """The places of at most about twice ``depth`` of a query's hits, among which are its best."""
+    passing = np.arange(len(scores))
+    if len(passing) > 2 * depth:
+        passing = (scores >= np.partition(scores, -depth)[-depth]).nonzero()[0]
+    if len(passing) > 2 * depth:
+        tied = _ranked(np.full(len(passing), query), documents[passing], scores[passing])["rank"]
+        passing = passing[tied <= np.partition(tied, depth - 1)[depth - 1]]
+    return passing
 
 
 class _Queries(NamedTuple):
@@ -129,26 +164,35 @@ class _Queries(NamedTuple):
     offsets: np.ndarray
     depths: np.ndarray
 
-    def _sums(self, segment: Segment, weights: np.ndarray, lists: np.ndarray, own: np.ndarray) -> Iterator[np.ndarray]:
-        """Each query's summed weights by document. ``own`` is the list of each of the terms, or -1 to skip it."""
-        columns = as_binaries(segment.postings.documents, lists), as_binaries(weights, lists)
-        offsets, own = offsets_of(own >= 0)[self.offsets], own[own >= 0]
-        bounds, width = offsets_of(np.diff(lists)[own])[offsets], len(segment.lengths)
-        for first, last in pairwise(run_offsets(bounds[:-1] // POSTINGS_AT_ONCE).tolist()):
-            # Arrow copies a list at a time, where NumPy would need the position of every posting.
-            documents, found = (flat_bytes(column.take(own[offsets[first] : offsets[last]]))[0] for column in columns)
-            documents, found = documents.view(np.uint16).astype(np.intp), found.view(np.float64)
-            for start, end in pairwise((bounds[first : last + 1] - bounds[first]).tolist()):
-                sums = np.zeros(width)
-                np.add.at(sums, documents[start:end], found[start:end])
-                yield sums
+    def _sums(
+        self, postings: Postings, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The first query of each block, and the block's summed weights by query and document.
+
+        Each term of the vocabulary has so many postings from its start on.
+        """
+        n_rows, n_queries = max(SCORES_AT_ONCE // width, 1), len(self.depths)
+        asked = np.flatnonzero((sizes > 0).take(self.terms))
+        terms, offsets = self.terms.take(asked), np.searchsorted(asked, self.offsets)
+        sizes = sizes.take(terms)
+        before = offsets_of(sizes)
+        shifts, totals = starts.take(terms) - before[:-1], np.diff(before[offsets])
+        row_starts = np.arange(0, n_rows * width, width).astype(np.min_scalar_type(n_rows * width - 1))
+        for first, last in pairwise([*range(0, n_queries, n_rows), n_queries]):
+            start, end = offsets[first], offsets[last]
+            found = shifts[start:end].repeat(sizes[start:end])
+            found += np.arange(before[start], before[end])
+            cells = postings.documents.take(found) + row_starts[: last - first].repeat(totals[first:last])
+            sums = np.zeros((last - first, width))
+            np.add.at(sums.ravel(), cells.astype(np.intp), weights.take(found))
+            yield first, sums
 
     def hits(self, numbers: np.ndarray, segment: Segment, weights: np.ndarray, floors: np.ndarray) -> np.ndarray:
         """A segment's hits, but for those that better ones, or their query's floor, rule out.
 
-        Common terms have most of the postings and little of the weight. They are looked up only for the
-        documents that they could lift to the floor, which loses no hit (Turtle and Flood, "Query Evaluation:
-        Strategies and Optimizations", 1995).
+        Common terms have most of the postings. Where they have little of a query's weight, they are looked up only
+        for the documents that they could lift to the floor, which loses no hit (Turtle and Flood, "Query
+        Evaluation: Strategies and Optimizations", 1995).
         """
         postings = segment.postings
         if not len(postings.terms):
@@ -156,34 +200,45 @@ class _Queries(NamedTuple):
         lists = run_offsets(postings.terms)
         known = postings.terms[lists[:-1]]
         nearest = np.minimum(np.searchsorted(known, self.vocabulary), len(known) - 1)
-        own = np.where(known[nearest] == self.vocabulary, nearest, -1)[self.terms]
-
-        is_long = np.diff(lists) > COMMON_SHARE * len(numbers)
-        is_common = is_long[own] & (own >= 0)
-        common, rows = np.unique(own[is_common], return_inverse=True)
-        sizes, table = np.diff(lists)[common], np.zeros((len(common), len(numbers)))
-        found = ranges(lists[common], sizes)
-        table[owners(sizes), postings.documents.take(found)] = weights.take(found)
-        spans = offsets_of(is_common)[self.offsets]
+        starts, sizes = lists[nearest], np.diff(lists)[nearest] * (known[nearest] == self.vocabulary)
+
+        is_common, width = sizes > COMMON_SHARE * len(numbers), len(numbers) + -len(numbers) % 8
+        table = np.zeros((is_common.sum(), width))
+        for row, start, size in zip(table, starts[is_common].tolist(), sizes[is_common].tolist()):
+            row.put(postings.documents[start : start + size], weights[start : start + size])
+        asked = np.flatnonzero(is_common.take(self.terms))
+        rows, spans = (np.cumsum(is_common) - 1)[self.terms[asked]], np.searchsorted(asked, self.offsets)
         ceilings = np.bincount(owners(np.diff(spans)), table.max(axis=1)[rows], len(floors))
-        needed = (floors.astype(np.float64) * (1 - ROUNDING) - ceilings).tolist()
-
-        all_sums, kept = self._sums(segment, weights, lists, np.where(is_common, -1, own)), []
-        for query, (sums, depth, span) in enumerate(zip(all_sums, self.depths.tolist(), pairwise(spans.tolist()))):
-            places, scores = _reaching(sums, needed[query], table, rows[slice(*span)])
-            if len(places) > depth:
-                passing = (scores >= floors[query]).nonzero()[0]
-                if len(passing) > depth:
-                    passing = (scores >= np.partition(scores.take(passing), -depth)[-depth]).nonzero()[0]
-                if len(passing) > 2 * depth:
-                    tied = _ranked(np.full(len(passing), query), numbers[places[passing]], scores[passing])["rank"]
-                    passing = passing[tied <= np.partition(tied, depth - 1)[depth - 1]]
-                places, scores = places.take(passing), scores.take(passing)
-            kept.append((places, scores))
-        queries = owners(np.array([len(places) for places, _ in kept]))
-        places, scores = map(np.concatenate, zip(*kept))
-        passing = scores >= floors[queries]
-        return _ranked(queries[passing], numbers[places[passing]], scores[passing])
+        is_deferred, lacks_floor = 2 * ceilings < floors, floors == NO_FLOOR
+        n_deferred = np.diff(spans) * is_deferred
+        needed = floors.astype(np.float64) * (1 - ROUNDING) - ceilings * is_deferred
+
+        full_rows, bounds, kept = [table[row] for row in rows.tolist()], spans.tolist(), []
+        for first, sums in self._sums(postings, weights, starts, sizes * ~is_common, width):
+            block = slice(first, first + len(sums))
+            for query, own in enumerate(sums, first):
+                if not is_deferred[query]:
+                    for row in full_rows[bounds[query] : bounds[query + 1]]:
+                        own += row
+                if lacks_floor[query]:
+                    needed[query] = _first_floor(own, self.depths[query]) * (1 - ROUNDING)
+            cells = _true_places(sums >= needed[block, None])
+            (queries, places), scores = np.divmod(cells + first * width, width), sums.take(cells)
+            if (counts := n_deferred[queries]).any():
+                owner = owners(counts)
+                np.add.at(scores, owner, table.take(rows[ranges(spans[queries], counts)] * width + places[owner]))
+            scores = scores.astype(np.float32)
+            passing = (scores >= floors[queries]).nonzero()[0]
+            if len(passing) > 2 * self.depths[block].sum():
+                by_query = np.split(passing, queries[passing].searchsorted(range(first + 1, block.stop)))
+                passing = np.concatenate(
+                    [
+                        own[_contenders(query, numbers[places[own]], scores[own], self.depths[query])]
+                        for query, own in enumerate(by_query, first)
+                    ]
+                )
+            kept.append((queries[passing], numbers[places[passing]], scores[passing]))
+        return _ranked(*map(np.concatenate, zip(*kept)))
 
 
 def _queries_of(hits: np.ndarray) -> np.ndarray:
@@ -198,7 +253,7 @@ def _best(hits: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         hits = hits.take(np.argsort(runs * (hits["document"].max() + 1) + hits["document"], kind="stable"))
     counts = np.bincount(_queries_of(hits), minlength=len(depths))
     starts, is_full = offsets_of(counts)[:-1], counts >= depths
-    floors = np.full(len(depths), np.finfo(np.float32).tiny)
+    floors = np.full(len(depths), NO_FLOOR, np.float32)
     lowest = ~hits["rank"][(starts + depths - 1)[is_full]] >> TIE_BITS & (2**31 - 1)
     floors[is_full] = lowest.astype(np.uint32).view(np.float32)
     return hits.take(ranges(starts, np.minimum(counts, depths))), floors
@@ -211,6 +266,32 @@ def _in_one_row(owner: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: [column.tobytes()] for name, column in columns.items()})
 
 
+@contextmanager
+def _scan(segments: DataFrame) -> Iterator[DataFrame]:
+    """The segments, one at a time. With one task per core, the hits to merge do not grow with the corpus."""
+    spark = segments.sparkSession
+    with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        yield segments.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def _tally(batches: Batches) -> np.ndarray:
+    """Stored segments' documents per term slot, then their documents and their words."""
+    tally = np.zeros(TERM_SLOTS + 2, np.int64)
+    for batch in batches:
+        for content in batch["postings"]:
+            _, terms, sizes, _, _, lengths = _stored_arrays(content)
+            np.add.at(tally, terms & (TERM_SLOTS - 1), sizes.astype(np.int64))
+            tally[TERM_SLOTS:] += len(lengths), lengths.sum()
+    return tally
+
+
+def statistics_of(segments: DataFrame) -> CorpusStatistics:
+    """The statistics of the corpus whose stored segments are these ``postings``."""
+    with _scan(segments) as scanned:
+        tally = sum_over_tasks(scanned, _tally, TERM_SLOTS + 2).astype(np.int64)
+    return CorpusStatistics.of(tally[:TERM_SLOTS], *tally[TERM_SLOTS:].tolist())
+
+
 class CorpusIndex(NamedTuple):
     """Stored segments as ``postings``, the numbers at which the shards start, and the statistics."""
 
@@ -218,20 +299,13 @@ class CorpusIndex(NamedTuple):
     firsts: np.ndarray
     statistics: Broadcast
 
-    @contextmanager
-    def _scan(self) -> Iterator[DataFrame]:
-        """The segments, one at a time. With one task per core, the hits to merge do not grow with the corpus."""
-        spark = self.segments.sparkSession
-        with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
-            yield self.segments.coalesce(spark.sparkContext.defaultParallelism)
-
     def _gather(
         self, question: tuple, answers: Callable[[DataFrame, Broadcast], DataFrame], **kinds: np.dtype
     ) -> list[np.ndarray]:
         """The owners in ascending order, and the named columns, of answers that `_in_one_row` made."""
         shared = self.segments.sparkSession.sparkContext.broadcast(question)
         kinds = {"owner": np.int64, "size": np.int64, **kinds}
-        with self._scan() as segments:
+        with _scan(self.segments) as segments:
             found = answers(segments, shared).select(*kinds).toArrow()
         shared.destroy()
         owner, sizes, *columns = (flat_bytes(found[name].combine_chunks())[0].view(kinds[name]) for name in kinds)
@@ -271,7 +345,7 @@ class CorpusIndex(NamedTuple):
             for segment in _merged(_segments(batches, firsts, bits), max_postings):
                 yield pa.record_batch({"postings": [segment.stored()]})
 
-        with self._scan() as segments, overridden(spark, "spark.sql.files.maxRecordsPerFile", "1"):
+        with _scan(self.segments) as segments, overridden(spark, "spark.sql.files.maxRecordsPerFile", "1"):
             return self._replace(segments=materialize(map_batches(segments, compact, "postings binary")))
 
     def subset(self, documents: np.ndarray) -> ShardIndex:

@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlog.llm.arrays import as_binaries, flat_bytes, offsets_of
+from playlog.llm.arrays import as_binaries, flat_bytes, offsets_of, string_hashes
 
 TOKEN_ID = np.dtype("<u4")
 MEMO_BYTES = 64 * 2**20
 WORDS_PER_CALL = 2048
+MARK_BITS = 21
 
 
 def packed_ids(rows: Sequence[Sequence[int]]) -> pa.Array:
@@ -33,21 +34,27 @@ class Memo:
     def __init__(self, max_bytes: int = MEMO_BYTES):
         self._max_bytes = max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._marks = np.zeros(0, np.uint32)
 
     def look_up(self, words: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
         """The packed ids of distinct words. The slow encoder gets only those that are not remembered."""
-        asked = pc.index_in(self._words, value_set=words)
+        # A few bits of its hash rule out almost every remembered word that is not asked for.
+        marks, is_marked = (string_hashes(words) >> (64 - MARK_BITS)).astype(np.uint32), np.zeros(2**MARK_BITS, bool)
+        is_marked[marks] = True
+        likely = np.flatnonzero(is_marked.take(self._marks))
+        asked = pc.index_in(self._words.take(likely), value_set=words)
         slots = np.full(len(words), -1)
-        slots[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
-        new = words.filter(slots < 0)
+        slots[asked.drop_null().to_numpy()] = likely[np.flatnonzero(asked.is_valid())]
+        new, new_marks = words.filter(slots < 0), marks[slots < 0]
         slots[slots < 0] = len(self._words) + np.arange(len(new))
 
-        calls = (new.slice(start, WORDS_PER_CALL).to_pylist() for start in range(0, len(new), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *(packed_ids(encode(call)) for call in calls)])
+        calls = (np.asarray(new.slice(start, WORDS_PER_CALL)) for start in range(0, len(new), WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *(packed_ids(encode(call.tolist())) for call in calls)])
         self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        self._marks = np.concatenate([self._marks, new_marks])
         found = ids.take(slots)
         if self._words.nbytes + ids.nbytes > self._max_bytes:
-            self._words, self._ids = words, found
+            self._words, self._ids, self._marks = words, found, marks
         # The arrays only grow, so Arrow would keep the space of the old ones without ever using it again.
         pa.default_memory_pool().release_unused()
         return found

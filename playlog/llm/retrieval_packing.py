@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.arrays import as_binaries, flat_bytes, offsets_of
-from playlog.llm.bm25 import MAX_DOCUMENTS, TERM_SLOTS, CorpusStatistics, Postings, ShardIndex
+from playlog.llm.bm25 import MAX_DOCUMENTS, ShardIndex
 from playlog.llm.corpus import texts_by_id, working_space
-from playlog.llm.corpus_index import MAX_QUERIES, CorpusIndex, Segment
+from playlog.llm.corpus_index import MAX_QUERIES, CorpusIndex, Segment, statistics_of
 from playlog.llm.memo import TOKEN_ID
-from playlog.llm.tasks import CHUNK_BYTES, ROW_BYTES, Batches, chunks, map_groups, sum_over_tasks
+from playlog.llm.tasks import CHUNK_BYTES, ROW_BYTES, chunks, map_groups
 from playlog.llm.tokenizer import DocumentEncoder, shared_encoder
 from playlog.llm.words import LETTERS_AND_DIGITS, split_words
 from playlog.session import overridden
@@ -58,17 +58,6 @@ def _sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
 
 
-def _tally(batches: Batches) -> np.ndarray:
-    """A partition's documents per term slot, then its documents, its words and its bytes."""
-    tally = np.zeros(TERM_SLOTS + 3, np.int64)
-    frequencies, totals = np.split(tally, [TERM_SLOTS])
-    for chunk in chunks(batches):
-        hashes, lengths = _terms(chunk["text"])
-        np.add.at(frequencies, Postings.of(hashes, lengths).slots(), 1)
-        totals += len(chunk), len(hashes), _sizes(chunk["text"]).sum()
-    return tally
-
-
 def _encoded(shard: pa.RecordBatch, encoder: DocumentEncoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Flat ids and their numbers by document. Encoding needs many times the text's memory, so it goes in chunks."""
     pa.default_memory_pool().release_unused()
@@ -296,11 +285,9 @@ def pack_documents(
 
     with working_space(spark) as keep:
         texts = texts_by_id(documents, id_column, text_column)
-        tally = sum_over_tasks(texts.select("text"), _tally, TERM_SLOTS + 3).astype(np.int64)
-        n_documents, n_words, n_bytes = tally[TERM_SLOTS:].tolist()
-        if not n_documents:
+        n_bytes = texts.select(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0]
+        if not n_bytes:
             return spark.createDataFrame([], PIECES)
-        statistics = spark.sparkContext.broadcast(CorpusStatistics.of(tally[:TERM_SLOTS], n_documents, n_words))
         n_shards = math.ceil(n_bytes / shard_bytes)
         dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
         # A row is megabytes long, and Parquet would read all rows of a file at once.
@@ -310,7 +297,8 @@ def pack_documents(
         listed = shards.select("shard", "documents").toArrow().sort_by("shard")
         numbered, bounds = flat_bytes(listed["documents"].combine_chunks())
         firsts = bounds[np.searchsorted(listed["shard"].to_numpy(), np.arange(n_shards + 1))] // DOCUMENT.itemsize
-        index = CorpusIndex(shards.select("postings"), firsts, statistics)
+        segments = shards.select("postings")
+        index = CorpusIndex(segments, firsts, spark.sparkContext.broadcast(statistics_of(segments)))
         parts = _Planner(index, numbered.view(DOCUMENT), capacity).plan(shard_bytes)
         plan = reduce(DataFrame.union, (keep(spark.createDataFrame(part)) for part in parts))
     return shards.drop("postings").groupBy("shard").cogroup(plan.groupBy("shard")).applyInArrow(_cut_shard, PIECES)

@@ -1,5 +1,6 @@
 """Token ids by a tokenizer file of the ``tokenizers`` library."""
 
+import json
 import os
 from functools import cached_property, partial
 from pathlib import Path
@@ -11,8 +12,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from playlog.llm.arrays import flat_bytes
+from playlog.llm.arrays import as_binaries, flat_bytes
 from playlog.llm.memo import TOKEN_ID, Memo, ids_by_word, packed_ids
+from playlog.llm.pre_tokens import are_plain, can_be_cut, cut_words, spelled
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -30,6 +32,7 @@ class DocumentEncoder:
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. For such a tokenizer only
     words not seen before go through the library, which is several times faster; any other gets whole texts.
+    Where its rules for cutting words are known, "Word", "word," and "(word)" share the work for their letters.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -52,6 +55,10 @@ class DocumentEncoder:
         by_word = [token_id for ids in self._encode_words(PROBE.split()) for token_id in ids]
         return Memo() if [by_word] == self._encode_texts([PROBE]) else None
 
+    @cached_property
+    def _cuts_words(self) -> bool:
+        return can_be_cut(json.loads(self._definition))
+
     @property
     def n_ids(self) -> int:
         """One more than the largest id that can occur."""
@@ -70,11 +77,26 @@ class DocumentEncoder:
             for word, plain in zip(words, is_plain)
         ]
 
+    def _encode_parts(self, parts: list[str]) -> list[list[int]]:
+        """The parts of plain words need only the model."""
+        is_plain = np.asarray(are_plain(pa.array(parts, pa.string()))).tolist()
+        others = iter(self._encode_texts([part for part, plain in zip(parts, is_plain) if not plain]))
+        tokenize = self._tokenizer.model.tokenize
+        return [
+            [token.id for token in tokenize(part)] if plain else next(others)
+            for part, plain in zip(spelled(parts), is_plain)
+        ]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words."""
+        if not self._cuts_words:
+            return self._memo.look_up(words, self._encode_words)
+        return as_binaries(*ids_by_word(cut_words(words), partial(self._memo.look_up, encode=self._encode_parts)))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and offsets of texts without nulls."""
         if self._memo:
-            look_up = partial(self._memo.look_up, encode=self._encode_words)
-            ids, offsets = ids_by_word(pc.ascii_split_whitespace(texts), look_up)
+            ids, offsets = ids_by_word(pc.ascii_split_whitespace(texts), self._look_up)
         else:
             rows = [packed_ids(self._encode_texts([text])) for text in texts.to_pylist()]
             data, offsets = flat_bytes(pa.chunked_array(rows, pa.binary()).combine_chunks())

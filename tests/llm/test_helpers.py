@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playlog.llm import arrays, words
 from playlog.llm.corpus import in_blocks, one_row_per_id, texts_by_id, working_space
 from playlog.llm.memo import Memo
+from playlog.llm.pre_tokens import are_plain
 from playlog.llm.tasks import sum_over_tasks
 from playlog.llm.tokenizer import DocumentEncoder, tokenizer_file
 from playlog.sources import files
@@ -76,6 +77,28 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(named_encoder, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [library_ids(t, name) for t in texts]
 
 
+def test_case_and_signs_do_not_make_a_word_new():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = DocumentEncoder(file.read(), end_id=2)
+    text = "café Café CAFÉ café, (café) Café, ,café café7 77café"
+    assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(text)
+    assert sorted(encoder._memo._words.to_pylist()) == ["(", ")", ",", "7", "café"]
+
+
+def test_every_plain_character_gets_the_ids_of_the_library(named_encoder):
+    (name, encoder), characters = named_encoder, pa.array(map(chr, range(0xD800)))
+    texts = [f"{sign} A{sign}{sign}b1{sign}.{sign}" for sign in characters.filter(are_plain(characters)).to_pylist()]
+    texts += ["It'S <|ENDOFTEXT|> a<|endoftext|>B", "", " "]
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [library_ids(t, name) for t in texts]
+
+
+@pytest.mark.parametrize("texts", [[""], [" ", "\n"], ["'"]])
+def test_texts_without_a_plain_word_are_encoded(named_encoder, texts):
+    name, encoder = named_encoder
+    assert encoder.encode(pa.array(texts))[0].tolist() == [n for text in texts for n in library_ids(text, name)]
+
+
 def test_rows_are_shuffled_only_if_an_id_repeats(spark):
     rows = frame(spark, "id int, text string, extra map<string, int>", [(1, "a", None), (None, "b", None)])
     assert "Exchange" not in plan_of(one_row_per_id(rows, "id", F.col("text")))

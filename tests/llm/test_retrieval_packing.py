@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from playlog.llm import corpus_index
+from playlog.llm.arrays import offsets_of
 from playlog.llm.bm25 import TERM_SLOTS, CorpusStatistics, Postings, ShardIndex
 from playlog.llm.corpus_index import CorpusIndex, Segment
 from playlog.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER
@@ -126,6 +128,43 @@ def test_a_compacted_index_is_smaller_and_finds_the_best_scores_of_a_full_scan(s
         assert hits.tolist() == before.tolist()
 
 
+def test_the_statistics_of_stored_segments_are_those_of_the_texts(spark):
+    draw = random.Random(5)
+    texts = pa.array([*(prose(draw, draw.randint(1, 40)) for _ in range(80)), *[""] * 20])
+    whole, *shards = (split_words(own, LETTERS_AND_DIGITS) for own in (texts, texts[:30], texts[30:80], texts[80:]))
+    rows = [(Segment.of_shard(n, own.hashes(), own.per_text()).stored(),) for n, own in enumerate(shards)]
+    frequencies = np.bincount(Postings.of(whole.hashes(), whole.per_text()).slots(), minlength=TERM_SLOTS)
+    expected = CorpusStatistics.of(frequencies, len(texts), len(whole.ends))
+    assert all(map(np.array_equal, corpus_index.statistics_of(frame(spark, "postings binary", rows)), expected))
+
+
+@pytest.mark.parametrize("n_scores", [1, 1000, 2**20])
+def test_blocks_of_any_size_find_the_hits_of_a_full_scan(monkeypatch, n_scores):
+    monkeypatch.setattr(corpus_index, "SCORES_AT_ONCE", n_scores)
+    draw, numbers = random.Random(6), np.arange(903)
+    # The texts are made up for the test, with copies, and words that most of them share.
+    distinct = [prose(draw, draw.randint(1, 40)) + " the" * draw.randrange(3) for _ in numbers]
+    texts = pa.array([draw.choice([text] * 4 + [distinct[0], "the", ""]) for text in distinct])
+    words = split_words(texts, LETTERS_AND_DIGITS)
+    postings = Postings.of(words.hashes(), words.per_text())
+    statistics = CorpusStatistics.of(np.bincount(postings.slots(), minlength=TERM_SLOTS), len(texts), len(words.ends))
+    terms, depths = [postings.terms[postings.documents == seed] for seed in range(50)], np.tile([1, 3, 5, 9, 90], 10)
+    offsets = offsets_of(np.array([len(own) for own in terms]))
+    queries = corpus_index._Queries(*np.unique(np.concatenate(terms), return_inverse=True), offsets, depths)
+
+    best, floors = corpus_index._best(np.zeros(0, corpus_index.HIT), depths)
+    for own in np.split(numbers, 3):
+        part = split_words(texts.take(own), LETTERS_AND_DIGITS)
+        segment = Segment.of_shard(0, part.hashes(), part.per_text())
+        hits = queries.hits(own, segment, statistics.weights(segment.postings, segment.lengths), floors)
+        best, floors = corpus_index._best(np.concatenate([best, hits]), depths)
+
+    weights = statistics.weights(postings, words.per_text())
+    scores = np.array([np.bincount(postings.documents, weights * np.isin(postings.terms, own)) for own in terms])
+    scanned = corpus_index._ranked(*scores.nonzero(), scores[scores > 0].astype(np.float32))
+    assert best.tolist() == corpus_index._best(scanned, depths)[0].tolist()
+
+
 def test_pieces_are_cut_without_reading_the_texts_again(spark):
     n_read = spark.sparkContext.accumulator(0)
 
