@@ -12,9 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from playlog.llm.arrays import offsets_of, owners, run_offsets
+from playlog.llm.arrays import offsets_of, owners, ranges, run_offsets
 
 BATCH_SIZE = 1024
+# So many parameters, with their slopes and squares, stay in the processor's cache through all passes of a step.
+CACHED_PARAMETERS = 2**15
 
 
 class Layers(NamedTuple):
@@ -38,10 +40,11 @@ def _odds(weights: np.ndarray, biases: np.ndarray, hidden: np.ndarray) -> np.nda
 
 
 def _adagrad(parameters: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rate: float) -> None:
-    squares += slopes * slopes
-    slopes /= np.sqrt(squares)
-    slopes *= rate
-    parameters -= slopes
+    steps = np.square(slopes)
+    squares += steps
+    np.divide(slopes, np.sqrt(squares, steps), steps)
+    steps *= rate
+    parameters -= steps
 
 
 class WindowNetwork:
@@ -125,35 +128,84 @@ class WindowNetwork:
                 result[batch][rows] += np.log(np.maximum(chances, np.finfo(chances.dtype).tiny))
         return result
 
-    def gradient(self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the examples' summed negative log probability."""
-        flat = np.zeros_like(parameters)
-        layers, slopes = self._layers(parameters), self._layers(flat)
+    def _token_slopes(
+        self, layers: Layers, hidden: np.ndarray, targets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slopes of token weights, token biases and hidden values in the choice within the targets' classes.
+
+        Most classes have only a few of the examples, which come `by_class`. Their tables of tokens by examples
+        therefore lie in one array, so that a step of the softmax is one pass however many classes there are.
+        """
+        classes, targets = self._classes[targets], np.where(targets > self.padding, 0, targets)
+        sizes = np.diff(self._class_offsets)
+        counts = np.bincount(classes, minlength=len(sizes))
+        firsts, widths = offsets_of(counts), counts.repeat(sizes)
+        starts, examples = offsets_of(widths), ranges(firsts[:-1].repeat(sizes), widths)
+        cells = np.empty(len(examples), hidden.dtype)
+        spans = (pairwise(bounds.tolist()) for bounds in (self._class_offsets, firsts, starts[self._class_offsets]))
+        tables = [
+            (slice(first, last), slice(start, end), cells[low:high].reshape(last - first, end - start))
+            for (first, last), (start, end), (low, high) in zip(*spans)
+        ]
+        for tokens, rows, logits in tables:
+            np.matmul(layers.token_weights[tokens], hidden[rows].T, logits)
+        cells += layers.token_biases.repeat(widths)
+        tops, totals = np.full(len(targets), -np.inf, cells.dtype), np.empty(len(targets), cells.dtype)
+        np.maximum.at(tops, examples, cells)
+        cells -= tops.take(examples)
+        np.exp(cells, out=cells)
+        for _, rows, odds in tables:
+            np.add.reduce(odds, axis=0, out=totals[rows])
+        cells /= totals.take(examples)
+        cells[starts[targets] + ranges(0, counts)] -= 1
+        weight_slopes, bias_slopes, backward = map(np.empty_like, (layers.token_weights, layers.token_biases, hidden))
+        for tokens, rows, errors in tables:
+            np.matmul(errors, hidden[rows], weight_slopes[tokens])
+            np.add.reduce(errors, axis=1, out=bias_slopes[tokens])
+            np.matmul(errors.T, layers.token_weights[tokens], backward[rows])
+        return weight_slopes, bias_slopes, backward
+
+    def _slopes(self, layers: Layers, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, Layers]:
+        """The tokens that occur in the contexts, and a gradient that has embeddings for those alone."""
+        order = self.by_class(targets)
+        contexts, targets = contexts.take(order, axis=0), targets.take(order)
         inputs, hidden = self._hidden(layers, contexts)
-        backward = np.zeros_like(hidden)
-        choices = zip(self._choices(layers, targets), self._choices(slopes, targets))
-        for (rows, answers, weights, biases), (_, _, weight_slopes, bias_slopes) in choices:
-            errors = _odds(weights, biases, hidden[rows])
-            errors /= errors.sum(axis=0)
-            errors[answers, np.arange(len(answers))] -= 1
-            weight_slopes[:] = errors @ hidden[rows]
-            bias_slopes[:] = errors.sum(axis=1)
-            backward[rows] += errors.T @ weights
+        *token_slopes, backward = self._token_slopes(layers, hidden, targets)
+        errors = _odds(layers.class_weights, layers.class_biases, hidden)
+        errors /= errors.sum(axis=0)
+        errors[self._classes[targets], np.arange(len(targets))] -= 1
+        backward += errors.T @ layers.class_weights
         backward *= 1 - hidden * hidden
-        slopes.hidden_weights[:] = inputs.T @ backward
-        slopes.hidden_biases[:] = backward.sum(axis=0)
-        width = layers.embeddings.shape[1]
-        cells = (contexts[:, :, None] * width + np.arange(width)).ravel()
-        np.add.at(slopes.embeddings.ravel(), cells, (backward @ layers.hidden_weights.T).ravel())
-        return flat
+
+        is_used = np.zeros(len(layers.embeddings), bool)
+        is_used[contexts] = True
+        used, places, width = np.flatnonzero(is_used), np.empty(len(is_used), np.intp), layers.embeddings.shape[1]
+        places[used] = np.arange(len(used))
+        embeddings = np.zeros((len(used), width), hidden.dtype)
+        cells = np.arange(embeddings.size).reshape(-1, width).take(places.take(contexts), axis=0)
+        np.add.at(embeddings.ravel(), cells.ravel(), (backward @ layers.hidden_weights.T).ravel())
+        hidden_slopes, class_slopes = (inputs.T @ backward, backward.sum(axis=0)), (errors @ hidden, errors.sum(axis=1))
+        return used, Layers(embeddings, *hidden_slopes, *class_slopes, *token_slopes)
+
+    def gradient(self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The gradient of the examples' summed negative log probability."""
+        layers = self._layers(parameters)
+        used, slopes = self._slopes(layers, contexts, targets)
+        embeddings = np.zeros_like(layers.embeddings)
+        embeddings[used] = slopes.embeddings
+        return np.concatenate([embeddings, *slopes[1:]], axis=None)
 
     def learn(
         self, parameters: np.ndarray, squares: np.ndarray, contexts: np.ndarray, targets: np.ndarray, rate: float
     ) -> None:
         """Take one Adagrad step in place. Embeddings outside the contexts have no slope, and are skipped."""
-        flats = parameters, squares, self.gradient(parameters, contexts, targets)
-        tables, rows = [self._layers(flat).embeddings for flat in flats], np.flatnonzero(np.bincount(contexts.ravel()))
-        used = [table.take(rows, axis=0) for table in tables]
-        _adagrad(*used, rate)
-        tables[0][rows], tables[1][rows] = used[:2]
-        _adagrad(*(flat[self._bounds[1] :] for flat in flats), rate)
+        layers, sums = self._layers(parameters), self._layers(squares)
+        used, slopes = self._slopes(layers, contexts, targets)
+        moved = layers.embeddings.take(used, axis=0), sums.embeddings.take(used, axis=0)
+        _adagrad(*moved, slopes.embeddings, rate)
+        layers.embeddings[used], sums.embeddings[used] = moved
+        for tables in zip(layers[1:], sums[1:], slopes[1:]):
+            values, squared, gradient = (table.ravel() for table in tables)
+            for start in range(0, len(values), CACHED_PARAMETERS):
+                block = slice(start, start + CACHED_PARAMETERS)
+                _adagrad(values[block], squared[block], gradient[block], rate)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -52,6 +53,39 @@ def test_a_step_is_that_of_adagrad_over_all_parameters(network, parameters):
     assert moved == pytest.approx(parameters - 0.1 * slopes / np.sqrt(squares))
 
 
+def test_the_gradient_does_not_depend_on_the_order_of_the_examples(network, parameters):
+    draw = np.random.default_rng(2)
+    contexts, targets = draw.integers(N_TOKENS + 1, size=(30, 4)), draw.integers(N_TOKENS, size=30)
+    each = [network.gradient(parameters, contexts[[n]], targets[[n]]) for n in range(30)]
+    assert network.gradient(parameters, contexts, targets) == pytest.approx(sum(each))
+
+
+def test_a_step_takes_one_softmax_for_all_classes_and_no_memory_for_unused_embeddings(monkeypatch):
+    wide = WindowNetwork(np.ones(400), radius=2, embedding_size=16, hidden_size=4, n_variants=2**16)
+    values = wide.initial_parameters(np.random.default_rng(0))
+    squares, targets = np.ones_like(values), np.arange(0, 400, 10)
+    monkeypatch.setattr(np, "exp", Mock(wraps=np.exp))
+    tracemalloc.start()
+    try:
+        wide.learn(values, squares, np.tile(targets[:, None], 4), targets, 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.exp.call_count == 2
+    assert peak < values.nbytes / 2
+
+
+@pytest.mark.parametrize("shift", [-200, 200])
+def test_logits_beyond_the_range_of_single_precision_odds_change_nothing(network, parameters, shift):
+    contexts, targets = np.tile([3, N_TOKENS, 0, 17], (N_TOKENS, 1)), np.arange(N_TOKENS)
+    shifted = parameters.astype(np.float32)
+    layers = network._layers(shifted)
+    layers.class_biases[:] += shift
+    layers.token_biases[:] += shift
+    for method in (network.log_probabilities, network.gradient):
+        assert method(shifted, contexts, targets) == pytest.approx(method(parameters, contexts, targets), abs=5e-3)
+
+
 def test_a_window_hides_its_own_token_and_other_documents(network):
     edge = network.padding
     assert network.windows(np.array([1, 2, 3, 4]), np.array([0, 3, 3, 4]), np.arange(4)).tolist() == [
