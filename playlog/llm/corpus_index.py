@@ -35,10 +35,13 @@ QUERY_SHIFT = 31 + TIE_BITS
 MAX_QUERIES = 2 ** (64 - QUERY_SHIFT)
 QUERIES_PER_MERGE = 256
 # Queries are scored in blocks whose scores stay in the processor's cache.
-SCORES_AT_ONCE = 2**16
+SCORES_AT_ONCE = 2**19
+POSTINGS_AT_ONCE = 2**19
 SEGMENT_POSTINGS = 2**21
 # The weights of a term that is in more than this share of a segment's documents are kept as a full row.
-COMMON_SHARE = 1 / 8
+COMMON_SHARE = 1 / 16
+# Weights are rounded up to so many levels, of which those of a seed's leading terms add up within 16 bits.
+LEVELS = (2**16 - 1) // LEADING_TERMS
 # Scores are ranked in single precision, so a sum just below a floor may still round up to it.
 ROUNDING = 1e-6
 # The floor of a query that has not found all of its hits yet: any shared term reaches it.
@@ -135,14 +138,14 @@ def _true_places(mask: np.ndarray) -> np.ndarray:
     return occupied[within >> 3] << 3 | within & 7
 
 
-def _first_floor(scores: np.ndarray, depth: int) -> float:
-    """A score that ``depth`` documents reach, since the best documents of that many groups do."""
-    n_groups = 4 * depth
-    if len(scores) < n_groups:
-        return NO_FLOOR
-    tops = scores[: len(scores) - len(scores) % n_groups].reshape(-1, n_groups).max(axis=0)
+def _reached_by(bounds: np.ndarray, depth: int) -> np.ndarray:
+    """For each row, a value that ``depth`` documents reach, since the best documents of that many groups do."""
+    (n_rows, width), n_groups = bounds.shape, 8 * depth
+    if width < n_groups:
+        return np.zeros(n_rows, np.int64)
+    tops = bounds[:, : width - width % n_groups].reshape(n_rows, -1, n_groups).max(axis=1).astype(np.int64)
     tops.partition(-depth)
-    return max(NO_FLOOR, tops[-depth])
+    return tops[:, -depth]
 
 
 def _contenders(query: int, documents: np.ndarray, scores: np.ndarray, depth: int) -> np.ndarray:
@@ -156,6 +159,40 @@ def _contenders(query: int, documents: np.ndarray, scores: np.ndarray, depth: in
     return passing
 
 
+class _CommonTerms(NamedTuple):
+    """Full rows of weights and of their levels. Query i asks for the ``rows`` from ``offsets[i]`` on."""
+
+    weights: np.ndarray
+    levels: np.ndarray
+    rows: np.ndarray
+    offsets: np.ndarray
+
+    def add_levels(self, first: int, bounds: np.ndarray) -> None:
+        """Add to the bounds of the queries from ``first`` on, for all documents."""
+        for own, (start, end) in zip(bounds, pairwise(self.offsets[first : first + len(bounds) + 1].tolist())):
+            if end - start > 2:
+                own += np.add.reduce(self.levels.take(self.rows[start:end], axis=0), dtype=bounds.dtype)
+            else:
+                for asked in range(start, end):
+                    own += self.levels[self.rows[asked]]
+
+    def add_weights(self, first: int, counts: np.ndarray, places: np.ndarray, scores: np.ndarray) -> None:
+        """Add to the scores of the queries from ``first`` on, each for so many documents at these places."""
+        width, offsets = self.weights.shape[1], self.offsets[first : first + len(counts) + 1]
+        n_rows, spans = np.diff(offsets), offsets_of(counts)
+        # Among many copies, adding whole rows costs less than picking from them.
+        is_crowded = counts * n_rows > width
+        for query in np.flatnonzero(is_crowded).tolist():
+            own, sums = slice(*spans[query : query + 2]), np.zeros(width)
+            for row in self.rows[offsets[query] : offsets[query + 1]].tolist():
+                sums += self.weights[row]
+            scores[own] += sums.take(places[own])
+        n_picks = (counts * ~is_crowded).repeat(n_rows)
+        owner = ranges(spans[:-1].repeat(n_rows), n_picks)
+        cells = (self.rows[offsets[0] : offsets[-1]] * width).repeat(n_picks) + places.take(owner)
+        np.add.at(scores, owner, self.weights.take(cells))
+
+
 class _Queries(NamedTuple):
     """Query i wants ``depths[i]`` hits for its ``terms``, from ``offsets[i]`` on, as places in ``vocabulary``."""
 
@@ -164,10 +201,10 @@ class _Queries(NamedTuple):
     offsets: np.ndarray
     depths: np.ndarray
 
-    def _sums(
-        self, postings: Postings, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """The first query of each block, and the block's summed weights by query and document.
+    def _blocks(
+        self, postings: Postings, starts: np.ndarray, sizes: np.ndarray, width: int
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Blocks of queries, the postings of their terms, and the cells of those in a table of queries by documents.
 
         Each term of the vocabulary has so many postings from its start on.
         """
@@ -177,56 +214,64 @@ class _Queries(NamedTuple):
         sizes = sizes.take(terms)
         before = offsets_of(sizes)
         shifts, totals = starts.take(terms) - before[:-1], np.diff(before[offsets])
-        row_starts = np.arange(0, n_rows * width, width).astype(np.min_scalar_type(n_rows * width - 1))
-        for first, last in pairwise([*range(0, n_queries, n_rows), n_queries]):
+        row_starts = np.arange(0, n_rows * width, width)
+        blocks = run_offsets(np.arange(n_queries) // n_rows, before[offsets[:-1]] // POSTINGS_AT_ONCE)
+        for first, last in pairwise(blocks.tolist()):
             start, end = offsets[first], offsets[last]
             found = shifts[start:end].repeat(sizes[start:end])
             found += np.arange(before[start], before[end])
-            cells = postings.documents.take(found) + row_starts[: last - first].repeat(totals[first:last])
-            sums = np.zeros((last - first, width))
-            np.add.at(sums.ravel(), cells.astype(np.intp), weights.take(found))
-            yield first, sums
+            cells = row_starts[: last - first].repeat(totals[first:last])
+            cells += postings.documents.take(found)
+            yield slice(first, last), found, cells
 
     def hits(self, numbers: np.ndarray, segment: Segment, weights: np.ndarray, floors: np.ndarray) -> np.ndarray:
         """A segment's hits, but for those that better ones, or their query's floor, rule out.
 
-        Common terms have most of the postings. Where they have little of a query's weight, they are looked up only
-        for the documents that they could lift to the floor, which loses no hit (Turtle and Flood, "Query
-        Evaluation: Strategies and Optimizations", 1995).
+        Every document first gets a bound on its score: the sum of its weights, each rounded up to a small whole
+        level. Only those whose bound reaches the floor get their exact score, which loses no hit.
         """
         postings = segment.postings
         if not len(postings.terms):
             return np.zeros(0, HIT)
         lists = run_offsets(postings.terms)
-        known = postings.terms[lists[:-1]]
+        known = postings.terms.take(lists[:-1])
         nearest = np.minimum(np.searchsorted(known, self.vocabulary), len(known) - 1)
         starts, sizes = lists[nearest], np.diff(lists)[nearest] * (known[nearest] == self.vocabulary)
+        scale = (LEVELS - 1) / weights.max()
+        levels = np.multiply(weights, scale, np.empty(len(weights), np.uint16), casting="unsafe")
+        levels += 1
 
         is_common, width = sizes > COMMON_SHARE * len(numbers), len(numbers) + -len(numbers) % 8
-        table = np.zeros((is_common.sum(), width))
-        for row, start, size in zip(table, starts[is_common].tolist(), sizes[is_common].tolist()):
-            row.put(postings.documents[start : start + size], weights[start : start + size])
-        asked = np.flatnonzero(is_common.take(self.terms))
+        shape, asked = (is_common.sum(), width), np.flatnonzero(is_common.take(self.terms))
         rows, spans = (np.cumsum(is_common) - 1)[self.terms[asked]], np.searchsorted(asked, self.offsets)
-        ceilings = np.bincount(owners(np.diff(spans)), table.max(axis=1)[rows], len(floors))
-        is_deferred, lacks_floor = 2 * ceilings < floors, floors == NO_FLOOR
-        n_deferred = np.diff(spans) * is_deferred
-        needed = floors.astype(np.float64) * (1 - ROUNDING) - ceilings * is_deferred
-
-        full_rows, bounds, kept = [table[row] for row in rows.tolist()], spans.tolist(), []
-        for first, sums in self._sums(postings, weights, starts, sizes * ~is_common, width):
-            block = slice(first, first + len(sums))
-            for query, own in enumerate(sums, first):
-                if not is_deferred[query]:
-                    for row in full_rows[bounds[query] : bounds[query + 1]]:
-                        own += row
-                if lacks_floor[query]:
-                    needed[query] = _first_floor(own, self.depths[query]) * (1 - ROUNDING)
-            cells = _true_places(sums >= needed[block, None])
-            (queries, places), scores = np.divmod(cells + first * width, width), sums.take(cells)
-            if (counts := n_deferred[queries]).any():
-                owner = owners(counts)
-                np.add.at(scores, owner, table.take(rows[ranges(spans[queries], counts)] * width + places[owner]))
+        common = _CommonTerms(np.zeros(shape), np.zeros(shape, levels.dtype), rows, spans)
+        for row, (start, size) in enumerate(zip(starts[is_common].tolist(), sizes[is_common].tolist())):
+            own = slice(start, start + size)
+            places = postings.documents[own].astype(np.intp)
+            common.weights[row][places], common.levels[row][places] = weights[own], levels[own]
+
+        n_terms, kept, slots = np.diff(self.offsets), [], np.empty(max(SCORES_AT_ONCE, width), np.int32)
+        for block, found, cells in self._blocks(postings, starts, sizes * ~is_common, width):
+            first, kind = block.start, np.min_scalar_type(LEVELS * max(n_terms[block].max(), 1))
+            bounds = np.zeros((block.stop - first, width), kind)
+            np.add.at(bounds.ravel(), cells, levels.take(found).astype(kind, copy=False))
+            common.add_levels(first, bounds)
+            needed = floors[block].astype(np.float64) * scale
+            if (lacks_floor := floors[block] == NO_FLOOR).any():
+                for depth in set(self.depths[block][lacks_floor].tolist()):
+                    own = lacks_floor & (self.depths[block] == depth)
+                    # A bound is at most one level per term above its score.
+                    needed[own] = _reached_by(bounds[own], depth) - n_terms[block][own]
+            needed = np.clip(needed * (1 - ROUNDING), 1, np.maximum(LEVELS * n_terms[block], 1))
+            is_close = bounds >= needed.astype(kind)[:, None]
+
+            close, counted = _true_places(is_close), is_close.take(cells).nonzero()[0]
+            slots[close], scores = np.arange(len(close), dtype=slots.dtype), np.zeros(len(close))
+            np.add.at(scores, slots.take(cells.take(counted)), weights.take(found.take(counted)))
+            queries = close // width
+            places = close - queries * width
+            common.add_weights(first, np.bincount(queries, minlength=len(bounds)), places, scores)
+            queries += first
             scores = scores.astype(np.float32)
             passing = (scores >= floors[queries]).nonzero()[0]
             if len(passing) > 2 * self.depths[block].sum():

@@ -7,12 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlog.llm.arrays import as_binaries, flat_bytes, offsets_of, string_hashes
+from playlog.llm.arrays import as_binaries, flat_bytes, offsets_of, span_hashes, string_hashes
+
+Encoder = Callable[[list[str]], list[list[int]]]
 
 TOKEN_ID = np.dtype("<u4")
 MEMO_BYTES = 64 * 2**20
 WORDS_PER_CALL = 2048
-MARK_BITS = 21
+CELLS_PER_WORD = 2
+UNKNOWN = -1
 
 
 def packed_ids(rows: Sequence[Sequence[int]]) -> pa.Array:
@@ -28,33 +31,121 @@ def ids_by_word(words: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) ->
     return data.view(TOKEN_ID), offsets[offsets_of(words.value_lengths().to_numpy())] // TOKEN_ID.itemsize
 
 
+def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The text of spans that follow each other."""
+    bounds = np.append(np.column_stack([starts, ends]), len(data))
+    return as_binaries(data, bounds).take(np.arange(0, 2 * len(starts), 2)).view(pa.string())
+
+
+class _Growing:
+    """An array with room at its end, so that adding to it seldom copies it."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = self._space = values
+
+    def extend(self, more: np.ndarray) -> None:
+        start, end = len(self.values), len(self.values) + len(more)
+        if end > len(self._space):
+            self._space = np.empty(2 * end, self.values.dtype)
+            self._space[:start] = self.values
+        self.values = self._space[:end]
+        self.values[start:] = more
+
+
+class _GrowingBinaries:
+    """The same for Arrow binaries."""
+
+    def __init__(self):
+        self._data, self.offsets = _Growing(np.zeros(0, np.uint8)), _Growing(np.zeros(1, np.int32))
+
+    def extend(self, more: pa.Array) -> None:
+        data, offsets = flat_bytes(more)
+        self.offsets.extend(pa.array(offsets[1:] + len(self._data.values)).cast(pa.int32()).to_numpy())
+        self._data.extend(data)
+
+    def view(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self.offsets.values), pa.py_buffer(self._data.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self.offsets.values) - 1, buffers)
+
+
 class Memo:
-    """The packed ids of the words seen so far. It never refers to its owner, so the two are freed together."""
+    """The packed ids of the words seen so far. It never refers to its owner, so the two are freed together.
+
+    Words are numbered as they come, and found by their hashes, so a look-up costs the same however many there are.
+    """
 
     def __init__(self, max_bytes: int = MEMO_BYTES):
         self._max_bytes = max_bytes
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        self._marks = np.zeros(0, np.uint32)
-
-    def look_up(self, words: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
-        """The packed ids of distinct words. The slow encoder gets only those that are not remembered."""
-        # A few bits of its hash rule out almost every remembered word that is not asked for.
-        marks, is_marked = (string_hashes(words) >> (64 - MARK_BITS)).astype(np.uint32), np.zeros(2**MARK_BITS, bool)
-        is_marked[marks] = True
-        likely = np.flatnonzero(is_marked.take(self._marks))
-        asked = pc.index_in(self._words.take(likely), value_set=words)
-        slots = np.full(len(words), -1)
-        slots[asked.drop_null().to_numpy()] = likely[np.flatnonzero(asked.is_valid())]
-        new, new_marks = words.filter(slots < 0), marks[slots < 0]
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._spellings, self._ids = _GrowingBinaries(), _GrowingBinaries()
+        self._hashes, self._cells = _Growing(np.zeros(0, np.int64)), np.full(1, UNKNOWN, np.int32)
+
+    @property
+    def _words(self) -> pa.Array:
+        return self._spellings.view().view(pa.string())
 
+    def _numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of a word with each hash. It lies in the hash's cell, or before the next empty one."""
+        known, mask = self._hashes.values, len(self._cells) - 1
+        numbers = self._cells.take(hashes & mask).astype(np.intp)
+        if len(known):
+            pending, step = np.flatnonzero((known.take(numbers) != hashes) & (numbers != UNKNOWN)), 0
+            while len(pending):
+                sought, step = hashes.take(pending), step + 1
+                numbers[pending] = found = self._cells.take((sought + step) & mask)
+                pending = pending.compress((known.take(found) != sought) & (found != UNKNOWN))
+        return numbers
+
+    def _enter(self, pending: np.ndarray) -> None:
+        """Give the words of these numbers their cells."""
+        n_words = len(self._hashes.values)
+        if CELLS_PER_WORD * n_words > len(self._cells):
+            self._cells = np.full(2 ** (CELLS_PER_WORD * n_words).bit_length(), UNKNOWN, np.int32)
+            # The earliest words tend to be the commonest, and the last to claim a cell gets it.
+            pending = np.arange(n_words)[::-1]
+        places = self._hashes.values.take(pending)
+        while len(pending):
+            places &= len(self._cells) - 1
+            free = np.flatnonzero(self._cells.take(places) == UNKNOWN)
+            self._cells[places.take(free)] = pending.take(free)
+            ousted = np.flatnonzero(self._cells.take(places) != pending)
+            pending, places = pending.take(ousted), places.take(ousted) + 1
+
+    def _learn(self, words: pa.Array, encode: Encoder) -> np.ndarray:
+        """Encode and remember each of the words once, and give their numbers."""
+        coded = words.dictionary_encode()
+        new, numbers = coded.dictionary, len(self._hashes.values) + np.arange(len(coded.dictionary))
         calls = (np.asarray(new.slice(start, WORDS_PER_CALL)) for start in range(0, len(new), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *(packed_ids(encode(call.tolist())) for call in calls)])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        self._marks = np.concatenate([self._marks, new_marks])
-        found = ids.take(slots)
-        if self._words.nbytes + ids.nbytes > self._max_bytes:
-            self._words, self._ids, self._marks = words, found, marks
-        # The arrays only grow, so Arrow would keep the space of the old ones without ever using it again.
-        pa.default_memory_pool().release_unused()
+        self._ids.extend(pa.concat_arrays([packed_ids(encode(call.tolist())) for call in calls]))
+        self._spellings.extend(new)
+        self._hashes.extend(string_hashes(new).view(np.int64))
+        self._enter(numbers)
+        return numbers.take(coded.indices.to_numpy())
+
+    def _mistaken(self, numbers: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The spans that share only their hash with their word. Up to eight bytes, hash and length tell all."""
+        offsets, lengths = self._spellings.offsets.values, ends - starts
+        is_other = offsets[1:].take(numbers) - offsets.take(numbers) != lengths
+        long = np.flatnonzero(lengths > 8)
+        spelled = _strings(data, starts.take(long), ends.take(long))
+        is_other[long] = pc.not_equal(self._words.take(numbers.take(long)), spelled)
+        return np.flatnonzero(is_other)
+
+    def look_up_spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, encode: Encoder) -> pa.Array:
+        """The packed ids of the words in these spans of UTF-8, which follow each other and may repeat a word."""
+        numbers = self._numbers(span_hashes(data, starts, ends).view(np.int64))
+        if len(new := np.flatnonzero(numbers == UNKNOWN)):
+            numbers[new] = self._learn(_strings(data, starts.take(new), ends.take(new)), encode)
+        if len(new := self._mistaken(numbers, data, starts, ends)):
+            numbers[new] = self._learn(_strings(data, starts.take(new), ends.take(new)), encode)
+        found = self._ids.view().take(numbers)
+        if self._words.nbytes + self._ids.view().nbytes > self._max_bytes:
+            self._forget()
         return found
+
+    def look_up(self, words: pa.Array, encode: Encoder) -> pa.Array:
+        """The packed ids of the words. The slow encoder gets only those that are not remembered."""
+        data, offsets = flat_bytes(words)
+        return self.look_up_spans(data, offsets[:-1], offsets[1:], encode)

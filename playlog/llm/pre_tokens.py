@@ -4,12 +4,15 @@ Only plain words are cut: those whose characters never combine and have one lowe
 """
 
 import codecs
+import string
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlog.llm.arrays import as_binaries, as_lists, flat_bytes
+from playlog.llm.arrays import flat_bytes, ranges
+from playlog.llm.words import Words
 
 NORMALIZERS = [
     {"type": "NFC"},
@@ -23,16 +26,17 @@ PRE_TOKENIZERS = [
 ]
 # Latin, Cyrillic and Chinese letters, and ASCII but for the signs that start a contraction or an added token.
 PLAIN_WORD = "^[!-&(-;=-~À-ÖØ-öø-įı-žЀ-џ一-龥]*$"
+# No character from this one on is plain.
+LAST_LISTED = 0xA000
 
-SIGN, LETTER, DIGIT = range(3)
-BYTE_KINDS = bytes(LETTER if n >= 0x80 or chr(n).isalpha() else DIGIT if chr(n).isdigit() else SIGN for n in range(256))
+SPACE, SIGN, LETTER, DIGIT, NOT_PLAIN = range(5)
 # A byte-level vocabulary writes a byte as its Latin-1 character or, if that is not visible, as one from 256 on.
 INVISIBLE_BYTES = [n for n in range(256) if n == 0x20 or not chr(n).isprintable()]
 BYTE_SPELLING = "".join(chr(256 + INVISIBLE_BYTES.index(n) if n in INVISIBLE_BYTES else n) for n in range(256))
 
 
 def can_be_cut(definition: dict) -> bool:
-    """Whether a tokenizer file cuts plain words into just the parts that `cut_words` gives."""
+    """Whether a tokenizer file cuts plain words into just the parts that `cut_texts` gives."""
     return (
         definition.get("normalizer") == {"type": "Sequence", "normalizers": NORMALIZERS}
         and definition.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": PRE_TOKENIZERS}
@@ -45,17 +49,52 @@ def are_plain(words: pa.Array) -> pa.Array:
     return pc.match_substring_regex(words, PLAIN_WORD)
 
 
-def cut_words(words: pa.Array) -> pa.ListArray:
-    """The lower-case runs of letters, runs of signs and single digits of each plain word. Others stay whole."""
-    is_plain = are_plain(words)
-    data, offsets = flat_bytes(pc.if_else(is_plain, pc.utf8_lower(words), words))
-    kinds = np.frombuffer(data.tobytes().translate(BYTE_KINDS), np.uint8)
-    kinds = kinds * np.repeat(np.asarray(is_plain), np.diff(offsets))
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: its kind, and how far on the lower case of a plain one is, which has as many bytes."""
+    kinds, shifts = np.full(LAST_LISTED + 1, NOT_PLAIN, np.uint8), np.zeros(LAST_LISTED + 1, "<i4")
+    kinds[list(string.whitespace.encode())] = SPACE
+    for n in np.flatnonzero(are_plain(pa.array(map(chr, range(LAST_LISTED))))).tolist():
+        kinds[n] = LETTER if chr(n).isalpha() else DIGIT if chr(n).isdigit() else SIGN
+        shifts[n] = ord(chr(n).lower()) - n
+    return kinds, shifts
+
+
+def _lowered(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 with its plain characters in lower case, and the kind of the character that each byte is part of."""
+    kind_of, shift_of = _characters()
+    data = raw | (raw - ord("A") < len(string.ascii_uppercase)).view(np.uint8) * (ord("a") - ord("A"))
+    kinds = np.frombuffer(bytearray(raw).translate(kind_of[:256].tobytes()), np.uint8)
+    positions = np.flatnonzero(raw >= 0x80)
+    wide = raw.take(positions)
+    code_points = np.frombuffer(wide.tobytes().decode().encode("utf-32-le"), "<i4")
+    kinds[positions] = kind_of.take(code_points, mode="clip").take(np.cumsum(wide >= 0xC0) - 1)
+    lower = code_points + shift_of.take(code_points, mode="clip")
+    data[positions] = np.frombuffer(lower.astype("<i4").tobytes().decode("utf-32-le").encode(), np.uint8)
+    return data, kinds
+
+
+def cut_texts(texts: pa.Array) -> Words:
+    """The lower-case runs of letters, runs of signs and single digits of each plain word. Others stay as they are.
+
+    A word is what stands between ASCII white space.
+    """
+    raw, offsets = flat_bytes(texts)
+    data, kinds = _lowered(raw)
     is_bound = np.ones(len(data) + 1, bool)
     is_bound[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
     is_bound[offsets] = True
-    bounds = np.flatnonzero(is_bound)
-    return as_lists(as_binaries(data, bounds).view(pa.string()), np.searchsorted(bounds, offsets))
+    in_word = kinds != SPACE
+    if len(odd := np.flatnonzero((kinds == NOT_PLAIN) & is_bound[:-1])):
+        is_edge = np.ones_like(is_bound)
+        is_edge[1:-1] = in_word[1:] != in_word[:-1]
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
+        words = np.unique(edges.searchsorted(odd, "right")) - 1
+        whole = ranges(edges[words], edges[words + 1] - edges[words])
+        data[whole], is_bound[whole] = raw.take(whole), is_edge.take(whole)
+    starts, ends = np.flatnonzero(is_bound[:-1] & in_word), np.flatnonzero(is_bound[1:] & in_word) + 1
+    return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
 def spelled(parts: list[str]) -> list[str]:

@@ -26,7 +26,7 @@ from playlog.llm.bm25 import MAX_DOCUMENTS, ShardIndex
 from playlog.llm.corpus import texts_by_id, working_space
 from playlog.llm.corpus_index import MAX_QUERIES, CorpusIndex, Segment, statistics_of
 from playlog.llm.memo import TOKEN_ID
-from playlog.llm.tasks import CHUNK_BYTES, ROW_BYTES, chunks, map_groups
+from playlog.llm.tasks import ROW_BYTES, chunks, map_groups
 from playlog.llm.tokenizer import DocumentEncoder, shared_encoder
 from playlog.llm.words import LETTERS_AND_DIGITS, split_words
 from playlog.session import overridden
@@ -61,7 +61,7 @@ def _sizes(texts: pa.Array) -> np.ndarray:
 def _encoded(shard: pa.RecordBatch, encoder: DocumentEncoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Flat ids and their numbers by document. Encoding needs many times the text's memory, so it goes in chunks."""
     pa.default_memory_pool().release_unused()
-    for chunk in chunks([shard], 4 * CHUNK_BYTES):
+    for chunk in chunks([shard]):
         ids, offsets = encoder.encode(chunk["text"])
         yield ids.astype(np.min_scalar_type(ids.max())), np.diff(offsets)
 

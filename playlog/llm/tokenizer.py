@@ -12,9 +12,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from playlog.llm.arrays import as_binaries, flat_bytes
+from playlog.llm.arrays import flat_bytes
 from playlog.llm.memo import TOKEN_ID, Memo, ids_by_word, packed_ids
-from playlog.llm.pre_tokens import are_plain, can_be_cut, cut_words, spelled
+from playlog.llm.pre_tokens import are_plain, can_be_cut, cut_texts, spelled
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -87,16 +87,15 @@ class DocumentEncoder:
             for part, plain in zip(spelled(parts), is_plain)
         ]
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct words."""
-        if not self._cuts_words:
-            return self._memo.look_up(words, self._encode_words)
-        return as_binaries(*ids_by_word(cut_words(words), partial(self._memo.look_up, encode=self._encode_parts)))
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and offsets of texts without nulls."""
-        if self._memo:
-            ids, offsets = ids_by_word(pc.ascii_split_whitespace(texts), self._look_up)
+        if self._memo and self._cuts_words:
+            *spans, first_parts = cut_texts(texts)
+            data, bounds = flat_bytes(self._memo.look_up_spans(*spans, self._encode_parts))
+            ids, offsets = data.view(TOKEN_ID), bounds[first_parts] // TOKEN_ID.itemsize
+        elif self._memo:
+            look_up = partial(self._memo.look_up, encode=self._encode_words)
+            ids, offsets = ids_by_word(pc.ascii_split_whitespace(texts), look_up)
         else:
             rows = [packed_ids(self._encode_texts([text])) for text in texts.to_pylist()]
             data, offsets = flat_bytes(pa.chunked_array(rows, pa.binary()).combine_chunks())

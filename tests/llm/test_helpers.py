@@ -63,6 +63,30 @@ def test_the_memory_encodes_a_word_once_until_it_overflows(max_bytes, n_encoded)
     assert len(encoded) == n_encoded
 
 
+def as_bytes(new: list[str]) -> list[list[int]]:
+    return [list(word.encode()) for word in new]
+
+
+def test_a_new_word_does_not_copy_the_memory():
+    memo = Memo()
+    memo.look_up(pa.array([f"word{n}" for n in range(1000)]), as_bytes)
+    before = memo._words
+    memo.look_up(pa.array(["new", "word7", "new"]), as_bytes)
+    assert len(memo._words) == 1001 and memo._words.buffers()[2].address == before.buffers()[2].address
+
+
+def test_the_memory_tells_apart_words_that_share_a_hash(monkeypatch):
+    def weak_hashes(data, starts, ends, whole=arrays.span_hashes):
+        return whole(data, starts, np.minimum(ends, starts + 8))
+
+    for module in ("arrays", "memo"):
+        monkeypatch.setattr(f"playlog.llm.{module}.span_hashes", weak_hashes)
+    memo, draw = Memo(), random.Random(0)
+    for _ in range(10):
+        asked = [draw.choice(["", "samehead"]) + "x" * draw.randrange(3) + prose(draw, n % 2) for n in range(60)]
+        assert list(map(unpacked, memo.look_up(pa.array(asked), as_bytes).to_pylist())) == as_bytes(asked)
+
+
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def named_encoder(request):
     with open(tokenizer_file(request.param), encoding="utf-8") as file:

@@ -165,6 +165,31 @@ def test_blocks_of_any_size_find_the_hits_of_a_full_scan(monkeypatch, n_scores):
     assert best.tolist() == corpus_index._best(scanned, depths)[0].tolist()
 
 
+@pytest.mark.parametrize("n_levels", [2, 30, 1023])
+@pytest.mark.parametrize("common_share", [0, 1 / 16, 1])
+def test_rounded_bounds_lose_no_hit_of_long_queries_or_among_copies(monkeypatch, n_levels, common_share):
+    for name, value in {"LEVELS": n_levels, "COMMON_SHARE": common_share, "POSTINGS_AT_ONCE": 5000}.items():
+        monkeypatch.setattr(corpus_index, name, value)
+    draw, numbers, depths = np.random.default_rng(7), np.arange(600), np.tile([1, 4, 30], 4)
+    # The weights are made up for the test. They differ by less than a level, and every tenth document is a copy.
+    table = draw.uniform(1, 1.001, (300, len(numbers))) * (draw.random((300, len(numbers))) < draw.random((300, 1)))
+    table[:, ::10] = table[:, :1]
+    terms = [draw.choice(len(table), size, replace=False) for size in np.repeat([0, 3, 64, 300], 3)]
+    offsets = offsets_of(np.array([len(own) for own in terms]))
+    queries = corpus_index._Queries(np.arange(len(table)), np.concatenate(terms), offsets, depths)
+
+    best, floors = corpus_index._best(np.zeros(0, corpus_index.HIT), depths)
+    for own in np.split(numbers, 3):
+        known, places = table[:, own].nonzero()
+        segment = Segment(own, Postings(known, places.astype(np.uint16), np.ones_like(known)), np.bincount(places))
+        hits = queries.hits(own, segment, table[known, own[places]], floors)
+        best, floors = corpus_index._best(np.concatenate([best, hits]), depths)
+
+    scores = np.array([table[own].sum(axis=0) for own in terms])
+    scanned = corpus_index._ranked(*scores.nonzero(), scores[scores > 0].astype(np.float32))
+    assert best.tolist() == corpus_index._best(scanned, depths)[0].tolist()
+
+
 def test_pieces_are_cut_without_reading_the_texts_again(spark):
     n_read = spark.sparkContext.accumulator(0)
 
