@@ -172,8 +172,8 @@ def score_documents(
     with working_space(documents.sparkSession) as keep:
         rows = map_batches(texts, score, "doc_id bigint, n_tokens bigint, if_seen_once double, rare array<bigint>")
         rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-        # The logarithm of a count of one adds nothing.
-        counts = never_broadcast(model.rare_counts.where("n > 1"))
+        # The logarithm of a count of one adds nothing. Hashing the counts spares sorting all occurrences.
+        counts = model.rare_counts.where("n > 1").hint("shuffle_hash")
         counted = rows.select("row", F.explode("rare").alias("token")).join(counts, "token")
         gains = never_broadcast(counted.groupBy("row").agg(F.sum(F.log("n")).alias("gain")))
         joined = rows.drop("rare").join(gains, "row", "left").fillna({"gain": 0}).orderBy("row")

@@ -47,6 +47,25 @@ def _adagrad(parameters: np.ndarray, squares: np.ndarray, slopes: np.ndarray, ra
     parameters -= steps
 
 
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view with one item per row, which NumPy moves far faster than a row of numbers."""
+    return table.view(f"V{table.strides[0]}").ravel()
+
+
+def _sums_by_token(tokens: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, and the sum of each one's rows of the terms. Repeats are added to the first, in place."""
+    rows = np.arange(len(tokens), dtype=np.min_scalar_type(len(tokens)))
+    homes = np.full(tokens.max() + 1, len(tokens), rows.dtype)
+    np.minimum.at(homes, tokens, rows)
+    homes = homes.take(tokens)
+    kept, repeats = np.flatnonzero(homes == rows), np.flatnonzero(homes != rows)
+    # Read as complex numbers, two neighbouring columns are added at the cost of one.
+    cells = terms if terms.shape[1] % 2 else terms.view(np.result_type(terms.dtype, np.complex64))
+    places = homes.take(repeats).astype(np.intp) * cells.shape[1] + np.arange(cells.shape[1])[:, None]
+    np.add.at(cells.ravel(), places.ravel(), cells.take(repeats, axis=0).T.ravel())
+    return tokens.take(kept), terms.take(kept, axis=0)
+
+
 class WindowNetwork:
     """The network's shape and arithmetic. Tokens are numbered from 0, and the next number pads a context.
 
@@ -177,13 +196,8 @@ class WindowNetwork:
         backward += errors.T @ layers.class_weights
         backward *= 1 - hidden * hidden
 
-        is_used = np.zeros(len(layers.embeddings), bool)
-        is_used[contexts] = True
-        used, places, width = np.flatnonzero(is_used), np.empty(len(is_used), np.intp), layers.embeddings.shape[1]
-        places[used] = np.arange(len(used))
-        embeddings = np.zeros((len(used), width), hidden.dtype)
-        cells = np.arange(embeddings.size).reshape(-1, width).take(places.take(contexts), axis=0)
-        np.add.at(embeddings.ravel(), cells.ravel(), (backward @ layers.hidden_weights.T).ravel())
+        by_context = (backward @ layers.hidden_weights.T).reshape(contexts.size, -1)
+        used, embeddings = _sums_by_token(contexts.ravel(), by_context)
         hidden_slopes, class_slopes = (inputs.T @ backward, backward.sum(axis=0)), (errors @ hidden, errors.sum(axis=1))
         return used, Layers(embeddings, *hidden_slopes, *class_slopes, *token_slopes)
 
@@ -203,7 +217,8 @@ class WindowNetwork:
         used, slopes = self._slopes(layers, contexts, targets)
         moved = layers.embeddings.take(used, axis=0), sums.embeddings.take(used, axis=0)
         _adagrad(*moved, slopes.embeddings, rate)
-        layers.embeddings[used], sums.embeddings[used] = moved
+        for embeddings, rows in zip((layers.embeddings, sums.embeddings), moved):
+            _whole_rows(embeddings).put(used, _whole_rows(rows))
         for tables in zip(layers[1:], sums[1:], slopes[1:]):
             values, squared, gradient = (table.ravel() for table in tables)
             for start in range(0, len(values), CACHED_PARAMETERS):

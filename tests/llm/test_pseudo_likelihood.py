@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playlog.llm import pseudo_likelihood
+from playlog.llm import pseudo_likelihood, window_network
 from playlog.llm.pseudo_likelihood import Training, score_documents, train_masked_model
 from playlog.llm.window_network import WindowNetwork
 from tests.llm.support import ODD_TEXTS, documents
@@ -75,6 +75,16 @@ def test_a_step_takes_one_softmax_for_all_classes_and_no_memory_for_unused_embed
     assert peak < values.nbytes / 2
 
 
+@pytest.mark.parametrize("width", [3, 16])
+def test_sums_by_token_equal_those_in_order_to_the_last_bit(width):
+    draw = np.random.default_rng(3)
+    tokens, terms = draw.integers(200, size=256), draw.normal(size=(256, width)).astype(np.float32)
+    expected = np.zeros((200, width), np.float32)
+    np.add.at(expected, tokens, terms)
+    used, sums = window_network._sums_by_token(tokens, terms)
+    assert sorted(used) == sorted(set(tokens)) and sums.tolist() == expected[used].tolist()
+
+
 @pytest.mark.parametrize("shift", [-200, 200])
 def test_logits_beyond_the_range_of_single_precision_odds_change_nothing(network, parameters, shift):
     contexts, targets = np.tile([3, N_TOKENS, 0, 17], (N_TOKENS, 1)), np.arange(N_TOKENS)
