@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playlog.llm.arrays import as_lists, owners
 from playlog.llm.corpus import never_broadcast, texts_of, working_space
 from playlog.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, sum_over_tasks
-from playlog.llm.window_network import BATCH_SIZE, WindowNetwork
+from playlog.llm.window_network import WindowNetwork
 from playlog.llm.words import WORDS_AND_SIGNS, split_words
 from playlog.sources.scratch import materialize, materialize_with_total
 
@@ -120,9 +120,7 @@ def _descend(model: MaskedModel, batches: Batches, training: Training, turn: int
         tokens, offsets = model.tokens(chunk["text"])
         masked = random.choice(len(tokens), math.ceil(len(tokens) * training.mask_rate), replace=False)
         contexts, targets = network.windows(tokens, offsets, masked), tokens[masked]
-        for start in range(0, len(masked), BATCH_SIZE):
-            batch = slice(start, start + BATCH_SIZE)
-            network.learn(parameters, squares, contexts[batch], targets[batch], training.learning_rate)
+        network.learn(parameters, squares, contexts, targets, training.learning_rate)
         n_examples += len(masked)
     return np.append((parameters - model.parameters) * n_examples, n_examples) if n_examples else None
 

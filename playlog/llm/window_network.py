@@ -7,16 +7,17 @@ costs about the square root of the vocabulary.
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from playlog.llm.arrays import offsets_of, owners, ranges, run_offsets
+from playlog.llm.token_softmax import Layout, SlopeUser, TokenSoftmax
 
 BATCH_SIZE = 1024
-# So many parameters, with their slopes and squares, stay in the processor's cache through all passes of a step.
-CACHED_PARAMETERS = 2**15
+# A step sweeps the processor's cache, so preparing batches is far cheaper many in a row than between steps.
+BATCHES_AHEAD = 32
 
 
 class Layers(NamedTuple):
@@ -31,15 +32,40 @@ class Layers(NamedTuple):
     token_biases: np.ndarray
 
 
+class Batch(NamedTuple):
+    """What a step needs to know of its examples, which are in the order of their classes.
+
+    The contexts are given as ``slots`` in the ``used`` tokens. ``answers`` are the targets' cells in a matrix of
+    classes by examples.
+    """
+
+    used: np.ndarray
+    slots: np.ndarray
+    answers: np.ndarray
+    layout: Layout
+
+
 def _odds(weights: np.ndarray, biases: np.ndarray, hidden: np.ndarray) -> np.ndarray:
     """A softmax before its division, with one column per example."""
     logits = weights @ hidden.T
     logits += biases[:, None]
-    logits -= logits.max(axis=0)
+    logits -= np.maximum.reduce(logits)
     return np.exp(logits, out=logits)
 
 
-def _adagrad(parameters: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+def _chances(weights: np.ndarray, biases: np.ndarray, hidden: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    """The probability that a softmax gives to each example's answer."""
+    odds = _odds(weights, biases, hidden)
+    return odds.take(answers * len(answers) + np.arange(len(answers))) / np.add.reduce(odds)
+
+
+def _hidden(layers: Layers, inputs: np.ndarray) -> np.ndarray:
+    hidden = inputs @ layers.hidden_weights
+    hidden += layers.hidden_biases
+    return np.tanh(hidden, out=hidden)
+
+
+def _adagrad(parameters: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rate: np.ndarray) -> None:
     steps = np.square(slopes)
     squares += steps
     np.divide(slopes, np.sqrt(squares, steps), steps)
@@ -52,18 +78,30 @@ def _whole_rows(table: np.ndarray) -> np.ndarray:
     return table.view(f"V{table.strides[0]}").ravel()
 
 
-def _sums_by_token(tokens: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct tokens, and the sum of each one's rows of the terms. Repeats are added to the first, in place."""
-    rows = np.arange(len(tokens), dtype=np.min_scalar_type(len(tokens)))
-    homes = np.full(tokens.max() + 1, len(tokens), rows.dtype)
-    np.minimum.at(homes, tokens, rows)
-    homes = homes.take(tokens)
-    kept, repeats = np.flatnonzero(homes == rows), np.flatnonzero(homes != rows)
+def _distinct(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, and each token's slot among them. Nothing is sorted."""
+    numbers = np.arange(len(tokens))
+    homes = np.empty(tokens.max() + 1, np.intp)
+    homes[tokens] = numbers
+    used = tokens.compress(homes.take(tokens) == numbers)
+    homes[used] = numbers[: len(used)]
+    return used, homes.take(tokens)
+
+
+def _sums_by_slot(slots: np.ndarray, terms: np.ndarray, n_slots: int) -> np.ndarray:
+    """The sum of each slot's rows of the terms, added in their order."""
+    sums = np.zeros((n_slots, terms.shape[1]), terms.dtype)
     # Read as complex numbers, two neighbouring columns are added at the cost of one.
-    cells = terms if terms.shape[1] % 2 else terms.view(np.result_type(terms.dtype, np.complex64))
-    places = homes.take(repeats).astype(np.intp) * cells.shape[1] + np.arange(cells.shape[1])[:, None]
-    np.add.at(cells.ravel(), places.ravel(), cells.take(repeats, axis=0).T.ravel())
-    return tokens.take(kept), terms.take(kept, axis=0)
+    cell = terms.dtype if terms.shape[1] % 2 else np.promote_types(terms.dtype, np.complex64)
+    for totals, column in zip(sums.view(cell).T, terms.view(cell).T):
+        np.add.at(totals, slots, column)
+    return sums
+
+
+def _sums_by_token(tokens: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, and the sum of each one's rows of the terms."""
+    used, slots = _distinct(tokens)
+    return used, _sums_by_slot(slots, terms, len(used))
 
 
 class WindowNetwork:
@@ -82,6 +120,7 @@ class WindowNetwork:
         share = (np.cumsum(mass) - mass) / mass.sum()
         self._class_offsets = run_offsets(np.floor(share * math.ceil(math.sqrt(len(mass)) / 2)))
         self._classes = np.pad(owners(np.diff(self._class_offsets)), (0, 1 + n_variants)).astype(np.uint16)
+        self._places = np.pad(ranges(0, np.diff(self._class_offsets)), (0, 1 + n_variants))
         n_tokens, n_classes = len(mass), len(self._class_offsets) - 1
         self._shapes = (
             (n_tokens + 1 + n_variants, embedding_size),
@@ -111,116 +150,104 @@ class WindowNetwork:
 
     def windows(self, tokens: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """The tokens before and after each chosen position, without its own and within its document."""
-        places = np.arange(len(tokens)) + self.radius * (owners(np.diff(offsets)) + 1)
-        padded = np.full(len(tokens) + self.radius * len(offsets), self.padding)
-        padded[places] = tokens
-        return padded[places[chosen, None] + np.r_[-self.radius : 0, 1 : self.radius + 1]]
+        starts = np.arange(len(tokens)) + self.radius * owners(np.diff(offsets))
+        n_windows = len(tokens) + self.radius * len(offsets)
+        padded = np.full(n_windows + 2 * self.radius, self.padding, np.int32)
+        padded[self.radius :][starts] = tokens
+        shifts = [shift for shift in range(2 * self.radius + 1) if shift != self.radius]
+        return np.column_stack([padded[shift:][:n_windows] for shift in shifts]).take(starts[chosen], axis=0)
 
     def by_class(self, tokens: np.ndarray) -> np.ndarray:
         """The order in which examples are cheapest to evaluate."""
-        return np.argsort(self._classes[tokens], kind="stable")
-
-    def _hidden(self, layers: Layers, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = layers.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        return inputs, np.tanh(inputs @ layers.hidden_weights + layers.hidden_biases)
-
-    def _choices(
-        self, layers: Layers, targets: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Each softmax that the targets pass: its examples, their right answers, its weights and biases."""
-        classes, targets = self._classes[targets], np.where(targets > self.padding, 0, targets)
-        yield slice(None), classes, layers.class_weights, layers.class_biases
-        for start, end in pairwise(run_offsets(classes).tolist()):
-            first, last = self._class_offsets[classes[start] : classes[start] + 2]
-            weights, biases = layers.token_weights[first:last], layers.token_biases[first:last]
-            yield slice(start, end), targets[start:end] - first, weights, biases
+        return np.argsort(self._classes.take(tokens), kind="stable")
 
     def log_probabilities(self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability in its context."""
-        layers, result = self._layers(parameters), np.zeros(len(targets))
-        for start in range(0, len(targets), BATCH_SIZE):
-            batch = slice(start, start + BATCH_SIZE)
-            _, hidden = self._hidden(layers, contexts[batch])
-            for rows, answers, weights, biases in self._choices(layers, targets[batch]):
-                odds = _odds(weights, biases, hidden[rows])
-                chances = odds[answers, np.arange(len(answers))] / odds.sum(axis=0)
-                result[batch][rows] += np.log(np.maximum(chances, np.finfo(chances.dtype).tiny))
-        return result
-
-    def _token_slopes(
-        self, layers: Layers, hidden: np.ndarray, targets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The slopes of token weights, token biases and hidden values in the choice within the targets' classes.
-
-        Most classes have only a few of the examples, which come `by_class`. Their tables of tokens by examples
-        therefore lie in one array, so that a step of the softmax is one pass however many classes there are.
-        """
-        classes, targets = self._classes[targets], np.where(targets > self.padding, 0, targets)
-        sizes = np.diff(self._class_offsets)
-        counts = np.bincount(classes, minlength=len(sizes))
-        firsts, widths = offsets_of(counts), counts.repeat(sizes)
-        starts, examples = offsets_of(widths), ranges(firsts[:-1].repeat(sizes), widths)
-        cells = np.empty(len(examples), hidden.dtype)
-        spans = (pairwise(bounds.tolist()) for bounds in (self._class_offsets, firsts, starts[self._class_offsets]))
-        tables = [
-            (slice(first, last), slice(start, end), cells[low:high].reshape(last - first, end - start))
-            for (first, last), (start, end), (low, high) in zip(*spans)
-        ]
-        for tokens, rows, logits in tables:
-            np.matmul(layers.token_weights[tokens], hidden[rows].T, logits)
-        cells += layers.token_biases.repeat(widths)
-        tops, totals = np.full(len(targets), -np.inf, cells.dtype), np.empty(len(targets), cells.dtype)
-        np.maximum.at(tops, examples, cells)
-        cells -= tops.take(examples)
-        np.exp(cells, out=cells)
-        for _, rows, odds in tables:
-            np.add.reduce(odds, axis=0, out=totals[rows])
-        cells /= totals.take(examples)
-        cells[starts[targets] + ranges(0, counts)] -= 1
-        weight_slopes, bias_slopes, backward = map(np.empty_like, (layers.token_weights, layers.token_biases, hidden))
-        for tokens, rows, errors in tables:
-            np.matmul(errors, hidden[rows], weight_slopes[tokens])
-            np.add.reduce(errors, axis=1, out=bias_slopes[tokens])
-            np.matmul(errors.T, layers.token_weights[tokens], backward[rows])
-        return weight_slopes, bias_slopes, backward
-
-    def _slopes(self, layers: Layers, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, Layers]:
-        """The tokens that occur in the contexts, and a gradient that has embeddings for those alone."""
+        layers, chances = self._layers(parameters), np.empty((2, len(targets)), parameters.dtype)
+        classes, places = self._classes.take(targets).astype(np.intp), self._places.take(targets)
+        cuts = self._class_offsets[1:-1]
+        softmaxes = list(zip(np.split(layers.token_weights, cuts), np.split(layers.token_biases, cuts)))
+        runs = pairwise(run_offsets(classes, np.arange(len(targets)) // BATCH_SIZE).tolist())
+        for first, of_one_class in groupby(runs, lambda run: run[0] - run[0] % BATCH_SIZE):
+            batch = slice(first, first + BATCH_SIZE)
+            inputs = layers.embeddings.take(contexts[batch], axis=0)
+            hidden = _hidden(layers, inputs.reshape(len(inputs), -1))
+            chances[0, batch] = _chances(layers.class_weights, layers.class_biases, hidden, classes[batch])
+            for start, end in of_one_class:
+                rows = hidden[start - first : end - first]
+                chances[1, start:end] = _chances(*softmaxes[classes[start]], rows, places[start:end])
+        return np.log(np.maximum(chances, np.finfo(chances.dtype).tiny)).sum(axis=0, dtype=np.float64)
+
+    def _batch(self, softmax: TokenSoftmax, contexts: np.ndarray, targets: np.ndarray) -> Batch:
         order = self.by_class(targets)
         contexts, targets = contexts.take(order, axis=0), targets.take(order)
-        inputs, hidden = self._hidden(layers, contexts)
-        *token_slopes, backward = self._token_slopes(layers, hidden, targets)
+        classes = self._classes.take(targets).astype(np.intp)
+        used, slots = _distinct(contexts.astype(np.intp).ravel())
+        answers = classes * len(targets) + np.arange(len(targets))
+        return Batch(used, slots, answers, softmax.lay_out(classes, self._places.take(targets)))
+
+    def _batches(self, softmax: TokenSoftmax, contexts: np.ndarray, targets: np.ndarray) -> Iterator[Batch]:
+        spans = [slice(start, start + BATCH_SIZE) for start in range(0, len(targets), BATCH_SIZE)]
+        for first in range(0, len(spans), BATCHES_AHEAD):
+            ahead = spans[first : first + BATCHES_AHEAD]
+            yield from [self._batch(softmax, contexts[span], targets[span]) for span in ahead]
+
+    def _slopes(
+        self, layers: Layers, softmax: TokenSoftmax, batch: Batch, embeddings: np.ndarray, use: SlopeUser
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The slopes of the embedding at each of the batch's slots, and those of the hidden and class layers, flat.
+
+        The ``embeddings`` are those of the used tokens. The token layer's slopes go to ``use``, block by block.
+        """
+        inputs = embeddings.take(batch.slots, axis=0).reshape(len(batch.answers), -1)
+        hidden = _hidden(layers, inputs)
         errors = _odds(layers.class_weights, layers.class_biases, hidden)
-        errors /= errors.sum(axis=0)
-        errors[self._classes[targets], np.arange(len(targets))] -= 1
-        backward += errors.T @ layers.class_weights
-        backward *= 1 - hidden * hidden
+        errors /= np.add.reduce(errors)
+        errors.ravel()[batch.answers] -= 1
+        class_slopes = errors @ hidden, np.add.reduce(errors, axis=1)
+        backward = errors.T @ layers.class_weights
+        backward += softmax.slopes(hidden, batch.layout, use)
+        backward *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
 
-        by_context = (backward @ layers.hidden_weights.T).reshape(contexts.size, -1)
-        used, embeddings = _sums_by_token(contexts.ravel(), by_context)
-        hidden_slopes, class_slopes = (inputs.T @ backward, backward.sum(axis=0)), (errors @ hidden, errors.sum(axis=1))
-        return used, Layers(embeddings, *hidden_slopes, *class_slopes, *token_slopes)
+        hidden_slopes = inputs.T @ backward, np.add.reduce(backward)
+        by_slot = np.matmul(backward, layers.hidden_weights.T, out=inputs).reshape(len(batch.slots), -1)
+        return by_slot, np.concatenate(hidden_slopes + class_slopes, axis=None)
 
     def gradient(self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the examples' summed negative log probability."""
         layers = self._layers(parameters)
-        used, slopes = self._slopes(layers, contexts, targets)
-        embeddings = np.zeros_like(layers.embeddings)
-        embeddings[used] = slopes.embeddings
-        return np.concatenate([embeddings, *slopes[1:]], axis=None)
+        softmax = TokenSoftmax(layers.token_weights, layers.token_biases, self._class_offsets, len(targets))
+        batch = self._batch(softmax, contexts, targets)
+        embeddings, table = np.zeros_like(layers.embeddings), np.empty_like(softmax.table)
+        by_slot, middle = self._slopes(layers, softmax, batch, layers.embeddings[batch.used], table.__setitem__)
+        used, sums = _sums_by_token(batch.used[batch.slots], by_slot)
+        embeddings[used] = sums
+        return np.concatenate([embeddings, middle, table[:, :-1], table[:, -1]], axis=None)
 
     def learn(
         self, parameters: np.ndarray, squares: np.ndarray, contexts: np.ndarray, targets: np.ndarray, rate: float
     ) -> None:
-        """Take one Adagrad step in place. Embeddings outside the contexts have no slope, and are skipped."""
+        """Take one Adagrad step in place for every `BATCH_SIZE` examples, in their order.
+
+        Embeddings outside a step's contexts have no slope, and are skipped.
+        """
         layers, sums = self._layers(parameters), self._layers(squares)
-        used, slopes = self._slopes(layers, contexts, targets)
-        moved = layers.embeddings.take(used, axis=0), sums.embeddings.take(used, axis=0)
-        _adagrad(*moved, slopes.embeddings, rate)
-        for embeddings, rows in zip((layers.embeddings, sums.embeddings), moved):
-            _whole_rows(embeddings).put(used, _whole_rows(rows))
-        for tables in zip(layers[1:], sums[1:], slopes[1:]):
-            values, squared, gradient = (table.ravel() for table in tables)
-            for start in range(0, len(values), CACHED_PARAMETERS):
-                block = slice(start, start + CACHED_PARAMETERS)
-                _adagrad(values[block], squared[block], gradient[block], rate)
+        middle, batch_size = slice(self._bounds[1], self._bounds[-3]), min(len(targets), BATCH_SIZE)
+        softmax = TokenSoftmax(layers.token_weights, layers.token_biases, self._class_offsets, batch_size)
+        token_squares = np.column_stack([sums.token_weights, sums.token_biases])
+        homes = _whole_rows(layers.embeddings), _whole_rows(sums.embeddings)
+        factor = np.array(rate, parameters.dtype)
+
+        def move_tokens(tokens: slice, slopes: np.ndarray) -> None:
+            _adagrad(softmax.table[tokens], token_squares[tokens], slopes, factor)
+
+        for batch in self._batches(softmax, contexts, targets):
+            embeddings = layers.embeddings.take(batch.used, axis=0)
+            by_slot, middle_slopes = self._slopes(layers, softmax, batch, embeddings, move_tokens)
+            _adagrad(parameters[middle], squares[middle], middle_slopes, factor)
+            moved = embeddings, sums.embeddings.take(batch.used, axis=0)
+            _adagrad(*moved, _sums_by_slot(batch.slots, by_slot, len(batch.used)), factor)
+            for home, rows in zip(homes, moved):
+                home.put(batch.used, rows.view(home.dtype))
+        for flat, table in ((layers, softmax.table), (sums, token_squares)):
+            flat.token_weights[:], flat.token_biases[:] = table[:, :-1], table[:, -1]

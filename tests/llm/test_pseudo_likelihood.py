@@ -75,6 +75,38 @@ def test_a_step_takes_one_softmax_for_all_classes_and_no_memory_for_unused_embed
     assert peak < values.nbytes / 2
 
 
+def test_one_call_takes_a_step_for_every_batch(network, parameters):
+    draw, size = np.random.default_rng(4), window_network.BATCH_SIZE
+    targets = draw.integers(N_TOKENS, size=40 * size + 1)
+    contexts = draw.integers(N_TOKENS + 1, size=(len(targets), 4))
+    expected, squares = parameters.copy(), parameters**0
+    for start in range(0, len(targets), size):
+        slopes = network.gradient(expected, contexts[start : start + size], targets[start : start + size])
+        squares += slopes**2
+        expected -= 0.1 * slopes / np.sqrt(squares)
+    moved, sums = parameters.copy(), parameters**0
+    network.learn(moved, sums, contexts, targets, 0.1)
+    assert moved == pytest.approx(expected) and sums == pytest.approx(squares)
+
+
+def test_a_step_holds_the_slopes_of_only_a_block_of_tokens(monkeypatch):
+    wide = WindowNetwork(np.ones(2**14), radius=2, embedding_size=16, hidden_size=32)
+    values, targets = wide.initial_parameters(np.random.default_rng(0)), np.arange(0, 2**14, 32)
+    monkeypatch.setattr(window_network, "_adagrad", Mock(wraps=window_network._adagrad))
+    wide.learn(values, np.ones_like(values), np.tile(targets[:, None], 4), targets, 0.1)
+    slopes = [call.args[2] for call in window_network._adagrad.call_args_list]
+    assert sum(block.size for block in slopes) > 2**14 * 33
+    assert max((block if block.base is None else block.base).size for block in slopes) < 2**16
+
+
+def test_no_examples_give_no_step_and_no_scores(network, parameters):
+    nothing, moved = np.zeros(0, int), parameters.copy()
+    contexts = network.windows(nothing, np.array([0, 0]), nothing)
+    network.learn(moved, parameters**0, contexts, nothing, 0.1)
+    assert moved.tolist() == parameters.tolist()
+    assert network.log_probabilities(moved, contexts, nothing).tolist() == []
+
+
 @pytest.mark.parametrize("width", [3, 16])
 def test_sums_by_token_equal_those_in_order_to_the_last_bit(width):
     draw = np.random.default_rng(3)
